@@ -3,6 +3,7 @@ import os
 import pytest
 
 from citelake.session import build_session
+from tests.odd_corpus import write_empty_corpus, write_odd_corpus
 
 
 @pytest.fixture(scope="session")
@@ -27,5 +28,20 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_corpus(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_corpus(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def corpus(request) -> str:
+    """Each folder of tables in turn: realistic, awkward and empty."""
+    return request.getfixturevalue(request.param)
