@@ -37,7 +37,6 @@ class TopicSettings:
     vocabulary_size: int = 10_000
     min_doc_freq: int = 10
     max_doc_share: float = 0.6
-    optimizer: str = "em"
     seed: int = 42
     filler_words: tuple[str, ...] = FILLER_WORDS
 

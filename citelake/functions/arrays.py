@@ -1,5 +1,7 @@
 """Array helpers that never fail on null or empty lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,27 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once.
+
+    Catalyst may inline a projected column into a lambda, which then computes it again for every
+    element. A lambda's own argument is safe from that.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def map_runs(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe(start, length)`` for each run of equal values in a sorted list, with starts from 0."""
+    changes = F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i - 1)), i))
+
+    def described(starts: Column) -> Column:
+        return F.transform(
+            starts, lambda start, run: describe(start, F.coalesce(F.get(starts, run + 1), F.size(ordered)) - start)
+        )
+
+    return let(F.filter(changes, F.isnotnull), described)
+
+
 def collect_in_order(place: Column | str, *values: Column | str) -> Column:
     """Aggregate a bounded group into structs sorted by ``place``; pick a field to get a plain list."""
     return F.sort_array(F.collect_list(F.struct(place, *values)))

@@ -1,20 +1,16 @@
-"""The English (Porter2) stemmer, after Martin Porter's published description.
-
-Spark has no stemmer, so this is the only Python that runs inside tasks. It is shipped by value,
-and executors don't need the package installed.
-"""
+"""The English (Porter2) stemmer, after Martin Porter's published description. Spark has none."""
 
 import re
-import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from citelake.session import ship_by_value
+
+ship_by_value(__name__)
 
 _CACHED_STEMS = 500_000
 

@@ -1,4 +1,4 @@
-"""Tokenisers for the topic model and the search index, and counting terms inside a row."""
+"""Tokenisers for the topic model and the search index."""
 
 from collections.abc import Iterable
 from functools import cache
@@ -34,17 +34,6 @@ def blank_stop_words(column: str) -> Column:
     return F.expr(f"transform(`{column}`, word -> IF(word IN ({sql_strings(SEARCH_STOP_WORDS)}), NULL, word))")
 
 
-def run_starts(ordered: Column) -> Column:
-    """The indexes, from 0, at which a sorted list moves on to a new value."""
-    indexes = F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i - 1)), i))
-    return F.filter(indexes, lambda i: i.isNotNull())
-
-
-def run_length(ordered: Column, starts: Column, run: Column) -> Column:
-    """How often the value of the given run repeats, where ``starts`` comes from :func:`run_starts`."""
-    return F.coalesce(F.get(starts, run + 1), F.size(ordered)) - starts[run]
-
-
 @cache
 def _english_stop_words() -> str:
     return sql_strings(StopWordsRemover.loadDefaultStopWords("english"))

@@ -1,10 +1,11 @@
 """From abstracts to the weighted terms that the topic model learns from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.config import TopicSettings
-from citelake.functions.text import run_length, run_starts, topic_tokens
+from citelake.functions.arrays import let, map_runs
+from citelake.functions.text import topic_tokens
 from citelake.operators.relational import top_k
 
 # Shorter abstracts are mostly placeholders, and too thin to say what a paper is about.
@@ -19,13 +20,11 @@ def tokenize_abstracts(works: DataFrame) -> DataFrame:
 
 def term_counts(documents: DataFrame) -> DataFrame:
     """One row per document and term with its ``term_count``, counted inside the row without a shuffle."""
-    ordered, starts = F.col("ordered"), F.col("starts")
-    runs = documents.select("work_id", F.sort_array("tokens").alias("ordered")).withColumn("starts", run_starts(ordered))
-    counts = F.transform(
-        starts,
-        lambda start, run: F.struct(ordered[start].alias("term"), run_length(ordered, starts, run).alias("term_count")),
-    )
-    return runs.select("work_id", F.inline(counts))
+
+    def counted(ordered: Column) -> Column:
+        return map_runs(ordered, lambda start, size: F.struct(ordered[start].alias("term"), size.alias("term_count")))
+
+    return documents.select("*", F.inline(let(F.sort_array("tokens"), counted))).drop("tokens")
 
 
 def build_vocabulary(documents: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
@@ -57,3 +56,25 @@ def tfidf_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     known = term_counts(documents).join(F.broadcast(vocabulary.select("term", "idf")), "term")
     return known.select("work_id", "term", "term_count", (F.col("term_count") * F.col("idf")).alias("weight"))
+
+
+def tfidf_vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The same weights with one row per document: ``term_indexes`` and ``weights`` replace its ``tokens``.
+
+    ``known_tokens`` counts its tokens in the vocabulary. A topic based on few deserves little trust.
+    """
+    # The empty text is never a term. It keeps a row for a document that has no other.
+    padded = documents.withColumn("tokens", F.array_append("tokens", ""))
+    weight = (F.col("term_count") * F.col("idf")).cast("float").alias("weight")
+    is_known = F.col("term_index").isNotNull()
+    return (
+        term_counts(padded)
+        .join(F.broadcast(vocabulary.select("term", "term_index", "idf")), "term", "left")
+        .groupBy(*documents.drop("tokens").columns)
+        .agg(
+            F.sum(F.when(is_known, F.col("term_count")).otherwise(0)).cast("int").alias("known_tokens"),
+            F.collect_list(F.when(is_known, F.struct("term_index", weight))).alias("entries"),
+        )
+        .withColumns({"term_indexes": F.col("entries.term_index"), "weights": F.col("entries.weight")})
+        .drop("entries")
+    )

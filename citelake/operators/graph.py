@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citelake.config import GraphSettings
 from citelake.scratch import StagedTable, checkpoint
-from citelake.session import in_parallel, tuned_session
+from citelake.session import in_parallel, task_count, tuned_session
 
 # Longer chains cost more to plan, and to redo after a lost executor, than a checkpoint costs.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -164,8 +164,7 @@ class CitationGraph:
     def _links(self, undirected: bool) -> Iterator["_Links"]:
         """The edges, partitioned and cached for as long as an algorithm iterates over them."""
         sizes, count = self._partitioning, self.edge_count * (2 if undirected else 1)
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, count // sizes.min_edges_per_task)
-        tasks = max(2, busy_cores, math.ceil(count / sizes.max_edges_per_task))
+        tasks = task_count(self.spark, count, sizes.min_edges_per_task, sizes.max_edges_per_task)
         session = tuned_session(self.spark, _loop_settings(tasks))
         edges, vertices = self._edges.read(session).toDF("work_id", "target"), self._vertices.read(session)
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.arrays import collect_in_order
+from citelake.functions.arrays import collect_in_order, let, map_runs
 from citelake.functions.stemming import stem_words
-from citelake.functions.text import blank_stop_words, run_length, run_starts, search_words
+from citelake.functions.text import blank_stop_words, search_words
 from citelake.operators.relational import first_per_group
 
 # The searchable fields and how much a match in each is worth.
@@ -91,26 +91,26 @@ def analyze(rows: DataFrame, key: str, texts: dict[str, str], stemmed: bool) ->
 def build_postings(documents: DataFrame, stemmed: bool, fields: Sequence[str] = tuple(FIELD_BOOSTS)) -> DataFrame:
     """One row per field, term and document. Terms are grouped inside their row, so nothing is shuffled."""
     placed = F.transform("terms", lambda term, position: F.struct(term.alias("term"), position.alias("position")))
-    ordered, positions, starts = F.col("ordered"), F.col("ordered_positions"), F.col("starts")
-
-    def posting(start: Column, run: Column) -> Column:
-        frequency = run_length(ordered, starts, run)
-        return F.struct(
-            ordered[start].alias("term"),
-            frequency.alias("term_freq"),
-            F.slice(positions, start + 1, frequency).alias("positions"),
+    occurrences = F.sort_array(F.filter(placed, lambda each: each["term"].isNotNull()))
+
+    def postings(terms: Column, positions: Column) -> Column:
+        return map_runs(
+            terms,
+            lambda start, frequency: F.struct(
+                terms[start].alias("term"),
+                frequency.alias("term_freq"),
+                F.slice(positions, start + 1, frequency).alias("positions"),
+                F.size(terms).alias("field_length"),
+            ),
         )
 
-    return (
-        _analyzed_fields(documents, stemmed, fields)
-        .withColumn("placed", F.sort_array(F.filter(placed, lambda each: each["term"].isNotNull())))
-        .withColumns({"ordered": F.col("placed.term"), "ordered_positions": F.col("placed.position")})
-        .withColumn("starts", run_starts(ordered))
-        .select("field", "work_id", F.size(ordered).alias("field_length"), F.transform(starts, posting).alias("postings"))
-        .select("field", "work_id", "field_length", F.inline_outer("postings"))
-        .where(F.col("term").isNotNull())
-        .select("field", "term", "work_id", "term_freq", "positions", "field_length")
+    grouped = let(
+        occurrences,
+        lambda ordered: let(ordered["term"], lambda terms: let(ordered["position"], lambda at: postings(terms, at))),
     )
+    analyzed = analyze(documents, "work_id", {field: field for field in fields}, stemmed)
+    flat = analyzed.select("field", "work_id", F.inline(grouped))
+    return flat.select("field", "term", "work_id", "term_freq", "positions", "field_length")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -130,7 +130,3 @@ def with_field_statistics(terms: DataFrame, fields: DataFrame) -> DataFrame:
 
 def index_of(documents: DataFrame, postings: DataFrame, stemmed: bool) -> SearchIndex:
     return SearchIndex(documents, postings, term_statistics(postings), field_statistics(postings), stemmed)
-
-
-def _analyzed_fields(documents: DataFrame, stemmed: bool, fields: Sequence[str]) -> DataFrame:
-    return analyze(documents, "work_id", {field: field for field in fields}, stemmed)

@@ -5,10 +5,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,82 +14,76 @@ from citelake import files
 from citelake.config import TopicSettings
 from citelake.functions.arrays import collect_in_order, head, or_empty
 from citelake.functions.wordlists import FILLER_WORDS
-from citelake.operators.features import build_vocabulary, term_counts, tokenize_abstracts
+from citelake.operators import lda
+from citelake.operators.features import build_vocabulary, tfidf_vectors, tokenize_abstracts
 from citelake.operators.relational import top_k_per_group, with_group_size
 from citelake.scratch import StagedTable, stage
+from citelake.session import task_count
 
 log = logging.getLogger(__name__)
 
 TERMS_PER_TOPIC = 15
 
-_VOCABULARY_SCHEMA = "term string, term_index int, doc_freq bigint, occurrences bigint, idf double"
-_MIN_TOKENS_PER_TASK = 25_000
-_MAX_TOKENS_PER_TASK = 2_000_000
-
-
-class TermWeigher:
-    """Turns ``tokens`` into TF-IDF ``features`` over a fixed vocabulary, without a shuffle."""
-
-    def __init__(self, vocabulary: DataFrame):
-        self.vocabulary = vocabulary
-        # At most ``vocabulary_size`` rows, whatever the size of the corpus.
-        terms = sorted(vocabulary.select("term_index", "term", "idf").collect())
-        self.is_empty = not terms
-        if terms:
-            self._counter = CountVectorizerModel.from_vocabulary([row.term for row in terms], "tokens", "counts")
-            self._scaler = ElementwiseProduct(
-                scalingVec=Vectors.dense([row.idf for row in terms]), inputCol="counts", outputCol="features"
-            )
-
-    def transform(self, documents: DataFrame) -> DataFrame:
-        return self._scaler.transform(self._counter.transform(documents)).drop("counts")
+_VOCABULARY = "term string, term_index int, doc_freq bigint, occurrences bigint, idf double"
+_TOPICS = "topic_id int, probabilities array<double>"
+_MIN_TOKENS_PER_TASK = 100_000
+_MAX_TOKENS_PER_TASK = 20_000_000
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted model. A corpus without any vocabulary gives one without ``lda``, which knows no terms."""
+    """A ``vocabulary`` with its document frequencies, and every term's probability under every topic.
 
-    num_topics: int
-    weigher: TermWeigher
-    lda: LocalLDAModel | None
+    Both have a size that the settings fix, whatever the size of the corpus.
+    """
+
+    vocabulary: DataFrame
+    probabilities: np.ndarray
 
     def assign(self, documents: DataFrame) -> DataFrame:
-        """Add each tokenised document's ``mixture`` of topics and the most probable one."""
-        if self.lda is None:
-            return dominant_topics(documents.withColumn("mixture", F.array_repeat(F.lit(0.0), self.num_topics)))
-        inferred = self.lda.transform(self.weigher.transform(documents))
-        return dominant_topics(inferred.select(*documents.columns, vector_to_array("topicDistribution").alias("mixture")))
+        """Each tokenised document's ``mixture`` of topics, the most probable one and its ``known_tokens``."""
+        return self.assign_vectors(tfidf_vectors(documents, self.vocabulary))
+
+    def assign_vectors(self, vectors: DataFrame) -> DataFrame:
+        return dominant_topics(lda.with_mixtures(vectors, self.probabilities)).drop("term_indexes", "weights")
 
     def topics(self, filler_words: Sequence[str] = FILLER_WORDS) -> DataFrame:
         """One row per topic with its heaviest ``terms``, their ``weights`` and a readable ``label``."""
-        vocabulary = self.weigher.vocabulary
-        if self.lda is None:
-            unknown = vocabulary.sparkSession.range(self.num_topics).selectExpr(
-                "int(id) AS topic_id", "cast(array() AS array<string>) AS terms", "cast(array() AS array<double>) AS weights"
-            )
-            return label_topics(unknown, filler_words)
-        heaviest = self.lda.describeTopics(TERMS_PER_TOPIC).select(
-            F.col("topic").alias("topic_id"),
-            F.col("termWeights").alias("weights"),
-            F.posexplode("termIndices").alias("place", "term_index"),
+        rows = self._topic_rows()
+        weights = rows.select("topic_id", F.posexplode("probabilities").alias("term_index", "weight"))
+        heaviest = (
+            top_k_per_group(weights, ["topic_id"], [F.desc("weight"), "term_index"], TERMS_PER_TOPIC)
+            .join(self.vocabulary, "term_index")
+            .groupBy("topic_id")
+            .agg(collect_in_order("rank", "term", "weight").alias("heaviest"))
         )
-        spelled = heaviest.join(vocabulary, "term_index").groupBy("topic_id", "weights")
-        return label_topics(spelled.agg(collect_in_order("place", "term")["term"].alias("terms")), filler_words)
+        lists = {"terms": or_empty("heaviest.term"), "weights": or_empty("heaviest.weight")}
+        return label_topics(rows.join(heaviest, "topic_id", "left").withColumns(lists), filler_words)
 
     def save(self, folder: str) -> None:
-        """Store the model with its vocabulary and document frequencies, replacing an earlier one."""
-        vocabulary = self.weigher.vocabulary
-        vocabulary.write.parquet(files.join(folder, "vocabulary"), mode="overwrite")
-        shape = vocabulary.sparkSession.range(1, numPartitions=1).select(F.lit(self.num_topics).alias("num_topics"))
-        shape.write.json(files.join(folder, "shape"), mode="overwrite")
-        if self.lda is not None:
-            self.lda.write().overwrite().save(files.join(folder, "lda"))
+        """Store the model as two Parquet tables, replacing an earlier one."""
+        self.vocabulary.write.parquet(files.join(folder, "vocabulary"), mode="overwrite")
+        self._topic_rows().write.parquet(files.join(folder, "topics"), mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
-        weigher = TermWeigher(spark.read.schema(_VOCABULARY_SCHEMA).parquet(files.join(folder, "vocabulary")))
-        num_topics = spark.read.schema("num_topics int").json(files.join(folder, "shape")).first().num_topics
-        return cls(num_topics, weigher, None if weigher.is_empty else LocalLDAModel.load(files.join(folder, "lda")))
+        rows = spark.read.schema(_TOPICS).parquet(files.join(folder, "topics")).toArrow().sort_by("topic_id")
+        vocabulary = spark.read.schema(_VOCABULARY).parquet(files.join(folder, "vocabulary"))
+        return cls(vocabulary, np.column_stack(rows["probabilities"].to_numpy()))
+
+    def _topic_rows(self) -> DataFrame:
+        columns = list(self.probabilities.T)
+        rows = pa.table({"topic_id": range(len(columns)), "probabilities": columns})
+        return self.vocabulary.sparkSession.createDataFrame(rows, _TOPICS)
+
+
+@dataclass(frozen=True)
+class TopicFit:
+    """A model, the tokenised ``documents`` that it was fitted on, and their ``work_topics``."""
+
+    model: TopicModel
+    documents: DataFrame
+    work_topics: DataFrame
 
 
 def supported_topics(documents: int, wanted: int) -> int:
@@ -99,30 +91,27 @@ def supported_topics(documents: int, wanted: int) -> int:
     return wanted if documents >= 10 * wanted else min(wanted, max(5, documents // 20))
 
 
-def fit_topics(works: DataFrame, settings: TopicSettings = TopicSettings()) -> tuple[TopicModel, DataFrame]:
-    """Fit a model on the abstracts' TF-IDF weights. Also returns the tokenised documents, for reuse."""
+def fit_topics(works: DataFrame, settings: TopicSettings = TopicSettings()) -> TopicFit:
+    """Fit a model on the TF-IDF weights of all abstracts."""
     spark = works.sparkSession
     tokenized = tokenize_abstracts(works.select("work_id", "year", "abstract"))
-    staged = StagedTable(tokenized, "documents", documents=F.count("*"), tokens=F.sum(F.size("tokens")))
-    documents = staged.read(spark)
-    num_topics = supported_topics(staged.totals["documents"], settings.num_topics)
+    corpus = StagedTable(tokenized, "documents", documents=F.count("*"), tokens=F.sum(F.size("tokens")))
+    documents, size = corpus.read(spark), corpus.totals["documents"]
+    num_topics = supported_topics(size, settings.num_topics)
     if num_topics != settings.num_topics:
-        log.warning(
-            "only %d documents: learning %d topics instead of %d",
-            staged.totals["documents"], num_topics, settings.num_topics,
-        )
-    weigher = TermWeigher(stage(build_vocabulary(documents, settings), "vocabulary"))
-    if weigher.is_empty:
+        log.warning("only %d documents: learning %d topics instead of %d", size, num_topics, settings.num_topics)
+
+    terms = StagedTable(build_vocabulary(documents, settings), "vocabulary", terms=F.count("*"))
+    vocabulary, num_terms = terms.read(spark), terms.totals["terms"]
+    vectors = stage(tfidf_vectors(documents, vocabulary), "vectors")
+    if num_terms:
+        tasks = task_count(spark, corpus.totals["tokens"], _MIN_TOKENS_PER_TASK, _MAX_TOKENS_PER_TASK)
+        probabilities = lda.fit(vectors, tasks, num_terms, num_topics, settings.iterations, settings.seed)
+    else:
         log.warning("no term is common enough for the vocabulary: no topics are learned")
-        return TopicModel(num_topics, weigher, None), documents
-
-    # The random start depends on where each row sits, so a seed alone doesn't make a fit repeatable.
-    tokens = staged.totals["tokens"]
-    busy_cores = min(spark.sparkContext.defaultParallelism, tokens // _MIN_TOKENS_PER_TASK)
-    tasks = max(2, busy_cores, math.ceil(tokens / _MAX_TOKENS_PER_TASK))
-    features = weigher.transform(documents.repartition(tasks, "work_id").sortWithinPartitions("work_id"))
-    lda = LDA(k=num_topics, maxIter=settings.iterations, optimizer=settings.optimizer, seed=settings.seed).fit(features)
-    return TopicModel(num_topics, weigher, lda.toLocal() if isinstance(lda, DistributedLDAModel) else lda), documents
+        probabilities = np.zeros((0, num_topics))
+    model = TopicModel(vocabulary, probabilities)
+    return TopicFit(model, documents, model.assign_vectors(vectors))
 
 
 def dominant_topics(mixtures: DataFrame) -> DataFrame:
@@ -143,13 +132,6 @@ def label_topics(topics: DataFrame, filler_words: Sequence[str] = FILLER_WORDS)
     )
 
 
-def with_known_tokens(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add how many of a document's tokens the model knows. A topic based on few deserves little trust."""
-    known = term_counts(documents).join(F.broadcast(vocabulary), "term", "left_semi")
-    totals = known.groupBy("work_id").agg(F.sum("term_count").cast("int").alias("known_tokens"))
-    return documents.join(totals, "work_id", "left").fillna({"known_tokens": 0})
-
-
 def topic_catalog(topics: DataFrame, work_topics: DataFrame) -> DataFrame:
     """The topics with the number of works that each dominates, possibly 0."""
     counts = work_topics.groupBy("topic_id").agg(F.count("*").alias("paper_count"))

@@ -14,7 +14,7 @@ from citelake.operators import rankings, statistics, trends
 from citelake.operators.features import tokenize_abstracts
 from citelake.operators.graph import CitationGraph
 from citelake.operators.indexing import latest_updates
-from citelake.operators.topics import TopicModel, fit_topics, with_known_tokens
+from citelake.operators.topics import TopicModel, fit_topics
 from citelake.session import in_parallel
 from citelake.sources.tables import read_spread, read_table, write_tables
 
@@ -48,12 +48,12 @@ def run_analytics(spark: SparkSession, config: Config) -> dict[str, int]:
 
 def run_topic_stage(works: DataFrame, folder: str, settings: TopicSettings = TopicSettings()) -> dict[str, int]:
     """Fit one model, save it, and write ``topics`` and ``work_topics`` from it."""
-    model, documents = fit_topics(works, settings)
-    tables = {"topics": model.topics(settings.filler_words), "work_topics": model.assign(documents)}
+    fit = fit_topics(works, settings)
+    tables = {"topics": fit.model.topics(settings.filler_words), "work_topics": fit.work_topics}
     written, _ = in_parallel(
         works.sparkSession,
         lambda: write_tables(works.sparkSession, tables, folder),
-        lambda: model.save(files.join(folder, _MODEL_FOLDER)),
+        lambda: fit.model.save(files.join(folder, _MODEL_FOLDER)),
     )
     return written
 
@@ -62,7 +62,7 @@ def assign_updates(updates: DataFrame, folder: str) -> DataFrame:
     """Topics for the latest version of each updated work, from the saved model, which stays as it is."""
     model = TopicModel.load(updates.sparkSession, files.join(folder, _MODEL_FOLDER))
     documents = tokenize_abstracts(latest_updates(updates).select("work_id", "update_id", "year", "abstract"))
-    assigned = model.assign(with_known_tokens(scratch.stage(documents, "documents"), model.weigher.vocabulary))
+    assigned = model.assign(documents)
     return assigned.select("work_id", "update_id", "year", "known_tokens", "topic_id", "topic_score", "mixture")
 
 

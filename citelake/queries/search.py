@@ -27,7 +27,9 @@ def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the indexing job and return the written index's dictionary."""
-    return IndexStore(spark, _build_index(spark, data_dir).index_folder).open().dictionary()
+    store = IndexStore(spark, _build_index(spark, data_dir).index_folder)
+    # Without titled works the job writes no index, and the dictionary of the works is empty.
+    return (store.open() if store.exists() else _passing_index(spark, data_dir, stemmed=True)).dictionary()
 
 
 def upsert_search_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ def topic_papers(spark: SparkSession, data_dir: str, page: int = 1, page_size: i
 
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How coherent each learned topic's terms are, to judge a model and choose the number of topics."""
-    model, documents = topics.fit_topics(read_spread(spark, data_dir, "works"))
-    return topics.topic_coherence(scratch.stage(model.topics(), "topics"), documents)
+    fit = topics.fit_topics(read_spread(spark, data_dir, "works"))
+    return topics.topic_coherence(scratch.stage(fit.model.topics(), "topics"), fit.documents)
 
 
 def assign_new_works(spark: SparkSession, data_dir: str) -> DataFrame:

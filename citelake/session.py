@@ -1,11 +1,13 @@
-"""Spark sessions, and running independent Spark jobs side by side."""
+"""Spark sessions, and how work is handed to them."""
 
+import math
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -39,6 +41,17 @@ def tuned_session(spark: SparkSession, overrides: Mapping[str, Any]) -> SparkSes
     return sibling
 
 
+def task_count(spark: SparkSession, rows: int, min_per_task: int, max_per_task: int) -> int:
+    """Enough tasks to keep each one small, and to use every core where that is worth a task's overhead."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // min_per_task)
+    return max(2, busy_cores, math.ceil(rows / max_per_task))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors don't need this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that one's stragglers don't idle the cluster.
 

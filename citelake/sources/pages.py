@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import utc_date, utc_text
+from citelake.operators.relational import with_computed
 from citelake.schemas import ID_COLUMN
 from citelake.sources import arxiv, openalex, pubmed
 
@@ -23,7 +24,7 @@ def parse_pages(pages: DataFrame, source: str) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     split = provider.split_pages(pages.where(F.col("source") == source))
-    return split.withColumn("ids", F.transform("entries", provider.record_id)).select(
+    return with_computed(split, "ids", F.transform("entries", provider.record_id)).select(
         "page_id",
         "source",
         "batch_id",
