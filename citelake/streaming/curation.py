@@ -6,6 +6,8 @@ another paper. The table is the job's only state: no watermark could bound it, a
 may arrive at any time.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +26,15 @@ _RECORDS = """
 
 
 def start_dedup(
-    spark: SparkSession, landing: str, folder: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    checkpoint: str,
+    sources: Sequence[str] = SOURCES,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Merge the arriving ``raw_<source>`` files into the table in ``folder``."""
-    records = normalize_records({source: read_landing(spark, landing, f"raw_{source}") for source in SOURCES})
+    records = normalize_records({source: read_landing(spark, landing, f"raw_{source}") for source in sources})
     return start(records, lambda batch: absorb_records(CommitLog(spark, folder), batch), checkpoint, interval)
 
 

@@ -46,7 +46,12 @@ def daily_progress(pages: DataFrame, sources: Sequence[str] = SOURCES) -> DataFr
 
 
 def start_progress(
-    spark: SparkSession, landing: str, folder: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    checkpoint: str,
+    sources: Sequence[str] = SOURCES,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep :func:`daily_progress` current in ``folder``.
 
@@ -60,7 +65,7 @@ def start_progress(
             commit.write("progress", progress)
 
     pages = read_landing(tuned_session(spark, {"spark.sql.shuffle.partitions": "2"}), landing, "harvest_pages")
-    return start(daily_progress(pages), publish, checkpoint, interval, output_mode="complete")
+    return start(daily_progress(pages, sources), publish, checkpoint, interval, output_mode="complete")
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
