@@ -3,12 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SIGN_BIT = -(2**63)
+
 
 def short_hash(text: Column | str) -> Column:
     """The first 16 hex digits of the text's SHA-256."""
     return F.substring(F.sha2(text, 256), 1, 16)
 
 
+def is_short_hash(column: str) -> Column:
+    return F.col(column).rlike(r"\A[0-9a-f]{16}\z")
+
+
+def hash_to_number(column: str) -> Column:
+    """A short hash as a 64-bit number. With the sign bit flipped, the numbers sort as the texts do."""
+    return F.conv(column, 16, -10).cast("bigint").bitwiseXOR(_SIGN_BIT)
+
+
+def number_to_hash(column: str) -> Column:
+    return F.lower(F.lpad(F.hex(F.col(column).bitwiseXOR(_SIGN_BIT)), 16, "0"))
+
+
 def name_id(name: Column | str) -> Column:
     """The id of an author or venue. Case and outer spaces don't matter, so namesakes share one."""
     return short_hash(F.lower(F.trim(name)))

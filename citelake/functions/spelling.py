@@ -24,39 +24,41 @@ def deletion_keys(column: str, edits: Column | int = MAX_EDITS) -> Column:
     their leading characters. The keys only propose pairs: :func:`edit_distance` decides on the
     whole words.
     """
-    keys = [_without(column, places) for n in range(MAX_EDITS + 1) for places in combinations(range(_KEY_WIDTH), n)]
-    counts = [sum(comb(_KEY_WIDTH, n) for n in range(most + 1)) for most in range(MAX_EDITS + 1)]
-    return F.array_distinct(F.slice(F.expr(f"array({', '.join(keys)})"), 1, F.lit(counts)[edits]))
+    deletions = [places for count in range(MAX_EDITS + 1) for places in combinations(range(_KEY_WIDTH), count)]
+    keys = F.expr(f"array({', '.join(_without(column, places) for places in deletions)})")
+    keys_within = [sum(comb(_KEY_WIDTH, count) for count in range(most + 1)) for most in range(MAX_EDITS + 1)]
+    return F.array_distinct(F.slice(keys, 1, F.lit(keys_within)[edits]))
 
 
-def edit_distance(left: Column, right: Column) -> Column:
-    """Optimal string alignment distance, in which swapping two neighbours is a single edit.
+def edit_distance(left: str, right: str) -> Column:
+    """Optimal string alignment distance of two columns, where swapping two neighbours is one edit.
 
     Exact up to ``MAX_EDITS``; words further apart get some larger number. Once the common start
     and end are cut away, two edits can only sit at the two ends of what remains, so only there
     can a swap improve on the Levenshtein distance.
     """
-    shorter = F.least(F.length(left), F.length(right))
-    sizes = F.sequence(F.lit(0), shorter)
-    start = F.size(F.filter(sizes, lambda n: F.left(left, n) == F.left(right, n))) - 1
-    end = F.least(F.size(F.filter(sizes, lambda n: F.right(left, n) == F.right(right, n))) - 1, shorter - start)
-    cores = F.transform(F.array(left, right), lambda word: word.substr(start + 1, F.length(word) - start - end))
-    return F.transform(F.array(cores), lambda pair: _distance_with_end_swaps(pair[0], pair[1]))[0]
+    pair = f"array(named_struct('a', `{left}`, 'b', `{right}`))"
+    cores = _without_common("right", "left", _without_common("left", "right", pair))
+    costs = ", ".join(_cost_with_swaps(head, tail) for head in (0, 2) for tail in (0, 2))
+    return F.expr(f"transform({cores}, w -> least({costs}))[0]")
 
 
-def _distance_with_end_swaps(left: Column, right: Column) -> Column:
-    def cost(head: int, tail: int) -> Column:
-        possible = (
-            (F.least(F.length(left), F.length(right)) >= head + tail)
-            & (F.left(left, F.lit(head)) == F.reverse(F.left(right, F.lit(head))))
-            & (F.right(left, F.lit(tail)) == F.reverse(F.right(right, F.lit(tail))))
-        )
-        middles = (word.substr(F.lit(head + 1), F.length(word) - head - tail) for word in (left, right))
-        return F.when(possible, F.levenshtein(*middles) + (head + tail) // 2)
+def _without(column: str, places: tuple[int, ...]) -> str:
+    spans = zip((0, *(place + 1 for place in places)), (*places, _KEY_WIDTH))
+    pieces = ", ".join(f"substr(`{column}`, {start + 1}, {stop - start})" for start, stop in spans)
+    return f"concat({pieces})"
 
-    return F.least(F.levenshtein(left, right), cost(2, 0), cost(0, 2), cost(2, 2))
 
+def _without_common(end: str, other_end: str, pairs: str) -> str:
+    common = f"size(filter(sequence(0, least(length(w.a), length(w.b))), n -> {end}(w.a, n) = {end}(w.b, n))) - 1"
+    rests = ", ".join(f"'{word}', {other_end}(w.{word}, length(w.{word}) - cut)" for word in "ab")
+    return f"transform({pairs}, w -> transform(array({common}), cut -> named_struct({rests}))[0])"
 
-def _without(column: str, places: tuple[int, ...]) -> str:
-    spans = zip((0, *(place + 1 for place in places)), (*places, _KEY_WIDTH))
-    return "concat({})".format(", ".join(f"substr(`{column}`, {start + 1}, {stop - start})" for start, stop in spans))
+
+def _cost_with_swaps(head: int, tail: int) -> str:
+    """The distance if the first ``head`` and last ``tail`` characters are swapped pairs; else null."""
+    middles = ", ".join(f"substr(w.{word}, {head + 1}, length(w.{word}) - {head + tail})" for word in "ab")
+    return f"""
+        CASE WHEN least(length(w.a), length(w.b)) >= {head + tail}
+              AND left(w.a, {head}) = reverse(left(w.b, {head})) AND right(w.a, {tail}) = reverse(right(w.b, {tail}))
+             THEN levenshtein({middles}) + {(head + tail) // 2} END"""

@@ -1,19 +1,12 @@
 """The English (Porter2) stemmer, after Martin Porter's published description. Spark has none."""
 
 import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 from citelake.session import ship_by_value
 
 ship_by_value(__name__)
 
-_CACHED_STEMS = 500_000
-
 # The algorithm's exceptions and suffix tables. Y stands for a y that acts as a consonant.
 _IRREGULAR = {
     "skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "idly": "idl",
@@ -45,20 +38,6 @@ _FIRST_SYLLABLE = re.compile(f"gener|commun|arsen|{_SYLLABLE.pattern}")
 _SHORT_ENDING = re.compile("(^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])$")
 
 
-def stem_words(words: Column) -> Column:
-    """Stem each element of a word list; nulls stay. A task stems each distinct word only once."""
-
-    @F.arrow_udf("array<string>")
-    def stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cached_stem = lru_cache(_CACHED_STEMS)(stem)
-        for lists in batches:
-            encoded = lists.values.dictionary_encode()
-            distinct = pa.array([cached_stem(word) for word in encoded.dictionary.to_pylist()], pa.string())
-            yield type(lists).from_arrays(lists.offsets, distinct.take(encoded.indices), mask=lists.is_null())
-
-    return stems(words)
-
-
 def stem(word: str) -> str:
     """The stem of a lower-case word without apostrophes."""
     if len(word) <= 2 or word in _INVARIANT:
@@ -86,8 +65,10 @@ def _end_of(syllable: re.Pattern, word: str, start: int) -> int:
 
 
 def _split_suffix(word: str, suffixes: Iterable[str]) -> tuple[str, str]:
-    suffix = max(filter(word.endswith, suffixes), key=len, default="")
-    return word[: len(word) - len(suffix)], suffix
+    if not word.endswith(tuple(suffixes)):
+        return word, ""
+    suffix = max(filter(word.endswith, suffixes), key=len)
+    return word.removesuffix(suffix), suffix
 
 
 def _singular(word: str) -> str:

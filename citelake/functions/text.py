@@ -1,4 +1,4 @@
-"""Tokenisers for the topic model and the search index."""
+"""The topic model's tokeniser."""
 
 from collections.abc import Iterable
 from functools import cache
@@ -7,8 +7,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citelake.functions.wordlists import SEARCH_STOP_WORDS
-
 
 def sql_strings(values: Iterable[str]) -> str:
     """Texts as a list of SQL literals. They are written as bytes, so nothing needs escaping.
@@ -24,16 +22,6 @@ def topic_tokens(column: str, min_length: int = 3) -> Column:
     return F.expr(f"filter({words}, word -> word NOT IN ({_english_stop_words()}))")
 
 
-def search_words(text: Column | str) -> Column:
-    """Runs of Unicode letters and digits. They are lower-cased last, as that can add combining marks."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
-
-
-def blank_stop_words(column: str) -> Column:
-    """A word list with null in place of each search stop word, so the others keep their positions."""
-    return F.expr(f"transform(`{column}`, word -> IF(word IN ({sql_strings(SEARCH_STOP_WORDS)}), NULL, word))")
-
-
 @cache
 def _english_stop_words() -> str:
     return sql_strings(StopWordsRemover.loadDefaultStopWords("english"))

@@ -1,5 +1,8 @@
 """From abstracts to the weighted terms that the topic model learns from."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
     def counted(ordered: Column) -> Column:
         return map_runs(ordered, lambda start, size: F.struct(ordered[start].alias("term"), size.alias("term_count")))
 
-    return documents.select("*", F.inline(let(F.sort_array("tokens"), counted))).drop("tokens")
+    return documents.select("work_id", F.inline(let(F.sort_array("tokens"), counted)))
 
 
 def build_vocabulary(documents: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
@@ -61,20 +64,25 @@ def tfidf_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def tfidf_vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The same weights with one row per document: ``term_indexes`` and ``weights`` replace its ``tokens``.
 
-    ``known_tokens`` counts its tokens in the vocabulary. A topic based on few deserves little trust.
+    ``known_tokens`` counts its tokens in the vocabulary; a topic based on few deserves little trust.
+    Tokens are looked up inside the task, as grouping :func:`tfidf_weights` would shuffle the corpus.
     """
-    # The empty text is never a term. It keeps a row for a document that has no other.
-    padded = documents.withColumn("tokens", F.array_append("tokens", ""))
-    weight = (F.col("term_count") * F.col("idf")).cast("float").alias("weight")
-    is_known = F.col("term_index").isNotNull()
-    return (
-        term_counts(padded)
-        .join(F.broadcast(vocabulary.select("term", "term_index", "idf")), "term", "left")
-        .groupBy(*documents.drop("tokens").columns)
-        .agg(
-            F.sum(F.when(is_known, F.col("term_count")).otherwise(0)).cast("int").alias("known_tokens"),
-            F.collect_list(F.when(is_known, F.struct("term_index", weight))).alias("entries"),
-        )
-        .withColumns({"term_indexes": F.col("entries.term_index"), "weights": F.col("entries.weight")})
-        .drop("entries")
-    )
+    terms = vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index")
+    shared = documents.sparkSession.sparkContext.broadcast((terms["term"].combine_chunks(), terms["idf"].to_numpy()))
+
+    @F.arrow_udf("known_tokens int, term_indexes array<int>, weights array<float>")
+    def vector(tokens: pa.Array) -> pa.Array:
+        known_terms, idf = shared.value
+        indexes = pc.index_in(tokens.flatten(), known_terms)
+        rows = pc.list_parent_indices(tokens).filter(indexes.is_valid()).to_numpy()
+        cells, counts = np.unique(rows * len(idf) + indexes.drop_null().to_numpy(), return_counts=True)
+        cell_rows, cell_terms = np.divmod(cells, len(idf))
+        offsets = np.searchsorted(cell_rows, np.arange(len(tokens) + 1))
+        fields = {
+            "known_tokens": np.bincount(rows, minlength=len(tokens)).astype(np.int32),
+            "term_indexes": pa.ListArray.from_arrays(offsets, cell_terms.astype(np.int32)),
+            "weights": pa.ListArray.from_arrays(offsets, (counts * idf[cell_terms]).astype(np.float32)),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return documents.withColumn("vector", vector("tokens")).select("*", "vector.*").drop("tokens", "vector")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.config import GraphSettings
+from citelake.functions.identifiers import hash_to_number, is_short_hash, number_to_hash
 from citelake.scratch import StagedTable, checkpoint
-from citelake.session import in_parallel, task_count, tuned_session
+from citelake.session import REUSE_COMPILED_CODE, in_parallel, task_count, tuned_session
 
 # Longer chains cost more to plan, and to redo after a lost executor, than a checkpoint costs.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -77,10 +78,14 @@ class CitationGraph:
             edges=F.sum("citation_count"),
             max_out_degree=F.max("out_degree"),
             max_degree=F.max(F.col("citation_count") + F.col("out_degree")),
+            all_hashes=F.bool_and(is_short_hash("work_id")),
         )
         self.vertices = self._vertices.read(self.spark)
         self.vertex_count: int = self._vertices.totals["vertices"]
         self.edge_count: int = self._vertices.totals["edges"] or 0
+        # Iterating on numbers is up to twice as fast as on text. Ids that aren't all hashes stay text.
+        as_numbers = self._vertices.totals["all_hashes"]
+        self._pack, self._unpack = (hash_to_number, number_to_hash) if as_numbers else (F.col, F.col)
 
     def metrics(self, settings: GraphSettings = GraphSettings()) -> DataFrame:
         """``pagerank``, ``community_id`` and ``citation_count`` of every work."""
@@ -113,8 +118,10 @@ class CitationGraph:
                 inflows = _iterate(inflows, step, iterations - 1)
             else:
                 inflows = self._converge(inflows, step, value, reset, tolerance)
-            values = links.vertices.join(inflows, "work_id", "left").withColumn("value", value)
-            ranks = StagedTable(values.select("work_id", "value", "citation_count"), "ranks", mean=F.avg("value"))
+            values = links.vertices.join(inflows, "work_id", "left").select(
+                self._unpack("work_id").alias("work_id"), value.alias("value"), "citation_count"
+            )
+            ranks = StagedTable(values, "ranks", mean=F.avg("value"))
         pagerank = F.col("value") / (ranks.totals["mean"] or 1.0) if self.edge_count else F.lit(1.0)
         return ranks.read(self.spark).select("work_id", pagerank.alias("pagerank"), "citation_count")
 
@@ -139,8 +146,10 @@ class CitationGraph:
                 return votes.groupBy("target", "label").agg(tally).groupBy(receiver).agg(winner)
 
             labels = _iterate(links.vertices.select("work_id", F.col("work_id").alias("label")), step, iterations)
-            members = links.vertices.join(labels, "work_id", "left")
-            result = StagedTable(members.select("work_id", F.coalesce("label", "work_id").alias("community_id")), "labels")
+            members = links.vertices.join(labels, "work_id", "left").select(
+                "work_id", F.coalesce("label", "work_id").alias("community_id")
+            )
+            result = StagedTable(members.withColumns({name: self._unpack(name) for name in members.columns}), "labels")
         return result.read(self.spark)
 
     def _converge(self, inflows: DataFrame, step: Step, value: Column, reset: float, tolerance: float) -> DataFrame:
@@ -166,7 +175,8 @@ class CitationGraph:
         sizes, count = self._partitioning, self.edge_count * (2 if undirected else 1)
         tasks = task_count(self.spark, count, sizes.min_edges_per_task, sizes.max_edges_per_task)
         session = tuned_session(self.spark, _loop_settings(tasks))
-        edges, vertices = self._edges.read(session).toDF("work_id", "target"), self._vertices.read(session)
+        edges = self._edges.read(session).select(*map(self._pack, self.edges.columns)).toDF("work_id", "target")
+        vertices = self._vertices.read(session).withColumn("work_id", self._pack("work_id"))
 
         # Degrees sum to ``count``, so there are at most four hubs per task: few enough to broadcast.
         slice_size, hubs = max(sizes.hub_degree, math.ceil(count / (4 * tasks))), None
@@ -214,15 +224,14 @@ class _Links:
 def _loop_settings(tasks: int) -> dict[str, str]:
     """Every iteration has the same plan, with known sizes and its skew already handled.
 
-    Re-planning would only lose the shared partitioning, and compiling the same code under a new
-    class name for each iteration would keep it from ever being optimised by the JVM.
+    Planning it anew at run time would only cost time and lose the shared partitioning.
     """
     return {
+        **REUSE_COMPILED_CODE,
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
     }
 
 

@@ -1,14 +1,15 @@
 """A positional inverted index, as plain tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.arrays import collect_in_order, let, map_runs
-from citelake.functions.stemming import stem_words
-from citelake.functions.text import blank_stop_words, search_words
+from citelake.functions.arrays import collect_in_order
+from citelake.functions.inversion import analyzer, invert
+from citelake.functions.wordlists import SEARCH_STOP_WORDS
 from citelake.operators.relational import first_per_group
 
 # The searchable fields and how much a match in each is worth.
@@ -75,42 +76,28 @@ def search_documents(works: DataFrame, *details: DataFrame) -> DataFrame:
     return enriched.select(*CONTENT_COLUMNS, *ENRICHMENT_COLUMNS, *version)
 
 
-def analyze(rows: DataFrame, key: str, texts: dict[str, str], stemmed: bool) -> DataFrame:
-    """Split the columns in ``texts``, each as the field that it stands under.
+def build_postings(
+    rows: DataFrame, stemmed: bool, texts: Mapping[str, str] | None = None, key: str = "work_id", positions: bool = True
+) -> DataFrame:
+    """One row per field, term and ``key``. A row's texts are inverted where it lies, without a shuffle.
 
-    Gives ``key``, ``field`` and ``terms``, a list with null in the place of each stop word.
-    Documents and queries both pass through here, so they can't be analysed differently.
+    ``texts`` names the column to read for each field, by default the field's own. Queries pass
+    through here too, so they can't be analysed differently from the documents.
     """
-    pairs = ", ".join(f"'{field}', `{column}`" for field, column in texts.items())
-    stacked = rows.selectExpr(key, f"stack({len(texts)}, {pairs}) AS (field, text)").where(F.col("text") != "")
-    words = stacked.select(key, "field", search_words("text").alias("words"))
-    prose = stem_words(blank_stop_words("words")) if stemmed else blank_stop_words("words")
-    return words.select(key, "field", F.when(F.col("field").isin(*_PROSE_FIELDS), prose).otherwise(F.col("words")).alias("terms"))
-
-
-def build_postings(documents: DataFrame, stemmed: bool, fields: Sequence[str] = tuple(FIELD_BOOSTS)) -> DataFrame:
-    """One row per field, term and document. Terms are grouped inside their row, so nothing is shuffled."""
-    placed = F.transform("terms", lambda term, position: F.struct(term.alias("term"), position.alias("position")))
-    occurrences = F.sort_array(F.filter(placed, lambda each: each["term"].isNotNull()))
-
-    def postings(terms: Column, positions: Column) -> Column:
-        return map_runs(
-            terms,
-            lambda start, frequency: F.struct(
-                terms[start].alias("term"),
-                frequency.alias("term_freq"),
-                F.slice(positions, start + 1, frequency).alias("positions"),
-                F.size(terms).alias("field_length"),
-            ),
-        )
-
-    grouped = let(
-        occurrences,
-        lambda ordered: let(ordered["term"], lambda terms: let(ordered["position"], lambda at: postings(terms, at))),
-    )
-    analyzed = analyze(documents, "work_id", {field: field for field in fields}, stemmed)
-    flat = analyzed.select("field", "work_id", F.inline(grouped))
-    return flat.select("field", "term", "work_id", "term_freq", "positions", "field_length")
+    texts = texts or {field: field for field in FIELD_BOOSTS}
+    types = {"field": "string", "term": "string", key: rows.schema[key].dataType.simpleString(), "term_freq": "int"}
+    types |= {"positions": "array<int>", "field_length": "int"} if positions else {"field_length": "int"}
+
+    def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_prose, as_name = analyzer(frozenset(SEARCH_STOP_WORDS), stemmed), analyzer()
+        for batch in batches:
+            for field, column in texts.items():
+                found = invert(batch[column], as_prose if field in _PROSE_FIELDS else as_name)
+                found |= {"field": pa.repeat(field, len(found["row"])), key: batch[key].take(found["row"])}
+                yield pa.record_batch({name: found[name] for name in types})
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return rows.select(key, *dict.fromkeys(texts.values())).mapInArrow(postings, schema)
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -118,8 +105,10 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 
 
 def field_statistics(postings: DataFrame) -> DataFrame:
-    lengths = postings.select("field", "work_id", "field_length").distinct()
-    return lengths.groupBy("field").agg(F.count("*").alias("field_docs"), F.sum("field_length").alias("field_terms"))
+    """Documents of one length hold that many terms each, which counts them without shuffling their ids."""
+    by_length = postings.groupBy("field", "field_length").agg(F.sum("term_freq").alias("terms"))
+    documents = F.expr("terms DIV field_length")
+    return by_length.groupBy("field").agg(F.sum(documents).alias("field_docs"), F.sum("terms").alias("field_terms"))
 
 
 def with_field_statistics(terms: DataFrame, fields: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Latent Dirichlet allocation by expectation maximisation (Asuncion et al., 2009).
 
 MLlib's EM optimiser has the same objective and priors, but keeps a graph of all document-term pairs
-and shuffles it in every iteration. Here the documents never move. An iteration is one map over
-them against the broadcast topics, whose size is fixed by the vocabulary, and a tree sum of the
+and shuffles along it in every iteration. Here the documents never move. An iteration is one map
+over them against the broadcast topics, whose size is fixed by the vocabulary, and a tree sum of the
 tasks' counts. Nothing is carried over per document, so a lost task is simply run again.
 
 A document is a pair of lists, ``term_indexes`` and ``weights``. The topics are a matrix with a row
@@ -30,21 +30,24 @@ _MIXTURE_STEPS = 50
 _CELLS_PER_BLOCK = 16_384
 _SUMS_PER_TASK = 64
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def fit(vectors: DataFrame, tasks: int, num_terms: int, num_topics: int, iterations: int, seed: int) -> np.ndarray:
     """Learn the topics from all ``vectors``, which are cached in ``tasks`` partitions meanwhile."""
     topics = _normalized(np.random.default_rng(seed).exponential(size=(num_terms, num_topics)))
-    cached = vectors.select("term_indexes", "weights").repartition(tasks).persist()
+    placed = vectors.select("term_indexes", "weights").repartition(tasks)
+    blocks = placed.mapInArrow(_pack_blocks, "width bigint, terms binary, amounts binary").persist()
     try:
         for _ in range(iterations):
-            topics = _normalized(_expected_counts(cached, tasks, topics) + _TERM_SMOOTHING)
+            topics = _normalized(_expected_counts(blocks, tasks, topics) + _TERM_SMOOTHING)
     finally:
-        cached.unpersist()
+        blocks.unpersist()
     return topics
 
 
 def with_mixtures(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
-    """Add each document's ``mixture`` of topic probabilities; all zero for a document without weight."""
+    """Add each document's ``mixture`` of topic probabilities; all zero for a document without terms."""
     shared = vectors.sparkSession.sparkContext.broadcast(topics)
 
     @F.arrow_udf("array<double>")
@@ -52,61 +55,48 @@ def with_mixtures(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
         num_topics = shared.value.shape[1]
         mixtures = np.zeros((len(weights), num_topics))
         for documents, terms, amounts in _blocks(term_indexes, weights):
-            shares = _topic_weights(shared.value[terms], amounts, _MIXTURE_STEPS)
+            shares = _topic_weights(shared.value.take(terms, axis=0), amounts, _MIXTURE_STEPS)
             mixtures[documents] = shares / shares.sum(axis=1, keepdims=True)
         return pa.ListArray.from_arrays(np.arange(len(weights) + 1) * num_topics, mixtures.ravel())
 
     return vectors.withColumn("mixture", mixture("term_indexes", "weights"))
 
 
-def _expected_counts(vectors: DataFrame, tasks: int, topics: np.ndarray) -> np.ndarray:
+def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray) -> np.ndarray:
     """How much of each term's weight in the corpus each topic accounts for."""
-    shared = vectors.sparkSession.sparkContext.broadcast(topics.astype(np.float32))
+    shared = blocks.sparkSession.sparkContext.broadcast(topics.astype(np.float32))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros(shared.value.T.shape)
-        for batch in batches:
-            for _, terms, amounts in _blocks(*batch.columns):
-                likelihoods = shared.value.take(terms, axis=0)
-                shares = _topic_weights(likelihoods, amounts, _MIXTURE_STEPS_WHILE_FITTING)
-                unexplained = _unexplained(likelihoods, amounts, shares)
-                for topic_counts, topic_shares in zip(counts, shares.T.astype(np.float64)):
-                    np.add.at(topic_counts, terms.ravel(), (unexplained * topic_shares[:, None]).ravel())
-        yield _packed(counts)
-
-    sums = vectors.mapInArrow(count, "counts binary")
+        for terms, amounts in _unpack_blocks(batches):
+            likelihoods = shared.value.take(terms, axis=0)
+            shares = _topic_weights(likelihoods, amounts, _MIXTURE_STEPS_WHILE_FITTING)
+            surprise = _surprise(likelihoods, amounts, shares).astype(np.float64)
+            for topic_counts, topic_shares in zip(counts, shares.T.astype(np.float64)):
+                np.add.at(topic_counts, terms.ravel(), (surprise * topic_shares[:, None]).ravel())
+        yield _pack_counts(counts)
+
+    sums = blocks.mapInArrow(count, "counts binary")
     while tasks > _SUMS_PER_TASK:
         tasks = math.ceil(tasks / _SUMS_PER_TASK)
-        sums = sums.repartition(tasks).mapInArrow(lambda batches: iter([_packed(_sum(batches))]), "counts binary")
-    totals = _sum(sums.toArrow().to_batches())
+        sums = sums.repartition(tasks).mapInArrow(_merge_counts, "counts binary")
+    totals = _sum_counts(sums.toArrow().to_batches())
     shared.destroy()
     return totals.reshape(topics.T.shape).T * topics
 
 
-def _blocks(term_indexes: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Non-empty documents of similar length, as row numbers and matrices padded with zero weight."""
-    lengths = term_indexes.value_lengths().fill_null(0).to_numpy()
-    all_terms, all_weights = term_indexes.flatten().to_numpy().astype(np.intp), weights.flatten().to_numpy()
-    starts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths)[: np.count_nonzero(lengths)]
-    while len(longest_first):
-        places = np.arange(lengths[longest_first[0]])
-        documents, longest_first = np.split(longest_first, [max(1, _CELLS_PER_BLOCK // len(places))])
-        filled = places < lengths[documents, None]
-        cells = (starts[documents, None] + places) * filled
-        yield documents, all_terms[cells], all_weights[cells] * filled
-
-
 def _topic_weights(likelihoods: np.ndarray, amounts: np.ndarray, steps: int) -> np.ndarray:
     """Share out each document's weight among the topics, given its terms' likelihood under each."""
     documents, _, num_topics = likelihoods.shape
     shares = np.ones((documents, num_topics), likelihoods.dtype)
     for _ in range(steps):
-        support = (_unexplained(likelihoods, amounts, shares)[:, None, :] @ likelihoods)[:, 0]
+        support = (_surprise(likelihoods, amounts, shares)[:, None, :] @ likelihoods)[:, 0]
         shares = shares * support + _DOCUMENT_SMOOTHING / num_topics
     return shares
 
 
-def _unexplained(likelihoods: np.ndarray, amounts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def _surprise(likelihoods: np.ndarray, amounts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Each term's weight in a document, over what the document's topics predict for it."""
     return amounts / (likelihoods @ shares[:, :, None])[:, :, 0]
 
 
@@ -114,10 +104,41 @@ def _normalized(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=0)
 
 
-def _packed(counts: np.ndarray) -> pa.RecordBatch:
+def _blocks(term_indexes: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Non-empty documents of similar length, as row numbers and matrices padded with zero weight."""
+    lengths = term_indexes.value_lengths().fill_null(0).to_numpy()
+    all_terms, all_weights = term_indexes.flatten().to_numpy(), weights.flatten().to_numpy()
+    starts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths)[: np.count_nonzero(lengths)]
+    while len(longest_first):
+        places = np.arange(lengths[longest_first[0]])
+        documents, longest_first = np.split(longest_first, [max(1, _CELLS_PER_BLOCK // len(places))])
+        filled = places < lengths[documents, None]
+        cells = (starts[documents, None] + places) * filled
+        yield documents, all_terms[cells], all_weights[cells] * filled
+
+
+def _pack_blocks(batches: Batches) -> Batches:
+    """Blocks are cached as bytes, which reach Python in each iteration without being converted."""
+    for batch in batches:
+        for _, terms, amounts in _blocks(*batch.columns):
+            yield pa.record_batch({"width": [terms.shape[1]], "terms": [terms.tobytes()], "amounts": [amounts.tobytes()]})
+
+
+def _unpack_blocks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for width, terms, amounts in zip(*batch.to_pydict().values()):
+            indexes = np.frombuffer(terms, np.int32).astype(np.intp)
+            yield indexes.reshape(-1, width), np.frombuffer(amounts, np.float32).reshape(-1, width)
+
+
+def _pack_counts(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"counts": [counts.astype(np.float32).tobytes()]})
 
 
-def _sum(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+def _sum_counts(batches: Batches) -> np.ndarray:
     parts = (np.frombuffer(part.as_buffer(), np.float32) for batch in batches for part in batch["counts"])
     return sum(parts, np.zeros(1))
+
+
+def _merge_counts(batches: Batches) -> Batches:
+    yield _pack_counts(_sum_counts(batches))

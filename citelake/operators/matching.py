@@ -1,8 +1,12 @@
 """Searches that match text instead of scoring it: title suggestions and literal substrings."""
 
 import math
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import within_years
@@ -27,8 +31,11 @@ def phrase_prefix_hits(postings: DataFrame, requests: DataFrame, stemmed: bool =
     """
     phrase = Window.partitionBy("request_id", "field")
     long_enough = requests.where(F.length("q") >= _MIN_TYPED_CHARACTERS)
-    terms = request_terms(long_enough, stemmed, tuple(SUGGESTION_WEIGHTS)).withColumns(
-        {"phrase_terms": F.count("*").over(phrase), "is_last": F.col("position") == F.max("position").over(phrase)}
+    terms = (
+        request_terms(long_enough, stemmed, SUGGESTION_WEIGHTS)
+        .select("request_id", "field", "query_term", F.explode("typed_at").alias("position"))
+        .withColumn("phrase_terms", F.count("*").over(phrase))
+        .withColumn("is_last", F.col("position") == F.max("position").over(phrase))
     )
     typed = StagedTable(terms, "typed", longest=F.max(F.length("query_term")))
     sizes = F.sequence(F.lit(1), F.least(F.length("term"), F.lit(typed.totals["longest"] or 1)))
@@ -61,33 +68,49 @@ def suggest_titles(
     )
 
 
-def substring_hits(works: DataFrame, requests: DataFrame, bytes_per_scan: int = 1 << 20) -> DataFrame:
+def substring_hits(works: DataFrame, requests: DataFrame, bytes_per_scan: int = 1 << 22) -> DataFrame:
     """Works whose title or abstract holds a request's text, whatever the case, after its filters.
 
-    Needs no index. Each work is lower-cased once and tested in place against the distinct typed
-    texts, and only matches become rows. Those texts travel to every task, so if they outgrow
-    ``bytes_per_scan`` they are shared out over several scans.
+    Needs no index. One Aho-Corasick automaton finds all typed texts in a single reading of each
+    work, however many there are. It travels to every task, so typed texts beyond ``bytes_per_scan``
+    are shared out over several scans.
     """
     typed = requests.select(
         "request_id", F.lower("q").alias("text"), "year_from", "year_to", F.col("source").alias("wanted_source")
     )
     texts = typed.select("text").distinct()
     scans = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / bytes_per_scan)
-    lowered = works.select(
-        "work_id", "year", "source", "primary_field", F.lower("title").alias("title"), F.lower("abstract").alias("abstract")
-    )
 
     def scan(number: int) -> DataFrame:
-        sought = texts.where(F.pmod(F.xxhash64("text"), F.lit(scans)) == number).agg(F.collect_list("text")).scalar()
-        found = F.filter("sought", lambda text: F.col("title").contains(text) | F.col("abstract").contains(text))
-        return lowered.withColumn("sought", sought).select(
-            "work_id", "year", "source", "primary_field", F.explode(found).alias("text")
+        sought = texts.where(F.pmod(F.xxhash64("text"), F.lit(scans)) == number).toArrow()["text"].to_pylist()
+        found = _finder(sought)(F.lower("title"), F.lower("abstract"))
+        hits = (
+            works.select("work_id", "year", "source", "primary_field", F.explode(found).alias("text"))
+            .join(typed, "text")
+            .where(within_years(F.col("year"), F.col("year_from"), F.col("year_to")))
+            .where(is_missing("wanted_source") | (F.col("source") == F.col("wanted_source")))
         )
+        return stage(hits.select("request_id", "work_id", "year", "source", "primary_field"), "hits")
 
-    hits = (
-        union_all(map(scan, range(scans)))
-        .join(typed, "text")
-        .where(within_years(F.col("year"), F.col("year_from"), F.col("year_to")))
-        .where(is_missing("wanted_source") | (F.col("source") == F.col("wanted_source")))
-    )
-    return stage(hits.select("request_id", "work_id", F.lit(1.0).alias("score"), "year", "source", "primary_field"), "hits")
+    return union_all(map(scan, range(scans))).withColumn("score", F.lit(1.0))
+
+
+def _finder(sought: list[str]) -> Callable[[Column, Column], Column]:
+    """A column function that lists which of the sought texts occur in either of two columns."""
+
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        automaton, everywhere = ahocorasick.Automaton(), set(sought) & {""}
+        for text in set(sought) - everywhere:
+            automaton.add_word(text, text)
+        automaton.make_automaton()
+
+        def found_in(text: str | None) -> set[str]:
+            matches = automaton.iter(text) if text and len(automaton) else ()
+            return set() if text is None else everywhere.union(map(itemgetter(1), matches))
+
+        for columns in batches:
+            rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
+            yield pa.array([list(found_in(first) | found_in(second)) for first, second in rows], pa.list_(pa.string()))
+
+    return find

@@ -4,7 +4,7 @@ A request has ``request_id`` and the typed text ``q``. Filtering and paging also
 ``year_to``, ``source``, ``field``, ``sort_by``, ``page`` and ``page_size``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from citelake.functions.identifiers import is_missing
 from citelake.functions.numbers import comparable
 from citelake.functions.spelling import allowed_edits, deletion_keys, edit_distance
 from citelake.functions.text import sql_strings
-from citelake.operators.indexing import FIELD_BOOSTS, SearchIndex, analyze, with_field_statistics
+from citelake.operators.indexing import FIELD_BOOSTS, SearchIndex, build_postings, with_field_statistics
 from citelake.operators.relational import Order, top_k_per_group, with_computed, with_group_size
 from citelake.scratch import StagedTable, stage
 
@@ -35,11 +35,10 @@ AUTHORS_PER_HIT = 5
 _MAX_PUSHED_TERMS = 500
 
 
-def request_terms(requests: DataFrame, stemmed: bool, fields: tuple[str, ...] = tuple(FIELD_BOOSTS)) -> DataFrame:
-    """Each request's ``query_term`` and its ``position``, once per field, analysed like that field."""
-    analyzed = analyze(requests, "request_id", dict.fromkeys(fields, "q"), stemmed)
-    placed = analyzed.select("request_id", "field", F.posexplode_outer("terms").alias("position", "query_term"))
-    return placed.where(F.col("query_term").isNotNull())
+def request_terms(requests: DataFrame, stemmed: bool, fields: Iterable[str] = FIELD_BOOSTS) -> DataFrame:
+    """Each request's text analysed like each field: ``query_term``, its ``repeats`` and where it was ``typed_at``."""
+    postings = build_postings(requests, stemmed, dict.fromkeys(fields, "q"), key="request_id").drop("field_length")
+    return postings.withColumnsRenamed({"term": "query_term", "term_freq": "repeats", "positions": "typed_at"})
 
 
 def similar_terms(typed: DataFrame, terms: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def similar_terms(typed: DataFrame, terms: DataFrame) -> DataFrame:
         .drop("key")
         .distinct()
     )
-    measured = with_computed(candidates, "distance", edit_distance(F.col("query_term"), F.col("term")))
+    measured = with_computed(candidates, "distance", edit_distance("query_term", "term"))
     close = measured.where(F.col("distance") <= budget)
     closeness = 1 - F.col("distance") / F.greatest(F.length("term"), F.length("query_term"))
     nearest = top_k_per_group(close, ["field", "query_term"], ["distance", "term"], MAX_EXPANSIONS)
@@ -70,30 +69,28 @@ def score_hits(
 
     A field scores the sum of each typed term's best BM25 match; a document scores its best boosted field.
     """
-    repeats = request_terms(requests, index.stemmed).groupBy("request_id", "field", "query_term").count()
+    typed = stage(request_terms(requests, index.stemmed, boosts), "typed")
     if fuzzy:
-        repeats = stage(repeats, "typed")
-        matches = repeats.join(similar_terms(repeats.select("field", "query_term").distinct(), index.terms), ["field", "query_term"])
+        similar = similar_terms(typed.select("field", "query_term").distinct(), index.terms)
+        matches = typed.join(similar, ["field", "query_term"])
     else:
-        exact = repeats.withColumns({"term": F.col("query_term"), "closeness": F.lit(1.0)})
+        exact = typed.withColumns({"term": F.col("query_term"), "closeness": F.lit(1.0)})
         matches = exact.join(index.terms, ["field", "term"])
 
     rarity = F.log(1 + (F.col("field_docs") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
-    weight = F.col("count") * F.col("closeness") * rarity
+    weight = F.col("repeats") * F.col("closeness") * rarity
     weights = with_field_statistics(matches, index.fields).select(
         "request_id", "field", "query_term", "term", "mean_length", weight.alias("weight")
     )
     frequency = F.col("term_freq")
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("field_length") / F.col("mean_length")))
     field_scores = (boost * F.sum(F.when(F.col("field") == field, F.col("score"))) for field, boost in boosts.items())
-    return (
-        _matching_postings(index.postings, weights)
-        .repartition("request_id", "work_id")
-        .groupBy("request_id", "work_id", "field", "query_term")
-        .agg(F.max(F.col("weight") * saturation).alias("score"))
-        .groupBy("request_id", "work_id")
-        .agg(F.array_max(F.array(*field_scores)).alias("score"))
-    )
+    scored = _matching_postings(index.postings, weights).withColumn("score", F.col("weight") * saturation)
+    if fuzzy:
+        # One shuffle serves both aggregations. A pair has at most a row per expansion of its request.
+        pairs = scored.select("request_id", "work_id", "field", "query_term", "score").repartition("request_id", "work_id")
+        scored = pairs.groupBy("request_id", "work_id", "field", "query_term").agg(F.max("score").alias("score"))
+    return scored.groupBy("request_id", "work_id").agg(F.array_max(F.array(*field_scores)).alias("score"))
 
 
 def best_hits(hits: DataFrame, limit: int = 20) -> DataFrame:

@@ -13,13 +13,16 @@ from citelake.config import Config
 from citelake.operators.quality import total, with_total_row
 from citelake.operators.relational import first_per_group, union_all
 from citelake.scratch import StagedTable
-from citelake.session import in_parallel
+from citelake.session import in_parallel, task_count
 from citelake.sources.pages import page_records, parse_pages, stamped_records
 from citelake.sources.raw_zone import write_raw_zone
 from citelake.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
 
+_MIN_PAGES_PER_TASK = 16
+_MAX_PAGES_PER_TASK = 10_000
+
 _PAGE_LOG = """
     page_id bigint, source string, batch_id string, fetched_at timestamp, ingest_date date, error string,
     record_count int, reference_count bigint"""
@@ -91,8 +94,9 @@ def land_pages(pages: DataFrame, raw_folder: str, source: str) -> DataFrame:
     Pages are noted in the zone's page log first. The log tells which page is a batch's latest over
     all runs, so a late arrival can't replace a newer fetch and repeating a run changes nothing.
     """
-    spark, batch = pages.sparkSession, ["ingest_date", "batch_id"]
-    staged = StagedTable(parse_pages(pages, source), f"{source}-pages", pages=F.count("*"), failed=F.count("error"))
+    spark = pages.sparkSession
+    totals = {"pages": F.count("*"), "failed": F.count("error"), "first_day": F.min("ingest_date")}
+    staged = StagedTable(parse_pages(pages, source), f"{source}-pages", **totals)
     parsed = staged.read(spark)
     if staged.totals["failed"]:
         log.warning("%d of %d %s pages failed; see the page log", staged.totals["failed"], staged.totals["pages"], source)
@@ -100,11 +104,17 @@ def land_pages(pages: DataFrame, raw_folder: str, source: str) -> DataFrame:
         return parsed
     _log_entries(parsed).write.parquet(_page_log_folder(raw_folder, source), mode="append")
 
-    has_records = F.col("record_count") > 0
-    newest = F.max(F.struct("fetched_at", "page_id"))
-    latest_ever = read_page_log(spark, raw_folder, source).where(has_records).groupBy(*batch).agg(newest.alias("latest"))
-    latest_here = first_per_group(parsed.where(has_records), batch, [F.desc("fetched_at"), F.desc("page_id")])
-    winners = latest_here.join(latest_ever, batch).where(F.struct("fetched_at", "page_id") == F.col("latest"))
+    latest_pages = (
+        read_page_log(spark, raw_folder, source)
+        .where((F.col("ingest_date") >= staged.totals["first_day"]) & (F.col("record_count") > 0))
+        .groupBy("ingest_date", "batch_id")
+        .agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
+        .select("batch_id", "latest.*")
+    )
+    # A batch costs a folder and a file however small it is, so tasks are sized by pages, not by bytes.
+    tasks = task_count(spark, staged.totals["pages"], _MIN_PAGES_PER_TASK, _MAX_PAGES_PER_TASK)
+    page = latest_pages.columns
+    winners = parsed.repartition(tasks, *page).join(latest_pages, page).dropDuplicates(page)
     write_raw_zone(stamped_records(winners), raw_folder, source)
     return parsed
 

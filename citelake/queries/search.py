@@ -80,7 +80,8 @@ def search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that complete each search request's half-typed text."""
-    postings = indexing.build_postings(_texts(spark, data_dir), stemmed=False, fields=tuple(matching.SUGGESTION_WEIGHTS))
+    fields = {field: field for field in matching.SUGGESTION_WEIGHTS}
+    postings = indexing.build_postings(_texts(spark, data_dir), stemmed=False, texts=fields)
     return matching.suggest_titles(read_works(spark, data_dir), postings, _requests(spark, data_dir))
 
 
@@ -113,7 +114,7 @@ def _author_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _passing_index(spark: SparkSession, data_dir: str, stemmed: bool) -> SearchIndex:
     texts = _texts(spark, data_dir)
-    postings = scratch.stage(indexing.build_postings(texts, stemmed).drop("positions"), "postings")
+    postings = scratch.stage(indexing.build_postings(texts, stemmed, positions=False), "postings")
     return indexing.index_of(texts, postings, stemmed)
 
 

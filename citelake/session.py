@@ -10,7 +10,15 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Lets equal generated code be compiled once and stay optimised, across stages and sessions.
+REUSE_COMPILED_CODE = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 DEFAULT_SETTINGS = {
+    **REUSE_COMPILED_CODE,
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
