@@ -5,6 +5,7 @@ Spark's interpreted array functions. Python itself sees each distinct word once,
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -40,25 +41,55 @@ def analyzer(stop_words: frozenset[str] = frozenset(), stemmed: bool = False) ->
     return terms
 
 
-def invert(texts: pa.Array, analyze: Analyzer) -> dict[str, pa.Array]:
-    """One posting per term and text: ``term``, ``row``, ``term_freq``, ``positions`` and ``field_length``."""
+@dataclass(frozen=True)
+class Inverted:
+    """A batch of texts as postings, one for each term and text, sorted by term."""
+
+    terms: pa.Array
+    text_lengths: np.ndarray
+    term_ids: np.ndarray
+    rows: np.ndarray
+    positions: pa.ListArray
+
+    def postings(self, keys: pa.Array, only: pa.Array | None = None) -> dict[str, pa.Array]:
+        """The postings as columns, where ``keys`` identify the texts; optionally ``only`` those of some terms."""
+        term_ids, rows, positions = self.term_ids, self.rows, self.positions
+        if only is not None:
+            kept = pc.is_in(self.terms, only).to_numpy(zero_copy_only=False)[term_ids]
+            term_ids, rows, positions = term_ids[kept], rows[kept], positions.filter(kept)
+        return {
+            "term": self.terms.take(term_ids),
+            "key": keys.take(rows),
+            "term_freq": positions.value_lengths(),
+            "positions": positions,
+            "field_length": pa.array(self.text_lengths[rows], pa.int32()),
+        }
+
+    def counts(self) -> dict[str, pa.Array]:
+        """Texts and occurrences per term, and under a null term those of all terms together."""
+        texts, occurrences = np.bincount(self.term_ids), np.bincount(self.term_ids, self.positions.value_lengths())
+        return {
+            "term": pa.concat_arrays([self.terms, pa.nulls(1, pa.string())]),
+            "doc_freq": pa.array(np.append(texts, np.count_nonzero(self.text_lengths)), pa.int64()),
+            "occurrences": pa.array(np.append(occurrences, self.text_lengths.sum()), pa.int64()),
+        }
+
+
+def invert(texts: pa.Array, analyze: Analyzer) -> Inverted:
     chunks = pc.ascii_split_whitespace(texts)
     distinct = chunks.flatten().dictionary_encode()
     analyzed = pa.array(map(analyze, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
     terms = analyzed.flatten().dictionary_encode()
+
+    # The term id of every word of every text in turn, or -1 for a stop word.
     words = pa.ListArray.from_arrays(analyzed.offsets, terms.indices.fill_null(-1)).take(distinct.indices)
     term_ids = words.flatten().to_numpy()
     text_starts = words.offsets.to_numpy()[chunks.offsets.to_numpy()]
 
+    # A stable sort by term keeps texts and positions in order, so each posting is one run.
     places = np.flatnonzero(term_ids >= 0)
     places = places[np.argsort(term_ids[places], kind="stable")]
     rows = np.repeat(np.arange(len(texts)), np.diff(text_starts))[places]
-    starts = np.flatnonzero(np.diff(term_ids[places], prepend=-1) | np.diff(rows, prepend=-1))
-    positions = pa.ListArray.from_arrays(np.append(starts, len(places)), (places - text_starts[rows]).astype(np.int32))
-    return {
-        "term": terms.dictionary.take(term_ids[places[starts]]),
-        "row": pa.array(rows[starts]),
-        "term_freq": positions.value_lengths(),
-        "positions": positions,
-        "field_length": pa.array(np.bincount(rows)[rows[starts]].astype(np.int32)),
-    }
+    runs = np.flatnonzero(np.diff(term_ids[places], prepend=-1) | np.diff(rows, prepend=-1))
+    positions = pa.ListArray.from_arrays(np.append(runs, len(places)), (places - text_starts[rows]).astype(np.int32))
+    return Inverted(terms.dictionary, np.bincount(rows), term_ids[places[runs]], rows[runs], positions)

@@ -51,8 +51,8 @@ def neighborhoods(reachable: DataFrame, metrics: DataFrame) -> DataFrame:
     """
     largest = reachable.where(F.col("hop") == 0).agg(F.max("max_nodes")).first()[0] or 0
     scored = reachable.join(metrics.select("work_id", "pagerank", "citation_count"), "work_id")
-    ranked = top_k_per_group(scored, ["request_id"], ["hop", *by_influence()], largest)
-    kept = with_group_size(ranked.where(F.col("rank") <= F.col("max_nodes")), reachable, ["request_id"], "reached")
+    nearest = top_k_per_group(scored, ["request_id"], ["hop", *by_influence()], largest, F.col("max_nodes"))
+    kept = with_group_size(nearest, reachable, ["request_id"], "reached")
     return stage(kept.withColumn("truncated", F.col("reached") > F.col("max_nodes")), "neighborhoods")
 
 
@@ -132,6 +132,16 @@ def community_subgraphs(metrics: DataFrame, edges: DataFrame, max_nodes: int = 1
     )
 
 
+def with_community_size(communities: DataFrame) -> DataFrame:
+    """Add each work's ``community_size``.
+
+    The sizes are staged because Spark can split a giant community over several tasks of the join
+    only if neither side comes straight from an aggregation.
+    """
+    sizes = communities.groupBy("community_id").agg(F.count("*").alias("community_size"))
+    return communities.join(stage(sizes, "sizes"), "community_id").select(*communities.columns, "community_size")
+
+
 def community_stats(metrics: DataFrame, limit: int = 20) -> DataFrame:
     """The largest communities with their size and mean PageRank."""
     sizes = metrics.groupBy("community_id").agg(

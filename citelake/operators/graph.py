@@ -21,11 +21,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How edges are shared out. A work with more than ``hub_degree`` edges may be split over tasks."""
+    """How edges are shared out. A work with more edges than a fraction of a task holds is a hub."""
 
     min_edges_per_task: int = 10_000
     max_edges_per_task: int = 2_000_000
-    hub_degree: int = 50_000
 
 
 def corpus_edges(works: DataFrame, citations: DataFrame) -> DataFrame:
@@ -91,7 +90,9 @@ class CitationGraph:
         """``pagerank``, ``community_id`` and ``citation_count`` of every work."""
         influence, communities = in_parallel(
             self.spark,
-            lambda: self.influence(settings.pagerank_iterations, settings.reset_probability, settings.pagerank_tolerance),
+            lambda: self.influence(
+                settings.pagerank_iterations, settings.reset_probability, settings.pagerank_tolerance
+            ),
             lambda: self.communities(settings.community_iterations),
         )
         return influence.join(communities, "work_id").select("work_id", "pagerank", "community_id", "citation_count")
@@ -179,7 +180,7 @@ class CitationGraph:
         vertices = self._vertices.read(session).withColumn("work_id", self._pack("work_id"))
 
         # Degrees sum to ``count``, so there are at most four hubs per task: few enough to broadcast.
-        slice_size, hubs = max(sizes.hub_degree, math.ceil(count / (4 * tasks))), None
+        slice_size, hubs = max(sizes.min_edges_per_task, math.ceil(count / (4 * tasks))), None
         if (self._vertices.totals["max_degree" if undirected else "max_out_degree"] or 0) > slice_size:
             degree = F.col("out_degree") + (F.col("citation_count") if undirected else 0)
             slices = F.ceil(degree / slice_size).alias("slices")

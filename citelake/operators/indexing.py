@@ -1,6 +1,6 @@
 """A positional inverted index, as plain tables."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.arrays import collect_in_order
-from citelake.functions.inversion import analyzer, invert
+from citelake.functions.inversion import Inverted, analyzer, invert
+from citelake.functions.text import sql_strings
 from citelake.functions.wordlists import SEARCH_STOP_WORDS
-from citelake.operators.relational import first_per_group
+from citelake.operators.relational import first_per_group, sum_by, top_k_per_group
+from citelake.scratch import stage
 
 # The searchable fields and how much a match in each is worth.
 FIELD_BOOSTS = {"title": 3.0, "primary_field": 2.0, "abstract": 1.0}
@@ -18,6 +20,11 @@ FIELD_BOOSTS = {"title": 3.0, "primary_field": 2.0, "abstract": 1.0}
 # Running text loses its stop words and may be stemmed. A subject's name is taken as it is.
 _PROSE_FIELDS = ("title", "abstract")
 
+_OWN_COLUMNS = {field: field for field in FIELD_BOOSTS}
+
+# Up to this many terms are handed to a scan of stored postings, which then skips the pages without them.
+_MAX_PUSHED_TERMS = 500
+
 CONTENT_COLUMNS = (
     "work_id", "source_id", "source", "title", "abstract", "fields", "primary_field", "pub_date", "year",
     "doi", "venue_name",
@@ -44,6 +51,17 @@ class SearchIndex:
         """Every term's statistics together with its field's."""
         return with_field_statistics(self.terms, self.fields)
 
+    def postings_of(self, terms: Collection[str]) -> DataFrame:
+        """Postings that include all those of the given terms, and as few others as is cheap to arrange."""
+        if 0 < len(terms) <= _MAX_PUSHED_TERMS:
+            return self.postings.where(f"term IN ({sql_strings(terms)})")
+        return self.postings
+
+
+class _UnstoredIndex(SearchIndex):
+    def postings_of(self, terms: Collection[str]) -> DataFrame:
+        return build_postings(self.documents, self.stemmed, only=terms)
+
 
 def titled(works: DataFrame) -> DataFrame:
     """The works that can be shown as a search result."""
@@ -55,9 +73,11 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return first_per_group(updates, ["work_id"], [F.desc("sent_at"), F.desc("update_id")])
 
 
-def author_names(work_authors: DataFrame, authors: DataFrame) -> DataFrame:
-    """Each work's known ``authors`` by name, in byline order."""
+def author_names(work_authors: DataFrame, authors: DataFrame, first: int | None = None) -> DataFrame:
+    """Each work's known ``authors`` by name, in byline order; optionally just the ``first`` few."""
     named = work_authors.join(authors.select("author_id", "name"), "author_id")
+    if first is not None:
+        named = top_k_per_group(named, ["work_id"], ["position"], first)
     return named.groupBy("work_id").agg(collect_in_order("position", "name")["name"].alias("authors"))
 
 
@@ -77,31 +97,42 @@ def search_documents(works: DataFrame, *details: DataFrame) -> DataFrame:
 
 
 def build_postings(
-    rows: DataFrame, stemmed: bool, texts: Mapping[str, str] | None = None, key: str = "work_id", positions: bool = True
+    rows: DataFrame,
+    stemmed: bool,
+    texts: Mapping[str, str] = _OWN_COLUMNS,
+    key: str = "work_id",
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """One row per field, term and ``key``. A row's texts are inverted where it lies, without a shuffle.
 
-    ``texts`` names the column to read for each field, by default the field's own. Queries pass
-    through here too, so they can't be analysed differently from the documents.
+    ``texts`` names the column to read for each field. Queries pass through here too, so they can't
+    be analysed differently from the documents. ``only`` restricts the result to some terms.
     """
-    texts = texts or {field: field for field in FIELD_BOOSTS}
-    types = {"field": "string", "term": "string", key: rows.schema[key].dataType.simpleString(), "term_freq": "int"}
-    types |= {"positions": "array<int>", "field_length": "int"} if positions else {"field_length": "int"}
+    wanted = None if only is None else pa.array(only, pa.string())
+    key_type = rows.schema[key].dataType.simpleString()
+    schema = f"field string, term string, key {key_type}, term_freq int, positions array<int>, field_length int"
+    inputs = rows.select(key, *dict.fromkeys(texts.values()))
+    postings = _map_inverted(inputs, stemmed, texts, lambda found, batch: found.postings(batch[key], wanted), schema)
+    return postings.withColumnRenamed("key", key)
 
-    def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        as_prose, as_name = analyzer(frozenset(SEARCH_STOP_WORDS), stemmed), analyzer()
-        for batch in batches:
-            for field, column in texts.items():
-                found = invert(batch[column], as_prose if field in _PROSE_FIELDS else as_name)
-                found |= {"field": pa.repeat(field, len(found["row"])), key: batch[key].take(found["row"])}
-                yield pa.record_batch({name: found[name] for name in types})
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return rows.select(key, *dict.fromkeys(texts.values())).mapInArrow(postings, schema)
+def unstored_index(documents: DataFrame, stemmed: bool) -> SearchIndex:
+    """An index for one batch of requests, which isn't worth writing postings for.
+
+    The texts are read once now for the statistics, and once by each search for the terms it needs.
+    """
+    schema = "field string, term string, doc_freq bigint, occurrences bigint"
+    texts = documents.select(*FIELD_BOOSTS)
+    partial = _map_inverted(texts, stemmed, _OWN_COLUMNS, lambda found, _: found.counts(), schema)
+    counts = stage(sum_by(partial.where(F.col("doc_freq") > 0), "field", "term"), "dictionary")
+    is_term = F.col("term").isNotNull()
+    fields = counts.where(~is_term).drop("term").toDF("field", "field_docs", "field_terms")
+    return _UnstoredIndex(documents, build_postings(documents, stemmed), counts.where(is_term), fields, stemmed)
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("field", "term").agg(F.count("*").alias("doc_freq"), F.sum("term_freq").alias("occurrences"))
+    per_term = postings.groupBy("field", "term")
+    return per_term.agg(F.count("*").alias("doc_freq"), F.sum("term_freq").alias("occurrences"))
 
 
 def field_statistics(postings: DataFrame) -> DataFrame:
@@ -117,5 +148,18 @@ def with_field_statistics(terms: DataFrame, fields: DataFrame) -> DataFrame:
     return terms.join(F.broadcast(means), "field")
 
 
-def index_of(documents: DataFrame, postings: DataFrame, stemmed: bool) -> SearchIndex:
-    return SearchIndex(documents, postings, term_statistics(postings), field_statistics(postings), stemmed)
+def _map_inverted(
+    rows: DataFrame,
+    stemmed: bool,
+    texts: Mapping[str, str],
+    columns_of: Callable[[Inverted, pa.RecordBatch], dict[str, pa.Array]],
+    schema: str,
+) -> DataFrame:
+    def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_prose, as_name = analyzer(frozenset(SEARCH_STOP_WORDS), stemmed), analyzer()
+        for batch in batches:
+            for field, column in texts.items():
+                found = columns_of(invert(batch[column], as_prose if field in _PROSE_FIELDS else as_name), batch)
+                yield pa.record_batch({"field": pa.repeat(field, len(found["term"])), **found})
+
+    return rows.mapInArrow(process, schema)

@@ -48,7 +48,7 @@ def fit(vectors: DataFrame, tasks: int, num_terms: int, num_topics: int, iterati
 
 def with_mixtures(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
     """Add each document's ``mixture`` of topic probabilities; all zero for a document without terms."""
-    shared = vectors.sparkSession.sparkContext.broadcast(topics)
+    shared = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(topics))
 
     @F.arrow_udf("array<double>")
     def mixture(term_indexes: pa.Array, weights: pa.Array) -> pa.Array:
@@ -64,7 +64,7 @@ def with_mixtures(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
 
 def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray) -> np.ndarray:
     """How much of each term's weight in the corpus each topic accounts for."""
-    shared = blocks.sparkSession.sparkContext.broadcast(topics.astype(np.float32))
+    shared = blocks.sparkSession.sparkContext.broadcast(np.ascontiguousarray(topics, np.float32))
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(shared.value.T.shape)
@@ -121,7 +121,8 @@ def _pack_blocks(batches: Batches) -> Batches:
     """Blocks are cached as bytes, which reach Python in each iteration without being converted."""
     for batch in batches:
         for _, terms, amounts in _blocks(*batch.columns):
-            yield pa.record_batch({"width": [terms.shape[1]], "terms": [terms.tobytes()], "amounts": [amounts.tobytes()]})
+            block = {"width": terms.shape[1], "terms": terms.tobytes(), "amounts": amounts.tobytes()}
+            yield pa.RecordBatch.from_pylist([block])
 
 
 def _unpack_blocks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -95,7 +95,9 @@ def corpus_balance(
     """
     # One row per year and provider is all that the sections need, so the corpus is read once.
     cells = works.groupBy("year", "source").count()
-    facets = cells.selectExpr("stack(2, 'year', year, string(year), 'source', 0, source) AS (section, year, item)", "count")
+    facets = cells.selectExpr(
+        "stack(2, 'year', year, string(year), 'source', 0, source) AS (section, year, item)", "count"
+    )
     section = Window.partitionBy("section")
     counts = (
         facets.where(F.col("year").isNotNull())

@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with the sum of every other column."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
@@ -30,17 +35,21 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+def top_k_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, own_limit: Column | None = None
+) -> DataFrame:
     """The first ``k`` rows of every group with their ``rank`` from 1. No task gets a whole group.
 
     Up to a threshold Spark itself trims each group to ``k`` rows before the shuffle. Beyond it the
-    groups are salted, trimmed, and only then brought together.
+    groups are salted, trimmed, and only then brought together. A group may have a lower ``own_limit``.
     """
-    k = min(k, _LARGEST_RANK)
+    is_kept = F.col("rank") <= min(k, _LARGEST_RANK)
+    if own_limit is not None:
+        is_kept &= F.col("rank") <= own_limit
 
     def trim(candidates: DataFrame, *group: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+        return candidates.withColumn("rank", rank).where(is_kept)
 
     settings = rows.sparkSession.conf
     if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):

@@ -14,7 +14,6 @@ from citelake.functions.dates import within_years
 from citelake.functions.identifiers import is_missing
 from citelake.functions.numbers import comparable
 from citelake.functions.spelling import allowed_edits, deletion_keys, edit_distance
-from citelake.functions.text import sql_strings
 from citelake.operators.indexing import FIELD_BOOSTS, SearchIndex, build_postings, with_field_statistics
 from citelake.operators.relational import Order, top_k_per_group, with_computed, with_group_size
 from citelake.scratch import StagedTable, stage
@@ -31,8 +30,8 @@ FACETS = {"years": ("year", 20), "sources": ("source", 10), "fields": ("primary_
 
 AUTHORS_PER_HIT = 5
 
-# Up to this many terms are handed to the postings scan, which then skips the pages without them.
-_MAX_PUSHED_TERMS = 500
+# A list of terms up to this size is sent to every task, to drop other postings before the join.
+_MAX_LISTED_TERM_BYTES = 1 << 20
 
 
 def request_terms(requests: DataFrame, stemmed: bool, fields: Iterable[str] = FIELD_BOOSTS) -> DataFrame:
@@ -85,11 +84,11 @@ def score_hits(
     frequency = F.col("term_freq")
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("field_length") / F.col("mean_length")))
     field_scores = (boost * F.sum(F.when(F.col("field") == field, F.col("score"))) for field, boost in boosts.items())
-    scored = _matching_postings(index.postings, weights).withColumn("score", F.col("weight") * saturation)
+    scored = _matching_postings(index, weights).withColumn("score", F.col("weight") * saturation)
     if fuzzy:
         # One shuffle serves both aggregations. A pair has at most a row per expansion of its request.
-        pairs = scored.select("request_id", "work_id", "field", "query_term", "score").repartition("request_id", "work_id")
-        scored = pairs.groupBy("request_id", "work_id", "field", "query_term").agg(F.max("score").alias("score"))
+        by_pair = scored.repartition("request_id", "work_id")
+        scored = by_pair.groupBy("request_id", "work_id", "field", "query_term").agg(F.max("score").alias("score"))
     return scored.groupBy("request_id", "work_id").agg(F.array_max(F.array(*field_scores)).alias("score"))
 
 
@@ -97,7 +96,8 @@ def best_hits(hits: DataFrame, limit: int = 20) -> DataFrame:
     """Each request's best hits with their ``rank``, and the ``total`` of all its hits."""
     hits = stage(hits, "hits")
     best = top_k_per_group(hits, ["request_id"], _by_relevance(), limit)
-    return with_group_size(best, hits, ["request_id"], "total").select("request_id", "work_id", "rank", "score", "total")
+    counted = with_group_size(best, hits, ["request_id"], "total")
+    return counted.select("request_id", "work_id", "rank", "score", "total")
 
 
 def filter_hits(hits: DataFrame, documents: DataFrame, requests: DataFrame) -> DataFrame:
@@ -108,7 +108,11 @@ def filter_hits(hits: DataFrame, documents: DataFrame, requests: DataFrame) -> D
     facet_columns = [column for column, _ in FACETS.values()]
     sort_columns = [column for column in ("citation_count", "pagerank") if column in documents.columns]
     wanted = requests.select(
-        "request_id", "year_from", "year_to", F.lower("source").alias("wanted_source"), F.col("field").alias("wanted_field")
+        "request_id",
+        "year_from",
+        "year_to",
+        F.lower("source").alias("wanted_source"),
+        F.col("field").alias("wanted_field"),
     )
     passing = (
         hits.join(documents.select("work_id", *facet_columns, *sort_columns), "work_id")
@@ -129,17 +133,11 @@ def requested_order() -> list[Column]:
 
 def page_hits(hits: DataFrame, requests: DataFrame, order: Order) -> DataFrame:
     """The hits on each request's page with their overall ``rank``, and the ``total`` of its hits."""
-    last_rank = F.col("page").cast("bigint") * F.col("page_size")
-    deepest = requests.agg(F.max(last_rank)).first()[0] or 0
-    with_settings = hits.join(requests.select("request_id", "sort_by", "page", "page_size"), "request_id")
-    ranked = top_k_per_group(with_settings, ["request_id"], order, deepest)
-    on_page = ranked.where(F.col("rank").between(last_rank - F.col("page_size") + 1, last_rank))
-    return with_group_size(on_page.drop("sort_by", "page", "page_size"), hits, ["request_id"], "total")
+    return stage(with_group_size(_on_page(hits, requests, order), hits, ["request_id"], "total"), "page")
 
 
-def result_pages(hits: DataFrame, documents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested page of :func:`filter_hits`, with each hit's title and first authors."""
-    page = stage(page_hits(hits, requests, requested_order()), "page")
+def describe_hits(page: DataFrame, documents: DataFrame) -> DataFrame:
+    """A page of :func:`filter_hits` as a result list shows it, with each hit's title and first authors."""
     shown = documents.select("work_id", "title", F.slice("authors", 1, AUTHORS_PER_HIT).alias("authors"))
     return shown.join(page, "work_id").select(
         "request_id", "work_id", "rank", "score", "total", "title", "year", "source", "primary_field",
@@ -164,7 +162,8 @@ def facet_counts(hits: DataFrame) -> DataFrame:
 def responses(requests: DataFrame, hits: DataFrame, order: Order, with_facets: bool = True) -> DataFrame:
     """One row per request: its total, its page of hits and its facets. Lists are empty, never null."""
     totals = hits.groupBy("request_id").agg(F.count("*").alias("total"))
-    page = page_hits(hits, requests, order).groupBy("request_id").agg(collect_in_order("rank", "work_id", "score").alias("hits"))
+    listed = collect_in_order("rank", "work_id", "score").alias("hits")
+    page = _on_page(hits, requests, order).groupBy("request_id").agg(listed)
     facets = (
         facet_counts(hits if with_facets else hits.limit(0))
         .groupBy("request_id")
@@ -188,13 +187,20 @@ def responses(requests: DataFrame, hits: DataFrame, order: Order, with_facets: b
     )
 
 
-def _matching_postings(postings: DataFrame, weights: DataFrame) -> DataFrame:
+def _on_page(hits: DataFrame, requests: DataFrame, order: Order) -> DataFrame:
+    last_rank = F.col("page").cast("bigint") * F.col("page_size")
+    deepest = requests.agg(F.max(last_rank)).first()[0] or 0
+    with_settings = hits.join(requests.select("request_id", "sort_by", "page", "page_size"), "request_id")
+    ranked = top_k_per_group(with_settings, ["request_id"], order, deepest, own_limit=last_rank)
+    return ranked.where(F.col("rank") > last_rank - F.col("page_size")).drop("sort_by", "page", "page_size")
+
+
+def _matching_postings(index: SearchIndex, weights: DataFrame) -> DataFrame:
     """Join the postings to the weighted terms, which are staged so that their true size picks the join."""
-    staged = StagedTable(weights, "weights", rows=F.count("*"))
-    weights = staged.read(postings.sparkSession)
-    if 0 < staged.totals["rows"] <= _MAX_PUSHED_TERMS:
-        terms = {row.term for row in weights.select("term").collect()}
-        postings = postings.where(f"term IN ({sql_strings(sorted(terms))})")
+    staged = StagedTable(weights, "weights", term_bytes=F.sum(F.octet_length("term")))
+    weights, postings = staged.read(weights.sparkSession), index.postings
+    if (staged.totals["term_bytes"] or 0) <= _MAX_LISTED_TERM_BYTES:
+        postings = index.postings_of(weights.select("term").toArrow()["term"].unique().to_pylist())
     return postings.join(weights, ["field", "term"])
 
 

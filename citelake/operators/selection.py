@@ -57,7 +57,8 @@ def select_records(raw: DataFrame, source: str, criteria: Criteria) -> DataFrame
     if criteria.subjects:
         raw = raw.where(F.arrays_overlap(_SUBJECT_COLUMN[source], F.lit(list(criteria.subjects))))
     if criteria.phrases:
-        found = (F.lower(text).contains(phrase.lower()) for text in ("title", "abstract") for phrase in criteria.phrases)
+        texts = (F.lower("title"), F.lower("abstract"))
+        found = (text.contains(phrase.lower()) for text in texts for phrase in criteria.phrases)
         raw = raw.where(reduce(or_, found))
     if criteria.date_from:
         raw = raw.where(published >= criteria.date_from)
@@ -124,6 +125,6 @@ def year_balanced_sample(
     )
     in_range = works.where(F.col("year").between(start_year, end_year)).withColumn("bin", F.coalesce(*matches))
     binned = in_range.where(F.col("bin").isNotNull()).select(*works.columns, "bin.*")
-    stratum = ["source", "bin_start"]
-    drawn = top_k_per_group(binned, stratum, [F.xxhash64("work_id", F.lit(seed)), "work_id"], max(quotas.values()))
-    return with_group_size(drawn.where(F.col("rank") <= F.col("quota")).drop("rank"), binned, stratum, "available")
+    stratum, shuffled = ["source", "bin_start"], [F.xxhash64("work_id", F.lit(seed)), "work_id"]
+    drawn = top_k_per_group(binned, stratum, shuffled, max(quotas.values()), own_limit=F.col("quota"))
+    return with_group_size(drawn.drop("rank"), binned, stratum, "available")

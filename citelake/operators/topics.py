@@ -14,7 +14,7 @@ from citelake import files
 from citelake.config import TopicSettings
 from citelake.functions.arrays import collect_in_order, head, or_empty
 from citelake.functions.wordlists import FILLER_WORDS
-from citelake.operators import lda
+from citelake.operators import lda, trends
 from citelake.operators.features import build_vocabulary, tfidf_vectors, tokenize_abstracts
 from citelake.operators.relational import top_k_per_group, with_group_size
 from citelake.scratch import StagedTable, stage
@@ -117,7 +117,8 @@ def fit_topics(works: DataFrame, settings: TopicSettings = TopicSettings()) -> T
 def dominant_topics(mixtures: DataFrame) -> DataFrame:
     """Add the most probable ``topic_id`` of each ``mixture``, the lowest on a tie, and its ``topic_score``."""
     score = F.array_max("mixture")
-    return mixtures.withColumns({"topic_id": (F.array_position("mixture", score) - 1).cast("int"), "topic_score": score})
+    topic_id = (F.array_position("mixture", score) - 1).cast("int")
+    return mixtures.withColumns({"topic_id": topic_id, "topic_score": score})
 
 
 def label_topics(topics: DataFrame, filler_words: Sequence[str] = FILLER_WORDS) -> DataFrame:
@@ -148,6 +149,33 @@ def topic_papers(works: DataFrame, work_topics: DataFrame, page: int = 1, page_s
     )
 
 
+def topic_details(
+    topics: DataFrame,
+    work_topics: DataFrame,
+    works: DataFrame,
+    work_authors: DataFrame,
+    authors: DataFrame,
+    papers: int = 20,
+    top_authors: int = 10,
+) -> DataFrame:
+    """All that a topic's own page shows, in one row: terms, best papers, authors, years and direction."""
+    assigned = trends.by_learned_topic(work_topics)
+    counts = trends.topic_counts(assigned)
+    best_papers = topic_papers(works, work_topics, page_size=papers).groupBy("topic_id")
+    busiest_authors = trends.topic_authors(assigned, work_authors, authors, top_authors).groupBy("topic")
+    sections = (
+        best_papers.agg(collect_in_order("rank", "work_id", "title", "year", "primary_field").alias("papers")),
+        busiest_authors.agg(collect_in_order("rank", "author_id", "name", "paper_count").alias("top_authors")),
+        trends.topic_year_histogram(counts).drop("total_papers"),
+        trends.explain_trend(counts).select("topic", "growth_percent", "direction"),
+    )
+    details = topic_catalog(topics, work_topics).select("topic_id", "label", "top_terms", "paper_count")
+    for section in sections:
+        details = details.join(section.withColumnRenamed("topic", "topic_id"), "topic_id", "left")
+    lists = {name: or_empty(name) for name in ("papers", "top_authors", "years", "paper_counts")}
+    return details.withColumns(lists).fillna({"growth_percent": 0.0, "direction": "stable"})
+
+
 def topic_coherence(topics: DataFrame, documents: DataFrame) -> DataFrame:
     """How much each topic's terms really occur together, as means over its pairs of terms.
 

@@ -55,7 +55,7 @@ def calendar_trends(assigned: DataFrame, granularity: str) -> DataFrame:
     return topic_trends(dated, ("year", granularity))
 
 
-def topic_growth(trends: DataFrame, settings: TrendSettings = TrendSettings()) -> DataFrame:
+def topic_growth(trends: DataFrame, settings: TrendSettings = TrendSettings(), rounded: bool = True) -> DataFrame:
     """Growth of each yearly share against the mean of the topic's preceding years with works.
 
     Years with too few papers, now or in the baseline, are left out: their growth is mostly noise.
@@ -65,17 +65,21 @@ def topic_growth(trends: DataFrame, settings: TrendSettings = TrendSettings()) -
         "baseline_count": F.avg("paper_count").over(preceding),
         "baseline_share": F.avg("topic_share").over(preceding),
     }
-    growth = (F.col("topic_share") - F.col("baseline_share")) / F.col("baseline_share")
+    growth = F.col("topic_share") / F.col("baseline_share") - 1
     return (
         trends.withColumns(baselines)
         .where(F.col("baseline_count") >= settings.min_baseline_papers)
         .where(F.col("paper_count") >= settings.min_current_papers)
-        .withColumn("growth_rate", F.round(growth, _DECIMALS))
+        .withColumn("growth_rate", F.round(growth, _DECIMALS) if rounded else growth)
     )
 
 
 def emerging_topics(
-    trends: DataFrame, label: str = "topic", settings: TrendSettings = TrendSettings(), limit: int = 10
+    trends: DataFrame,
+    label: str = "topic",
+    settings: TrendSettings = TrendSettings(),
+    limit: int = 10,
+    rounded: bool = True,
 ) -> DataFrame:
     """The topics whose share grew by more than the threshold in the latest year, fastest first.
 
@@ -84,9 +88,10 @@ def emerging_topics(
     """
     first_word = F.lower(F.substring_index(label, " ", 1))
     growing = (
-        topic_growth(trends, settings)
+        topic_growth(trends, settings, rounded)
         .where(F.col("year") == trends.agg(F.max("year")).scalar())
-        .where((F.col("growth_rate") > min(0, settings.emerging_threshold)) & ~first_word.isin(*settings.generic_labels))
+        .where(F.col("growth_rate") > min(0, settings.emerging_threshold))
+        .where(~first_word.isin(*settings.generic_labels))
     )
     emerges = F.col("growth_rate") > settings.emerging_threshold
     return (

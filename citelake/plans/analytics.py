@@ -80,11 +80,12 @@ def run_trend_stage(spark: SparkSession, folder: str, settings: TrendSettings =
     labels = read_table(spark, folder, "topics").select(F.col("topic_id").alias("topic"), "label")
     shares = trends.topic_trends(trends.by_learned_topic(read_table(spark, folder, "work_topics")))
     series = scratch.stage(shares.join(labels, "topic"), "trends")
+    emerging = trends.emerging_topics(series, "label", settings, limit=labels.count(), rounded=False)
     tables = {
-        "topic_trends": series,
-        "emerging_topics": trends.emerging_topics(series, "label", settings, limit=labels.count()),
+        "topic_trends": series.withColumnRenamed("topic", "topic_id"),
+        "emerging_topics": emerging.withColumnRenamed("topic", "topic_id"),
     }
-    return write_tables(spark, {name: rows.withColumnRenamed("topic", "topic_id") for name, rows in tables.items()}, folder)
+    return write_tables(spark, tables, folder)
 
 
 def run_aggregate_stage(

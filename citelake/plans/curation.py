@@ -62,7 +62,8 @@ def _read_zone(spark: SparkSession, folder: str, sources: Sequence[str]) -> tupl
     def normalized(source: str) -> DataFrame:
         classified = raw_zone.classify_lines(raw_zone.read_lines(spark, folder, source), source)
         evidence = (F.when(~is_ok, F.col(name)).alias(name) for name in ("file_path", "line"))
-        return curation.normalize(classified.select("record.*", "status", *evidence), source, "status", "file_path", "line")
+        records = classified.select("record.*", "status", *evidence)
+        return curation.normalize(records, source, "status", "file_path", "line")
 
     counts = {source: F.count_if(is_ok & (F.col("source") == source)) for source in sources}
     staged = scratch.StagedTable(union_all(map(normalized, sources)), "records", **counts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citelake import files
 from citelake.config import Config
 from citelake.operators.quality import total, with_total_row
-from citelake.operators.relational import first_per_group, union_all
+from citelake.operators.relational import union_all
 from citelake.scratch import StagedTable
 from citelake.session import in_parallel, task_count
 from citelake.sources.pages import page_records, parse_pages, stamped_records
@@ -99,7 +99,7 @@ def land_pages(pages: DataFrame, raw_folder: str, source: str) -> DataFrame:
     staged = StagedTable(parse_pages(pages, source), f"{source}-pages", **totals)
     parsed = staged.read(spark)
     if staged.totals["failed"]:
-        log.warning("%d of %d %s pages failed; see the page log", staged.totals["failed"], staged.totals["pages"], source)
+        log.warning("%d %s pages failed; see the page log", staged.totals["failed"], source)
     if not staged.totals["pages"]:
         return parsed
     _log_entries(parsed).write.parquet(_page_log_folder(raw_folder, source), mode="append")

@@ -19,7 +19,9 @@ def run_indexing(spark: SparkSession, config: Config) -> int:
     Without a single titled work nothing is written, so an empty input can't wipe out a good index.
     """
     folders = config.folders
-    works, bylines, authors = (read_table(spark, folders.processed, name) for name in ("works", "work_authors", "authors"))
+    works, bylines, authors = (
+        read_table(spark, folders.processed, name) for name in ("works", "work_authors", "authors")
+    )
     expected = indexing.titled(works).count()
     if not expected:
         log.warning("no titled works in %s: the index is left as it is", folders.processed)

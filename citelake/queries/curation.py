@@ -32,6 +32,11 @@ def dedup_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("dedup_key", "work_id", "source_id", "title", "doi", "ingested_at", "copies", "members")
 
 
+def duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups with one row per member, which also suits a DOI that millions of records share."""
+    return curation.duplicate_members(normalize_records(spark, data_dir))
+
+
 def build_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors of the deduplicated works."""
     return curation.build_authors(_survivors(spark, data_dir))

@@ -52,6 +52,8 @@ SELECT dedup_key, work_id, source_id, title, doi, ingested_at, copies, members
 FROM winners JOIN sizes USING (dedup_key)
 """
 
+DUPLICATE_MEMBERS = f"WITH {_RECORDS} SELECT dedup_key, source_id, count(*) AS copies FROM keyed GROUP BY ALL"
+
 SURVIVING_RECORDS = f"WITH {_RECORDS} SELECT work_id, source_id, source, title, doi, ingested_at FROM survivors"
 
 CURATED_WORKS = f"""

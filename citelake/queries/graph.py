@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from citelake import scratch
 from citelake.operators import exploration, graph
 from citelake.operators.graph import CitationGraph
-from citelake.operators.relational import with_group_size
 from citelake.plans.analytics import run_graph_stage
 from citelake.queries.common import read_graph, read_works
 from citelake.session import in_parallel
@@ -35,9 +34,7 @@ def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 0.
 
 def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work's research community and that community's size."""
-    communities = read_graph(spark, data_dir).communities()
-    sized = with_group_size(communities, communities, ["community_id"], "community_size")
-    return sized.select("work_id", "community_id", "community_size")
+    return exploration.with_community_size(read_graph(spark, data_dir).communities())
 
 
 def graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import scratch
@@ -17,6 +17,7 @@ from citelake.queries.common import read_works, trial_config
 from citelake.schemas import ID_COLUMN, SOURCES
 from citelake.session import in_parallel
 from citelake.sources import openalex, raw_zone
+from citelake.sources.pages import parse_pages
 from citelake.sources.tables import read_raw_tables, read_spread, read_table
 
 EXAMPLE_STUDY = {
@@ -53,6 +54,13 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir).summary()
 
 
+def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harvested pages that must be fetched again, and what is wrong with each."""
+    pages = read_spread(spark, data_dir, "harvest_pages")
+    outcomes = union_all(parse_pages(pages, source).drop("records") for source in SOURCES)
+    return outcomes.where(F.col("error").isNotNull()).select("page_id", "source", "batch_id", "ingest_date", "error")
+
+
 def reconstruct_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abstract of every OpenAlex result, rebuilt from its word-to-positions map."""
     pages = openalex.split_pages(read_spread(spark, data_dir, "harvest_pages").where(F.col("source") == "openalex"))
@@ -105,6 +113,12 @@ def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(described, SOURCES))
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrupt and id-less raw lines, with their text and the reason."""
+    lines = read_table(spark, data_dir, "raw_lines")
+    return union_all(raw_zone.rejected_lines(_classified(lines, source)) for source in SOURCES)
+
+
 def raw_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone's files, partitions, lines and uncompressed size per provider."""
     return raw_zone.zone_stats(raw_zone.files_of_lines(read_table(spark, data_dir, "raw_lines")))
@@ -121,7 +135,7 @@ def land_raw_tables(spark: SparkSession, data_dir: str, zone: str) -> None:
     in_parallel(spark, *(partial(raw_zone.write_raw_zone, rows, zone, source) for source, rows in tables.items()))
 
 
-def zone_batches(spark: SparkSession, zone: str):
+def zone_batches(spark: SparkSession, zone: str) -> GroupedData:
     """The records in a raw zone, id-less ones included, grouped by source, ingest date and batch."""
 
     def records(source: str) -> DataFrame:
@@ -149,4 +163,5 @@ def _listing(records: DataFrame, *leading: str) -> DataFrame:
 
 
 def _classified(lines: DataFrame, source: str) -> DataFrame:
-    return raw_zone.classify_lines(lines.where(F.substring_index("file_path", "/", 1) == source), source)
+    own = lines.where(F.substring_index("file_path", "/", 1) == source)
+    return raw_zone.classify_lines(own, source, finished=raw_zone.FINISHED_NDJSON)

@@ -2,10 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake import scratch
+from citelake.operators import curation, rankings
+from citelake.operators.graph import CitationGraph
 from citelake.plans import analytics
 from citelake.plans.rebuild import run_rebuild
 from citelake.queries.common import trial_config
-from citelake.sources.tables import read_table
+from citelake.sources.tables import read_raw_tables, read_table
+
+
+def harvest_top_papers(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The most influential papers of a harvest, straight from its raw records and before anything is published."""
+    survivors = curation.dedup_works(curation.normalize_records(read_raw_tables(spark, data_dir)))
+    works = scratch.stage(survivors.select("work_id", "source_id", "title", "year", "referenced_works"), "works")
+    metrics = CitationGraph(works, curation.resolve_citations(works)).influence()
+    return rankings.top_papers(works, metrics, limit=limit).select(
+        "work_id", "rank", "source_id", "title", "year", "pagerank", "citation_count"
+    )
 
 
 def run_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The ranking queries' results in DuckDB SQL."""
 
-from citelake.queries.curation_sql import BARE_DOI
+from citelake.queries.curation_sql import BARE_DOI, CURATED_WORKS, RESOLVED_CITATIONS
 from citelake.queries.graph_sql import BY_INFLUENCE, COUNTS, INFLUENCE, METRICS
 
 _RANK = f"(row_number() OVER (ORDER BY {BY_INFLUENCE}))::INT AS rank"
@@ -19,6 +19,12 @@ SELECT work_id, {_RANK}, title, year, primary_field, pagerank, citation_count, c
 FROM works JOIN metrics USING (work_id) QUALIFY rank <= 1000
 """
 
+HARVEST_TOP_PAPERS = f"""
+WITH RECURSIVE works AS MATERIALIZED ({CURATED_WORKS}), citations AS ({RESOLVED_CITATIONS}), {INFLUENCE}
+SELECT work_id, {_RANK}, source_id, title, year, pagerank, citation_count
+FROM works JOIN influence USING (work_id) WHERE title IS NOT NULL QUALIFY rank <= 50
+"""
+
 TOP_CITED_PAPERS = f"""
 WITH {COUNTS}
 SELECT work_id, (row_number() OVER (ORDER BY citation_count DESC, work_id))::INT AS rank, title, year,

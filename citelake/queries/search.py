@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelake import scratch
 from citelake.config import Config
 from citelake.operators import indexing, matching, search
-from citelake.operators.indexing import SearchIndex
 from citelake.plans import search as jobs
 from citelake.plans.analytics import run_graph_stage
 from citelake.queries.common import read_graph, read_works, trial_config
@@ -16,8 +14,8 @@ from citelake.sources.tables import read_spread, read_table
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One search document per titled work, with its metrics and author names."""
-    metrics = read_graph(spark, data_dir).metrics()
-    return indexing.search_documents(read_works(spark, data_dir), metrics, _author_names(spark, data_dir))
+    names = indexing.author_names(read_table(spark, data_dir, "work_authors"), read_table(spark, data_dir, "authors"))
+    return indexing.search_documents(read_works(spark, data_dir), read_graph(spark, data_dir).metrics(), names)
 
 
 def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +27,8 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the indexing job and return the written index's dictionary."""
     store = IndexStore(spark, _build_index(spark, data_dir).index_folder)
     # Without titled works the job writes no index, and the dictionary of the works is empty.
-    return (store.open() if store.exists() else _passing_index(spark, data_dir, stemmed=True)).dictionary()
+    index = store.open() if store.exists() else indexing.unstored_index(_texts(spark, data_dir), stemmed=True)
+    return index.dictionary()
 
 
 def upsert_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,10 @@ def search_works(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     works = read_works(spark, data_dir)
     passing = search.filter_hits(hits, indexing.search_documents(works, metrics), requests)
-    return search.result_pages(passing, indexing.search_documents(works, _author_names(spark, data_dir)), requests)
+    page = search.page_hits(passing, requests, search.requested_order())
+    bylines = read_table(spark, data_dir, "work_authors").join(page, "work_id", "left_semi")
+    names = indexing.author_names(bylines, read_table(spark, data_dir, "authors"), first=search.AUTHORS_PER_HIT)
+    return search.describe_hits(page, indexing.search_documents(works.join(page, "work_id", "left_semi"), names))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def pages() -> DataFrame:
         hits = matching.substring_hits(read_spread(spark, data_dir, "works"), requests)
-        return scratch.stage(search.page_hits(hits, requests, ["work_id"]), "page")
+        return search.page_hits(hits, requests, ["work_id"])
 
     page, metrics = in_parallel(spark, pages, lambda: read_graph(spark, data_dir).influence())
     titles = read_works(spark, data_dir).select("work_id", "title")
@@ -108,18 +110,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.titled(read_spread(spark, data_dir, "works"))
 
 
-def _author_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indexing.author_names(read_table(spark, data_dir, "work_authors"), read_table(spark, data_dir, "authors"))
-
-
-def _passing_index(spark: SparkSession, data_dir: str, stemmed: bool) -> SearchIndex:
-    texts = _texts(spark, data_dir)
-    postings = scratch.stage(indexing.build_postings(texts, stemmed, positions=False), "postings")
-    return indexing.index_of(texts, postings, stemmed)
-
-
 def _hits(spark: SparkSession, data_dir: str, stemmed: bool = False, fuzzy: bool = False) -> DataFrame:
-    return search.score_hits(_passing_index(spark, data_dir, stemmed), _requests(spark, data_dir), fuzzy)
+    index = indexing.unstored_index(_texts(spark, data_dir), stemmed)
+    return search.score_hits(index, _requests(spark, data_dir), fuzzy)
 
 
 def _build_index(spark: SparkSession, data_dir: str) -> Config:

@@ -43,8 +43,16 @@ def topic_papers(spark: SparkSession, data_dir: str, page: int = 1, page_size: i
     return topics.topic_papers(read_works(spark, data_dir), work_topics, page, page_size)
 
 
+def topic_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every learned topic: its best papers, its top authors, its papers per year and its direction."""
+    folder = _learn_topics(spark, data_dir)
+    learned = (read_table(spark, folder, name) for name in ("topics", "work_topics"))
+    corpus = (read_table(spark, data_dir, name) for name in ("works", "work_authors", "authors"))
+    return topics.topic_details(*learned, *corpus)
+
+
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How coherent each learned topic's terms are, to judge a model and choose the number of topics."""
+    """How coherent each learned topic's terms are, to compare models and choose the number of topics."""
     fit = topics.fit_topics(read_spread(spark, data_dir, "works"))
     return topics.topic_coherence(scratch.stage(fit.model.topics(), "topics"), fit.documents)
 

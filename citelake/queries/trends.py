@@ -17,6 +17,11 @@ def topic_trends_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.calendar_trends(_assigned(spark, data_dir), "quarter")
 
 
+def topic_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's count and share per calendar month."""
+    return trends.calendar_trends(_assigned(spark, data_dir), "month")
+
+
 def topic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of each topic's yearly share against a smoothed baseline."""
     return trends.topic_growth(topic_trends(spark, data_dir)).select(

@@ -17,14 +17,18 @@ trends AS (
 
 TOPIC_TRENDS = f"WITH {_TRENDS} SELECT * FROM trends"
 
-QUARTERLY_TRENDS = """
-SELECT year(pub_date)::INT AS year, quarter(pub_date)::INT AS quarter, primary_field AS topic, count(*) AS paper_count,
-       (sum(count(*)) OVER (PARTITION BY year(pub_date), quarter(pub_date)))::BIGINT AS total_papers,
+_CALENDAR_TRENDS = """
+SELECT year(pub_date)::INT AS year, {part}(pub_date)::INT AS {part}, primary_field AS topic, count(*) AS paper_count,
+       (sum(count(*)) OVER (PARTITION BY year(pub_date), {part}(pub_date)))::BIGINT AS total_papers,
        paper_count / total_papers AS topic_share
 FROM works WHERE pub_date IS NOT NULL AND primary_field IS NOT NULL
-GROUP BY year(pub_date), quarter(pub_date), primary_field
+GROUP BY year(pub_date), {part}(pub_date), primary_field
 """
 
+QUARTERLY_TRENDS = _CALENDAR_TRENDS.format(part="quarter")
+
+MONTHLY_TRENDS = _CALENDAR_TRENDS.format(part="month")
+
 TOPIC_GROWTH = f"WITH {_TRENDS} SELECT * FROM growth"
 
 EMERGING_TOPICS = f"""

@@ -4,10 +4,12 @@ import math
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Lets equal generated code be compiled once and stay optimised, across stages and sessions.
@@ -42,10 +44,12 @@ def build_session(
 def tuned_session(spark: SparkSession, overrides: Mapping[str, Any]) -> SparkSession:
     """A sibling session with the caller's settings plus ``overrides``; the caller's is not changed."""
     sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **overrides}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # Some settings belong to the whole application, and no session may set them.
+        with suppress(AnalysisException):
             sibling.conf.set(key, value)
+    for key, value in overrides.items():
+        sibling.conf.set(key, value)
     return sibling
 
 

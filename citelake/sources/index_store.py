@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citelake import files, scratch
 from citelake.operators import indexing
 from citelake.operators.indexing import ENRICHMENT_COLUMNS, FIELD_BOOSTS, SearchIndex
-from citelake.operators.relational import union_all
+from citelake.operators.relational import sum_by, union_all
 from citelake.session import in_parallel
 from citelake.sources.commits import Commit, CommitLog, Snapshot
 from citelake.sources.tables import spread
@@ -38,8 +38,8 @@ class IndexStore:
         snapshot = self._snapshot()
         terms, fields = snapshot.rows("terms", _TERMS).drop("_commit"), snapshot.rows("fields", _FIELDS).drop("_commit")
         if len(snapshot.commits) > 1:
-            terms = _added_up(terms, "field", "term").where(F.col("doc_freq") > 0)
-            fields = _added_up(fields, "field").where(F.col("field_docs") > 0)
+            terms = sum_by(terms, "field", "term").where(F.col("doc_freq") > 0)
+            fields = sum_by(fields, "field").where(F.col("field_docs") > 0)
         return SearchIndex(
             documents=snapshot.current("documents", _DOCUMENTS, "work_id"),
             postings=snapshot.current("postings", _POSTINGS, "work_id", keys_table="documents"),
@@ -129,7 +129,3 @@ def _newer_versions(updates: DataFrame, documents: DataFrame) -> DataFrame:
     stored = documents.join(updates, "work_id", "left_semi").select("work_id", before)
     is_newer = F.struct("sent_at", "update_id") > F.struct("before.sent_at", "before.update_id")
     return updates.join(stored, "work_id", "left").where(F.col("before.update_id").isNull() | is_newer)
-
-
-def _added_up(changes: DataFrame, *keys: str) -> DataFrame:
-    return changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in changes.columns if name not in keys))

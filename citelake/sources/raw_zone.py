@@ -19,8 +19,11 @@ REJECTED = ("corrupt", "no_id")
 # A gzipped file is read by a single task, so a large batch is written as several.
 _MAX_RECORDS_PER_FILE = 250_000
 
+# Paths of finished files: a harvester's own, and those together with the parts that Spark writes.
+FINISHED_NDJSON = r"\.ndjson(\.gz)?\z"
+FINISHED_FILE = rf"{FINISHED_NDJSON}|/part-[^/]*\.json(\.gz)?\z"
+
 _FINISHED_GLOB = "{*.ndjson,*.ndjson.gz,part-*.json,part-*.json.gz}"
-_FINISHED_PATH = r"(\.ndjson|/part-[^/]*\.json)(\.gz)?\z"
 _ANY_DATA_GLOB = "{*.ndjson*,part-*.json*}"
 
 
@@ -52,14 +55,14 @@ def read_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
-def classify_lines(lines: DataFrame, source: str) -> DataFrame:
+def classify_lines(lines: DataFrame, source: str, finished: str = FINISHED_FILE) -> DataFrame:
     """Add ``source``, the parsed ``record`` and a ``status`` to one source's lines.
 
-    The status is the first that applies of ``unfinished`` (the file was still being written),
+    The status is the first that applies of ``unfinished`` (the path is not a ``finished`` one),
     ``blank``, ``corrupt`` (not one object of the declared schema), ``no_id`` and ``ok``.
     """
     status = (
-        F.when(~F.col("file_path").rlike(_FINISHED_PATH), "unfinished")
+        F.when(~F.col("file_path").rlike(finished), "unfinished")
         .when(F.col("line").rlike(r"\A\s*\z"), "blank")
         .when(F.col("record._unparsed").isNotNull() | ~is_one_json_value("line"), "corrupt")
         .when(is_missing(F.col("record")[ID_COLUMN[source]]), "no_id")

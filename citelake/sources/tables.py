@@ -17,8 +17,13 @@ _PARTITION_COLUMN = {"works": "year"}
 
 def find_table(spark: SparkSession, root: str, name: str) -> str | None:
     """The table's path, or None if the folder doesn't hold it."""
-    paths = (files.join(root, name), files.join(root, f"{name}.parquet"))
-    return next((path for path in paths if files.exists(spark, path)), None)
+    for path in (files.join(root, name), files.join(root, f"{name}.parquet")):
+        if files.exists(spark, path):
+            return path
+    # A swap that stopped between its two renames leaves both versions under their side names.
+    entries = files.list_names(spark, root)
+    earlier = (entry.replace(".incoming-", ".before-") for entry in entries if entry.startswith(f"{name}.incoming-"))
+    return next((files.join(root, entry) for entry in earlier if entry in entries), None)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,13 +78,13 @@ def swap_table(rows: DataFrame, root: str, name: str) -> int:
     """Replace a table with rows that may be computed from it, and return their number.
 
     The new version is written beside the table and renamed into place only when complete. The
-    earlier version stays behind as ``_<name>.before-<id>`` until its owner removes it.
+    earlier version stays behind as ``<name>.before-<id>`` until its owner removes it.
     """
     spark, change = rows.sparkSession, uuid.uuid4().hex[:12]
-    table, incoming = files.join(root, name), files.join(root, f"_{name}.incoming-{change}")
+    table, incoming = files.join(root, name), files.join(root, f"{name}.incoming-{change}")
     count = _write(rows, incoming, name)
     if files.exists(spark, table):
-        files.rename(spark, table, files.join(root, f"_{name}.before-{change}"))
+        files.rename(spark, table, files.join(root, f"{name}.before-{change}"))
     files.rename(spark, incoming, table)
     return count
 

@@ -14,4 +14,5 @@ def start_index_updates(
 
     Each document stores its version, so the stream needs no state and no update is ever too late.
     """
-    return start(read_landing(spark, landing, "work_updates"), IndexStore(spark, index_folder).upsert, checkpoint, interval)
+    updates = read_landing(spark, landing, "work_updates")
+    return start(updates, IndexStore(spark, index_folder).upsert, checkpoint, interval)

@@ -19,7 +19,7 @@ WORDS = (
 FIELDS = [None, "", " ", "Other", "Tifern plahid", "tifern plahid", "Learning graphs", "Of the", "Über", "鉱", "x", "y"]
 DOIS = [None, "", " ", "10.1/a", " 10.1/A ", "https://doi.example/10.1/a", "HTTP://DOI.EXAMPLE/10.1/B", "https://d.e/"]
 NAMES = [None, "", " ", "Ada Byron", " ada byron ", "Ada  Byron", "Ada\tByron", "Émile Roux", "ÉMILE ROUX"]
-DATES = [None, "", "unknown", "2021-02-30", "2020-02-29", "2019-1-1", "2018-01-01T00:00:00Z", "2024-12-31", "1500-03-01"]
+DATES = [None, "", *"unknown 2021-02-30 2020-02-29 2019-1-1 2018-01-01T00:00:00Z 2024-12-31 1500-03-01".split()]
 YEARS = [None, 1850, 2016, 2019, 2021, 2023, 2023, 2024, 2024, 2024, 2025, 2025, 2025]
 START = datetime(2026, 1, 5, 23, 59, 58, tzinfo=UTC)
 
@@ -112,11 +112,14 @@ BODIES = {
                         "display_name": 'Shown "name"\n',
                         "publication_year": 2020,
                         "cited_by_count": None,
-                        "authorships": [{"author": None}, {"institutions": [{"display_name": ""}, {"display_name": "U"}]}],
+                        "authorships": [
+                            {"author": None},
+                            {"institutions": [{"display_name": ""}, {"display_name": "U"}]},
+                        ],
                         "concepts": [{"id": "http://o.example/C1", "score": 0.1}],
                         "primary_location": {"source": {"display_name": "Venue"}},
                         "referenced_works": ["https://o.example/W1", None, "https://o.example/W1", "W2"],
-                        "abstract_inverted_index": {"b": [1], "a": [0, 30], "A": [2], "é": [1], "none": [], "nil": None},
+                        "abstract_inverted_index": {"b": [1], "a": [0, 30], "A": [2], "é": [1], "no": [], "nil": None},
                     },
                 ]
             }
@@ -171,7 +174,8 @@ def write_odd_corpus(folder: Path) -> None:
         return pick([None, *([make() for _ in range(size)] for size in range(most))])
 
     def text(most: int) -> str | None:
-        return pick([None, "", *(" ".join(pick(WORDS) for _ in range(random_source.randint(1, most))) for _ in range(8))])
+        texts = [" ".join(pick(WORDS) for _ in range(random_source.randint(1, most))) for _ in range(8)]
+        return pick([None, "", *texts])
 
     def work(work_id: str) -> dict:
         return {
@@ -219,7 +223,11 @@ def write_odd_corpus(folder: Path) -> None:
     edges = {(pick(linked), skewed(linked)) for _ in range(330)} | {("w200", "w201"), ("w202", "w202"), ("hub", "hub")}
     edges |= {(f"w{number}", f"w{number + 1}") for number in range(210, 222)}
     updates = [
-        {"update_id": number, "sent_at": START + timedelta(seconds=pick(range(4))), **work(skewed([*ids[:30], "n1", "n2"]))}
+        {
+            "update_id": number,
+            "sent_at": START + timedelta(seconds=pick(range(4))),
+            **work(skewed([*ids[:30], "n1", "n2"])),
+        }
         for number in range(60)
     ]
     typed = ["", " ", "%", "_", "a", "the", "of the", "graph graph", "GRPAH", "tifern pla", "graph of the ru", *WORDS]

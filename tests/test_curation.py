@@ -24,11 +24,14 @@ def records(spark, **rows_by_source):
 def write_lines(zone, source: str, *lines: dict | str) -> None:
     folder = zone / source / "ingest_date=2026-01-05"
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / "batch.ndjson").write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines))
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    (folder / "batch.ndjson").write_text("\n".join(texts))
 
 
 def test_work_ids_are_stable(spark):
-    unified = records(spark, arxiv=[{"arxiv_id": "2301.00001v1"}], pubmed=[{"pmid": "1"}], openalex=[{"openalex_id": "W1"}])
+    unified = records(
+        spark, arxiv=[{"arxiv_id": "2301.00001v1"}], pubmed=[{"pmid": "1"}], openalex=[{"openalex_id": "W1"}]
+    )
     assert as_mapping(unified, "source_id", "work_id") == {
         "arxiv:2301.00001v1": "ed40e1d01d2d670a",
         "pmid:1": "152ca6fca1b590e7",
@@ -59,7 +62,9 @@ def test_deduplicating_twice_changes_nothing(spark, odd_dir):
 def test_citations_are_distinct_and_stay_inside_the_corpus(spark):
     listed = ["W2", "W2", "openalex:W2", "W1", "W9", "w2", "pmid:1", "1", None]
     unified = records(
-        spark, openalex=[{"openalex_id": "W1", "referenced_works": listed}, {"openalex_id": "W2"}], pubmed=[{"pmid": "1"}]
+        spark,
+        openalex=[{"openalex_id": "W1", "referenced_works": listed}, {"openalex_id": "W2"}],
+        pubmed=[{"pmid": "1"}],
     )
     names = as_mapping(unified, "work_id", "source_id")
     cited = sorted(names[cited] for _, cited in as_tuples(curation.resolve_citations(unified)))

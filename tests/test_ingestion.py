@@ -52,6 +52,12 @@ def test_run_summary_counts_pages_errors_and_records(spark, corpus):
     assert_same_rows(ingestion.ingest_all_sources(spark, corpus), expected)
 
 
+def test_exactly_the_pages_that_a_standard_parser_rejects_have_failed(spark, corpus):
+    pages = [each for each in stored_rows(corpus, "harvest_pages") if each["source"] in SOURCES]
+    errors = as_mapping(ingestion.failed_pages(spark, corpus), "page_id", "error")
+    assert errors.keys() == {each["page_id"] for each in pages if brute_force.page_records(each) is None}
+
+
 def test_pubmed_keeps_inline_content_and_only_its_own_ids(spark):
     pages = frame(spark, "harvest_pages", [(1, "pubmed", "b", odd_corpus.START, odd_corpus.BODIES["pubmed"][-1])])
     records = as_dicts(page_records(parse_pages(pages, "pubmed")).orderBy("entry_no"))

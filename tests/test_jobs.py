@@ -36,7 +36,8 @@ def expected_years(corpus: str, folder: Path) -> list[dict]:
         store(folder, f"raw_{source}", records)
     works = run_sql(curation_sql.CURATED_WORKS, folder)
     ids, edges = brute_force.corpus_edges(works, run_sql(curation_sql.RESOLVED_CITATIONS, folder))
-    pagerank, citations, years = brute_force.pagerank(ids, edges), Counter(cited for _, cited in edges), defaultdict(list)
+    pagerank, citations = brute_force.pagerank(ids, edges), Counter(cited for _, cited in edges)
+    years = defaultdict(list)
     for work in works:
         if work["title"] is not None:
             years[work["year"]].append(work["work_id"])
@@ -90,11 +91,13 @@ def test_the_published_aggregates_match_their_sql(spark, odd_dir, tmp_path):
     written = run_analytics(spark, config)
     tables = load_tables(spark, config.folders.analytics)
     assert written.keys() == tables.keys() == STATISTICS | {"metrics", "top_papers", "top_authors"}
-    authors = run_sql(f"SELECT * EXCLUDE (sort_by) FROM ({rankings_sql.TOP_AUTHORS}) WHERE sort_by = 'pagerank'", odd_dir)
+    by_pagerank = f"SELECT * EXCLUDE (sort_by) FROM ({rankings_sql.TOP_AUTHORS}) WHERE sort_by = 'pagerank'"
+    authors = run_sql(by_pagerank, odd_dir)
     assert_same_rows(tables["top_authors"], authors)
     assert_same_rows(tables["yearly_stats"], run_sql(statistics_sql.YEARLY_STATS, odd_dir))
     assert_same_rows(tables["field_stats"], run_sql(statistics_sql.FIELD_YEAR_STATS, odd_dir))
-    (overview,) = run_sql(f"SELECT total_works, years_covered, sources FROM ({statistics_sql.CORPUS_OVERVIEW})", odd_dir)
+    about_works = f"SELECT total_works, years_covered, sources FROM ({statistics_sql.CORPUS_OVERVIEW})"
+    (overview,) = run_sql(about_works, odd_dir)
     edges = run_sql(graph_sql.DATED_EDGES, odd_dir)
     assert_same_rows(tables["overall_stats"], [{**overview, "total_citations": len(edges)}])
 

@@ -11,6 +11,7 @@ from citelake.queries import (
     graph_sql,
     ingestion,
     ingestion_sql,
+    jobs,
     rankings,
     rankings_sql,
     search,
@@ -34,6 +35,7 @@ SQL = {
     curation.curate_corpus: curation_sql.CURATED_WORKS,
     curation.normalize_records: curation_sql.NORMALIZED_RECORDS,
     curation.dedup_works: curation_sql.DUPLICATE_GROUPS,
+    curation.duplicate_members: curation_sql.DUPLICATE_MEMBERS,
     curation.build_authors: curation_sql.AUTHORS,
     curation.build_work_authors: curation_sql.WORK_AUTHORS,
     curation.build_venues: curation_sql.VENUES,
@@ -64,11 +66,13 @@ SQL = {
     rankings.citation_histogram: rankings_sql.CITATION_HISTOGRAM,
     rankings.cited_papers_by_source: rankings_sql.CITED_PAPERS_BY_SOURCE,
     rankings.publish_aggregates: rankings_sql.PUBLISHED_TOP_PAPERS,
+    jobs.harvest_top_papers: rankings_sql.HARVEST_TOP_PAPERS,
     topics.tokenize_abstracts: topics_sql.TOKENS,
     topics.build_vocabulary: topics_sql.VOCABULARY,
     topics.tfidf_weights: topics_sql.TFIDF_WEIGHTS,
     trends.topic_trends: trends_sql.TOPIC_TRENDS,
     trends.topic_trends_quarterly: trends_sql.QUARTERLY_TRENDS,
+    trends.topic_trends_monthly: trends_sql.MONTHLY_TRENDS,
     trends.topic_growth: trends_sql.TOPIC_GROWTH,
     trends.emerging_topics: trends_sql.EMERGING_TOPICS,
     trends.explain_trend: trends_sql.TREND_DIRECTIONS,
@@ -106,7 +110,8 @@ def outcomes(spark, corpus, request):
         result = query(spark, corpus)
         return as_dicts(result), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.parent is request.node)
+    tests = (item for item in request.session.items if item.parent is request.node)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
     pool = ThreadPoolExecutor(4)
     yield {query: pool.submit(run, query) for query in selected}
     pool.shutdown(cancel_futures=True)

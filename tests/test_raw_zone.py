@@ -41,10 +41,13 @@ def classified(row: dict, source: str, schema: dict) -> tuple[str, dict]:
 
 def test_line_statuses_match_a_standard_parser(spark, corpus):
     schemas = {source: read_table(spark, corpus, f"raw_{source}").schema.jsonValue() for source in SOURCES}
-    expected = []
+    expected, rejected = [], []
     for row in stored_rows(corpus, "raw_lines"):
         if (source := row["file_path"].split("/")[0]) in SOURCES:
             status, record = classified(row, source, schemas[source])
+            if status in ("corrupt", "no_id"):
+                evidence = {name: row[name] for name in ("file_path", "line")}
+                rejected.append({"source": source, "reason": status, **evidence})
             expected.append(
                 {
                     "file_path": row["file_path"],
@@ -59,6 +62,7 @@ def test_line_statuses_match_a_standard_parser(spark, corpus):
                 }
             )
     assert_same_rows(ingestion.read_raw_zone(spark, corpus), expected)
+    assert_same_rows(ingestion.quarantined_lines(spark, corpus), rejected)
 
 
 @pytest.mark.parametrize("source", SOURCES)

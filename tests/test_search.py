@@ -26,7 +26,7 @@ def requests(spark, *texts: str):
 
 
 def index_of(documents):
-    return indexing.index_of(documents, indexing.build_postings(documents, stemmed=False), stemmed=False)
+    return indexing.unstored_index(documents, stemmed=False)
 
 
 def passes(work: dict, request: dict) -> bool:
@@ -72,8 +72,10 @@ def test_full_responses_match_exhaustive_scoring(spark, corpus, exhaustive):
     for request in stored_rows(corpus, "search_requests"):
         key, size = sort_keys.get(request["sort_by"], Counter()), request["page_size"]
         scores = exhaustive.scores(request["q"], fuzzy=True)
-        hits = sorted((-key[work], -round(score, 6), work) for work, score in scores.items() if passes(works[work], request))
-        page = [work for rank, (*_, work) in enumerate(hits) if (request["page"] - 1) * size <= rank < request["page"] * size]
+        passing = [work for work in scores if passes(works[work], request)]
+        hits = sorted((-key[work], -round(scores[work], 6), work) for work in passing)
+        skipped = (request["page"] - 1) * size
+        page = [work for place, (*_, work) in enumerate(hits) if skipped <= place < skipped + size]
         expected.append(
             {
                 "request_id": request["request_id"],
@@ -95,20 +97,23 @@ def test_a_swap_is_one_edit_and_short_words_must_be_exact(spark):
 
 def test_a_typed_word_stands_for_its_fifty_closest_terms(spark):
     index = index_of(titles(spark, *(f"graph{number:02d}" for number in range(60)), "graphs", "zgraphs"))
-    found = as_mapping(search.similar_terms(frame(spark, "field string, query_term string", [("title", "graphs")]), index.terms), "term", "distance")
+    typed = frame(spark, "field string, query_term string", [("title", "graphs")])
+    found = as_mapping(search.similar_terms(typed, index.terms), "term", "distance")
     assert found == {"graphs": 0, "zgraphs": 1, **{f"graph{number:02d}": 2 for number in range(48)}}
 
 
 def test_stop_words_leave_gaps_that_a_phrase_must_match(spark):
     documents = titles(spark, "Theory of the graphs", "Theory graphs", "Theory in a graph", "Theories of the graph")
-    hits = matching.phrase_prefix_hits(index_of(documents).postings, requests(spark, "THEORY of the gra", "theory gra", "t"))
+    typed = requests(spark, "THEORY of the gra", "theory gra", "t")
+    hits = matching.phrase_prefix_hits(index_of(documents).postings, typed)
     assert as_tuples(hits, "request_id", "work_id") == [(0, "000"), (0, "002"), (1, "001")]
 
 
 def test_suggestions_come_from_the_first_ten_hits_without_repeats(spark):
     documents = titles(spark, *["Graphs"] * 9, "Graph " + "x" * 200, "Graph too late")
     suggestions = matching.suggest_titles(documents, index_of(documents).postings, requests(spark, "gra"))
-    assert as_tuples(suggestions, "rank", "work_id", "suggestion") == [(1, "000", "Graphs"), (2, "009", "Graph " + "x" * 94)]
+    expected = [(1, "000", "Graphs"), (2, "009", "Graph " + "x" * 94)]
+    assert as_tuples(suggestions, "rank", "work_id", "suggestion") == expected
 
 
 def test_long_texts_are_indexed_to_their_end(spark):

@@ -23,7 +23,8 @@ def failing(rows):
 
 @pytest.fixture
 def store(spark, tmp_path) -> IndexStore:
-    works = frame(spark, "works", [{"work_id": "a", "title": "Running cats", "abstract": "Gone"}, {"work_id": "b", "title": "Cats"}])
+    rows = [{"work_id": "a", "title": "Running cats", "abstract": "Gone"}, {"work_id": "b", "title": "Cats"}]
+    works = frame(spark, "works", rows)
     metrics = frame(spark, "metrics", [("a", 2.5, "c", 7)])
     index = IndexStore(spark, str(tmp_path / "index"))
     index.replace(indexing.search_documents(works, metrics), stemmed=True)
@@ -54,6 +55,16 @@ def test_a_failed_swap_leaves_the_earlier_table_readable(spark, tmp_path):
     assert as_tuples(read_table(spark, str(tmp_path), "works"), "title") == [("Before",)]
 
 
+def test_a_swap_that_stops_between_its_renames_leaves_the_earlier_table_readable(spark, tmp_path, monkeypatch):
+    write_table(frame(spark, "works", [{"work_id": "a", "title": "Before", "year": 2020}]), str(tmp_path), "works")
+    renames = iter([files.rename])
+    monkeypatch.setattr(files, "rename", lambda *arguments: next(renames)(*arguments))
+    with pytest.raises(StopIteration):
+        swap_table(frame(spark, "works", [{"work_id": "a", "title": "After"}]), str(tmp_path), "works")
+    assert not (tmp_path / "works").exists()
+    assert as_tuples(read_table(spark, str(tmp_path), "works"), "title", "year") == [("Before", 2020)]
+
+
 def test_a_snapshot_sees_only_the_commits_that_were_complete(spark, tmp_path):
     log, schema = CommitLog(spark, str(tmp_path)), "key string, title string"
 
@@ -76,10 +87,11 @@ def test_a_snapshot_sees_only_the_commits_that_were_complete(spark, tmp_path):
 def test_an_updated_index_equals_a_fresh_one_before_and_after_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(commits, "MAX_DELTAS", 2)
     requests = frame(spark, "search_requests", [(1, "cat"), (2, "runs dog")])
-    for live_commits, updates in ((2, [update(1, "a", "Dogs"), update(2, "c", "Cat runs")]), (1, [update(3, "c", "Dog")])):
+    first, second = [update(1, "a", "Dogs"), update(2, "c", "Cat runs")], [update(3, "c", "Dog")]
+    for live_commits, updates in ((2, first), (1, second)):
         store.upsert(frame(spark, "work_updates", updates))
         index = store.open()
-        fresh = indexing.index_of(index.documents, indexing.build_postings(index.documents, True), True)
+        fresh = indexing.unstored_index(index.documents, stemmed=True)
         assert len(store.log.snapshot().commits) == live_commits and index.stemmed
         assert_same_rows(index.postings, as_dicts(fresh.postings))
         assert_same_rows(index.dictionary(), as_dicts(fresh.dictionary()))

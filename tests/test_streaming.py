@@ -22,7 +22,8 @@ class StreamJob:
     def run(self, **arrivals: list) -> None:
         for table, rows in arrivals.items():
             frame(self.spark, table, rows).write.parquet(str(self.landing / table), mode="append")
-        self.start(self.spark, str(self.landing), str(self.output), str(self.checkpoint), **self.options).awaitTermination()
+        folders = map(str, (self.landing, self.output, self.checkpoint))
+        self.start(self.spark, *folders, **self.options).awaitTermination()
 
     def repeat_last_batch(self) -> None:
         """Run as after a crash between writing a batch's output and recording that it is done."""
@@ -98,7 +99,8 @@ def test_a_work_falls_back_to_its_earlier_record_when_another_paper_takes_its_do
 def test_a_late_older_update_never_overwrites_a_newer_one(spark, tmp_path):
     job = StreamJob(spark, tmp_path, start_index_updates)
     store = IndexStore(spark, str(job.output))
-    store.replace(indexing.search_documents(frame(spark, "works", [{"work_id": "a", "title": "Stored"}])), stemmed=False)
+    works = frame(spark, "works", [{"work_id": "a", "title": "Stored"}])
+    store.replace(indexing.search_documents(works), stemmed=False)
     job.run(work_updates=[update(1, "a", "Newer", minute=90_000)])
     job.run(work_updates=[update(2, "a", "Older"), update(3, "b", "Late but new")])
     job.repeat_last_batch()

@@ -28,10 +28,14 @@ def learned(spark, data_dir, tmp_path_factory) -> str:
 
 def planted_works(themes: int, per_theme: int) -> list[dict]:
     chance = random.Random(1)
+
+    def word(theme: int) -> str:
+        return f"word{chance.choice([theme] * 4 + ['any'])}x{chance.randrange(20)}"
+
     return [
         {
             "work_id": f"{theme}-{number}",
-            "abstract": " ".join(f"word{chance.choice([theme] * 4 + ['any'])}x{chance.randrange(20)}" for _ in range(40)),
+            "abstract": " ".join(word(theme) for _ in range(40)),
         }
         for theme in range(themes)
         for number in range(per_theme)
@@ -51,7 +55,7 @@ def dense_counts(weights: np.ndarray, probabilities: np.ndarray, mixtures: np.nd
 
 
 def test_only_abstracts_over_a_hundred_characters_are_documents(spark):
-    texts = {"short": "é" * 100, "long": "The Übrel of a_b: do DATA, data!".ljust(101), "empty": "鉱" * 101, "none": None}
+    texts = {"short": "é" * 100, "long": "The Übrel of a_b: do DATA, data!".ljust(101), "empty": "鉱" * 101, "no": None}
     documents = features.tokenize_abstracts(frame(spark, "work_id string, abstract string", texts.items()))
     assert as_mapping(documents, "work_id", "tokens") == {"long": ["brel", "a_b", "data", "data"], "empty": []}
 
@@ -78,7 +82,8 @@ def test_the_distributed_fit_equals_a_dense_one_however_it_is_partitioned(spark,
     for _ in range(2):
         counts = dense_counts(weights, expected, dense_mixtures(weights, expected, 5)).sum(axis=0) + 0.1
         expected = counts / counts.sum(axis=0)
-    assert lda.fit(vectors, tasks, num_terms=12, num_topics=3, iterations=2, seed=1) == pytest.approx(expected, rel=1e-4)
+    fitted = lda.fit(vectors, tasks, num_terms=12, num_topics=3, iterations=2, seed=1)
+    assert fitted == pytest.approx(expected, rel=1e-4)
 
     found = as_mapping(lda.with_mixtures(vectors, expected), "id", "mixture")
     mixtures = dense_mixtures(weights, expected, 50) * weights.any(axis=1, keepdims=True)
@@ -92,8 +97,10 @@ def test_planted_themes_are_recovered_and_survive_saving(spark, tmp_path):
     themes = {topic: work[0] for work, topic in assigned.items()}
     assert len(assigned) == 120 and len(themes) == 3
     assert all(themes[topic] == work[0] for work, topic in assigned.items())
-    assert all(label.startswith(f"Word{themes[topic]}") for topic, label in as_tuples(fit.model.topics(), "topic_id", "label"))
-    assert as_tuples(fit.work_topics.where("known_tokens = 0"), "work_id", "topic_id", "mixture") == [("foreign", 0, [0.0] * 3)]
+    labels = as_mapping(fit.model.topics(), "topic_id", "label")
+    assert all(label.startswith(f"Word{themes[topic]}") for topic, label in labels.items())
+    unknown = fit.work_topics.where("known_tokens = 0")
+    assert as_tuples(unknown, "work_id", "topic_id", "mixture") == [("foreign", 0, [0.0] * 3)]
 
     fit.model.save(str(tmp_path))
     assert_same_rows(topics.TopicModel.load(spark, str(tmp_path)).assign(fit.documents), as_dicts(fit.work_topics))
@@ -170,6 +177,24 @@ def test_topic_pages_list_the_best_fitting_papers(spark, data_dir, learned, page
     assert as_tuples(papers, "work_id", "topic_id", "rank", "paper_count") == sorted(expected, key=repr)
 
 
+def test_details_gather_each_topics_papers_authors_and_years(spark):
+    assigned = [("a", 2020, 0, 0.5), ("b", 2024, 0, 0.9), ("c", 2024, 0, 0.4), ("d", None, 0, 0.3)]
+    bylines = [("a", "x", 0), ("a", "y", 1), ("d", "y", 0), ("d", None, 1), ("d", "unknown", 2)]
+    details = topics.topic_details(
+        frame(spark, "topics", [(0, "Used"), (1, "Unused")]),
+        frame(spark, "work_topics", assigned),
+        frame(spark, "works", [{"work_id": work, "title": work.upper()} for work in "abcd"]),
+        frame(spark, "work_authors", bylines),
+        frame(spark, "authors", [("x", "Xi"), ("y", "Yo")]),
+        papers=2,
+    )
+    columns = ("label", "paper_count", "papers.title", "top_authors.name", "years", "paper_counts", "direction")
+    assert as_tuples(details, *columns) == [
+        ("Unused", 0, [], [], [], [], "stable"),
+        ("Used", 4, ["B", "A"], ["Yo", "Xi"], [2024, 2020], [2, 1], "growing"),
+    ]
+
+
 def test_trends_and_emerging_topics_follow_from_the_assignments(spark, learned):
     cells = Counter(as_tuples(read_table(spark, learned, "work_topics").dropna(subset="year"), "year", "topic_id"))
     totals = Counter(year for year, _ in cells.elements())

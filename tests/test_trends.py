@@ -30,7 +30,8 @@ def test_only_strong_recent_and_specific_topics_emerge(spark):
 
 def test_without_strong_growth_up_to_ten_growing_topics_stand_in(spark):
     rows = [row for number in range(13) for row in series(f"t{number}", 0.1, 0.1 + number / 100)]
-    emerging = trends.emerging_topics(frame(spark, TRENDS, rows), settings=TrendSettings(emerging_threshold=1.5), limit=20)
+    demanding = TrendSettings(emerging_threshold=1.5)
+    emerging = trends.emerging_topics(frame(spark, TRENDS, rows), settings=demanding, limit=20)
     assert set(as_tuples(emerging, "topic", "fallback")) == {(f"t{number}", True) for number in range(3, 13)}
 
 
