@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict, deque
 from functools import cache
+from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -12,6 +13,9 @@ import numpy as np
 
 from citelake.functions.stemming import stem
 from citelake.functions.wordlists import SEARCH_STOP_WORDS
+from citelake.queries import curation_sql
+from citelake.schemas import SOURCES
+from tests.support import run_sql, store, stored_rows
 
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
@@ -292,3 +296,32 @@ class StemmedSearch:
                 score = rarity * 2.2 * count / (count + 1.2 * (0.25 + 0.75 * lengths[work] / mean))
                 best[work] = max(best[work], score * (1 - edits / max(len(typed), len(term))))
         return best
+
+
+def indexed_years(corpus: str, folder: Path) -> list[dict]:
+    """The index's year distribution, by parsing in Python, curating in SQL and iterating in Python."""
+    raw = {source: [] for source in SOURCES}
+    for page in landed_pages(stored_rows(corpus, "harvest_pages")).values():
+        for record in page_records(page):
+            arrival = f"{page['fetched_at']:%Y%m%d%H%M%S%f} {page['page_id']:020d} {record.pop('entry_no'):09d}"
+            record.pop("links", None)
+            raw[page["source"]].append({**record, "_ingested_at": arrival})
+    for source, records in raw.items():
+        store(folder, f"raw_{source}", records)
+    works = run_sql(curation_sql.CURATED_WORKS, folder)
+    ids, edges = corpus_edges(works, run_sql(curation_sql.RESOLVED_CITATIONS, folder))
+    ranks, citations = pagerank(ids, edges), Counter(cited for _, cited in edges)
+    years = defaultdict(list)
+    for work in works:
+        if work["title"] is not None:
+            years[work["year"]].append(work["work_id"])
+    return [
+        {
+            "year": year,
+            "documents": len(members),
+            "percentage": 100 * len(members) / sum(map(len, years.values())),
+            "citations": sum(citations[work] for work in members),
+            "total_pagerank": sum(ranks[work] for work in members),
+        }
+        for year, members in years.items()
+    ]

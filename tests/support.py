@@ -1,7 +1,10 @@
 """Building small tables, and comparing results whatever their row order."""
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
@@ -14,6 +17,32 @@ from pyspark.sql.types import StructType
 from citelake.schemas import TABLES
 
 
+class QueryResults(AbstractContextManager):
+    """Runs queries ahead of the tests that check them. Each barely fills a core, so several run at once."""
+
+    def __init__(self, spark: SparkSession, folder: str, queries: Iterable[Callable]):
+        self._spark, self._folder = spark, folder
+        self._pool = ThreadPoolExecutor(6)
+        self._futures = {query: self._pool.submit(self._run, query) for query in queries}
+
+    def rows(self, query: Callable) -> list[dict]:
+        future = self._futures[query]
+        return self._run(query) if future.cancel() else future.result()
+
+    def _run(self, query: Callable) -> list[dict]:
+        result = query(self._spark, self._folder)
+        rows, plan = as_dicts(result), executed_plan(result)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan), plan
+        return rows
+
+    def __exit__(self, *error) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """Rows under a table's name or a DDL schema. Columns that a row leaves out are null."""
     struct = StructType.fromDDL(TABLES.get(schema, schema))
@@ -33,11 +62,13 @@ def as_dicts(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def as_tuples(result: DataFrame, *columns: str) -> list[tuple]:
-    return sorted((tuple(row.values()) for row in as_dicts(result.select(*columns or "*"))), key=repr)
+def as_tuples(result: DataFrame | list[dict], *columns: str) -> list[tuple]:
+    if isinstance(result, DataFrame):
+        return as_tuples(as_dicts(result.select(*columns or "*")))
+    return sorted((tuple(row[name] for name in columns or row) for row in result), key=repr)
 
 
-def as_mapping(result: DataFrame, key: str, value: str) -> dict:
+def as_mapping(result: DataFrame | list[dict], key: str, value: str) -> dict:
     pairs = as_tuples(result, key, value)
     assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
     return dict(pairs)

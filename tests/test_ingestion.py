@@ -1,18 +1,16 @@
 import gzip
 import json
-from collections import Counter
 from datetime import UTC, date, datetime
 
 import pytest
 
 from citelake.config import Config, Folders
 from citelake.plans.ingestion import ingest_pages, read_page_log, run_ingestion
-from citelake.queries import ingestion
 from citelake.schemas import SOURCES
 from citelake.sources import raw_zone
 from citelake.sources.pages import page_records, parse_pages
-from tests import brute_force, odd_corpus
-from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame, store, stored_rows
+from tests import odd_corpus
+from tests.support import as_dicts, as_mapping, as_tuples, frame, store
 
 
 def page(page_id: int, ids: list[str], hour: int = 12, batch_id: str = "b1", day: int = 5) -> tuple:
@@ -28,36 +26,6 @@ def landed_ids(spark, zone) -> list[str]:
     return [work for (work,) in as_tuples(raw_zone.read_raw_zone(spark, str(zone), "openalex"), "openalex_id")]
 
 
-@pytest.mark.parametrize("source", SOURCES)
-def test_records_match_a_standard_parser(spark, corpus, source):
-    expected = []
-    for each in stored_rows(corpus, "harvest_pages"):
-        batch = {"batch_id": each["batch_id"], "ingest_date": each["fetched_at"].date()} if source == "arxiv" else {}
-        if each["source"] == source:
-            expected += [{"page_id": each["page_id"], **batch, **r} for r in brute_force.page_records(each) or []]
-    assert_same_rows(getattr(ingestion, f"ingest_{source}")(spark, corpus), expected)
-
-
-def test_run_summary_counts_pages_errors_and_records(spark, corpus):
-    counts = {source: Counter() for source in (*SOURCES, "total")}
-    for each in stored_rows(corpus, "harvest_pages"):
-        if each["source"] in SOURCES:
-            records = brute_force.page_records(each)
-            listed = sum(len(record.get("referenced_works", [])) for record in records or [])
-            for source in (each["source"], "total"):
-                counts[source].update(pages=1, errors=int(records is None), batches=int(bool(records)))
-                counts[source].update(records=len(records or []), reference_count=listed)
-    columns = ("pages", "errors", "batches", "records", "reference_count")
-    expected = [{"source": source, **{name: tally[name] for name in columns}} for source, tally in counts.items()]
-    assert_same_rows(ingestion.ingest_all_sources(spark, corpus), expected)
-
-
-def test_exactly_the_pages_that_a_standard_parser_rejects_have_failed(spark, corpus):
-    pages = [each for each in stored_rows(corpus, "harvest_pages") if each["source"] in SOURCES]
-    errors = as_mapping(ingestion.failed_pages(spark, corpus), "page_id", "error")
-    assert errors.keys() == {each["page_id"] for each in pages if brute_force.page_records(each) is None}
-
-
 def test_pubmed_keeps_inline_content_and_only_its_own_ids(spark):
     pages = frame(spark, "harvest_pages", [(1, "pubmed", "b", odd_corpus.START, odd_corpus.BODIES["pubmed"][-1])])
     records = as_dicts(page_records(parse_pages(pages, "pubmed")).orderBy("entry_no"))

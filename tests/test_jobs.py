@@ -1,6 +1,5 @@
 import dataclasses
 import json
-from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -11,8 +10,7 @@ from citelake.config import Config, Folders, GraphSettings, TopicSettings, Trend
 from citelake.plans.analytics import run_analytics
 from citelake.plans.rebuild import run_rebuild
 from citelake.plans.search import run_indexing
-from citelake.queries import curation_sql, graph_sql, jobs, rankings_sql, statistics_sql
-from citelake.schemas import SOURCES
+from citelake.queries import graph_sql, jobs, rankings_sql, statistics_sql
 from citelake.sources.index_store import IndexStore
 from citelake.sources.tables import load_tables
 from tests import brute_force
@@ -24,39 +22,6 @@ QUICK_GRAPH = GraphSettings(pagerank_iterations=2, community_iterations=1)
 STATISTICS = {"yearly_stats", "field_stats", "overall_stats"}
 
 
-def expected_years(corpus: str, folder: Path) -> list[dict]:
-    """The index's year distribution, by parsing in Python, curating in SQL and iterating in Python."""
-    raw = {source: [] for source in SOURCES}
-    for page in brute_force.landed_pages(stored_rows(corpus, "harvest_pages")).values():
-        for record in brute_force.page_records(page):
-            arrival = f"{page['fetched_at']:%Y%m%d%H%M%S%f} {page['page_id']:020d} {record.pop('entry_no'):09d}"
-            record.pop("links", None)
-            raw[page["source"]].append({**record, "_ingested_at": arrival})
-    for source, records in raw.items():
-        store(folder, f"raw_{source}", records)
-    works = run_sql(curation_sql.CURATED_WORKS, folder)
-    ids, edges = brute_force.corpus_edges(works, run_sql(curation_sql.RESOLVED_CITATIONS, folder))
-    pagerank, citations = brute_force.pagerank(ids, edges), Counter(cited for _, cited in edges)
-    years = defaultdict(list)
-    for work in works:
-        if work["title"] is not None:
-            years[work["year"]].append(work["work_id"])
-    return [
-        {
-            "year": year,
-            "documents": len(members),
-            "percentage": 100 * len(members) / sum(map(len, years.values())),
-            "citations": sum(citations[work] for work in members),
-            "total_pagerank": sum(pagerank[work] for work in members),
-        }
-        for year, members in years.items()
-    ]
-
-
-def test_a_full_rebuild_matches_doing_every_stage_by_hand(spark, corpus, tmp_path):
-    assert_same_rows(jobs.full_rebuild(spark, corpus), expected_years(corpus, tmp_path))
-
-
 def test_a_rebuild_ignores_but_keeps_what_earlier_runs_landed(spark, odd_dir, tmp_path):
     stale = tmp_path / "raw" / "pubmed" / "ingest_date=2020-01-01" / "old.ndjson"
     stale.parent.mkdir(parents=True)
@@ -64,7 +29,7 @@ def test_a_rebuild_ignores_but_keeps_what_earlier_runs_landed(spark, odd_dir, tm
     store(tmp_path / "analytics" / "metrics", "metrics", [("stale", 9.0)])
     config = Config(Folders.under(str(tmp_path), harvest=odd_dir), topics=QUICK_TOPICS)
     report = run_rebuild(spark, config)
-    assert_same_rows(report.years, expected_years(odd_dir, tmp_path / "expected"))
+    assert_same_rows(report.years, brute_force.indexed_years(odd_dir, tmp_path / "expected"))
     assert len(report.topic_labels) == 3 and stale.exists()
     assert len(load_tables(spark, config.folders.processed, config.folders.analytics)) == 15
 

@@ -1,7 +1,5 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from citelake.queries import (
@@ -24,7 +22,7 @@ from citelake.queries import (
     trends,
     trends_sql,
 )
-from tests.support import as_dicts, assert_same_rows, run_sql
+from tests.support import QueryResults, assert_same_rows, run_sql
 
 SQL = {
     ingestion.reconstruct_abstracts: ingestion_sql.RECONSTRUCT_ABSTRACTS,
@@ -103,23 +101,12 @@ SQL = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, corpus, request):
-    """The rows and plan of each selected query. Each barely fills a core, so several run at once."""
-
-    def run(query):
-        result = query(spark, corpus)
-        return as_dicts(result), result._jdf.queryExecution().executedPlan().toString()
-
-    tests = (item for item in request.session.items if item.parent is request.node)
-    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(run, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+def results(spark, corpus):
+    with QueryResults(spark, corpus, SQL) as running:
+        yield running
 
 
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_without_a_nested_loop(query, corpus, outcomes):
+def test_query_matches_its_sql(query, corpus, results):
     expected = run_sql(SQL[query], corpus)
-    rows, plan = outcomes[query].result()
-    assert_same_rows(rows, expected)
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
+    assert_same_rows(results.rows(query), expected)

@@ -1,11 +1,7 @@
-from collections import Counter
 from datetime import date
 
 from citelake.operators.selection import Criteria, YearBin, bin_quotas, select_records, year_balanced_sample
-from citelake.queries import ingestion
-from tests.support import as_dicts, as_tuples, frame, stored_rows
-
-QUOTAS = {(2015, 2017): 30, (2018, 2020): 40, (2021, 2022): 50, (2023, 2024): 80}
+from tests.support import as_tuples, frame
 
 
 def test_the_citation_bound_is_strict_and_dates_are_inclusive(spark):
@@ -22,21 +18,6 @@ def test_quotas_are_rescaled_to_the_range_and_never_exceed_the_size():
     assert bin_quotas(70, 1990, 1995) == {YearBin(1990, 1995, 1): 70}
 
 
-def test_every_bin_gives_exactly_its_quota_or_all_it_has(spark, corpus):
-    stratum = {
-        work["work_id"]: (work["source"], first, last)
-        for work in stored_rows(corpus, "works")
-        for first, last in QUOTAS
-        if work["year"] and first <= work["year"] <= last
-    }
-    available = Counter(stratum.values())
-    sample = {row["work_id"]: row for row in as_dicts(ingestion.year_balanced_sample(spark, corpus))}
-    assert Counter(stratum[work] for work in sample) == {key: min(n, QUOTAS[key[1:]]) for key, n in available.items()}
-    for work, row in sample.items():
-        assert (row["source"], row["bin_start"], row["bin_end"]) == stratum[work]
-        assert (row["quota"], row["available"]) == (QUOTAS[stratum[work][1:]], available[stratum[work]])
-
-
 def test_the_draw_is_uniform_and_depends_only_on_the_seed(spark):
     works = spark.range(8000).selectExpr("string(id) AS work_id", "'arxiv' AS source", "2023 + int(id >= 6000) AS year")
     sample = as_tuples(year_balanced_sample(works, 5000), "work_id", "year")

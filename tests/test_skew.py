@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citelake.operators import curation, exploration, graph, indexing, statistics
 from citelake.operators.relational import top_k_per_group
 from citelake.session import in_parallel, tuned_session
-from tests.support import as_tuples
+from tests.support import as_tuples, executed_plan
 
 ROWS = 90_000
 HOT_KEY = "string(IF(id % 3 = 0, 0, id))"
@@ -31,9 +31,9 @@ def table(session, *columns: str):
     return session.range(ROWS, numPartitions=8).selectExpr(*columns)
 
 
-def executed_plan(result) -> str:
+def final_plan(result) -> str:
     result.toArrow()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(result).split("== Initial Plan ==")[0]
 
 
 def works_and_citations(session):
@@ -55,14 +55,14 @@ def test_joins_on_a_much_cited_work_are_split(large):
         statistics.approx_yearly_overview(works, bylines(large), citations),
         curation.resolve_citations(lists),
     ):
-        assert "skew=true" in executed_plan(result)
+        assert "skew=true" in final_plan(result)
 
 
 def test_joins_on_a_common_name_or_a_giant_community_are_split(large):
     authors = table(large, "string(id) AS author_id", "'A' AS name")
     communities = table(large, "string(id) AS work_id", f"{HOT_KEY} AS community_id")
-    assert "skew=true" in executed_plan(indexing.author_names(bylines(large), authors))
-    assert "skew=true" in executed_plan(exploration.with_community_size(communities))
+    assert "skew=true" in final_plan(indexing.author_names(bylines(large), authors))
+    assert "skew=true" in final_plan(exploration.with_community_size(communities))
 
 
 @pytest.mark.parametrize("undirected", [False, True])
@@ -84,14 +84,14 @@ def test_records_with_a_placeholder_doi_are_thinned_before_the_shuffle(large):
         f"{HOT_KEY} AS doi",
         "'' AS ingested_at",
     )
-    assert executed_plan(curation.dedup_works(records)).count("row_number(), 1, Partial") == 2
+    assert final_plan(curation.dedup_works(records)).count("row_number(), 1, Partial") == 2
 
 
 @pytest.mark.parametrize("k, safeguard", [(3, "row_number(), 3, Partial"), (1500, "xxhash64")])
 def test_top_k_is_exact_whether_trimmed_or_salted(large, k, safeguard):
     rows = table(large, "id", "IF(id % 3 = 0, 'hot', 'rest') AS key")
     top = top_k_per_group(rows, ["key"], ["id"], k, own_limit=F.when(F.col("key") == "hot", k).otherwise(1))
-    assert safeguard in executed_plan(top)
+    assert safeguard in final_plan(top)
     assert set(as_tuples(top)) == {(1, "rest", 1), *((3 * place, "hot", place + 1) for place in range(k))}
 
 

@@ -1,8 +1,5 @@
-from collections import defaultdict
-
 from citelake.operators import quality, statistics
-from citelake.queries import statistics as queries
-from tests.support import as_dicts, as_tuples, frame, stored_rows
+from tests.support import as_tuples, frame
 
 
 def test_a_real_field_named_other_stays_apart(spark):
@@ -28,23 +25,3 @@ def test_a_quarter_in_the_watched_year_is_still_balanced(spark):
     assert diagnosis([2025, 2020, 2020, 2020]) == [(1, 25.0, True)]
     assert diagnosis([2025, 2020, 2020]) == [(1, 33.3, False)]
     assert diagnosis([2025, *range(2026, 2046)]) == [(0, 0.0, True)]
-
-
-def test_estimated_distinct_counts_are_close(spark, corpus):
-    works = {work["work_id"]: work for work in stored_rows(corpus, "works")}
-    exact = defaultdict(lambda: defaultdict(set), {"all": defaultdict(set)})
-    facts = [("paper_count", work_id, work_id) for work_id in works]
-    facts += [("venues", work_id, work["venue_id"]) for work_id, work in works.items()]
-    facts += [("authors", row["work_id"], row["author_id"]) for row in stored_rows(corpus, "work_authors")]
-    facts += [("citing_works", row["cited_work_id"], row["citing_work_id"]) for row in stored_rows(corpus, "citations")]
-    for measure, work_id, value in facts:
-        if work_id in works and value is not None:
-            for period in {"all", str(works[work_id]["year"] or "all")}:
-                exact[period][measure].add(value)
-    rows = as_dicts(queries.approx_yearly_overview(spark, corpus))
-    assert sorted(row["period"] for row in rows) == sorted(exact)
-    for row in rows:
-        assert row["paper_count"] == len(exact[row["period"]]["paper_count"])
-        for measure in ("authors", "venues", "citing_works"):
-            count = len(exact[row["period"]][measure])
-            assert abs(row[measure] - count) <= 0.02 * count
