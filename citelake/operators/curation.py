@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citelake.functions.arrays import head
 from citelake.functions.dates import leading_date
 from citelake.functions.identifiers import bare_doi, name_id, short_hash
-from citelake.operators.relational import first_per_group, union_all
+from citelake.operators.relational import first_per_group, union_all, with_values
 from citelake.schemas import ID_COLUMN
 from citelake.scratch import stage
 
@@ -108,7 +108,7 @@ def build_work_authors(survivors: DataFrame) -> DataFrame:
 
 def build_venues(survivors: DataFrame) -> DataFrame:
     """One row per spelling of a venue. Spellings that differ in case or padding share a ``venue_id``."""
-    names = survivors.select(F.col("venue_name").alias("name")).dropna().distinct()
+    names = with_values(survivors, "venue_name").select(F.col("venue_name").alias("name")).distinct()
     return names.withColumn("venue_id", name_id("name"))
 
 
@@ -139,11 +139,10 @@ def curated_tables(survivors: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def merge_works(stored: DataFrame, harvested: DataFrame) -> DataFrame:
-    """Upsert harvested works into stored ones and keep one work per DOI across both.
+def merge_outcomes(stored: DataFrame, harvested: DataFrame) -> DataFrame:
+    """Which works remain when harvested ones are upserted and one work per DOI is kept across both.
 
-    ``change`` says whether a row was kept, updated or inserted. The decision is made on ids alone.
-    The stored texts only pass an anti-join, which needs no shuffle when few of them go.
+    Gives each remaining ``work_id`` and its ``change``: kept, updated or inserted. Only ids are shuffled.
     """
     old, new = (
         with_dedup_key(works).select("work_id", "source_id", "source", "dedup_key") for works in (stored, harvested)
@@ -155,16 +154,16 @@ def merge_works(stored: DataFrame, harvested: DataFrame) -> DataFrame:
             new.join(known, "work_id", "left").fillna({"change": "inserted"}),
         ]
     )
+    order = [F.col("source") != PREFERRED_SOURCE, F.col("change") == "kept", "source_id", "work_id"]
+    return first_per_group(contenders, ["dedup_key"], order).select("work_id", "change")
+
+
+def merge_works(stored: DataFrame, harvested: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The works that :func:`merge_outcomes` leaves. If few stored ones go, the rest aren't shuffled."""
     is_stored = F.col("change") == "kept"
-    order = [F.col("source") != PREFERRED_SOURCE, is_stored, "source_id", "work_id"]
-    winners = stage(first_per_group(contenders, ["dedup_key"], order).select("work_id", "change"), "winners")
-    leaving = stage(old.select("work_id").join(winners.where(is_stored), "work_id", "left_anti"), "leaving")
-    return union_all(
-        [
-            stored.join(leaving, "work_id", "left_anti").withColumn("change", F.lit("kept")),
-            harvested.join(winners.where(~is_stored), "work_id"),
-        ]
-    )
+    leaving = stage(stored.select("work_id").join(outcomes.where(is_stored), "work_id", "left_anti"), "leaving")
+    entering = harvested.join(outcomes.where(~is_stored), "work_id", "left_semi")
+    return stored.join(leaving, "work_id", "left_anti").unionByName(entering)
 
 
 def _byline_slots(survivors: DataFrame) -> DataFrame:

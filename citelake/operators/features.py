@@ -10,6 +10,7 @@ from citelake.config import TopicSettings
 from citelake.functions.arrays import let, map_runs
 from citelake.functions.text import topic_tokens
 from citelake.operators.relational import top_k
+from citelake.scratch import StagedTable
 
 # Shorter abstracts are mostly placeholders, and too thin to say what a paper is about.
 MAX_IGNORED_ABSTRACT_LENGTH = 100
@@ -35,20 +36,26 @@ def build_vocabulary(documents: DataFrame, settings: TopicSettings = TopicSettin
 
     Ties are broken by the term, so the same corpus always gives the same ``term_index``.
     """
+    # Every document is given the empty term once, whose frequency is then the number of documents.
+    lists = "stack(2, tokens, 0, array_append(array_distinct(tokens), ''), 1) AS (terms, once)"
     frequencies = (
-        term_counts(documents)
+        documents.selectExpr(lists)
+        .select(F.explode("terms").alias("term"), "once")
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("occurrences"))
-        .withColumn("documents", documents.agg(F.count("*")).scalar())
+        .agg(F.sum("once").alias("doc_freq"), F.sum(1 - F.col("once")).alias("occurrences"))
         .where(F.col("doc_freq") >= settings.min_doc_freq)
-        .where(F.col("doc_freq") / F.col("documents") <= settings.max_doc_share)
     )
-    return top_k(frequencies, [F.desc("occurrences"), "term"], settings.vocabulary_size).select(
+    frequent = StagedTable(frequencies, "frequencies", documents=F.max("doc_freq"))
+    size = frequent.totals["documents"] or 1
+    eligible = frequent.read(documents.sparkSession).where(
+        (F.col("term") != "") & (F.col("doc_freq") / size <= settings.max_doc_share)
+    )
+    return top_k(eligible, [F.desc("occurrences"), "term"], settings.vocabulary_size).select(
         "term",
         (F.col("rank") - 1).alias("term_index"),
         "doc_freq",
         "occurrences",
-        F.log((F.col("documents") + 1) / (F.col("doc_freq") + 1)).alias("idf"),
+        F.log((size + 1) / (F.col("doc_freq") + 1)).alias("idf"),
     )
 
 

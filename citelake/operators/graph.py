@@ -21,10 +21,11 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How edges are shared out. A work with more edges than a fraction of a task holds is a hub."""
+    """How much of the graph a task gets. It streams its edges, but holds its vertices in a hash table."""
 
     min_edges_per_task: int = 10_000
-    max_edges_per_task: int = 2_000_000
+    max_edges_per_task: int = 16_000_000
+    max_vertices_per_task: int = 2_000_000
 
 
 def corpus_edges(works: DataFrame, citations: DataFrame) -> DataFrame:
@@ -175,11 +176,12 @@ class CitationGraph:
         """The edges, partitioned and cached for as long as an algorithm iterates over them."""
         sizes, count = self._partitioning, self.edge_count * (2 if undirected else 1)
         tasks = task_count(self.spark, count, sizes.min_edges_per_task, sizes.max_edges_per_task)
+        tasks = max(tasks, math.ceil(self.vertex_count / sizes.max_vertices_per_task))
         session = tuned_session(self.spark, _loop_settings(tasks))
         edges = self._edges.read(session).select(*map(self._pack, self.edges.columns)).toDF("work_id", "target")
         vertices = self._vertices.read(session).withColumn("work_id", self._pack("work_id"))
 
-        # Degrees sum to ``count``, so there are at most four hubs per task: few enough to broadcast.
+        # A hub has over a quarter of a task's edges, so there are at most four per task to broadcast.
         slice_size, hubs = max(sizes.min_edges_per_task, math.ceil(count / (4 * tasks))), None
         if (self._vertices.totals["max_degree" if undirected else "max_out_degree"] or 0) > slice_size:
             degree = F.col("out_degree") + (F.col("citation_count") if undirected else 0)

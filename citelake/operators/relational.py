@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+
+
 def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with the sum of every other column."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.functions.numbers import percent
-from citelake.operators.relational import top_k, union_all
+from citelake.operators.relational import top_k, union_all, with_values
 from citelake.schemas import SOURCES
 
 
@@ -45,7 +45,7 @@ def overall_stats(works: DataFrame, metrics: DataFrame | None) -> DataFrame:
 def yearly_stats(works: DataFrame) -> DataFrame:
     """Works and distinct primary fields for each year."""
     return (
-        field_year_stats(works.where(F.col("year").isNotNull()))
+        field_year_stats(with_values(works, "year"))
         .groupBy("year")
         .agg(F.sum("paper_count").alias("paper_count"), F.count("primary_field").alias("field_count"))
     )
@@ -57,7 +57,7 @@ def field_year_stats(works: DataFrame) -> DataFrame:
 
 
 def top_fields(works: DataFrame, limit: int = 20) -> DataFrame:
-    counts = works.select(F.col("primary_field").alias("field")).dropna().groupBy("field").count()
+    counts = with_values(works, "primary_field").groupBy(F.col("primary_field").alias("field")).count()
     ranked = top_k(counts, [F.desc("count"), "field"], limit)
     return ranked.select("field", "rank", F.col("count").alias("paper_count"))
 
@@ -90,7 +90,7 @@ def source_share(works: DataFrame) -> DataFrame:
 def year_source_matrix(works: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Works per year with one column per provider."""
     columns = (F.count_if(F.col("source") == source).alias(source) for source in sources)
-    return works.where(F.col("year").isNotNull()).groupBy("year").agg(*columns)
+    return with_values(works, "year").groupBy("year").agg(*columns)
 
 
 def approx_yearly_overview(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citelake.config import TrendSettings
 from citelake.functions.arrays import collect_in_order
 from citelake.functions.numbers import percent
-from citelake.operators.relational import top_k, top_k_per_group, union_all
+from citelake.operators.relational import top_k, top_k_per_group, union_all, with_values
 
 # Shares and growth rates are compared at this many decimals, so that equal ones tie exactly.
 _DECIMALS = 9
@@ -36,7 +36,7 @@ def by_learned_topic(work_topics: DataFrame) -> DataFrame:
 
 def topic_counts(assigned: DataFrame, period: Sequence[str] = ("year",)) -> DataFrame:
     """Works per period and topic. Works without either are left out."""
-    return assigned.dropna(subset=[*period, "topic"]).groupBy(*period, "topic").agg(F.count("*").alias("paper_count"))
+    return with_values(assigned, *period, "topic").groupBy(*period, "topic").agg(F.count("*").alias("paper_count"))
 
 
 def topic_trends(assigned: DataFrame, period: Sequence[str] = ("year",)) -> DataFrame:
@@ -168,7 +168,7 @@ def topic_year_matrix(counts: DataFrame) -> DataFrame:
 def topic_authors(assigned: DataFrame, work_authors: DataFrame, authors: DataFrame, limit: int = 20) -> DataFrame:
     """Every topic's authors with the most byline slots."""
     counts = (
-        work_authors.join(assigned.select("work_id", "topic").dropna(), "work_id")
+        work_authors.join(with_values(assigned, "topic").select("work_id", "topic"), "work_id")
         .groupBy("topic", "author_id")
         .agg(F.count("*").alias("paper_count"))
         .join(authors.select("author_id", "name"), "author_id")

@@ -40,19 +40,20 @@ def run_merge(spark: SparkSession, config: Config, harvest_zone: str) -> dict[st
     """Merge the raw zone of a new harvest into the stored works. Returns the rows per kind of change."""
     with scratch.scope(spark):
         records, _, _ = _read_zone(spark, harvest_zone, config.sources)
-        merged = merge_harvest(read_table(spark, config.folders.processed, "works"), records, config.folders.processed)
-        return dict(merged.groupBy("change").count().collect())
+        stored = read_table(spark, config.folders.processed, "works")
+        return dict(merge_harvest(stored, records, config.folders.processed).groupBy("change").count().collect())
 
 
 def merge_harvest(stored: DataFrame, records: DataFrame, processed_folder: str) -> DataFrame:
-    """Publish the stored works merged with normalised ``records``, and return them with their ``change``.
+    """Publish the stored works merged with normalised ``records``, and return each one's ``change``.
 
     The earlier table stays readable until the merged one is complete.
     """
     harvested = scratch.stage(curation.build_works(curation.dedup_works(records)), "harvested")
-    merged = scratch.stage(curation.merge_works(stored, harvested), "merged")
-    log.info("the merged corpus has %d works", swap_table(merged, processed_folder, "works"))
-    return merged
+    outcomes = scratch.stage(curation.merge_outcomes(stored, harvested), "outcomes")
+    works = swap_table(curation.merge_works(stored, harvested, outcomes), processed_folder, "works")
+    log.info("the merged corpus has %d works", works)
+    return outcomes
 
 
 def _read_zone(spark: SparkSession, folder: str, sources: Sequence[str]) -> tuple[DataFrame, DataFrame, dict[str, int]]:

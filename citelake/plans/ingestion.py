@@ -115,7 +115,7 @@ def land_pages(pages: DataFrame, raw_folder: str, source: str) -> DataFrame:
     tasks = task_count(spark, staged.totals["pages"], _MIN_PAGES_PER_TASK, _MAX_PAGES_PER_TASK)
     page = latest_pages.columns
     winners = parsed.repartition(tasks, *page).join(latest_pages, page).dropDuplicates(page)
-    write_raw_zone(stamped_records(winners), raw_folder, source)
+    write_raw_zone(stamped_records(winners), raw_folder, source, gather=False)
     return parsed
 
 

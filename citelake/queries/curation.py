@@ -61,7 +61,8 @@ def resolve_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw tables into the stored works, and show how each remaining work changed."""
     target = scratch.new_folder(spark, "processed")
-    merged = jobs.merge_harvest(read_works(spark, data_dir), normalize_records(spark, data_dir), target)
+    outcomes = jobs.merge_harvest(read_works(spark, data_dir), normalize_records(spark, data_dir), target)
+    merged = read_works(spark, target).join(outcomes, "work_id")
     return merged.select("work_id", "source_id", "source", "title", "doi", "change")
 
 

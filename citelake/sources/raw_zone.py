@@ -27,13 +27,16 @@ _FINISHED_GLOB = "{*.ndjson,*.ndjson.gz,part-*.json,part-*.json.gz}"
 _ANY_DATA_GLOB = "{*.ndjson*,part-*.json*}"
 
 
-def write_raw_zone(records: DataFrame, root: str, source: str, compress: bool = True) -> None:
+def write_raw_zone(records: DataFrame, root: str, source: str, compress: bool = True, gather: bool = True) -> None:
     """Commit stamped records. Each batch among them replaces its earlier version; others stay.
 
     Spark writes to a hidden folder and moves a batch into place only when the whole job has
-    succeeded. Nothing is shuffled, so a large batch is written by as many tasks as hold it.
+    succeeded. With ``gather``, a scattered batch is brought together and a very large one split, so
+    that files come out in sensible sizes; switch it off if each batch already lies in one place.
     """
     placed = records.withColumns({"ingest_date": F.substring("_ingested_at", 1, 10), "batch": F.col("_batch_id")})
+    if gather:
+        placed = placed.hint("rebalance", "ingest_date", "batch")
     (
         placed.write.partitionBy("ingest_date", "batch")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
