@@ -18,7 +18,7 @@ from citelake.plans.analytics import assign_updates, run_analytics
 from citelake.plans.curation import run_curation, run_merge
 from citelake.plans.ingestion import run_ingestion
 from citelake.plans.rebuild import run_rebuild
-from citelake.plans.search import answer_requests, run_indexing, run_upsert
+from citelake.plans.search import answer_requests, complete_requests, run_indexing, run_upsert
 from citelake.schemas import SOURCES, TABLES
 from citelake.session import build_session
 from citelake.sources.raw_zone import stored_files, zone_stats
@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     command("index", _index)
     command("upsert", _upsert).add_argument("updates", help="Parquet table of work updates")
     command("search", _search, gives_rows=True).add_argument("requests", help="Parquet table of search requests")
+    command("suggest", _suggest, gives_rows=True).add_argument("requests", help="Parquet table of search requests")
     command("rebuild", _rebuild)
     command("zone", _zone, gives_rows=True)
     command("sql", _sql, gives_rows=True).add_argument("statement")
@@ -138,6 +139,12 @@ def _search(spark: SparkSession, config: Config, options: argparse.Namespace) ->
     _deliver(answer_requests(spark, config, requests), options)
 
 
+def _suggest(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Suggest titles for a table of half-typed search requests."""
+    requests = spark.read.schema(TABLES["search_requests"]).parquet(options.requests)
+    _deliver(complete_requests(spark, config, requests), options)
+
+
 def _rebuild(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Run ingestion, curation, analytics and indexing from scratch."""
     report = run_rebuild(spark, config)
@@ -183,4 +190,4 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(truncate=50)
+        (rows.orderBy("rank") if "rank" in rows.columns else rows).show(truncate=50)

@@ -2,18 +2,20 @@
 
 The operators take works with a ``topic`` column, which may hold a learned topic's id or any
 subject, such as the provider's primary field. After the first count they work on one row per
-topic and period, however large the corpus.
+topic and period, however large the corpus. Those that read these rows more than once checkpoint
+them first, so that the corpus is still scanned only once.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.config import TrendSettings
 from citelake.functions.arrays import collect_in_order
 from citelake.functions.numbers import percent
 from citelake.operators.relational import top_k, top_k_per_group, union_all, with_values
+from citelake.scratch import checkpoint
 
 # Shares and growth rates are compared at this many decimals, so that equal ones tie exactly.
 _DECIMALS = 9
@@ -86,6 +88,7 @@ def emerging_topics(
     If there is none, up to ten that grew at all are returned and marked as ``fallback``. Topics
     whose ``label`` starts with a generic word never count.
     """
+    trends = checkpoint(trends)
     first_word = F.lower(F.substring_index(label, " ", 1))
     growing = (
         topic_growth(trends, settings, rounded)
@@ -124,6 +127,7 @@ def explain_trend(counts: DataFrame) -> DataFrame:
 
 def leading_topics(trends: DataFrame, by_share: int = 5, by_papers: int = 8) -> DataFrame:
     """The whole series of the topics with the highest mean share, and of those with the most papers."""
+    trends = checkpoint(trends)
     scores = trends.groupBy("topic").agg(
         F.round(F.avg("topic_share"), _DECIMALS).alias("avg_share"),
         F.sum("paper_count").cast("double").alias("total_papers"),
@@ -151,13 +155,10 @@ def topic_year_histogram(counts: DataFrame) -> DataFrame:
 
 def topic_year_matrix(counts: DataFrame) -> DataFrame:
     """A dense heat map: every topic in every year that has works, relative to the fullest cell."""
-
-    def overall(aggregate: Column) -> Column:
-        return counts.agg(aggregate).scalar()
-
+    counts = checkpoint(counts)
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "paper_count")))
     rows = counts.groupBy("topic").agg(by_year.alias("by_year"))
-    extent = overall(F.struct(F.collect_set("year").alias("years"), F.max("paper_count").alias("fullest")))
+    extent = counts.agg(F.struct(F.collect_set("year").alias("years"), F.max("paper_count").alias("fullest"))).scalar()
     cells = rows.withColumn("extent", extent).withColumn("year", F.explode("extent.years"))
     paper_count = F.coalesce(F.try_element_at("by_year", "year"), F.lit(0))
     return cells.select(

@@ -79,7 +79,7 @@ def run_trend_stage(spark: SparkSession, folder: str, settings: TrendSettings =
     """Write ``topic_trends`` and ``emerging_topics`` from the topic tables in the folder."""
     labels = read_table(spark, folder, "topics").select(F.col("topic_id").alias("topic"), "label")
     shares = trends.topic_trends(trends.by_learned_topic(read_table(spark, folder, "work_topics")))
-    series = scratch.stage(shares.join(labels, "topic"), "trends")
+    series = scratch.checkpoint(shares.join(labels, "topic"))
     emerging = trends.emerging_topics(series, "label", settings, limit=labels.count(), rounded=False)
     tables = {
         "topic_trends": series.withColumnRenamed("topic", "topic_id"),

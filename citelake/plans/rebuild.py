@@ -33,13 +33,17 @@ class RebuildReport:
 def run_rebuild(spark: SparkSession, config: Config) -> RebuildReport:
     """Rebuild everything from the harvested pages, stopping at the first stage that fails.
 
-    The pages land in a new raw zone below the configured one. Batches and progress from earlier
-    runs therefore play no part, yet nothing that was ever harvested is lost.
+    The pages always land in the configured raw zone. If earlier runs left something there, they also
+    land in a new zone below it, and that one is curated. Old batches and progress thus play no part,
+    yet nothing that was ever harvested is lost.
     """
-    raw_folder = files.join(config.folders.raw, "rebuilds", uuid.uuid4().hex[:12])
-    config = dataclasses.replace(config, folders=dataclasses.replace(config.folders, raw=raw_folder))
-    with scratch.scope(spark):
-        run_ingestion(spark, config).raise_for_failures()
+    zones = [config.folders.raw]
+    if files.list_names(spark, config.folders.raw):
+        zones.append(files.join(config.folders.raw, "rebuilds", uuid.uuid4().hex[:12]))
+    for zone in zones:
+        config = dataclasses.replace(config, folders=dataclasses.replace(config.folders, raw=zone))
+        with scratch.scope(spark):
+            run_ingestion(spark, config).raise_for_failures()
     tables = run_curation(spark, config).tables | run_analytics(spark, config)
     if run_indexing(spark, config):
         documents = IndexStore(spark, config.index_folder).open().documents
@@ -48,8 +52,8 @@ def run_rebuild(spark: SparkSession, config: Config) -> RebuildReport:
     labels = []
     if "topics" in tables:
         labels = [row.label for row in read_table(spark, config.folders.analytics, "topics").sort("topic_id").collect()]
-    log.info("rebuilt from %s; topics: %s", raw_folder, ", ".join(labels) or "none")
-    return RebuildReport(raw_folder, tables, labels, year_distribution(documents))
+    log.info("rebuilt from %s; topics: %s", config.folders.raw, ", ".join(labels) or "none")
+    return RebuildReport(config.folders.raw, tables, labels, year_distribution(documents))
 
 
 def year_distribution(documents: DataFrame) -> DataFrame:

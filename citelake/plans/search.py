@@ -58,3 +58,9 @@ def answer_requests(spark: SparkSession, config: Config, requests: DataFrame) ->
     index = store.open()
     hits = search.filter_hits(search.score_hits(index, requests, fuzzy=True), index.documents, requests)
     return search.responses(requests, hits, search.requested_order())
+
+
+def complete_requests(spark: SparkSession, config: Config, requests: DataFrame) -> DataFrame:
+    """Titles from the stored index that complete each request's half-typed text."""
+    index = IndexStore(spark, config.index_folder).open()
+    return matching.suggest_titles(index.documents, index.postings, requests, index.stemmed)

@@ -7,7 +7,7 @@ from citelake import scratch
 from citelake.operators import rankings, statistics
 from citelake.operators.rankings import LinkHosts
 from citelake.operators.relational import union_all
-from citelake.plans.analytics import run_aggregate_stage
+from citelake.plans.analytics import run_aggregate_stage, run_graph_stage
 from citelake.queries.common import read_graph, read_works
 from citelake.queries.graph import citation_counts
 from citelake.sources.tables import read_table
@@ -106,7 +106,8 @@ def approx_influence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's ranking and statistics tables, and return the written top papers."""
     folder = scratch.new_folder(spark, "analytics")
-    run_aggregate_stage(spark, data_dir, read_graph(spark, data_dir).metrics(), folder)
+    run_graph_stage(read_works(spark, data_dir), read_table(spark, data_dir, "citations"), folder)
+    run_aggregate_stage(spark, data_dir, read_table(spark, folder, "metrics"), folder)
     return read_table(spark, folder, "top_papers")
 
 

@@ -1,15 +1,24 @@
 """Trends with the providers' primary field as the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citelake.functions.dates import within_years
 from citelake.operators import trends
 from citelake.queries.common import read_works
 from citelake.sources.tables import read_table
 
 
-def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's count and share per year."""
-    return trends.topic_trends(_assigned(spark, data_dir))
+def topic_trends(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    year_from: int | None = None,
+    year_to: int | None = None,
+) -> DataFrame:
+    """Each topic's count and share per year. Choosing a topic or period doesn't change the shares."""
+    shares = trends.topic_trends(_assigned(spark, data_dir)).where(within_years(F.col("year"), year_from, year_to))
+    return shares if topic is None else shares.where(F.col("topic") == topic)
 
 
 def topic_trends_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:

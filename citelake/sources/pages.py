@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.dates import utc_date, utc_text
+from citelake.functions.dates import utc_date
 from citelake.operators.relational import with_computed
 from citelake.schemas import ID_COLUMN
 from citelake.sources import arxiv, openalex, pubmed
+from citelake.sources.raw_zone import stamp
 
 # Each module says how to split a page into entries, and how to read an entry's id and fields.
 _FORMATS = {"arxiv": arxiv, "pubmed": pubmed, "openalex": openalex}
@@ -45,6 +46,6 @@ def page_records(parsed: DataFrame) -> DataFrame:
 
 def stamped_records(parsed: DataFrame) -> DataFrame:
     """The records of parsed pages as the raw zone keeps them, stamped with when and where they came."""
-    stamps = {"source": "_source", "batch_id": "_batch_id", "page_id": "_page_id", "entry_no": "_entry_no"}
-    records = page_records(parsed).withColumn("_ingested_at", utc_text("fetched_at"))
-    return records.drop("fetched_at", "ingest_date").withColumnsRenamed(stamps)
+    records = stamp(page_records(parsed), F.col("source"), F.col("batch_id"), F.col("fetched_at"))
+    provenance = {"page_id": "_page_id", "entry_no": "_entry_no"}
+    return records.drop("source", "batch_id", "fetched_at", "ingest_date").withColumnsRenamed(provenance)

@@ -4,10 +4,13 @@ The readers also accept zones with one ``.ndjson`` or ``.ndjson.gz`` file per ba
 harvesters write them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import files
+from citelake.functions.dates import utc_text
 from citelake.functions.identifiers import is_missing
 from citelake.functions.numbers import ratio
 from citelake.operators.relational import union_all, with_computed
@@ -27,6 +30,15 @@ _FINISHED_GLOB = "{*.ndjson,*.ndjson.gz,part-*.json,part-*.json.gz}"
 _ANY_DATA_GLOB = "{*.ndjson*,part-*.json*}"
 
 
+def stamp(
+    records: DataFrame, source: Column | str, batch_id: Column | str, ingested_at: Column | datetime
+) -> DataFrame:
+    """Mark records with the provider, batch and time that they came from, as the zone files them."""
+    return records.withColumns(
+        {"_ingested_at": utc_text(F.lit(ingested_at)), "_source": F.lit(source), "_batch_id": F.lit(batch_id)}
+    )
+
+
 def write_raw_zone(records: DataFrame, root: str, source: str, compress: bool = True, gather: bool = True) -> None:
     """Commit stamped records. Each batch among them replaces its earlier version; others stay.
 

@@ -12,6 +12,7 @@ from citelake.plans.rebuild import run_rebuild
 from citelake.plans.search import run_indexing
 from citelake.queries import graph_sql, jobs, rankings_sql, statistics_sql
 from citelake.sources.index_store import IndexStore
+from citelake.sources.raw_zone import read_raw_zone
 from citelake.sources.tables import load_tables
 from tests import brute_force
 from tests.support import as_dicts, assert_same_rows, run_sql, store, stored_rows
@@ -30,7 +31,8 @@ def test_a_rebuild_ignores_but_keeps_what_earlier_runs_landed(spark, odd_dir, tm
     config = Config(Folders.under(str(tmp_path), harvest=odd_dir), topics=QUICK_TOPICS)
     report = run_rebuild(spark, config)
     assert_same_rows(report.years, brute_force.indexed_years(odd_dir, tmp_path / "expected"))
-    assert len(report.topic_labels) == 3 and stale.exists()
+    assert len(report.topic_labels) == 3
+    assert {"77", "3"} <= {row["pmid"] for row in as_dicts(read_raw_zone(spark, config.folders.raw, "pubmed"))}
     assert len(load_tables(spark, config.folders.processed, config.folders.analytics)) == 15
 
 
@@ -115,6 +117,7 @@ def test_the_commands_carry_a_harvest_through_to_search(spark, odd_dir, tmp_path
     assert json.loads(run("analyze"))["metrics"] == works
     assert 0 < json.loads(run("index"))["documents"] < works
     assert "pmid:4" in run("sql", "SELECT source_id FROM works JOIN top_papers USING (work_id)")
+    assert "Dated" in run("suggest", tmp_path / "search_requests.parquet")
     run("search", tmp_path / "search_requests.parquet", "--output", tmp_path / "answers.parquet")
     assert [answer["total"] for answer in stored_rows(tmp_path, "answers")] == [1]
 

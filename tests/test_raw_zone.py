@@ -1,4 +1,5 @@
 import gzip
+from datetime import datetime
 
 import pytest
 
@@ -22,6 +23,12 @@ def test_records_read_back_unchanged(spark, odd_dir, tmp_path, source):
     assert_same_rows(read_back, [row for row in as_dicts(records) if row[ID_COLUMN[source]]])
 
 
+@pytest.mark.parametrize("text", ["2026-01-05T23:59:09", "2026-01-05T00:00:00.004200", "1969-12-31T23:00:00.000001"])
+def test_stamps_are_in_utc_whatever_the_sessions_zone(spark, text):
+    stamped = raw_zone.stamp(spark.range(1), "pubmed", "b1", datetime.fromisoformat(f"{text}Z"))
+    assert as_tuples(stamped, "_ingested_at", "_source", "_batch_id") == [(text, "pubmed", "b1")]
+
+
 def test_rewriting_a_batch_leaves_the_others_alone(spark, tmp_path):
     first = [pubmed("1", "a"), pubmed("2", "a"), pubmed("3", "b"), pubmed("4", "a", day=6)]
     raw_zone.write_raw_zone(frame(spark, "raw_pubmed", first), str(tmp_path), "pubmed")

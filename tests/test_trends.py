@@ -2,7 +2,9 @@ import pytest
 
 from citelake.config import TrendSettings
 from citelake.operators import trends
-from tests.support import as_mapping, as_tuples, frame
+from citelake.queries import trends_sql
+from citelake.queries.trends import topic_trends
+from tests.support import as_mapping, as_tuples, assert_same_rows, frame, run_sql
 
 TRENDS = "topic string, year int, paper_count bigint, topic_share double"
 
@@ -48,3 +50,8 @@ def test_direction_follows_the_exact_change(spark, before, after, percent, direc
 def test_an_unknown_granularity_is_an_error(spark):
     with pytest.raises(ValueError, match="granularity"):
         trends.calendar_trends(frame(spark, "works", []), "week")
+
+
+def test_choosing_a_topic_and_period_leaves_its_shares_as_they_are(spark, odd_dir):
+    chosen = f"SELECT * FROM ({trends_sql.TOPIC_TRENDS}) WHERE topic = 'Tifern plahid' AND year >= 2024"
+    assert_same_rows(topic_trends(spark, odd_dir, "Tifern plahid", year_from=2024), run_sql(chosen, odd_dir))
