@@ -106,8 +106,8 @@ class CitationGraph:
         at the end. With a ``tolerance``, iteration goes on until every value is provably within that
         fraction of the fixed point, however many iterations it takes.
         """
-        if iterations < 1 or not 0 < reset < 1 or not (tolerance is None or 1e-9 <= tolerance <= 0.1):
-            raise ValueError("PageRank needs iterations >= 1, 0 < reset < 1 and a tolerance from 1e-9 to 0.1")
+        if iterations < 1 or not 0 < reset < 1 or not (tolerance is None or 0 < tolerance <= 0.1):
+            raise ValueError("PageRank needs iterations >= 1, 0 < reset < 1 and 0 < tolerance <= 0.1")
         value = reset + (1 - reset) * F.coalesce("inflow", F.lit(0.0))
         receiver, passed_on = F.col("target").alias("work_id"), F.sum(value / F.col("out_degree")).alias("inflow")
         with self._links(undirected=False) as links:
@@ -160,16 +160,20 @@ class CitationGraph:
         The remaining error is the latest change carried along all citation chains. A change of
         ``e * reset`` everywhere grows to at most ``e`` of each value. So does one of ``e / reach``
         of each value, where ``reach`` bounds the mean length of the chains that feed a work.
-        Rescaling can double their sum, so ``e`` is a fifth of the tolerance.
+        Rescaling can double their sum, so ``e`` is a fifth of the tolerance. The total error also
+        shrinks by ``1 - reset`` per iteration, which tells how many are enough for any graph.
         """
-        reach = math.log(max(self.vertex_count, 1)) / -math.log(1 - reset) + 2 / reset
+        size, decay = max(self.vertex_count, 1), -math.log(1 - reset)
+        reach = math.log(size) / decay + 2 / reset
+        always_enough = math.log(5 * size / (reset * tolerance)) / decay
         current = checkpoint(inflows)
-        while True:
+        for _ in range(math.ceil(always_enough / _ITERATIONS_PER_CHECKPOINT)):
             before = current.select("work_id", value.alias("before"))
             current = checkpoint(_iterate(current, step, _ITERATIONS_PER_CHECKPOINT))
             change = F.abs(value - F.col("before")) / (reset + value / reach)
             if (current.join(before, "work_id").agg(F.max(change)).first()[0] or 0) <= tolerance / 5:
-                return current
+                break
+        return current
 
     @contextmanager
     def _links(self, undirected: bool) -> Iterator["_Links"]:
@@ -191,8 +195,7 @@ class CitationGraph:
         if undirected:
             links = _Links(edges.union(edges.select("target", "work_id")), vertices, hubs)
         else:
-            links = _Links(edges, vertices, hubs)
-            links.rows = links.carrying(vertices.select("work_id", "out_degree"))
+            links = _Links(edges, vertices, hubs, fixed_state=vertices.select("work_id", "out_degree"))
         links.rows.persist()
         try:
             yield links
@@ -204,13 +207,17 @@ class _Links:
     """Edges from ``work_id`` to ``target``, partitioned once so that only messages move afterwards.
 
     The edges of a hub are salted into slices that land in different tasks, and the hub's state is
-    copied to each slice.
+    copied to each slice. State that no iteration changes is attached to the edges once.
     """
 
-    def __init__(self, edges: DataFrame, vertices: DataFrame, hubs: DataFrame | None):
+    def __init__(
+        self, edges: DataFrame, vertices: DataFrame, hubs: DataFrame | None, fixed_state: DataFrame | None = None
+    ):
         self.vertices, self.hubs = vertices, hubs
         self._keys = ["work_id"] if hubs is None else ["work_id", "slice"]
         self.rows = self._sliced(edges, F.pmod(F.xxhash64("target"), "slices")).repartition(*self._keys)
+        if fixed_state is not None:
+            self.rows = self.carrying(fixed_state)
 
     def carrying(self, state: DataFrame) -> DataFrame:
         """Every edge with the state of the work that it leaves; null for a work without state."""
@@ -234,6 +241,7 @@ def _loop_settings(tasks: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.requireAllClusterKeysForCoPartition": "true",
         "spark.sql.constraintPropagation.enabled": "false",
     }
 

@@ -86,9 +86,9 @@ def score_hits(
     field_scores = (boost * F.sum(F.when(F.col("field") == field, F.col("score"))) for field, boost in boosts.items())
     scored = _matching_postings(index, weights).withColumn("score", F.col("weight") * saturation)
     if fuzzy:
-        # One shuffle serves both aggregations. A pair has at most a row per expansion of its request.
-        by_pair = scored.repartition("request_id", "work_id")
-        scored = by_pair.groupBy("request_id", "work_id", "field", "query_term").agg(F.max("score").alias("score"))
+        # One shuffle by work serves both aggregations, and a later join with the documents as well.
+        per_typed_term = scored.repartition("work_id").groupBy("request_id", "work_id", "field", "query_term")
+        scored = per_typed_term.agg(F.max("score").alias("score"))
     return scored.groupBy("request_id", "work_id").agg(F.array_max(F.array(*field_scores)).alias("score"))
 
 

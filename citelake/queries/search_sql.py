@@ -41,12 +41,14 @@ _TYPED = f"typed AS MATERIALIZED ({_placed_terms('request_id', 'search_requests'
 _EXACT_TERMS = "meant AS (SELECT DISTINCT field, term AS typed_term, term, 1 AS closeness FROM typed)"
 
 # Both words are consumed from the left by matches and by edits, for as long as the edits allow.
+# DuckDB's own distance works on bytes and allows more, so it only serves as a lower bound.
 _SIMILAR_TERMS = """
 alignments(field, typed_term, term, a, b, edits) AS (
     SELECT t.field, t.term, d.term, t.term, d.term, 0
-    FROM (SELECT DISTINCT field, term FROM typed) t JOIN dictionary d USING (field)
+    FROM (SELECT DISTINCT field, term FROM typed) t
+    JOIN (SELECT *, regexp_replace(term, '[^ -~]', '?', 'g') AS one_byte_each FROM dictionary) d USING (field)
     WHERE abs(length(t.term) - length(d.term)) <= 2
-      AND (strlen(t.term || d.term) > length(t.term || d.term) OR damerau_levenshtein(t.term, d.term) <= 2)
+      AND damerau_levenshtein(regexp_replace(t.term, '[^ -~]', '?', 'g'), d.one_byte_each) <= 2
     UNION
     SELECT field, typed_term, term, a[from_a + 1:], b[from_b + 1:], edits + cost
     FROM alignments

@@ -29,14 +29,14 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_corpus(folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     write_empty_corpus(folder)
     return str(folder)

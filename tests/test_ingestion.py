@@ -1,31 +1,22 @@
 import gzip
 import json
-from datetime import UTC, date, datetime
+from datetime import date
 
 import pytest
 
 from citelake.config import Config, Folders
 from citelake.plans.ingestion import ingest_pages, read_page_log, run_ingestion
 from citelake.schemas import SOURCES
-from citelake.sources import raw_zone
 from citelake.sources.pages import page_records, parse_pages
 from tests import odd_corpus
+from tests.arrivals import landed_ids, page
 from tests.support import as_dicts, as_mapping, as_tuples, frame, store
 
 
-def page(page_id: int, ids: list[str], hour: int = 12, batch_id: str = "b1", day: int = 5) -> tuple:
-    body = json.dumps({"results": [{"id": work} for work in ids]})
-    return page_id, "openalex", batch_id, datetime(2026, 1, day, hour, tzinfo=UTC), body
-
-
 def land(spark, zone, *pages) -> None:
     ingest_pages(frame(spark, "harvest_pages", pages), str(zone), ["openalex"]).raise_for_failures()
 
 
-def landed_ids(spark, zone) -> list[str]:
-    return [work for (work,) in as_tuples(raw_zone.read_raw_zone(spark, str(zone), "openalex"), "openalex_id")]
-
-
 def test_pubmed_keeps_inline_content_and_only_its_own_ids(spark):
     pages = frame(spark, "harvest_pages", [(1, "pubmed", "b", odd_corpus.START, odd_corpus.BODIES["pubmed"][-1])])
     records = as_dicts(page_records(parse_pages(pages, "pubmed")).orderBy("entry_no"))

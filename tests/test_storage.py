@@ -1,5 +1,3 @@
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,14 +7,10 @@ from citelake.sources import commits
 from citelake.sources.commits import CommitLog
 from citelake.sources.index_store import IndexStore
 from citelake.sources.tables import load_tables, read_table, swap_table, write_table
-from tests.odd_corpus import START
+from tests.arrivals import update
 from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame
 
 
-def update(update_id: int, work_id: str, title: str | None, minute: int = 0) -> dict:
-    return {"update_id": update_id, "sent_at": START + timedelta(minutes=minute), "work_id": work_id, "title": title}
-
-
 def failing(rows):
     return rows.repartition(2).withColumn("title", F.raise_error(F.lit("executor lost")).cast("string"))
 

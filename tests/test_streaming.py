@@ -5,9 +5,8 @@ from citelake.sources.index_store import IndexStore
 from citelake.streaming.curation import read_current_works, start_dedup
 from citelake.streaming.ingestion import read_progress, start_ingestion, start_progress
 from citelake.streaming.search import start_index_updates
+from tests.arrivals import landed_ids, page, update
 from tests.support import as_mapping, as_tuples, frame
-from tests.test_ingestion import landed_ids, page
-from tests.test_storage import update
 
 
 class StreamJob:

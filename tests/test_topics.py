@@ -26,8 +26,8 @@ def learned(spark, data_dir, tmp_path_factory) -> str:
     return folder
 
 
-def planted_works(themes: int, per_theme: int) -> list[dict]:
-    chance = random.Random(1)
+def planted_works(themes: int, per_theme: int, seed: int = 1) -> list[dict]:
+    chance = random.Random(seed)
 
     def word(theme: int) -> str:
         return f"word{chance.choice([theme] * 4 + ['any'])}x{chance.randrange(20)}"
@@ -103,7 +103,23 @@ def test_planted_themes_are_recovered_and_survive_saving(spark, tmp_path):
     assert as_tuples(unknown, "work_id", "topic_id", "mixture") == [("foreign", 0, [0.0] * 3)]
 
     fit.model.save(str(tmp_path))
-    assert_same_rows(topics.TopicModel.load(spark, str(tmp_path)).assign(fit.documents), as_dicts(fit.work_topics))
+    saved = topics.TopicModel.load(spark, str(tmp_path))
+    assert_same_rows(saved.assign(fit.documents), as_dicts(fit.work_topics))
+    held_out = saved.assign(features.tokenize_abstracts(frame(spark, "works", planted_works(3, 20, seed=2))))
+    assert [themes[topic] for _, topic in as_tuples(held_out, "work_id", "topic_id")] == sorted("012" * 20)
+
+
+def test_the_model_learns_from_the_same_weights_that_are_listed(spark, odd_dir):
+    documents = features.tokenize_abstracts(read_table(spark, odd_dir, "works"))
+    vocabulary = features.build_vocabulary(documents)
+    terms = as_mapping(vocabulary, "term_index", "term")
+    found = {
+        (row["work_id"], terms[index]): weight
+        for row in as_dicts(features.tfidf_vectors(documents, vocabulary))
+        for index, weight in zip(row["term_indexes"], row["weights"])
+    }
+    listed = {(row["work_id"], row["term"]): row["weight"] for row in run_sql(topics_sql.TFIDF_WEIGHTS, odd_dir)}
+    assert listed and found == pytest.approx(listed)
 
 
 def test_the_lowest_topic_wins_a_tie(spark):
