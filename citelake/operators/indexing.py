@@ -23,7 +23,7 @@ _PROSE_FIELDS = ("title", "abstract")
 _OWN_COLUMNS = {field: field for field in FIELD_BOOSTS}
 
 # Up to this many terms are handed to a scan of stored postings, which then skips the pages without them.
-_MAX_PUSHED_TERMS = 500
+_MAX_PUSHED_TERMS = 48
 
 CONTENT_COLUMNS = (
     "work_id", "source_id", "source", "title", "abstract", "fields", "primary_field", "pub_date", "year",
@@ -53,9 +53,11 @@ class SearchIndex:
 
     def postings_of(self, terms: Collection[str]) -> DataFrame:
         """Postings that include all those of the given terms, and as few others as is cheap to arrange."""
-        if 0 < len(terms) <= _MAX_PUSHED_TERMS:
-            return self.postings.where(f"term IN ({sql_strings(terms)})")
-        return self.postings
+        if not 0 < len(terms) <= _MAX_PUSHED_TERMS:
+            return self.postings
+        # IN is the quick test of a row, but Parquet skips pages by its range only. It is exact for ORs.
+        any_term = " OR ".join(f"term = {sql_strings([term])}" for term in terms)
+        return self.postings.where(f"term IN ({sql_strings(terms)}) AND ({any_term})")
 
 
 class _UnstoredIndex(SearchIndex):

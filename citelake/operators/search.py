@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.arrays import collect_in_order, or_empty
+from citelake.functions.arrays import collect_in_order, head, or_empty
 from citelake.functions.dates import within_years
 from citelake.functions.identifiers import is_missing
 from citelake.functions.numbers import comparable
@@ -79,7 +79,7 @@ def score_hits(
     rarity = F.log(1 + (F.col("field_docs") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
     weight = F.col("repeats") * F.col("closeness") * rarity
     weights = with_field_statistics(matches, index.fields).select(
-        "request_id", "field", "query_term", "term", "mean_length", weight.alias("weight")
+        "request_id", "field", head("typed_at").alias("typed_at"), "term", "mean_length", weight.alias("weight")
     )
     frequency = F.col("term_freq")
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("field_length") / F.col("mean_length")))
@@ -87,7 +87,7 @@ def score_hits(
     scored = _matching_postings(index, weights).withColumn("score", F.col("weight") * saturation)
     if fuzzy:
         # One shuffle by work serves both aggregations, and a later join with the documents as well.
-        per_typed_term = scored.repartition("work_id").groupBy("request_id", "work_id", "field", "query_term")
+        per_typed_term = scored.repartition("work_id").groupBy("request_id", "work_id", "field", "typed_at")
         scored = per_typed_term.agg(F.max("score").alias("score"))
     return scored.groupBy("request_id", "work_id").agg(F.array_max(F.array(*field_scores)).alias("score"))
 

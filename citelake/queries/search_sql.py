@@ -45,10 +45,10 @@ _EXACT_TERMS = "meant AS (SELECT DISTINCT field, term AS typed_term, term, 1 AS
 _SIMILAR_TERMS = """
 alignments(field, typed_term, term, a, b, edits) AS (
     SELECT t.field, t.term, d.term, t.term, d.term, 0
-    FROM (SELECT DISTINCT field, term FROM typed) t
-    JOIN (SELECT *, regexp_replace(term, '[^ -~]', '?', 'g') AS one_byte_each FROM dictionary) d USING (field)
-    WHERE abs(length(t.term) - length(d.term)) <= 2
-      AND damerau_levenshtein(regexp_replace(t.term, '[^ -~]', '?', 'g'), d.one_byte_each) <= 2
+    FROM (SELECT DISTINCT field, term, regexp_replace(term, '[^ -~]', '?', 'g') AS bytes FROM typed) t
+    JOIN (SELECT field, term, regexp_replace(term, '[^ -~]', '?', 'g') AS bytes FROM dictionary) d USING (field)
+    WHERE CASE WHEN abs(length(t.bytes) - length(d.bytes)) > 2 THEN false
+               WHEN levenshtein(t.bytes, d.bytes) <= 4 THEN damerau_levenshtein(t.bytes, d.bytes) <= 2 END
     UNION
     SELECT field, typed_term, term, a[from_a + 1:], b[from_b + 1:], edits + cost
     FROM alignments

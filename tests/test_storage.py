@@ -112,6 +112,17 @@ def test_replacing_an_index_takes_effect_only_when_complete(spark, store):
     assert not store.open().stemmed
 
 
+def test_a_few_terms_are_looked_up_without_reading_most_postings(spark):
+    title = "array_join(transform(sequence(1000, 1999), number -> 't' || number), ' ') AS title"
+    works = frame(spark, "works", [(str(number),) for number in range(200)]).selectExpr("* EXCEPT (title)", title)
+    postings = indexing.build_postings(works.coalesce(1), stemmed=False).sortWithinPartitions("term")
+    index = indexing.SearchIndex(works, scratch.stage(postings, "postings"), None, None, stemmed=False)
+    found = index.postings_of([f"t{number}" for number in (*range(1000, 1010), *range(1990, 2000))])
+    assert len(as_dicts(found)) == 20 * 200
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 200 * 1000 / 3
+
+
 def test_scratch_space_lies_in_the_configured_folder_and_a_scope_cleans_up_only_its_own(spark):
     kept = scratch.StagedTable(spark.range(3), "kept", total=F.sum("id"))
     with scratch.scope(spark):
