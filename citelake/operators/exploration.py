@@ -10,7 +10,7 @@ from citelake.functions.dates import within_years
 from citelake.functions.numbers import ratio
 from citelake.operators.graph import CitationGraph
 from citelake.operators.rankings import by_influence
-from citelake.operators.relational import top_k, top_k_per_group, union_all, with_group_size
+from citelake.operators.relational import top_k, top_k_per_group, union_all, with_group_size, with_values
 from citelake.scratch import StagedTable, stage
 
 _WALK_SETTINGS = ("request_id", "hops", "max_nodes", "direction", "year_from", "year_to")
@@ -22,7 +22,7 @@ def reachable_works(works: DataFrame, edges: DataFrame, requests: DataFrame) ->
     Direction ``citing`` steps to the works that cite the current one, ``cited`` to those it cites,
     and ``both`` either way. Apart from the start, only works inside the year bounds are entered.
     """
-    starts = requests.join(works, "work_id", "left_semi").select(*_WALK_SETTINGS, "work_id")
+    starts = requests.join(works.select("work_id"), "work_id").select(*_WALK_SETTINGS, "work_id")
     years, steps = works.select("work_id", "year"), _steps(edges)
     levels, level = [], starts
     for hop in itertools.count():
@@ -178,17 +178,18 @@ def _shortest_paths(origins: DataFrame, graph: CitationGraph) -> DataFrame:
         found.append(outcome.where(F.col("path").isNotNull()).select("request_id", "path"))
         if not progress.totals["searching"]:
             return union_all(found)
-        searching = visited.join(outcome.select("request_id", "grow_forward").dropna(), "request_id")
-        grows = F.col("forward") == F.col("grow_forward")
+        searching = with_values(outcome, "grow_forward").select("request_id", "grow_forward")
+        # A semi-join keeps the frontier's size known, so a small one is broadcast and the edges stay put.
+        growing = frontier.join(searching.toDF("request_id", "forward"), ["request_id", "forward"], "left_semi")
         entered = (
-            searching.where(F.col("on_frontier") & grows)
-            .join(steps, "work_id")
+            growing.join(steps, "work_id")
             .groupBy("request_id", "max_depth", "forward", F.col("next_id").alias("work_id"))
             .agg(F.min("path").alias("path"))
             .join(visited, ["request_id", "forward", "work_id"], "left_anti")
             .withColumns({"path": F.array_append("path", F.col("work_id")), "on_frontier": F.lit(True)})
         )
-        behind = searching.withColumn("on_frontier", F.col("on_frontier") & ~grows).drop("grow_forward")
+        waits = F.col("on_frontier") & (F.col("forward") != F.col("grow_forward"))
+        behind = visited.join(searching, "request_id").withColumn("on_frontier", waits).drop("grow_forward")
         visited = stage(union_all([behind, _with_degree(entered, graph)]), "visited")
 
 
@@ -202,6 +203,7 @@ def _search_progress(frontier: DataFrame, length: int) -> DataFrame:
     def load(side: Column) -> Column:
         return F.sum(F.when(side, F.col("degree")))
 
+    # Both halves end at the work where they meet, which the union keeps once. Without both it is null.
     per_work = frontier.where(F.col("max_depth") >= length).groupBy("request_id", "max_depth", "work_id").agg(
         F.array_union(half(forward), F.reverse(half(~forward))).alias("path"),
         load(forward).alias("ahead"),
