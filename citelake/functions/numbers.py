@@ -1,9 +1,14 @@
-"""Ratios that are safe under ANSI mode, and an ordering that is safe for floating-point sums."""
+"""Sums and ratios that are always defined, and an ordering that is safe for floating-point sums."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def total(column: Column | str) -> Column:
+    """A sum that is 0 over no rows."""
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
 def ratio(part: Column, whole: Column, decimals: int | None = None) -> Column:
     """``part / whole``, or 0 where that is undefined.
 

@@ -1,4 +1,4 @@
-"""The topic model's tokeniser."""
+"""The topic model's tokeniser, and word lists as SQL literals."""
 
 from collections.abc import Iterable
 from functools import cache

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.functions.identifiers import is_missing, null_if_empty
-from citelake.functions.numbers import percent, ratio
+from citelake.functions.numbers import percent, ratio, total
 from citelake.operators.curation import dedup_works
 from citelake.operators.relational import union_all
 from citelake.schemas import ID_COLUMN
@@ -15,11 +15,6 @@ from citelake.schemas import ID_COLUMN
 QUALITY_LIMITS = {"missing_abstract": 0.2, "missing_doi": 0.3, "missing_authors": 0.05, "duplicate": 0.1}
 
 
-def total(column: Column | str) -> Column:
-    """A sum that is 0 over no rows."""
-    return F.coalesce(F.sum(column), F.lit(0))
-
-
 def with_total_row(per_source: DataFrame, **aggregates: Column) -> DataFrame:
     """Aggregate per ``source`` and once more under the source ``total``, in a single pass."""
     doubled = per_source.withColumn("source", F.explode(F.array("source", F.lit("total"))))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citelake.functions.numbers import percent
+from citelake.functions.numbers import percent, total
 from citelake.operators.relational import top_k, union_all, with_values
 from citelake.schemas import SOURCES
 
@@ -14,7 +14,7 @@ def corpus_overview(assigned: DataFrame, work_authors: DataFrame, citations: Dat
     """One row of exact headline figures, for works with a ``topic`` column."""
     cells = assigned.groupBy("year", "source", "topic").count()
     about_works = cells.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("total_works"),
+        total("count").alias("total_works"),
         F.count_distinct("year").alias("years_covered"),
         F.count_distinct("source").alias("sources"),
         F.count_distinct("topic").alias("topics"),
@@ -33,13 +33,13 @@ def overall_stats(works: DataFrame, metrics: DataFrame | None) -> DataFrame:
     """Works, years, sources and resolved citations in one row. Without metrics the citations are null."""
     cells = works.groupBy("year", "source").count()
     totals = cells.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("total_works"),
+        total("count").alias("total_works"),
         F.count_distinct("year").alias("years_covered"),
         F.count_distinct("source").alias("sources"),
     )
     if metrics is None:
         return totals.withColumn("total_citations", F.lit(None).cast("bigint"))
-    return totals.withColumn("total_citations", metrics.agg(F.coalesce(F.sum("citation_count"), F.lit(0))).scalar())
+    return totals.withColumn("total_citations", metrics.agg(total("citation_count")).scalar())
 
 
 def yearly_stats(works: DataFrame) -> DataFrame:
@@ -64,10 +64,10 @@ def top_fields(works: DataFrame, limit: int = 20) -> DataFrame:
 
 def field_share(works: DataFrame, slices: int = 7) -> DataFrame:
     """The shares of the largest fields, and one more slice named Other if any fields remain."""
-    total = works.agg(F.count("primary_field")).scalar()
+    with_field = works.agg(F.count("primary_field")).scalar()
     is_rest = F.col("rank") > slices
     named_papers = F.sum(F.when(~is_rest, F.col("paper_count")).otherwise(0)).over(Window.partitionBy())
-    shares = top_fields(works, slices + 1).withColumn("total", total).select(
+    shares = top_fields(works, slices + 1).withColumn("total", with_field).select(
         "rank",
         F.when(is_rest, "Other").otherwise(F.col("field")).alias("field"),
         F.when(is_rest, F.col("total") - named_papers).otherwise(F.col("paper_count")).alias("paper_count"),

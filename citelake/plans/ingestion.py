@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from citelake import files
 from citelake.config import Config
-from citelake.operators.quality import total, with_total_row
+from citelake.functions.numbers import total
+from citelake.operators.quality import with_total_row
 from citelake.operators.relational import union_all
 from citelake.scratch import StagedTable
 from citelake.session import in_parallel, task_count

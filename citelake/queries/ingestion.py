@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import scratch
+from citelake.functions.numbers import total
 from citelake.operators import quality, selection
-from citelake.operators.quality import total
 from citelake.operators.relational import union_all
 from citelake.operators.selection import Criteria
 from citelake.plans.ingestion import IngestionRun, run_ingestion

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from citelake.functions.stemming import stem
 
-# Words and their stems, from the algorithm's published sample vocabulary and the examples to its rules.
+# Words and their stems: the algorithm's well-known samples, and cases worked out by hand from its rules.
 STEMS = """
     consign:consign consigned:consign consigning:consign consignment:consign consisted:consist
     consistency:consist consistent:consist consistently:consist consists:consist consolation:consol
