@@ -31,6 +31,14 @@ def one_per_id(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct(*rows.columns[1:])).alias("_row")).select(key, "_row.*")
 
 
+def growing(side: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts as growing with the corpus.
+
+    It is never broadcast, so the plan is the same at every size, and the texts need no sorting.
+    """
+    return side.hint("shuffle_hash")
+
+
 def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
