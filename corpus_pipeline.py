@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citelake import scratch
 from citelake.llm import mixing, packing, quality_rules, simhash, substring_dedup
-from citelake.llm.rows import one_per_id, read_input
+from citelake.llm.rows import growing, one_per_id, read_input
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,6 +69,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The kept documents. The ids that go are written first, so that they are broadcast if they are few."""
-    dropped = docs.select("doc_id").join(kept, "doc_id", "left_anti")
-    return docs.join(scratch.stage(dropped, "dropped"), "doc_id", "left_anti")
+    return docs.join(growing(kept.select("doc_id")), "doc_id", "left_semi")
