@@ -31,9 +31,12 @@ class Folders:
 
 @dataclass(frozen=True)
 class TopicSettings:
+    """In fitting and in assigning, a paper's topics are refined until none moves by over ``mixture_tolerance``."""
+
     enabled: bool = True
     num_topics: int = 20
     iterations: int = 50
+    mixture_tolerance: float = 0.005
     vocabulary_size: int = 10_000
     min_doc_freq: int = 10
     max_doc_share: float = 0.6

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelake.config import TopicSettings
 from citelake.session import ship_by_value
 
 ship_by_value(__name__)
@@ -25,28 +26,39 @@ ship_by_value(__name__)
 _DOCUMENT_SMOOTHING = 50.0
 _TERM_SMOOTHING = 0.1
 
-_MIXTURE_STEPS_WHILE_FITTING = 5
-_MIXTURE_STEPS = 50
+# A document's mixture is refined until a step moves none of its probabilities by more than the tolerance.
+MIXTURE_TOLERANCE = TopicSettings.mixture_tolerance
+# Below this, rounding in single precision could keep a mixture moving for ever.
+_LEAST_TOLERANCE = 1e-5
+
 _CELLS_PER_BLOCK = 16_384
 _SUMS_PER_TASK = 64
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def fit(vectors: DataFrame, tasks: int, num_terms: int, num_topics: int, iterations: int, seed: int) -> np.ndarray:
+def fit(
+    vectors: DataFrame,
+    tasks: int,
+    num_terms: int,
+    num_topics: int,
+    iterations: int,
+    seed: int,
+    tolerance: float = MIXTURE_TOLERANCE,
+) -> np.ndarray:
     """Learn the topics from all ``vectors``, which are cached in ``tasks`` partitions meanwhile."""
     topics = _normalized(np.random.default_rng(seed).exponential(size=(num_terms, num_topics)))
     placed = vectors.select("term_indexes", "weights").repartition(tasks)
     blocks = placed.mapInArrow(_pack_blocks, "width bigint, terms binary, amounts binary").persist()
     try:
         for _ in range(iterations):
-            topics = _normalized(_expected_counts(blocks, tasks, topics) + _TERM_SMOOTHING)
+            topics = _normalized(_expected_counts(blocks, tasks, topics, tolerance) + _TERM_SMOOTHING)
     finally:
         blocks.unpersist()
     return topics
 
 
-def with_mixtures(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
+def with_mixtures(vectors: DataFrame, topics: np.ndarray, tolerance: float = MIXTURE_TOLERANCE) -> DataFrame:
     """Add each document's ``mixture`` of topic probabilities; all zero for a document without terms."""
     shared = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(topics))
 
@@ -55,14 +67,13 @@ def with_mixtures(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
         num_topics = shared.value.shape[1]
         mixtures = np.zeros((len(weights), num_topics))
         for documents, terms, amounts in _blocks(term_indexes, weights):
-            shares = _topic_weights(shared.value.take(terms, axis=0), amounts, _MIXTURE_STEPS)
-            mixtures[documents] = shares / shares.sum(axis=1, keepdims=True)
+            mixtures[documents] = _mixtures(shared.value.take(terms, axis=0), amounts, tolerance)
         return pa.ListArray.from_arrays(np.arange(len(weights) + 1) * num_topics, mixtures.ravel())
 
     return vectors.withColumn("mixture", mixture("term_indexes", "weights"))
 
 
-def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray) -> np.ndarray:
+def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray, tolerance: float) -> np.ndarray:
     """How much of each term's weight in the corpus each topic accounts for."""
     shared = blocks.sparkSession.sparkContext.broadcast(np.ascontiguousarray(topics, np.float32))
 
@@ -70,7 +81,7 @@ def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray) -> np.nd
         counts = np.zeros(shared.value.T.shape)
         for terms, amounts in _unpack_blocks(batches):
             likelihoods = shared.value.take(terms, axis=0)
-            shares = _topic_weights(likelihoods, amounts, _MIXTURE_STEPS_WHILE_FITTING)
+            shares = _mixtures(likelihoods, amounts, tolerance)
             surprise = _surprise(likelihoods, amounts, shares).astype(np.float64)
             for topic_counts, topic_shares in zip(counts, shares.T.astype(np.float64)):
                 np.add.at(topic_counts, terms.ravel(), (surprise * topic_shares[:, None]).ravel())
@@ -85,13 +96,19 @@ def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray) -> np.nd
     return totals.reshape(topics.T.shape).T * topics
 
 
-def _topic_weights(likelihoods: np.ndarray, amounts: np.ndarray, steps: int) -> np.ndarray:
-    """Share out each document's weight among the topics, given its terms' likelihood under each."""
+def _mixtures(likelihoods: np.ndarray, amounts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Each document's topic probabilities, given its terms' likelihood under each topic.
+
+    Every document stops on its own, so the result doesn't depend on which others share its block.
+    """
     documents, _, num_topics = likelihoods.shape
-    shares = np.ones((documents, num_topics), likelihoods.dtype)
-    for _ in range(steps):
+    shares = np.full((documents, num_topics), 1 / num_topics, likelihoods.dtype)
+    moving = np.ones((documents, 1), bool)
+    while moving.any():
         support = (_surprise(likelihoods, amounts, shares)[:, None, :] @ likelihoods)[:, 0]
-        shares = shares * support + _DOCUMENT_SMOOTHING / num_topics
+        weights = shares * support + _DOCUMENT_SMOOTHING / num_topics
+        step = (weights / weights.sum(axis=1, keepdims=True) - shares) * moving
+        shares, moving = shares + step, (np.abs(step) > max(tolerance, _LEAST_TOLERANCE)).any(axis=1, keepdims=True)
     return shares
 
 

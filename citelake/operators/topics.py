@@ -39,13 +39,15 @@ class TopicModel:
 
     vocabulary: DataFrame
     probabilities: np.ndarray
+    tolerance: float = lda.MIXTURE_TOLERANCE
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Each tokenised document's ``mixture`` of topics, the most probable one and its ``known_tokens``."""
         return self.assign_vectors(tfidf_vectors(documents, self.vocabulary))
 
     def assign_vectors(self, vectors: DataFrame) -> DataFrame:
-        return dominant_topics(lda.with_mixtures(vectors, self.probabilities)).drop("term_indexes", "weights")
+        mixtures = lda.with_mixtures(vectors, self.probabilities, self.tolerance)
+        return dominant_topics(mixtures).drop("term_indexes", "weights")
 
     def topics(self, filler_words: Sequence[str] = FILLER_WORDS) -> DataFrame:
         """One row per topic with its heaviest ``terms``, their ``weights`` and a readable ``label``."""
@@ -63,13 +65,15 @@ class TopicModel:
     def save(self, folder: str) -> None:
         """Store the model as two Parquet tables, replacing an earlier one."""
         self.vocabulary.write.parquet(files.join(folder, "vocabulary"), mode="overwrite")
-        self._topic_rows().write.parquet(files.join(folder, "topics"), mode="overwrite")
+        rows = self._topic_rows().withColumn("tolerance", F.lit(float(self.tolerance)))
+        rows.write.parquet(files.join(folder, "topics"), mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
-        rows = spark.read.schema(_TOPICS).parquet(files.join(folder, "topics")).toArrow().sort_by("topic_id")
+        saved = spark.read.schema(f"{_TOPICS}, tolerance double").parquet(files.join(folder, "topics"))
+        rows = saved.toArrow().sort_by("topic_id")
         vocabulary = spark.read.schema(_VOCABULARY).parquet(files.join(folder, "vocabulary"))
-        return cls(vocabulary, np.column_stack(rows["probabilities"].to_numpy()))
+        return cls(vocabulary, np.column_stack(rows["probabilities"].to_numpy()), rows["tolerance"][0].as_py())
 
     def _topic_rows(self) -> DataFrame:
         columns = list(self.probabilities.T)
@@ -106,11 +110,13 @@ def fit_topics(works: DataFrame, settings: TopicSettings = TopicSettings()) -> T
     vectors = stage(tfidf_vectors(documents, vocabulary), "vectors")
     if num_terms:
         tasks = task_count(spark, corpus.totals["tokens"], _MIN_TOKENS_PER_TASK, _MAX_TOKENS_PER_TASK)
-        probabilities = lda.fit(vectors, tasks, num_terms, num_topics, settings.iterations, settings.seed)
+        probabilities = lda.fit(
+            vectors, tasks, num_terms, num_topics, settings.iterations, settings.seed, settings.mixture_tolerance
+        )
     else:
         log.warning("no term is common enough for the vocabulary: no topics are learned")
         probabilities = np.zeros((0, num_topics))
-    model = TopicModel(vocabulary, probabilities)
+    model = TopicModel(vocabulary, probabilities, settings.mixture_tolerance)
     return TopicFit(model, documents, model.assign_vectors(vectors))
 
 

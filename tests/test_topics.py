@@ -42,11 +42,17 @@ def planted_works(themes: int, per_theme: int, seed: int = 1) -> list[dict]:
     ]
 
 
-def dense_mixtures(weights: np.ndarray, probabilities: np.ndarray, steps: int) -> np.ndarray:
-    mixtures = np.ones((len(weights), probabilities.shape[1]))
-    for _ in range(steps):
-        mixtures = dense_counts(weights, probabilities, mixtures).sum(axis=1) + 50 / probabilities.shape[1]
-    return mixtures / mixtures.sum(axis=1, keepdims=True)
+def dense_mixtures(weights: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    topic_count = probabilities.shape[1]
+
+    def settled(document: np.ndarray) -> np.ndarray:
+        previous, mixture = np.inf, np.full(topic_count, 1 / topic_count)
+        while np.abs(mixture - previous).max() > lda.MIXTURE_TOLERANCE:
+            counts = dense_counts(document[None], probabilities, mixture[None]).sum(axis=(0, 1)) + 50 / topic_count
+            previous, mixture = mixture, counts / counts.sum()
+        return mixture
+
+    return np.array([settled(document) for document in weights])
 
 
 def dense_counts(weights: np.ndarray, probabilities: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
@@ -80,13 +86,13 @@ def test_the_distributed_fit_equals_a_dense_one_however_it_is_partitioned(spark,
     vectors = frame(spark, VECTORS, rows)
     expected = lda.fit(vectors, tasks, num_terms=12, num_topics=3, iterations=0, seed=1)
     for _ in range(2):
-        counts = dense_counts(weights, expected, dense_mixtures(weights, expected, 5)).sum(axis=0) + 0.1
+        counts = dense_counts(weights, expected, dense_mixtures(weights, expected)).sum(axis=0) + 0.1
         expected = counts / counts.sum(axis=0)
     fitted = lda.fit(vectors, tasks, num_terms=12, num_topics=3, iterations=2, seed=1)
     assert fitted == pytest.approx(expected, rel=1e-4)
 
     found = as_mapping(lda.with_mixtures(vectors, expected), "id", "mixture")
-    mixtures = dense_mixtures(weights, expected, 50) * weights.any(axis=1, keepdims=True)
+    mixtures = dense_mixtures(weights, expected) * weights.any(axis=1, keepdims=True)
     assert np.array([found[number] for number in range(90)]) == pytest.approx(mixtures)
 
 
