@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelake.scratch import stage
+
 Order = Sequence[Column | str]
 
 _LARGEST_RANK = 2**31 - 1
@@ -46,22 +48,24 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of every group with their ``rank`` from 1. No task gets a whole group.
 
-    Up to a threshold Spark itself trims each group to ``k`` rows before the shuffle. Beyond it the
-    groups are salted, trimmed, and only then brought together. A group may have a lower ``own_limit``.
+    A group may have a lower ``own_limit``. Up to a threshold, Spark itself trims each group before
+    the shuffle. Only the groups whose limit lies beyond it are salted, trimmed, and then brought together.
     """
-    is_kept = F.col("rank") <= min(k, _LARGEST_RANK)
-    if own_limit is not None:
-        is_kept &= F.col("rank") <= own_limit
+    limit = F.lit(k) if own_limit is None else F.when(own_limit > k, k).otherwise(own_limit)
 
-    def trim(candidates: DataFrame, *group: Column | str) -> DataFrame:
+    def trim(candidates: DataFrame, most: int, *group: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("rank", rank).where(is_kept)
-
-    settings = rows.sparkSession.conf
-    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = trim(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    return trim(rows, *keys)
+        return candidates.withColumn("rank", rank).where((F.col("rank") <= most) & (F.col("rank") <= limit))
+
+    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if k <= threshold:
+        return trim(rows, k, *keys)
+    deep = rows.where(limit > threshold).withColumn("_group", F.struct(*keys))
+    sizes = stage(deep.groupBy("_group").agg(F.count("*").alias("_size")), "group-sizes")
+    # With so many salts, neither step gives a task more than about sqrt(size * limit) rows of a group.
+    salt = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.sqrt(F.col("_size") / limit)))
+    thinned = trim(deep.join(sizes, "_group"), _LARGEST_RANK, *keys, salt).select(*rows.columns)
+    return union_all([trim(rows.where(limit <= threshold), threshold, *keys), trim(thinned, _LARGEST_RANK, *keys)])
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
