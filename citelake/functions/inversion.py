@@ -51,11 +51,11 @@ class Inverted:
     rows: np.ndarray
     positions: pa.ListArray
 
-    def postings(self, keys: pa.Array, only: pa.Array | None = None) -> dict[str, pa.Array]:
-        """The postings as columns, where ``keys`` identify the texts; optionally ``only`` those of some terms."""
+    def postings(self, keys: pa.Array, only: np.ndarray | None = None) -> dict[str, pa.Array]:
+        """The postings as columns, where ``keys`` identify the texts. ``only`` may flag the terms to keep."""
         term_ids, rows, positions = self.term_ids, self.rows, self.positions
         if only is not None:
-            kept = pc.is_in(self.terms, only).to_numpy(zero_copy_only=False)[term_ids]
+            kept = only[term_ids]
             term_ids, rows, positions = term_ids[kept], rows[kept], positions.filter(kept)
         return {
             "term": self.terms.take(term_ids),

@@ -3,7 +3,7 @@
 from itertools import combinations
 from math import comb
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
@@ -30,6 +30,20 @@ def deletion_keys(column: str, edits: Column | int = MAX_EDITS) -> Column:
     return F.array_distinct(F.slice(keys, 1, F.lit(keys_within)[edits]))
 
 
+def keyed_terms(terms: DataFrame) -> DataFrame:
+    """A row per join ``key`` of each ``field`` and ``term``.
+
+    The length is part of the key, or all words that start alike would share every key.
+    """
+    return _with_keys(terms, deletion_keys("term"), F.array(F.length("term")))
+
+
+def keyed_typos(typed: DataFrame) -> DataFrame:
+    """A row per ``key`` under which :func:`keyed_terms` may have a term that ``query_term`` stands for."""
+    edits, length = allowed_edits("query_term"), F.length("query_term")
+    return _with_keys(typed, deletion_keys("query_term", edits), F.sequence(length - edits, length + edits))
+
+
 def edit_distance(left: str, right: str) -> Column:
     """Optimal string alignment distance of two columns, where swapping two neighbours is one edit.
 
@@ -43,6 +57,11 @@ def edit_distance(left: str, right: str) -> Column:
     return F.expr(f"transform({cores}, w -> least({costs}))[0]")
 
 
+def _with_keys(rows: DataFrame, stubs: Column, lengths: Column) -> DataFrame:
+    exploded = rows.withColumn("_length", F.explode(lengths)).withColumn("_stub", F.explode(stubs))
+    return exploded.select(*rows.columns, F.xxhash64("field", "_length", "_stub").alias("key"))
+
+
 def _without(column: str, places: tuple[int, ...]) -> str:
     spans = zip((0, *(place + 1 for place in places)), (*places, _KEY_WIDTH))
     pieces = ", ".join(f"substr(`{column}`, {start + 1}, {stop - start})" for start, stop in spans)

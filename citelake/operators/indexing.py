@@ -1,15 +1,17 @@
 """A positional inverted index, as plain tables."""
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.arrays import collect_in_order
 from citelake.functions.inversion import Inverted, analyzer, invert
-from citelake.functions.text import sql_strings
+from citelake.functions.slots import occupied_slots, slots_of_texts
+from citelake.functions.spelling import keyed_terms
 from citelake.functions.wordlists import SEARCH_STOP_WORDS
 from citelake.operators.relational import first_per_group, sum_by, top_k_per_group
 from citelake.scratch import stage
@@ -17,13 +19,22 @@ from citelake.scratch import stage
 # The searchable fields and how much a match in each is worth.
 FIELD_BOOSTS = {"title": 3.0, "primary_field": 2.0, "abstract": 1.0}
 
-# Running text loses its stop words and may be stemmed. A subject's name is taken as it is.
-_PROSE_FIELDS = ("title", "abstract")
+# The column behind each field. A half-typed word can't be stemmed, so suggestions have fields of their own.
+SEARCH_FIELDS = {field: field for field in FIELD_BOOSTS}
+SUGGESTION_FIELDS = {"title_words": "title", "subject_words": "primary_field"}
+ALL_FIELDS = SEARCH_FIELDS | SUGGESTION_FIELDS
 
-_OWN_COLUMNS = {field: field for field in FIELD_BOOSTS}
+# Running text loses its stop words, and may be stemmed for searching. A subject's name is taken as it is.
+_STEMMED_FIELDS = ("title", "abstract")
+_PROSE_FIELDS = (*_STEMMED_FIELDS, "title_words")
 
-# Up to this many terms are handed to a scan of stored postings, which then skips the pages without them.
-_MAX_PUSHED_TERMS = 48
+# What the rows of each table are looked up by. Words for suggestions are found by their first letter.
+LOOKUP_KEYS = {
+    "documents": "work_id",
+    "postings": "field || ':' || term",
+    "terms": f"field || ':' || IF(field IN {tuple(SUGGESTION_FIELDS)}, left(term, 1), term)",
+    "spellings": "key",
+}
 
 CONTENT_COLUMNS = (
     "work_id", "source_id", "source", "title", "abstract", "fields", "primary_field", "pub_date", "year",
@@ -36,33 +47,41 @@ ENRICHMENT_COLUMNS = ("pagerank", "citation_count", "community_id", "authors")
 class SearchIndex:
     """The tables that a search reads.
 
+    ``documents``: see :func:`search_documents`.
     ``postings``: field, term, work_id, term_freq, positions, field_length.
     ``terms``: field, term, doc_freq, occurrences.
     ``fields``: field, field_docs (documents with any term there), field_terms (all those terms).
+    ``spellings``: key, term; possibly repeated, and possibly of terms that no document has any more.
+
+    ``read(table, keys)`` gives a table; with keys it may leave out the rows of other keys.
     """
 
-    documents: DataFrame
-    postings: DataFrame
-    terms: DataFrame
-    fields: DataFrame
+    read: Callable[[str, DataFrame | None], DataFrame]
     stemmed: bool
 
-    def dictionary(self) -> DataFrame:
-        """Every term's statistics together with its field's."""
-        return with_field_statistics(self.terms, self.fields)
+    @property
+    def documents(self) -> DataFrame:
+        return self.read("documents", None)
+
+    @property
+    def postings(self) -> DataFrame:
+        return _searchable(self.read("postings", None))
 
-    def postings_of(self, terms: Collection[str]) -> DataFrame:
-        """Postings that include all those of the given terms, and as few others as is cheap to arrange."""
-        if not 0 < len(terms) <= _MAX_PUSHED_TERMS:
-            return self.postings
-        # IN is the quick test of a row, but Parquet skips pages by its range only. It is exact for ORs.
-        any_term = " OR ".join(f"term = {sql_strings([term])}" for term in terms)
-        return self.postings.where(f"term IN ({sql_strings(terms)}) AND ({any_term})")
+    @property
+    def terms(self) -> DataFrame:
+        return _searchable(self.read("terms", None))
 
+    @property
+    def fields(self) -> DataFrame:
+        return _searchable(self.read("fields", None))
 
-class _UnstoredIndex(SearchIndex):
-    def postings_of(self, terms: Collection[str]) -> DataFrame:
-        return build_postings(self.documents, self.stemmed, only=terms)
+    def dictionary(self) -> DataFrame:
+        """Every searchable term's statistics together with its field's."""
+        return with_field_statistics(self.terms, self.fields)
+
+    def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
+        """All rows of a table that share their ``LOOKUP_KEYS`` with a wanted row, and few others."""
+        return self.read(table, wanted.selectExpr(LOOKUP_KEYS[table]))
 
 
 def titled(works: DataFrame) -> DataFrame:
@@ -101,35 +120,55 @@ def search_documents(works: DataFrame, *details: DataFrame) -> DataFrame:
 def build_postings(
     rows: DataFrame,
     stemmed: bool,
-    texts: Mapping[str, str] = _OWN_COLUMNS,
+    texts: Mapping[str, str] = SEARCH_FIELDS,
     key: str = "work_id",
-    only: Collection[str] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row per field, term and ``key``. A row's texts are inverted where it lies, without a shuffle.
 
     ``texts`` names the column to read for each field. Queries pass through here too, so they can't
-    be analysed differently from the documents. ``only`` restricts the result to some terms.
+    be analysed differently from the documents. With ``only``, a column of lookup keys, nearly all
+    other postings are dropped inside the task.
     """
-    wanted = None if only is None else pa.array(only, pa.string())
+    slots = None if only is None else occupied_slots(only)
+
+    def columns(field: str, found: Inverted, batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        if slots is None:
+            return found.postings(batch[key])
+        own_slots = slots_of_texts(f"{field}:{term}" for term in found.terms.to_numpy(zero_copy_only=False))
+        return found.postings(batch[key], np.isin(own_slots, slots))
+
     key_type = rows.schema[key].dataType.simpleString()
     schema = f"field string, term string, key {key_type}, term_freq int, positions array<int>, field_length int"
     inputs = rows.select(key, *dict.fromkeys(texts.values()))
-    postings = _map_inverted(inputs, stemmed, texts, lambda found, batch: found.postings(batch[key], wanted), schema)
-    return postings.withColumnRenamed("key", key)
+    return _map_inverted(inputs, stemmed, texts, columns, schema).withColumnRenamed("key", key)
 
 
-def unstored_index(documents: DataFrame, stemmed: bool) -> SearchIndex:
-    """An index for one batch of requests, which isn't worth writing postings for.
+def unstored_index(documents: DataFrame, stemmed: bool, texts: Mapping[str, str] = SEARCH_FIELDS) -> SearchIndex:
+    """An index of some fields for one batch of requests, which isn't worth writing postings for.
 
     The texts are read once now for the statistics, and once by each search for the terms it needs.
     """
     schema = "field string, term string, doc_freq bigint, occurrences bigint"
-    texts = documents.select(*FIELD_BOOSTS)
-    partial = _map_inverted(texts, stemmed, _OWN_COLUMNS, lambda found, _: found.counts(), schema)
+    inputs = documents.select(*dict.fromkeys(texts.values()))
+    partial = _map_inverted(inputs, stemmed, texts, lambda field, found, batch: found.counts(), schema)
     counts = stage(sum_by(partial.where(F.col("doc_freq") > 0), "field", "term"), "dictionary")
-    is_term = F.col("term").isNotNull()
-    fields = counts.where(~is_term).drop("term").toDF("field", "field_docs", "field_terms")
-    return _UnstoredIndex(documents, build_postings(documents, stemmed), counts.where(is_term), fields, stemmed)
+    terms = counts.where(F.col("term").isNotNull())
+    fields = counts.where(F.col("term").isNull()).drop("term").toDF("field", "field_docs", "field_terms")
+
+    def read(table: str, keys: DataFrame | None) -> DataFrame:
+        if table == "postings":
+            return build_postings(documents, stemmed, texts, only=keys)
+        if table == "spellings":
+            return spelling_keys(terms)
+        return {"documents": documents, "terms": terms, "fields": fields}[table]
+
+    return SearchIndex(read, stemmed)
+
+
+def spelling_keys(terms: DataFrame) -> DataFrame:
+    """The keys under which a mistyped word finds each searchable term."""
+    return keyed_terms(_searchable(terms)).select("key", "term")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -150,18 +189,27 @@ def with_field_statistics(terms: DataFrame, fields: DataFrame) -> DataFrame:
     return terms.join(F.broadcast(means), "field")
 
 
+def _searchable(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("field").isin(*SEARCH_FIELDS))
+
+
 def _map_inverted(
     rows: DataFrame,
     stemmed: bool,
     texts: Mapping[str, str],
-    columns_of: Callable[[Inverted, pa.RecordBatch], dict[str, pa.Array]],
+    columns_of: Callable[[str, Inverted, pa.RecordBatch], dict[str, pa.Array]],
     schema: str,
 ) -> DataFrame:
+    styles = {
+        field: (frozenset(SEARCH_STOP_WORDS if field in _PROSE_FIELDS else ()), stemmed and field in _STEMMED_FIELDS)
+        for field in texts
+    }
+
     def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        as_prose, as_name = analyzer(frozenset(SEARCH_STOP_WORDS), stemmed), analyzer()
+        analyzers = {style: analyzer(*style) for style in styles.values()}
         for batch in batches:
             for field, column in texts.items():
-                found = columns_of(invert(batch[column], as_prose if field in _PROSE_FIELDS else as_name), batch)
+                found = columns_of(field, invert(batch[column], analyzers[styles[field]]), batch)
                 yield pa.record_batch({"field": pa.repeat(field, len(found["term"])), **found})
 
     return rows.mapInArrow(process, schema)

@@ -11,41 +11,30 @@ from pyspark.sql import functions as F
 
 from citelake.functions.dates import within_years
 from citelake.functions.identifiers import is_missing
+from citelake.operators.indexing import SearchIndex
 from citelake.operators.relational import first_per_group, top_k_per_group, union_all
 from citelake.operators.search import request_terms
 from citelake.scratch import StagedTable, stage
 
 # The fields that suggestions come from, and how a match in each ranks.
-SUGGESTION_WEIGHTS = {"title": 2, "primary_field": 1}
+SUGGESTION_WEIGHTS = {"title_words": 2, "subject_words": 1}
 
 _MIN_TYPED_CHARACTERS = 2
 _SUGGESTION_HITS = 10
 _SUGGESTION_LENGTH = 100
 
 
-def phrase_prefix_hits(postings: DataFrame, requests: DataFrame, stemmed: bool = False) -> DataFrame:
+def phrase_prefix_hits(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Documents with a field that holds the typed terms at the same distances, the last as a prefix.
 
     Each typed term votes for the place where the phrase would have to start. A place with the votes
     of all terms is a match, which takes one join however long the phrase.
     """
-    phrase = Window.partitionBy("request_id", "field")
-    long_enough = requests.where(F.length("q") >= _MIN_TYPED_CHARACTERS)
-    terms = (
-        request_terms(long_enough, stemmed, SUGGESTION_WEIGHTS)
-        .select("request_id", "field", "query_term", F.explode("typed_at").alias("position"))
-        .withColumn("phrase_terms", F.count("*").over(phrase))
-        .withColumn("is_last", F.col("position") == F.max("position").over(phrase))
-    )
-    typed = StagedTable(terms, "typed", longest=F.max(F.length("query_term")))
-    sizes = F.sequence(F.lit(1), F.least(F.length("term"), F.lit(typed.totals["longest"] or 1)))
+    meant = stage(_meant_terms(index, requests), "meant")
     weight = F.coalesce(*(F.when(F.col("field") == field, value) for field, value in SUGGESTION_WEIGHTS.items()))
     return (
-        postings.where(F.col("field").isin(*SUGGESTION_WEIGHTS))
-        .withColumn("size", F.explode(sizes))
-        .withColumn("query_term", F.left("term", "size"))
-        .join(typed.read(postings.sparkSession), ["field", "query_term"])
-        .where(F.col("is_last") | (F.col("query_term") == F.col("term")))
+        index.look_up("postings", meant)
+        .join(meant, ["field", "term"])
         .withColumn("found_at", F.explode("positions"))
         .groupBy("request_id", "work_id", "field", "phrase_terms", F.col("found_at") - F.col("position"))
         .count()
@@ -55,13 +44,14 @@ def phrase_prefix_hits(postings: DataFrame, requests: DataFrame, stemmed: bool =
     )
 
 
-def suggest_titles(
-    documents: DataFrame, postings: DataFrame, requests: DataFrame, stemmed: bool = False, limit: int = 5
-) -> DataFrame:
-    """Distinct titles for half-typed queries, from the first ten documents that match as a phrase."""
+def suggest_titles(index: SearchIndex, requests: DataFrame, limit: int = 5) -> DataFrame:
+    """Distinct titles for half-typed queries, from the first ten documents that match as a phrase.
+
+    The index must have the suggestion fields, which are never stemmed.
+    """
     order = [F.desc("weight"), "work_id"]
-    hits = top_k_per_group(phrase_prefix_hits(postings, requests, stemmed), ["request_id"], order, _SUGGESTION_HITS)
-    titles = documents.where(F.col("title") != "").select("work_id", "title").join(stage(hits, "hits"), "work_id")
+    hits = stage(top_k_per_group(phrase_prefix_hits(index, requests), ["request_id"], order, _SUGGESTION_HITS), "hits")
+    titles = index.look_up("documents", hits).where("title <> ''").select("work_id", "title").join(hits, "work_id")
     distinct = first_per_group(titles, ["request_id", "title"], order)
     return top_k_per_group(distinct, ["request_id"], order, limit).select(
         "request_id", "rank", "work_id", F.substring("title", 1, _SUGGESTION_LENGTH).alias("suggestion")
@@ -95,6 +85,30 @@ def substring_hits(works: DataFrame, requests: DataFrame, bytes_per_scan: int =
     return union_all(map(scan, range(scans))).withColumn("score", F.lit(1.0))
 
 
+def _meant_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
+    """Each typed word as a ``term`` at its ``position``. The last stands for all its completions in the dictionary."""
+    phrase = Window.partitionBy("request_id", "field")
+    long_enough = requests.where(F.length("q") >= _MIN_TYPED_CHARACTERS)
+    words = (
+        request_terms(long_enough, index.stemmed, SUGGESTION_WEIGHTS)
+        .select("request_id", "field", F.col("query_term").alias("term"), F.explode("typed_at").alias("position"))
+        .withColumn("phrase_terms", F.count("*").over(phrase))
+        .withColumn("is_last", F.col("position") == F.max("position").over(phrase))
+    )
+    staged = StagedTable(words, "typed", longest=F.max(F.length("term")))
+    typed = staged.read(requests.sparkSession)
+    unfinished = typed.where("is_last")
+    sizes = F.sequence(F.lit(1), F.least(F.length("term"), F.lit(staged.totals["longest"] or 1)))
+    completions = (
+        index.look_up("terms", unfinished)
+        .where(F.col("field").isin(*SUGGESTION_WEIGHTS))
+        .withColumn("size", F.explode(sizes))
+        .select("field", "term", F.left("term", "size").alias("prefix"))
+        .join(unfinished.withColumnRenamed("term", "prefix"), ["field", "prefix"])
+    )
+    return union_all([typed.where("NOT is_last"), completions.drop("prefix")])
+
+
 def _finder(sought: list[str]) -> Callable[[Column, Column], Column]:
     """A column function that lists which of the sought texts occur in either of two columns."""
 

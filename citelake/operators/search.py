@@ -1,4 +1,4 @@
-"""Full-text search for a whole table of requests in one pass over the index.
+"""Full-text search for a whole table of requests at once.
 
 A request has ``request_id`` and the typed text ``q``. Filtering and paging also read ``year_from``,
 ``year_to``, ``source``, ``field``, ``sort_by``, ``page`` and ``page_size``.
@@ -13,10 +13,10 @@ from citelake.functions.arrays import collect_in_order, head, or_empty
 from citelake.functions.dates import within_years
 from citelake.functions.identifiers import is_missing
 from citelake.functions.numbers import comparable
-from citelake.functions.spelling import allowed_edits, deletion_keys, edit_distance
+from citelake.functions.spelling import allowed_edits, edit_distance, keyed_typos
 from citelake.operators.indexing import FIELD_BOOSTS, SearchIndex, build_postings, with_field_statistics
 from citelake.operators.relational import Order, top_k_per_group, with_computed, with_group_size
-from citelake.scratch import StagedTable, stage
+from citelake.scratch import stage
 
 # BM25's saturation and length normalisation (Robertson and Zaragoza, 2009).
 K1 = 1.2
@@ -30,9 +30,6 @@ FACETS = {"years": ("year", 20), "sources": ("source", 10), "fields": ("primary_
 
 AUTHORS_PER_HIT = 5
 
-# A list of terms up to this size is sent to every task, to drop other postings before the join.
-_MAX_LISTED_TERM_BYTES = 1 << 20
-
 
 def request_terms(requests: DataFrame, stemmed: bool, fields: Iterable[str] = FIELD_BOOSTS) -> DataFrame:
     """Each request's text analysed like each field: ``query_term``, its ``repeats`` and where it was ``typed_at``."""
@@ -40,22 +37,16 @@ def request_terms(requests: DataFrame, stemmed: bool, fields: Iterable[str] = FI
     return postings.withColumnsRenamed({"term": "query_term", "term_freq": "repeats", "positions": "typed_at"})
 
 
-def similar_terms(typed: DataFrame, terms: DataFrame) -> DataFrame:
+def similar_terms(typed: DataFrame, index: SearchIndex) -> DataFrame:
     """For each ``field`` and ``query_term``, the indexed terms that it may be a mistyping of.
 
     ``closeness`` is 1 for the term itself and falls with each edit.
     """
-    budget = allowed_edits("query_term")
-    probes = stage(typed.withColumn("key", F.explode(deletion_keys("query_term", budget))), "probes")
-    candidates = (
-        terms.withColumn("key", F.explode(deletion_keys("term")))
-        .join(probes, ["field", "key"])
-        .where(F.abs(F.length("term") - F.length("query_term")) <= budget)
-        .drop("key")
-        .distinct()
-    )
+    probes = stage(keyed_typos(typed), "probes")
+    candidates = index.look_up("spellings", probes).join(probes, "key").drop("key").distinct()
     measured = with_computed(candidates, "distance", edit_distance("query_term", "term"))
-    close = measured.where(F.col("distance") <= budget)
+    spellings = stage(measured.where(F.col("distance") <= allowed_edits("query_term")), "spellings")
+    close = index.look_up("terms", spellings).join(spellings, ["field", "term"])
     closeness = 1 - F.col("distance") / F.greatest(F.length("term"), F.length("query_term"))
     nearest = top_k_per_group(close, ["field", "query_term"], ["distance", "term"], MAX_EXPANSIONS)
     return nearest.withColumn("closeness", closeness).drop("rank")
@@ -70,11 +61,11 @@ def score_hits(
     """
     typed = stage(request_terms(requests, index.stemmed, boosts), "typed")
     if fuzzy:
-        similar = similar_terms(typed.select("field", "query_term").distinct(), index.terms)
+        similar = similar_terms(typed.select("field", "query_term").distinct(), index)
         matches = typed.join(similar, ["field", "query_term"])
     else:
         exact = typed.withColumns({"term": F.col("query_term"), "closeness": F.lit(1.0)})
-        matches = exact.join(index.terms, ["field", "term"])
+        matches = exact.join(index.look_up("terms", exact), ["field", "term"])
 
     rarity = F.log(1 + (F.col("field_docs") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
     weight = F.col("repeats") * F.col("closeness") * rarity
@@ -137,11 +128,12 @@ def page_hits(hits: DataFrame, requests: DataFrame, order: Order) -> DataFrame:
 
 
 def describe_hits(page: DataFrame, documents: DataFrame) -> DataFrame:
-    """A page of :func:`filter_hits` as a result list shows it, with each hit's title and first authors."""
-    shown = documents.select("work_id", "title", F.slice("authors", 1, AUTHORS_PER_HIT).alias("authors"))
+    """A page of :func:`filter_hits` as a result list shows it, with each hit's texts and first authors."""
+    first_authors = F.slice("authors", 1, AUTHORS_PER_HIT).alias("authors")
+    shown = documents.select("work_id", "title", "abstract", "doi", "venue_name", first_authors)
     return shown.join(page, "work_id").select(
-        "request_id", "work_id", "rank", "score", "total", "title", "year", "source", "primary_field",
-        "pagerank", "citation_count", "authors",
+        "request_id", "work_id", "rank", "score", "total", "title", "abstract", "year", "source", "primary_field",
+        "doi", "venue_name", "authors", "pagerank", "citation_count",
     )
 
 
@@ -197,11 +189,8 @@ def _on_page(hits: DataFrame, requests: DataFrame, order: Order) -> DataFrame:
 
 def _matching_postings(index: SearchIndex, weights: DataFrame) -> DataFrame:
     """Join the postings to the weighted terms, which are staged so that their true size picks the join."""
-    staged = StagedTable(weights, "weights", term_bytes=F.sum(F.octet_length("term")))
-    weights, postings = staged.read(weights.sparkSession), index.postings
-    if (staged.totals["term_bytes"] or 0) <= _MAX_LISTED_TERM_BYTES:
-        postings = index.postings_of(weights.select("term").toArrow()["term"].unique().to_pylist())
-    return postings.join(weights, ["field", "term"])
+    weights = stage(weights, "weights")
+    return index.look_up("postings", weights).join(weights, ["field", "term"])
 
 
 def _by_relevance() -> list[Column]:

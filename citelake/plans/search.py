@@ -4,8 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake import scratch
 from citelake.config import Config
 from citelake.operators import indexing, matching, search
+from citelake.operators.indexing import SearchIndex
 from citelake.sources.index_store import IndexStore
 from citelake.sources.tables import find_table, read_spread, read_table
 
@@ -18,22 +20,26 @@ def run_indexing(spark: SparkSession, config: Config) -> int:
     Documents carry their author names, and their metrics if the analytics job has written any.
     Without a single titled work nothing is written, so an empty input can't wipe out a good index.
     """
-    folders = config.folders
-    works, bylines, authors = (
-        read_table(spark, folders.processed, name) for name in ("works", "work_authors", "authors")
-    )
-    expected = indexing.titled(works).count()
+    documents, expected = _published_documents(spark, config)
     if not expected:
-        log.warning("no titled works in %s: the index is left as it is", folders.processed)
+        log.warning("no titled works in %s: the index is left as it is", config.folders.processed)
         return 0
-    details = [indexing.author_names(bylines, authors)]
-    if config.graph.enabled and find_table(spark, folders.analytics, "metrics"):
-        details.append(read_table(spark, folders.analytics, "metrics"))
     store = IndexStore(spark, config.index_folder)
-    store.replace(indexing.search_documents(works, *details), config.index.stemmed)
-    stored = store.open().documents.count()
-    log.log(logging.INFO if stored == expected else logging.WARNING, "indexed %d of %d titled works", stored, expected)
-    return stored
+    store.replace(documents, config.index.stemmed, expected)
+    return _stored_documents(store, expected)
+
+
+def run_index_refresh(spark: SparkSession, config: Config) -> int:
+    """Bring the index into line with the published tables, analysing only the texts that changed.
+
+    Returns the number of documents stored. Without an index yet, this builds one.
+    """
+    store = IndexStore(spark, config.index_folder)
+    if not store.exists():
+        return run_indexing(spark, config)
+    documents, expected = _published_documents(spark, config)
+    log.info("%d texts were new, changed or gone", store.synchronize(documents, expected))
+    return _stored_documents(store, expected)
 
 
 def run_upsert(spark: SparkSession, config: Config, updates: DataFrame) -> int:
@@ -51,16 +57,51 @@ def answer_requests(spark: SparkSession, config: Config, requests: DataFrame) ->
     Until an index has been built, requests are answered by literal matching, without facets.
     """
     store = IndexStore(spark, config.index_folder)
-    if not store.exists():
+
+    def answer() -> DataFrame:
+        if store.exists():
+            return search.responses(requests, _passing_hits(store.open(), requests), search.requested_order())
         log.warning("no index in %s: falling back to substring search", config.index_folder)
         hits = matching.substring_hits(read_spread(spark, config.folders.processed, "works"), requests)
         return search.responses(requests, hits, ["work_id"], with_facets=False)
-    index = store.open()
-    hits = search.filter_hits(search.score_hits(index, requests, fuzzy=True), index.documents, requests)
-    return search.responses(requests, hits, search.requested_order())
+
+    return scratch.stage_result(spark, "responses", answer)
+
+
+def list_hits(spark: SparkSession, config: Config, requests: DataFrame) -> DataFrame:
+    """One row per hit on each request's page, with everything that a result list shows, from the index alone."""
+    index = IndexStore(spark, config.index_folder).open()
+
+    def answer() -> DataFrame:
+        page = search.page_hits(_passing_hits(index, requests), requests, search.requested_order())
+        return search.describe_hits(page, index.look_up("documents", page))
+
+    return scratch.stage_result(spark, "hits", answer)
 
 
 def complete_requests(spark: SparkSession, config: Config, requests: DataFrame) -> DataFrame:
     """Titles from the stored index that complete each request's half-typed text."""
     index = IndexStore(spark, config.index_folder).open()
-    return matching.suggest_titles(index.documents, index.postings, requests, index.stemmed)
+    return scratch.stage_result(spark, "suggestions", lambda: matching.suggest_titles(index, requests))
+
+
+def _passing_hits(index: SearchIndex, requests: DataFrame) -> DataFrame:
+    hits = scratch.stage(search.score_hits(index, requests, fuzzy=True), "scores")
+    return search.filter_hits(hits, index.look_up("documents", hits), requests)
+
+
+def _published_documents(spark: SparkSession, config: Config) -> tuple[DataFrame, int]:
+    folders = config.folders
+    works, bylines, authors = (
+        read_table(spark, folders.processed, name) for name in ("works", "work_authors", "authors")
+    )
+    details = [indexing.author_names(bylines, authors)]
+    if config.graph.enabled and find_table(spark, folders.analytics, "metrics"):
+        details.append(read_table(spark, folders.analytics, "metrics"))
+    return indexing.search_documents(works, *details), indexing.titled(works).count()
+
+
+def _stored_documents(store: IndexStore, expected: int) -> int:
+    stored = store.open().documents.count()
+    log.log(logging.INFO if stored == expected else logging.WARNING, "indexed %d of %d titled works", stored, expected)
+    return stored

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from citelake import scratch
 from citelake.config import Config, Folders
 from citelake.operators.graph import CitationGraph
-from citelake.sources.tables import read_table
+from citelake.operators.indexing import SearchIndex, search_documents
+from citelake.plans.analytics import run_graph_stage
+from citelake.sources.index_store import IndexStore
+from citelake.sources.tables import read_table, write_tables
 
 
 def trial_config(spark: SparkSession, **inputs: str) -> Config:
@@ -13,6 +16,28 @@ def trial_config(spark: SparkSession, **inputs: str) -> Config:
     return Config(Folders.under(scratch.new_folder(spark, "job"), **inputs))
 
 
+def published_copy(spark: SparkSession, data_dir: str) -> Config:
+    """A trial configuration whose curated tables start as those of the folder, for jobs that change them."""
+    config, names = trial_config(spark), ("works", "authors", "work_authors", "citations", "work_references")
+    write_tables(spark, {name: read_table(spark, data_dir, name) for name in names}, config.folders.processed)
+    return config
+
+
+def with_published_metrics(spark: SparkSession, data_dir: str) -> Config:
+    """A trial configuration on the folder's tables, after the graph stage has published their metrics."""
+    config = trial_config(spark, processed=data_dir)
+    run_graph_stage(read_works(spark, data_dir), read_table(spark, data_dir, "citations"), config.folders.analytics)
+    return config
+
+
+def open_index(spark: SparkSession, config: Config) -> SearchIndex:
+    """The stored index. Where the indexing job found no titled work and wrote none, an empty one is stored."""
+    store = IndexStore(spark, config.index_folder)
+    if not store.exists():
+        store.replace(search_documents(read_works(spark, config.folders.processed)), config.index.stemmed)
+    return store.open()
+
+
 def read_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "works")
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citelake.config import Config
 from citelake.operators import indexing, matching, search
 from citelake.plans import search as jobs
-from citelake.plans.analytics import run_graph_stage
-from citelake.queries.common import read_graph, read_works, trial_config
+from citelake.queries.common import open_index, read_graph, read_works, trial_config, with_published_metrics
 from citelake.session import in_parallel
 from citelake.sources.index_store import IndexStore
 from citelake.sources.tables import read_spread, read_table
@@ -25,17 +24,14 @@ def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the indexing job and return the written index's dictionary."""
-    store = IndexStore(spark, _build_index(spark, data_dir).index_folder)
-    # Without titled works the job writes no index, and the dictionary of the works is empty.
-    index = store.open() if store.exists() else indexing.unstored_index(_texts(spark, data_dir), stemmed=True)
-    return index.dictionary()
+    return open_index(spark, _build_index(spark, data_dir)).dictionary()
 
 
 def upsert_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the work updates to a stored unstemmed index, and return its dictionary afterwards."""
     config = trial_config(spark)
     store = IndexStore(spark, config.index_folder)
-    store.replace(indexing.search_documents(_texts(spark, data_dir)), stemmed=False)
+    store.replace(indexing.search_documents(read_works(spark, data_dir)), stemmed=False)
     jobs.run_upsert(spark, config, read_table(spark, data_dir, "work_updates"))
     return store.open().dictionary()
 
@@ -66,7 +62,11 @@ def search_works(spark: SparkSession, data_dir: str) -> DataFrame:
     page = search.page_hits(passing, requests, search.requested_order())
     bylines = read_table(spark, data_dir, "work_authors").join(page, "work_id", "left_semi")
     names = indexing.author_names(bylines, read_table(spark, data_dir, "authors"), first=search.AUTHORS_PER_HIT)
-    return search.describe_hits(page, indexing.search_documents(works.join(page, "work_id", "left_semi"), names))
+    documents = indexing.search_documents(works.join(page, "work_id", "left_semi"), names)
+    return search.describe_hits(page, documents).select(
+        "request_id", "work_id", "rank", "score", "total", "title", "year", "source", "primary_field",
+        "pagerank", "citation_count", "authors",
+    )
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +80,15 @@ def search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_requests(spark, _build_index(spark, data_dir), _requests(spark, data_dir))
 
 
+def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the index, then list each search request's page from it with texts, authors and metrics."""
+    return jobs.list_hits(spark, _build_index(spark, data_dir), _requests(spark, data_dir))
+
+
 def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that complete each search request's half-typed text."""
-    fields = {field: field for field in matching.SUGGESTION_WEIGHTS}
-    postings = indexing.build_postings(_texts(spark, data_dir), stemmed=False, texts=fields)
-    return matching.suggest_titles(read_works(spark, data_dir), postings, _requests(spark, data_dir))
+    index = indexing.unstored_index(indexing.titled(read_works(spark, data_dir)), False, indexing.SUGGESTION_FIELDS)
+    return matching.suggest_titles(index, _requests(spark, data_dir))
 
 
 def substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +120,7 @@ def _hits(spark: SparkSession, data_dir: str, stemmed: bool = False, fuzzy: bool
 
 
 def _build_index(spark: SparkSession, data_dir: str) -> Config:
-    config = trial_config(spark, processed=data_dir)
-    run_graph_stage(read_works(spark, data_dir), read_table(spark, data_dir, "citations"), config.folders.analytics)
+    config = with_published_metrics(spark, data_dir)
     jobs.run_indexing(spark, config)
+    open_index(spark, config)
     return config

@@ -45,7 +45,7 @@ def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of an index of the works after all updates have streamed in, and how each changed."""
     landing, folder, checkpoint = _folders(spark)
     store = IndexStore(spark, folder)
-    store.replace(indexing.search_documents(read_spread(spark, data_dir, "works")), stemmed=False)
+    store.replace(indexing.search_documents(read_works(spark, data_dir)), stemmed=False)
     updates = {"work_updates": read_table(spark, data_dir, "work_updates")}
     backfill(spark, updates, landing, lambda: start_index_updates(spark, landing, folder, checkpoint))
 

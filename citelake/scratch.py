@@ -8,9 +8,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -100,6 +100,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return StagedTable(rows, purpose).read(rows.sparkSession)
 
 
+def stage_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove everything that it staged on the way."""
+    outside = copy_context()
+    with scope(spark):
+        return outside.run(stage, compute(), purpose)
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")

@@ -10,47 +10,73 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import files
+from citelake.sources import keyed
 
-# Past this many deltas, rewriting the tables as one base pays for itself in faster reads.
+# Past this many deltas, folding the latest commits into one pays for itself in faster reads.
 MAX_DELTAS = 16
+# An older commit joins such a fold only once the later ones have this share of its size.
+_FOLD_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Commit:
+    """It supersedes the commits numbered from ``since`` on: all for a base, and none for a plain delta."""
+
     spark: SparkSession
     folder: str
     number: int
-    is_base: bool
+    since: int
+
+    @property
+    def is_base(self) -> bool:
+        return self.since == 0
+
+    def write(self, table: str, rows: DataFrame, key: Column | None = None, folders: int = 1) -> DataFrame:
+        """Store one of the commit's tables, laid out for lookups if it has a ``key``, and return it as stored."""
+        path, stamped = files.join(self.folder, table), rows.withColumn("_commit", F.lit(self.number))
+        if key is None:
+            stamped.write.parquet(path)
+        else:
+            keyed.write(stamped, path, key, folders)
+        return keyed.read(self.spark, [path], rows.schema.toDDL())
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store one of the commit's tables and return it as stored."""
-        path = files.join(self.folder, table)
-        rows.withColumn("_commit", F.lit(self.number)).write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def mark(self, flag: str) -> None:
+        files.touch(self.spark, files.join(self.folder, flag))
+
+    def is_marked(self, flag: str) -> bool:
+        return files.exists(self.spark, files.join(self.folder, flag))
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The latest base and the deltas after it. Later commits don't change what it reads."""
+    """Consecutive commits, usually a base and the deltas after it. Later commits don't change what it reads."""
 
     commits: tuple[Commit, ...]
 
-    @property
-    def needs_compaction(self) -> bool:
-        return len(self.commits) > MAX_DELTAS
-
-    def rows(self, table: str, schema: str) -> DataFrame:
-        """The table's rows from every commit, each with its ``_commit`` number."""
-        paths = (files.join(commit.folder, table) for commit in self.commits)
-        return self.commits[0].spark.read.schema(f"{schema}, _commit int").parquet(*paths)
-
-    def current(self, table: str, schema: str, key: str, keys_table: str | None = None) -> DataFrame:
-        """The table's rows from the last commit whose ``keys_table`` (by default itself) has their key."""
-        rows = self.rows(table, schema)
+    def due_for_folding(self) -> "Snapshot | None":
+        """The latest commits, if it is time to rewrite them as one. Small updates never drag the base in."""
+        if len(self.commits) <= MAX_DELTAS:
+            return None
+        sizes = [files.size(commit.spark, commit.folder) for commit in self.commits]
+        worthwhile = (first for first, size in enumerate(sizes) if sum(sizes[first + 1 :]) >= _FOLD_SHARE * size)
+        return Snapshot(self.commits[next(worthwhile, -2) :])
+
+    def rows(self, table: str, schema: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The table's rows from every commit with their ``_commit``: all, or at least those of the ``wanted`` keys."""
+        paths, schema = [files.join(commit.folder, table) for commit in self.commits], f"{schema}, _commit int"
+        if wanted is None:
+            return keyed.read(self.commits[0].spark, paths, schema)
+        return keyed.look_up(paths, schema, wanted)
+
+    def current(
+        self, table: str, schema: str, key: str, keys_table: str | None = None, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """The :meth:`rows` whose ``key`` no later commit has in its ``keys_table`` (by default the table itself)."""
+        rows = self.rows(table, schema, wanted)
         columns = rows.drop("_commit").columns
         if len(self.commits) > 1:
             changes = Snapshot(self.commits[1:]).rows(keys_table or table, f"{key} string").toDF("_key", "_changed")
@@ -65,15 +91,17 @@ class CommitLog:
 
     def snapshot(self) -> Snapshot | None:
         """The current state, or None before the first base commit."""
-        commits = self._commits()
-        bases = [place for place, commit in enumerate(commits) if commit.is_base]
-        return Snapshot(tuple(commits[bases[-1] :])) if bases else None
+        live: list[Commit] = []
+        for commit in self._commits():
+            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
+        return Snapshot(tuple(live)) if live and live[0].is_base else None
 
     @contextmanager
-    def commit(self, is_base: bool) -> Iterator[Commit]:
+    def commit(self, is_base: bool = False, folding: Snapshot | None = None) -> Iterator[Commit]:
         """Write a commit's tables inside the block. It takes effect only if the block succeeds."""
         number = max((commit.number for commit in self._commits()), default=0) + 1
-        name = f"{number:09d}-{'base' if is_base else 'delta'}-{uuid.uuid4().hex[:12]}"
+        since = 0 if is_base else folding.commits[0].since if folding else number
+        name = f"{number:09d}-{since:09d}-{uuid.uuid4().hex[:12]}"
         yield self._commit(name)
         files.touch(self.spark, files.join(self.root, "commits", name))
 
@@ -88,5 +116,5 @@ class CommitLog:
         return [self._commit(name) for name in files.list_names(self.spark, files.join(self.root, "commits"))]
 
     def _commit(self, name: str) -> Commit:
-        number, kind, _ = name.split("-")
-        return Commit(self.spark, files.join(self.root, "data", name), int(number), kind == "base")
+        number, since, _ = name.split("-")
+        return Commit(self.spark, files.join(self.root, "data", name), int(number), int(since))

@@ -1,29 +1,41 @@
 """A search index on shared storage that can be replaced whole or updated by document."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake import files, scratch
+from citelake import scratch
 from citelake.operators import indexing
-from citelake.operators.indexing import ENRICHMENT_COLUMNS, FIELD_BOOSTS, SearchIndex
+from citelake.operators.indexing import ALL_FIELDS, ENRICHMENT_COLUMNS, FIELD_BOOSTS, LOOKUP_KEYS, SearchIndex
 from citelake.operators.relational import sum_by, union_all
-from citelake.session import in_parallel
+from citelake.session import in_parallel, task_count
 from citelake.sources.commits import Commit, CommitLog, Snapshot
-from citelake.sources.tables import spread
 
-_DOCUMENTS = """
-    work_id string, source_id string, source string, title string, abstract string, fields array<string>,
-    primary_field string, pub_date date, year int, doi string, venue_name string, pagerank double,
-    citation_count bigint, community_id string, authors array<string>, sent_at timestamp, update_id bigint"""
-_POSTINGS = "field string, term string, work_id string, term_freq int, positions array<int>, field_length int"
-_TERMS = "field string, term string, doc_freq bigint, occurrences bigint"
-_FIELDS = "field string, field_docs bigint, field_terms bigint"
+_SCHEMAS = {
+    "documents": """
+        work_id string, source_id string, source string, title string, abstract string, fields array<string>,
+        primary_field string, pub_date date, year int, doi string, venue_name string, pagerank double,
+        citation_count bigint, community_id string, authors array<string>, sent_at timestamp, update_id bigint""",
+    "postings": "field string, term string, work_id string, term_freq int, positions array<int>, field_length int",
+    "terms": "field string, term string, doc_freq bigint, occurrences bigint",
+    "spellings": "key bigint, term string",
+    "fields": "field string, field_docs bigint, field_terms bigint",
+    "changed": "work_id string",
+}
+
+# A commit's flags: a base's terms are stems, or a delta holds every document and not just the changed ones.
+_STEMMED = "stemmed"
+_ALL_DOCUMENTS = "all-documents"
+
+_MIN_DOCUMENTS_PER_FOLDER = 1000
+_MAX_DOCUMENTS_PER_FOLDER = 100_000
 
 
 class IndexStore:
     """An update adds the changed documents, their postings and the change in the statistics.
 
-    What it writes therefore grows with the update, not with the index.
+    It looks up the versions that it replaces by key, so its cost follows the update, not the index.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,26 +48,19 @@ class IndexStore:
     def open(self) -> SearchIndex:
         """The index as it is now. Later changes don't affect it."""
         snapshot = self._snapshot()
-        terms, fields = snapshot.rows("terms", _TERMS).drop("_commit"), snapshot.rows("fields", _FIELDS).drop("_commit")
-        if len(snapshot.commits) > 1:
-            terms = sum_by(terms, "field", "term").where(F.col("doc_freq") > 0)
-            fields = sum_by(fields, "field").where(F.col("field_docs") > 0)
-        return SearchIndex(
-            documents=snapshot.current("documents", _DOCUMENTS, "work_id"),
-            postings=snapshot.current("postings", _POSTINGS, "work_id", keys_table="documents"),
-            terms=terms,
-            fields=fields,
-            stemmed=files.exists(self.spark, files.join(snapshot.commits[0].folder, "stemmed")),
-        )
+        return SearchIndex(partial(_read, snapshot), snapshot.commits[0].is_marked(_STEMMED))
 
-    def replace(self, documents: DataFrame, stemmed: bool) -> None:
+    def replace(self, documents: DataFrame, stemmed: bool, size: int | None = None) -> None:
         """Build a new index of :func:`~citelake.operators.indexing.search_documents`.
 
-        Searches see the earlier index, if there is one, until this one is complete.
+        Searches see the earlier index, if there is one, until this one is complete. A caller who
+        knows roughly how many documents there are can save counting them by passing that ``size``.
         """
         with self.log.commit(is_base=True) as commit:
-            stored = commit.write("documents", documents)
-            self._write_base(commit, indexing.build_postings(spread(stored), stemmed), stemmed)
+            writer = _Writer(commit, documents.count() if size is None else size)
+            writer.postings(indexing.build_postings(writer.table("documents", documents), stemmed, ALL_FIELDS))
+            if stemmed:
+                commit.mark(_STEMMED)
 
     def upsert(self, updates: DataFrame) -> int:
         """Apply whole new versions of works, stamped with ``sent_at`` and ``update_id``.
@@ -67,54 +72,52 @@ class IndexStore:
         index = self.open()
         with scratch.scope(self.spark):
             latest = scratch.StagedTable(indexing.latest_updates(indexing.titled(updates)), "updates").read(self.spark)
-            changes = scratch.StagedTable(_newer_versions(latest, index.documents), "changes", rows=F.count("*"))
-            if changes.totals["rows"]:
-                self._write_delta(changes.read(self.spark), index.stemmed)
-        if self._snapshot().needs_compaction:
-            self.compact()
-        return changes.totals["rows"]
+            newer = _newer_versions(latest, index.look_up("documents", latest))
+            staged = scratch.StagedTable(newer, "changes", rows=F.count("*"))
+            changes, size = staged.read(self.spark), staged.totals["rows"]
+            if size:
+                carried_over = changes.withColumns({name: F.col("before")[name] for name in ENRICHMENT_COLUMNS})
+                with self.log.commit() as commit:
+                    writer = _Writer(commit, size)
+                    in_parallel(
+                        self.spark,
+                        lambda: writer.table("documents", indexing.search_documents(carried_over)),
+                        lambda: writer.changes(changes.select("work_id", "before.*"), changes, index.stemmed),
+                    )
+        self._fold(self._snapshot().due_for_folding())
+        return size
+
+    def synchronize(self, documents: DataFrame, size: int | None = None) -> int:
+        """End up as :meth:`replace` would, but analyse only the texts that are new, changed or gone.
+
+        Returns the number of those.
+        """
+        index = self.open()
+        with scratch.scope(self.spark), self.log.commit() as commit:
+            stored = _Writer(commit, documents.count() if size is None else size).table("documents", documents)
+            commit.mark(_ALL_DOCUMENTS)
+            differing = scratch.StagedTable(_differing_texts(index.documents, stored), "changes", rows=F.count("*"))
+            ids = differing.read(self.spark)
+            before, after = (rows.join(ids, "work_id", "left_semi") for rows in (index.documents, stored))
+            _Writer(commit, differing.totals["rows"]).changes(before, after, index.stemmed)
+        self._fold(self._snapshot().due_for_folding())
+        return differing.totals["rows"]
 
     def compact(self) -> None:
         """Fold all updates into a new base, without analysing any text again."""
-        index = self.open()
-        with self.log.commit(is_base=True) as commit:
-            commit.write("documents", index.documents)
-            self._write_base(commit, index.postings, index.stemmed)
-
-    def _write_base(self, commit: Commit, postings: DataFrame, stemmed: bool) -> None:
-        self._write_postings(commit, postings, withdrawn=None)
-        if stemmed:
-            files.touch(self.spark, files.join(commit.folder, "stemmed"))
-
-    def _write_delta(self, changes: DataFrame, stemmed: bool) -> None:
-        carried_over = changes.withColumns({name: F.col("before")[name] for name in ENRICHMENT_COLUMNS})
-        replaced = changes.select("work_id", "before.*")
-        with self.log.commit(is_base=False) as commit:
-            in_parallel(
-                self.spark,
-                lambda: commit.write("documents", indexing.search_documents(carried_over)),
-                lambda: self._write_postings(
-                    commit, indexing.build_postings(changes, stemmed), indexing.build_postings(replaced, stemmed)
-                ),
-            )
-
-    def _write_postings(self, commit: Commit, postings: DataFrame, withdrawn: DataFrame | None) -> None:
-        """Write postings sorted by term within each file, and their statistics less the ``withdrawn`` ones'."""
-        stored = commit.write("postings", postings.sortWithinPartitions("term"))
-
-        def write_statistics(table: str, count, *keys: str) -> None:
-            statistics = count(stored)
-            if withdrawn is not None:
-                lost = count(withdrawn)
-                negated = lost.withColumns({name: -F.col(name) for name in lost.columns if name not in keys})
-                statistics = union_all([statistics, negated])
-            commit.write(table, statistics)
-
-        in_parallel(
-            self.spark,
-            lambda: write_statistics("terms", indexing.term_statistics, "field", "term"),
-            lambda: write_statistics("fields", indexing.field_statistics, "field"),
-        )
+        self._fold(self._snapshot())
+
+    def _fold(self, folded: Snapshot | None) -> None:
+        if folded is None:
+            return
+        with self.log.commit(folding=folded) as commit:
+            writer = _Writer(commit, _read(folded, "documents").count())
+            tables = ["documents", "postings", "fields", *([] if commit.is_base else ["changed"])]
+            writes = (partial(writer.table, table, _read(folded, table)) for table in tables)
+            in_parallel(self.spark, *writes, lambda: writer.terms(_read(folded, "terms")))
+            for flag in (_STEMMED, _ALL_DOCUMENTS):
+                if any(earlier.is_marked(flag) for earlier in folded.commits):
+                    commit.mark(flag)
 
     def _snapshot(self) -> Snapshot:
         snapshot = self.log.snapshot()
@@ -123,9 +126,68 @@ class IndexStore:
         return snapshot
 
 
+class _Writer:
+    """Writes the tables of a commit of so many documents."""
+
+    def __init__(self, commit: Commit, documents: int):
+        self.commit = commit
+        self.folders = task_count(commit.spark, documents, _MIN_DOCUMENTS_PER_FOLDER, _MAX_DOCUMENTS_PER_FOLDER)
+
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.commit.write(name, rows, F.expr(LOOKUP_KEYS[name]) if name in LOOKUP_KEYS else None, self.folders)
+
+    def changes(self, before: DataFrame, after: DataFrame, stemmed: bool) -> None:
+        """Replace the postings of the documents ``before`` by those of the documents ``after``."""
+        withdrawn, added = (indexing.build_postings(rows, stemmed, ALL_FIELDS) for rows in (before, after))
+        ids = before.select("work_id").union(after.select("work_id")).distinct()
+        in_parallel(self.commit.spark, lambda: self.table("changed", ids), lambda: self.postings(added, withdrawn))
+
+    def postings(self, postings: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Write postings, and their statistics less those of the ``withdrawn`` ones."""
+        stored = self.table("postings", postings)
+
+        def net(count, *keys: str) -> DataFrame:
+            if withdrawn is None:
+                return count(stored)
+            lost = count(withdrawn)
+            negated = lost.withColumns({name: -F.col(name) for name in lost.columns if name not in keys})
+            return sum_by(union_all([count(stored), negated]), *keys)
+
+        in_parallel(
+            self.commit.spark,
+            lambda: self.terms(net(indexing.term_statistics, "field", "term")),
+            lambda: self.table("fields", net(indexing.field_statistics, "field")),
+        )
+
+    def terms(self, terms: DataFrame) -> None:
+        """Any term that is new to the index has gained documents, so only those that gain need spelling keys."""
+        self.table("spellings", indexing.spelling_keys(self.table("terms", terms).where("doc_freq > 0")))
+
+
+def _read(snapshot: Snapshot, table: str, wanted: DataFrame | None = None) -> DataFrame:
+    """A table with the net effect of the snapshot's commits."""
+    if table == "documents":
+        complete = [place for place, commit in enumerate(snapshot.commits) if commit.is_marked(_ALL_DOCUMENTS)]
+        snapshot = Snapshot(snapshot.commits[max(complete, default=0) :])
+    if table in ("documents", "postings"):
+        return snapshot.current(table, _SCHEMAS[table], "work_id", "changed", wanted)
+    rows = snapshot.rows(table, _SCHEMAS[table], wanted).drop("_commit")
+    if table in ("terms", "fields") and len(snapshot.commits) > 1:
+        *keys, documents, occurrences = rows.columns
+        return sum_by(rows, *keys).where((F.col(documents) != 0) | (F.col(occurrences) != 0))
+    return rows
+
+
 def _newer_versions(updates: DataFrame, documents: DataFrame) -> DataFrame:
     """The updates that supersede their stored document, which they carry along as ``before``."""
     before = F.struct(*FIELD_BOOSTS, *ENRICHMENT_COLUMNS, "sent_at", "update_id").alias("before")
     stored = documents.join(updates, "work_id", "left_semi").select("work_id", before)
     is_newer = F.struct("sent_at", "update_id") > F.struct("before.sent_at", "before.update_id")
     return updates.join(stored, "work_id", "left").where(F.col("before.update_id").isNull() | is_newer)
+
+
+def _differing_texts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The works that only one side has, or whose searchable texts differ. Only digests are shuffled."""
+    digest = F.sha2(F.to_json(F.struct(*FIELD_BOOSTS)), 256)
+    old, new = old.select("work_id", digest.alias("old")), new.select("work_id", digest.alias("new"))
+    return old.join(new, "work_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("work_id")

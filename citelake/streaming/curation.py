@@ -4,8 +4,12 @@ The stored table holds the preferred record of every DOI, flagged ``is_kept`` if
 preferred one of its work. The others stay because they take over when that record loses its DOI to
 another paper. The table is the job's only state: no watermark could bound it, as a better record
 may arrive at any time.
+
+Records are laid out by work, and a narrow table by DOI says which work holds it. A micro-batch thus
+reads only the stored records that it may change.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from citelake.operators.curation import normalize_records, preferred_records, with_dedup_key
 from citelake.schemas import SOURCES
 from citelake.scratch import StagedTable, stage
-from citelake.sources.commits import CommitLog, Snapshot
+from citelake.session import in_parallel
+from citelake.sources.commits import Commit, CommitLog, Snapshot
 from citelake.streaming.landing import read_landing, start
 
 _RECORDS = """
@@ -23,6 +28,8 @@ _RECORDS = """
     authors array<struct<name: string, affiliation: string>>, fields array<string>, primary_field string,
     pub_date date, year int, doi string, venue_name string, referenced_works array<string>,
     ingested_at string, dedup_key string, is_kept boolean"""
+_HOLDERS = "dedup_key string, work_id string"
+_RECORDS_PER_FOLDER = 100_000
 
 
 def start_dedup(
@@ -47,22 +54,30 @@ def read_current_works(spark: SparkSession, folder: str) -> DataFrame:
 
 def absorb_records(commits: CommitLog, records: DataFrame) -> None:
     """Settle again only the DOIs and works that the records touch. Absorbing them twice does no harm."""
-    best = preferred_records(with_dedup_key(records), "dedup_key")
-    winners = StagedTable(best, "arrivals").read(commits.spark)
-    snapshot = commits.snapshot()
+    arrivals = StagedTable(preferred_records(with_dedup_key(records), "dedup_key"), "arrivals", rows=F.count("*"))
+    winners, snapshot = arrivals.read(commits.spark), commits.snapshot()
     if snapshot:
-        stored = _stored(snapshot).drop("is_kept")
-        challenged = stored.join(winners, "dedup_key", "left_semi").select("work_id")
+        holders = snapshot.current("holders", _HOLDERS, "dedup_key", wanted=winners.select("dedup_key"))
+        challenged = holders.join(winners, "dedup_key", "left_semi").select("work_id")
         affected = stage(challenged.union(winners.select("work_id")).distinct(), "affected")
-        rivals = stored.join(affected, "work_id", "left_semi")
+        rivals = _stored(snapshot, affected).drop("is_kept").join(affected, "work_id", "left_semi")
         winners = stage(preferred_records(winners.unionByName(rivals), "dedup_key"), "winners")
     kept = preferred_records(winners, "work_id").select("dedup_key", F.lit(True).alias("is_kept"))
     with commits.commit(is_base=snapshot is None) as commit:
-        commit.write("records", winners.join(kept, "dedup_key", "left").fillna({"is_kept": False}))
-    if (snapshot := commits.snapshot()).needs_compaction:
-        with commits.commit(is_base=True) as commit:
-            commit.write("records", _stored(snapshot))
+        _write(commit, winners.join(kept, "dedup_key", "left").fillna({"is_kept": False}), arrivals.totals["rows"])
+    if folded := commits.snapshot().due_for_folding():
+        with commits.commit(folding=folded) as commit:
+            _write(commit, _stored(folded), _stored(folded).count())
+
+
+def _write(commit: Commit, records: DataFrame, size: int) -> None:
+    folders = max(1, math.ceil(size / _RECORDS_PER_FOLDER))
+    in_parallel(
+        commit.spark,
+        lambda: commit.write("records", records, F.col("work_id"), folders),
+        lambda: commit.write("holders", records.select("dedup_key", "work_id"), F.col("dedup_key"), folders),
+    )
 
 
-def _stored(snapshot: Snapshot) -> DataFrame:
-    return snapshot.current("records", _RECORDS, "dedup_key")
+def _stored(snapshot: Snapshot, works: DataFrame | None = None) -> DataFrame:
+    return snapshot.current("records", _RECORDS, "dedup_key", "holders", works)

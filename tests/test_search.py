@@ -1,8 +1,9 @@
 from citelake.config import Config, Folders
 from citelake.operators import indexing, matching, search
-from citelake.plans.search import answer_requests
+from citelake.plans.search import answer_requests, complete_requests, run_indexing, run_upsert
 from citelake.queries import search_sql
 from citelake.sources.tables import read_table
+from tests.arrivals import update
 from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame, run_sql
 
 
@@ -15,7 +16,7 @@ def requests(spark, *texts: str):
 
 
 def index_of(documents):
-    return indexing.unstored_index(documents, stemmed=False)
+    return indexing.unstored_index(documents, stemmed=False, texts=indexing.ALL_FIELDS)
 
 
 def test_a_swap_is_one_edit_and_short_words_must_be_exact(spark):
@@ -26,24 +27,34 @@ def test_a_swap_is_one_edit_and_short_words_must_be_exact(spark):
 def test_a_typed_word_stands_for_its_fifty_closest_terms(spark):
     index = index_of(titles(spark, *(f"graph{number:02d}" for number in range(60)), "graphs", "zgraphs"))
     typed = frame(spark, "field string, query_term string", [("title", "graphs")])
-    found = as_mapping(search.similar_terms(typed, index.terms), "term", "distance")
+    found = as_mapping(search.similar_terms(typed, index), "term", "distance")
     assert found == {"graphs": 0, "zgraphs": 1, **{f"graph{number:02d}": 2 for number in range(48)}}
 
 
 def test_stop_words_leave_gaps_that_a_phrase_must_match(spark):
     documents = titles(spark, "Theory of the graphs", "Theory graphs", "Theory in a graph", "Theories of the graph")
     typed = requests(spark, "THEORY of the gra", "theory gra", "t")
-    hits = matching.phrase_prefix_hits(index_of(documents).postings, typed)
+    hits = matching.phrase_prefix_hits(index_of(documents), typed)
     assert as_tuples(hits, "request_id", "work_id") == [(0, "000"), (0, "002"), (1, "001")]
 
 
 def test_suggestions_come_from_the_first_ten_hits_without_repeats(spark):
     documents = titles(spark, *["Graphs"] * 9, "Graph " + "x" * 200, "Graph too late")
-    suggestions = matching.suggest_titles(documents, index_of(documents).postings, requests(spark, "gra"))
+    suggestions = matching.suggest_titles(index_of(documents), requests(spark, "gra"))
     expected = [(1, "000", "Graphs"), (2, "009", "Graph " + "x" * 94)]
     assert as_tuples(suggestions, "rank", "work_id", "suggestion") == expected
 
 
+def test_the_stemmed_index_completes_half_typed_words_unstemmed(spark, data_dir, tmp_path):
+    config = Config(Folders.under(str(tmp_path), processed=data_dir))
+    assert run_indexing(spark, config) and config.index.stemmed
+    suggestions = complete_requests(spark, config, read_table(spark, data_dir, "search_requests"))
+    assert_same_rows(suggestions, run_sql(search_sql.TITLE_SUGGESTIONS, data_dir))
+    run_upsert(spark, config, frame(spark, "work_updates", [update(1, "new", "Machine learning optimization")]))
+    suggestions = complete_requests(spark, config, requests(spark, "machine learni", "optimizat", "machines learn"))
+    assert as_tuples(suggestions, "request_id", "work_id") == [(0, "new"), (1, "new")]
+
+
 def test_long_texts_are_indexed_to_their_end(spark):
     postings = index_of(titles(spark, "word " * 50_000 + "last")).postings
     assert as_tuples(postings.where("term = 'last'"), "positions", "field_length") == [([50_000], 50_001)]
