@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,13 @@ from citelake.functions.numbers import total
 from citelake.operators.quality import with_total_row
 from citelake.operators.relational import union_all
 from citelake.scratch import StagedTable
-from citelake.session import in_parallel, task_count
+from citelake.session import in_parallel
 from citelake.sources.pages import page_records, parse_pages, stamped_records
 from citelake.sources.raw_zone import write_raw_zone
 from citelake.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
 
-_MIN_PAGES_PER_TASK = 16
-_MAX_PAGES_PER_TASK = 10_000
-
 _PAGE_LOG = """
     page_id bigint, source string, batch_id string, fetched_at timestamp, ingest_date date, error string,
     record_count int, reference_count bigint"""
@@ -67,18 +65,25 @@ class IngestionRun:
         return union_all([no_pages, *map(_log_entries, self.parsed.values())])
 
 
-def run_ingestion(spark: SparkSession, config: Config, source: str | None = None) -> IngestionRun:
-    """Land the table ``harvest_pages`` in the raw zone, for every enabled source or for just one."""
+def run_ingestion(
+    spark: SparkSession, config: Config, source: str | None = None, also_into: Sequence[str] = ()
+) -> IngestionRun:
+    """Land the table ``harvest_pages`` in the raw zone, for every enabled source or for just one.
+
+    The pages are parsed once, even if they go ``also_into`` other zones.
+    """
     pages = read_spread(spark, config.folders.harvest, "harvest_pages")
-    return ingest_pages(pages, config.folders.raw, [source] if source else config.sources)
+    return ingest_pages(pages, config.folders.raw, [source] if source else config.sources, also_into)
 
 
-def ingest_pages(pages: DataFrame, raw_folder: str, sources: Sequence[str]) -> IngestionRun:
+def ingest_pages(
+    pages: DataFrame, raw_folder: str, sources: Sequence[str], also_into: Sequence[str] = ()
+) -> IngestionRun:
     """Land the sources side by side. One that fails is noted in the result and doesn't stop the others."""
 
     def attempt(source: str) -> DataFrame | Exception:
         try:
-            return land_pages(pages, raw_folder, source)
+            return land_pages(pages, raw_folder, source, also_into)
         except Exception as error:
             log.exception("could not ingest %s", source)
             return error
@@ -89,7 +94,7 @@ def ingest_pages(pages: DataFrame, raw_folder: str, sources: Sequence[str]) -> I
     return IngestionRun(pages.sparkSession, landed, failures)
 
 
-def land_pages(pages: DataFrame, raw_folder: str, source: str) -> DataFrame:
+def land_pages(pages: DataFrame, raw_folder: str, source: str, also_into: Sequence[str] = ()) -> DataFrame:
     """Parse one source's pages, land each batch's latest page with records, and return the parsed pages.
 
     Pages are noted in the zone's page log first. The log tells which page is a batch's latest over
@@ -101,22 +106,9 @@ def land_pages(pages: DataFrame, raw_folder: str, source: str) -> DataFrame:
     parsed = staged.read(spark)
     if staged.totals["failed"]:
         log.warning("%d %s pages failed; see the page log", staged.totals["failed"], source)
-    if not staged.totals["pages"]:
-        return parsed
-    _log_entries(parsed).write.parquet(_page_log_folder(raw_folder, source), mode="append")
-
-    latest_pages = (
-        read_page_log(spark, raw_folder, source)
-        .where((F.col("ingest_date") >= staged.totals["first_day"]) & (F.col("record_count") > 0))
-        .groupBy("ingest_date", "batch_id")
-        .agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
-        .select("batch_id", "latest.*")
-    )
-    # A batch costs a folder and a file however small it is, so tasks are sized by pages, not by bytes.
-    tasks = task_count(spark, staged.totals["pages"], _MIN_PAGES_PER_TASK, _MAX_PAGES_PER_TASK)
-    page = latest_pages.columns
-    winners = parsed.repartition(tasks, *page).join(latest_pages, page).dropDuplicates(page)
-    write_raw_zone(stamped_records(winners), raw_folder, source, gather=False)
+    if staged.totals["pages"]:
+        for zone in (raw_folder, *also_into):
+            _land_latest_pages(parsed, zone, source, staged.totals["first_day"])
     return parsed
 
 
@@ -125,6 +117,19 @@ def read_page_log(spark: SparkSession, raw_folder: str, source: str) -> DataFram
     return spark.read.schema(_PAGE_LOG).parquet(_page_log_folder(raw_folder, source))
 
 
+def _land_latest_pages(parsed: DataFrame, raw_folder: str, source: str, first_day: date) -> None:
+    _log_entries(parsed).write.parquet(_page_log_folder(raw_folder, source), mode="append")
+    latest_pages = (
+        read_page_log(parsed.sparkSession, raw_folder, source)
+        .where((F.col("ingest_date") >= first_day) & (F.col("record_count") > 0))
+        .groupBy("ingest_date", "batch_id")
+        .agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
+        .select("batch_id", "latest.*")
+    )
+    winners = parsed.join(latest_pages, latest_pages.columns).dropDuplicates(latest_pages.columns)
+    write_raw_zone(stamped_records(winners), raw_folder, source)
+
+
 def _page_log_folder(raw_folder: str, source: str) -> str:
     return files.join(raw_folder, "page_log", source)
 

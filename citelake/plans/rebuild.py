@@ -21,6 +21,8 @@ from citelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_REBUILDS = "rebuilds"
+
 
 @dataclass(frozen=True)
 class RebuildReport:
@@ -39,11 +41,10 @@ def run_rebuild(spark: SparkSession, config: Config) -> RebuildReport:
     """
     zones = [config.folders.raw]
     if files.list_names(spark, config.folders.raw):
-        zones.append(files.join(config.folders.raw, "rebuilds", uuid.uuid4().hex[:12]))
-    for zone in zones:
-        config = dataclasses.replace(config, folders=dataclasses.replace(config.folders, raw=zone))
-        with scratch.scope(spark):
-            run_ingestion(spark, config).raise_for_failures()
+        zones.append(files.join(config.folders.raw, _REBUILDS, uuid.uuid4().hex[:12]))
+    with scratch.scope(spark):
+        run_ingestion(spark, config, also_into=zones[1:]).raise_for_failures()
+    config = dataclasses.replace(config, folders=dataclasses.replace(config.folders, raw=zones[-1]))
     tables = run_curation(spark, config).tables | run_analytics(spark, config)
     if run_indexing(spark, config):
         documents = IndexStore(spark, config.index_folder).open().documents
@@ -56,6 +57,12 @@ def run_rebuild(spark: SparkSession, config: Config) -> RebuildReport:
     return RebuildReport(config.folders.raw, tables, labels, year_distribution(documents))
 
 
+def rebuild_zones(spark: SparkSession, config: Config) -> list[str]:
+    """The extra raw zones that rebuilds have curated. The configured zone has their batches too."""
+    folder = files.join(config.folders.raw, _REBUILDS)
+    return [files.join(folder, name) for name in files.list_names(spark, folder)]
+
+
 def year_distribution(documents: DataFrame) -> DataFrame:
     """Indexed documents, citations and PageRank per year, to show at a glance if a harvest was lopsided."""
     years = documents.groupBy("year").agg(

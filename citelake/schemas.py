@@ -28,7 +28,7 @@ RAW = {
 }
 
 # Where in a harvest a raw record came from. Records landed by other tools lack these.
-PROVENANCE = "_page_id bigint, _entry_no int"
+PROVENANCE = {"_page_id": "bigint", "_entry_no": "int"}
 
 _WORKS = """
     work_id string, source_id string, source string, title string, abstract string, fields array<string>,
@@ -77,5 +77,6 @@ PUBLISHED_TABLES = {
 TABLES = {
     **INPUT_TABLES,
     **PUBLISHED_TABLES,
+    "work_references": "work_id string, referenced_works array<string>",
     "quarantine": "source string, file_path string, reason string, line string",
 }

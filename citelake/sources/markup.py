@@ -12,9 +12,10 @@ NO_BODY = "no body"
 MALFORMED = "malformed"
 WRONG_KIND = "not a result page"
 
-# While a document is parsed, this Unicode noncharacter stands for an escaped "<", which could
-# otherwise not be told from the start of an inline tag.
-_ESCAPED_LT = "\ufdd0"
+# While a document is parsed, a marker stands for an escaped "<", which could otherwise not be told from
+# the start of an inline tag. It starts with a Unicode noncharacter, which is escaped in turn where it occurs.
+_ESCAPE = "\ufdd0"
+_ESCAPED_LT, _ESCAPED_ESCAPE = f"{_ESCAPE}l", f"{_ESCAPE}e"
 
 _IGNORABLE = r"\s++|<!--.*?-->|<\?.*?\?>"
 _PROLOG = rf"(?s)\A\uFEFF?(?:{_IGNORABLE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+"
@@ -29,7 +30,8 @@ def split_xml_pages(
     Spark drops the text before an inline tag from an element that is read with its attributes. The
     content of the ``attributed`` elements is therefore moved into a child named ``content``.
     """
-    body = F.regexp_replace(_without_cdata(F.col("markup")), "&(?:lt|#0*60|#x0*3[cC]);", _ESCAPED_LT)
+    body = F.regexp_replace(_without_cdata(F.col("markup")), f"{_ESCAPE}|&#(?:0*64976|x0*(?i:fdd0));", _ESCAPED_ESCAPE)
+    body = F.regexp_replace(body, "&(?:lt|#0*60|#x0*3[cC]);", _ESCAPED_LT)
     if attributed:
         names = "|".join(attributed)
         opening = rf"""<(?:{names})(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?(?<!/)>"""
@@ -70,7 +72,7 @@ def first_xml_text(elements: Column) -> Column:
 
 
 def xml_attribute(value: Column) -> Column:
-    return F.replace(value, F.lit(_ESCAPED_LT), F.lit("<"))
+    return F.replace(F.replace(value, F.lit(_ESCAPED_LT), F.lit("<")), F.lit(_ESCAPED_ESCAPE), F.lit(_ESCAPE))
 
 
 def is_one_json_value(text: Column | str) -> Column:
@@ -78,9 +80,9 @@ def is_one_json_value(text: Column | str) -> Column:
     return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
+def parse_json(text: Column | str, schema: str, **options: str) -> Column:
     """Parse an object. The field ``_unparsed`` is set if it is broken or a value is of another kind."""
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
+    options |= {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
     return F.from_json(text, f"{schema}, _unparsed string", options)
 
 

@@ -1,17 +1,22 @@
-"""The raw zone: harvested records as NDJSON under ``<source>/ingest_date=<date>/batch=<id>/``.
+"""The raw zone: harvested records as NDJSON under ``<source>/ingest_date=<date>/bundle=<id>/``.
+
+A bundle holds as many batches as make a file of a useful size, so the number of folders follows the
+amount of data, not the number of batches. A small catalog remembers each batch's bundle.
 
 The readers also accept zones with one ``.ndjson`` or ``.ndjson.gz`` file per batch, as single-machine
 harvesters write them.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from citelake import files
+from citelake import files, scratch
 from citelake.functions.dates import utc_text
-from citelake.functions.identifiers import is_missing
+from citelake.functions.identifiers import is_missing, null_if_empty
 from citelake.functions.numbers import ratio
 from citelake.operators.relational import union_all, with_computed
 from citelake.schemas import ID_COLUMN, PROVENANCE, RAW, SOURCES
@@ -21,6 +26,10 @@ REJECTED = ("corrupt", "no_id")
 
 # A gzipped file is read by a single task, so a large batch is written as several.
 _MAX_RECORDS_PER_FILE = 250_000
+_RECORDS_PER_BUNDLE = 100_000
+
+_BATCH = ["ingest_date", "batch"]
+_CATALOG = "ingest_date string, batch string, bundle string"
 
 # Paths of finished files: a harvester's own, and those together with the parts that Spark writes.
 FINISHED_NDJSON = r"\.ndjson(\.gz)?\z"
@@ -39,20 +48,27 @@ def stamp(
     )
 
 
-def write_raw_zone(records: DataFrame, root: str, source: str, compress: bool = True, gather: bool = True) -> None:
+def write_raw_zone(records: DataFrame, root: str, source: str, compress: bool = True) -> None:
     """Commit stamped records. Each batch among them replaces its earlier version; others stay.
 
-    Spark writes to a hidden folder and moves a batch into place only when the whole job has
-    succeeded. With ``gather``, a scattered batch is brought together and a very large one split, so
-    that files come out in sensible sizes; switch it off if each batch already lies in one place.
+    New batches go into new bundles, and a known batch is replaced by rewriting only its own bundle.
+    Spark writes to a hidden folder and moves a bundle into place only when the whole job has succeeded.
     """
-    placed = records.withColumns({"ingest_date": F.substring("_ingested_at", 1, 10), "batch": F.col("_batch_id")})
-    if gather:
-        placed = placed.hint("rebalance", "ingest_date", "batch")
+    spark, folder, catalog = records.sparkSession, files.join(root, source), files.join(root, "catalog", source)
+    placed = _with_batch(_without_non_numbers(records))
+    plan = scratch.StagedTable(_choose_bundles(placed, catalog), "bundles", known=F.count_if("is_known"))
+    bundles = plan.read(spark)
+    # The catalog comes first, so a repeated run sends each batch to the bundle that may already hold it.
+    bundles.where("NOT is_known").drop("is_known").write.parquet(catalog, mode="append")
+    rows = placed.join(bundles.drop("is_known"), _BATCH)
+    if plan.totals["known"]:
+        rows = union_all([rows, *_other_batches(folder, bundles.where("is_known"), records.schema)])
     (
-        placed.write.partitionBy("ingest_date", "batch")
+        rows.drop("batch")
+        .hint("rebalance", "ingest_date", "bundle")
+        .write.partitionBy("ingest_date", "bundle")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
-        .json(files.join(root, source), mode="overwrite", compression="gzip" if compress else "none")
+        .json(folder, mode="overwrite", compression="gzip" if compress else "none")
     )
 
 
@@ -83,10 +99,13 @@ def classify_lines(lines: DataFrame, source: str, finished: str = FINISHED_FILE)
         .when(is_missing(F.col("record")[ID_COLUMN[source]]), "no_id")
         .otherwise("ok")
     )
-    parsed = with_computed(lines, "record", parse_json("line", f"{RAW[source]}, {PROVENANCE}"))
-    return with_computed(parsed, "status", status).withColumns(
-        {"source": F.lit(source), "record": F.col("record").dropFields("_unparsed")}
-    )
+    # Provenance is no part of the declared schema. As text it accepts any value, so it can't make a line corrupt.
+    schema = ", ".join([RAW[source], *(f"{name} string" for name in PROVENANCE)])
+    record = F.col("record").dropFields("_unparsed")
+    for name, kind in PROVENANCE.items():
+        record = record.withField(name, F.col("record")[name].try_cast(kind))
+    parsed = with_computed(lines, "record", parse_json("line", schema, allowNonNumericNumbers="false"))
+    return with_computed(parsed, "status", status).withColumns({"source": F.lit(source), "record": record})
 
 
 def accepted_records(classified: DataFrame) -> DataFrame:
@@ -122,7 +141,7 @@ def files_of_lines(lines: DataFrame) -> DataFrame:
 
 def zone_stats(zone_files: DataFrame) -> DataFrame:
     """Files, partitions and size per source, from :func:`stored_files` or :func:`files_of_lines`."""
-    partition = F.regexp_replace("file_path", r"(/batch=[^/]*/part-|/|\A)[^/]*\z", "")
+    partition = F.regexp_replace("file_path", r"(/bundle=[^/]*/part-|/|\A)[^/]*\z", "")
     line_count = [F.sum("line_count").alias("line_count")] if "line_count" in zone_files.columns else []
     totals = zone_files.groupBy("source").agg(
         F.count("*").alias("file_count"),
@@ -131,3 +150,45 @@ def zone_stats(zone_files: DataFrame) -> DataFrame:
         F.sum("bytes").alias("total_bytes"),
     )
     return totals.withColumn("total_mib", ratio(F.col("total_bytes"), F.lit(2**20), 2))
+
+
+def _with_batch(records: DataFrame) -> DataFrame:
+    day = F.regexp_extract(F.coalesce("_ingested_at", F.lit("")), r"^\d{4}-\d\d-\d\d", 0)
+    keys = F.coalesce(null_if_empty(day), F.lit("unknown")), F.coalesce("_batch_id", F.lit(""))
+    return records.withColumns(dict(zip(_BATCH, keys)))
+
+
+def _without_non_numbers(records: DataFrame) -> DataFrame:
+    """JSON has no NaN or infinity, and as text they would make the line corrupt."""
+
+    def finite(concept: Column) -> Column:
+        return concept.withField("score", F.when(F.abs(concept["score"]) < float("inf"), concept["score"]))
+
+    return records.withColumn("concepts", F.transform("concepts", finite)) if "concepts" in records.columns else records
+
+
+def _choose_bundles(placed: DataFrame, catalog: str) -> DataFrame:
+    """Each batch's ``bundle``: the catalog's if it ``is_known``, else one of as many new ones as its day needs."""
+    spark = placed.sparkSession
+    known = spark.read.schema(_CATALOG).parquet(*([catalog] if files.exists(spark, catalog) else []))
+    batches = placed.groupBy(*_BATCH).count().join(known, _BATCH, "left")
+    needed = F.ceil(F.sum("count") / _RECORDS_PER_BUNDLE).alias("needed")
+    days = placed.groupBy(*_BATCH).count().groupBy("ingest_date").agg(needed)
+    fresh = F.concat_ws("-", F.lit(uuid.uuid4().hex[:12]), F.pmod(F.xxhash64("batch"), "needed"))
+    return batches.join(days, "ingest_date").select(
+        *_BATCH, F.coalesce("bundle", fresh).alias("bundle"), F.col("bundle").isNotNull().alias("is_known")
+    )
+
+
+def _other_batches(folder: str, replaced: DataFrame, schema: StructType) -> list[DataFrame]:
+    """The stored records that share a bundle with the ``replaced`` batches, with all their columns."""
+    spark = replaced.sparkSession
+    bundles = replaced.select(F.format_string("ingest_date=%s/bundle=%s", "ingest_date", "bundle")).distinct().collect()
+    paths = [path for (bundle,) in bundles if files.exists(spark, path := files.join(folder, bundle))]
+    if not paths:
+        return []
+    stored_columns = spark.read.json(paths, recursiveFileLookup=True).schema
+    schema = StructType([*schema, *(column for column in stored_columns if column.name not in schema.names)])
+    bundle = F.regexp_extract("_metadata.file_path", "/bundle=([^/]*)/[^/]*$", 1)
+    stored = _with_batch(spark.read.json(paths, schema, recursiveFileLookup=True).withColumn("bundle", bundle))
+    return [scratch.stage(stored.join(replaced, _BATCH, "left_anti"), "other-batches")]

@@ -27,6 +27,12 @@ def test_pubmed_keeps_inline_content_and_only_its_own_ids(spark):
     assert (records[1]["doi"], records[1]["pmc_id"], records[1]["keywords"]) == (None, "PMC1", ["one", "two"])
 
 
+def test_the_noncharacter_that_marks_escapes_survives_in_a_text(spark):
+    body = "<feed><entry><id>abs/1</id><title>\ufdd0l &lt; &#xFDD0;e&#64976;</title></entry></feed>"
+    parsed = parse_pages(frame(spark, "harvest_pages", [(1, "arxiv", "b", odd_corpus.START, body)]), "arxiv")
+    assert as_tuples(page_records(parsed), "title") == [("\ufdd0l < \ufdd0e\ufdd0",)]
+
+
 def test_a_bad_value_costs_one_field_not_the_page(spark):
     # The year is of the wrong kind on purpose.
     body = json.dumps({"results": [42, {"publication_year": "soon", "id": "W1", "title": "Kept"}, {"id": "W2"}]})
@@ -38,7 +44,7 @@ def test_a_bad_value_costs_one_field_not_the_page(spark):
 def test_zone_holds_stamped_gzipped_lines_by_source_date_and_batch(spark, tmp_path):
     land(spark, tmp_path, page(7, ["W1"], hour=23), page(8, [], batch_id="empty"))
     (path,) = (tmp_path / "openalex").glob("*/*/part-*")
-    assert path.parent == tmp_path / "openalex" / "ingest_date=2026-01-05" / "batch=b1"
+    assert path.parent.parent == tmp_path / "openalex" / "ingest_date=2026-01-05"
     record = json.loads(gzip.decompress(path.read_bytes()))
     stamps = {"_ingested_at": "2026-01-05T23:00:00", "_source": "openalex", "_batch_id": "b1", "_page_id": 7}
     assert stamps.items() <= record.items()

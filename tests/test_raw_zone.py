@@ -62,8 +62,29 @@ def test_a_zone_of_one_file_per_batch_is_read_without_its_unfinished_files(spark
     assert as_tuples(stats) == [("pubmed", 3, 1, size, 0.0)]
 
 
-def test_stored_batches_of_one_day_are_one_partition(spark, tmp_path):
+def test_small_batches_of_one_day_share_a_file_and_a_partition(spark, tmp_path):
     records = [pubmed("1", "a"), pubmed("2", "b"), pubmed("3", "a", day=6)]
     raw_zone.write_raw_zone(frame(spark, "raw_pubmed", records), str(tmp_path), "pubmed")
     stats = raw_zone.zone_stats(raw_zone.stored_files(spark, str(tmp_path)))
-    assert as_tuples(stats, "source", "file_count", "partitions") == [("pubmed", 3, 2)]
+    assert as_tuples(stats, "source", "file_count", "partitions") == [("pubmed", 2, 2)]
+
+
+def test_the_number_of_folders_follows_the_data_and_a_rewrite_touches_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_zone, "_RECORDS_PER_BUNDLE", 1000)
+    tiny_batches = frame(spark, "raw_pubmed", [pubmed(str(number), f"b{number}") for number in range(3000)])
+    raw_zone.write_raw_zone(tiny_batches.selectExpr("*", "7L AS _page_id"), str(tmp_path), "pubmed")
+    before = set(tmp_path.rglob("part-*.json.gz"))
+    raw_zone.write_raw_zone(frame(spark, "raw_pubmed", [pubmed("new", "b0")]), str(tmp_path), "pubmed")
+    assert len(before) == 3 and len(before & set(tmp_path.rglob("part-*.json.gz"))) == 2
+    stored = as_mapping(raw_zone.read_raw_zone(spark, str(tmp_path), "pubmed"), "pmid", "_page_id")
+    assert stored == {"new": None, **{str(number): 7 for number in range(1, 3000)}}
+
+
+def test_text_is_no_score_and_a_score_that_json_lacks_is_stored_as_null(spark, tmp_path):
+    # The score is of the wrong kind on purpose.
+    lines = frame(spark, "raw_lines", [("a.ndjson", 1, '{"openalex_id":"W1","concepts":[{"score":"NaN"}]}')])
+    assert as_tuples(raw_zone.classify_lines(lines, "openalex"), "status") == [("corrupt",)]
+    record = {"openalex_id": "W1", "concepts": [{"score": float("nan")}, {"score": 0.5}, None]}
+    raw_zone.write_raw_zone(frame(spark, "raw_openalex", [record]), str(tmp_path), "openalex")
+    stored = raw_zone.read_raw_zone(spark, str(tmp_path), "openalex")
+    assert as_tuples(stored, "concepts.score") == [([None, 0.5, None],)]
