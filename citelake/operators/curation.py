@@ -10,7 +10,6 @@ from citelake.functions.dates import leading_date
 from citelake.functions.identifiers import bare_doi, name_id, short_hash
 from citelake.operators.relational import first_per_group, union_all, with_values
 from citelake.schemas import ID_COLUMN
-from citelake.scratch import stage
 
 WORK_COLUMNS = (
     "work_id", "source_id", "source", "title", "abstract", "fields", "primary_field", "pub_date", "year",
@@ -24,9 +23,10 @@ _ID_PREFIX = {"arxiv": "arxiv:", "pubmed": "pmid:", "openalex": "openalex:"}
 _PROVENANCE = ("_page_id", "_entry_no")
 
 
-def normalize_records(raw: Mapping[str, DataFrame]) -> DataFrame:
+def normalize_records(raw: Mapping[str, DataFrame], *carried: str) -> DataFrame:
     """The providers' records in one schema. Records without an id are dropped; repeats stay."""
-    return union_all(normalize(rows.where(F.col(ID_COLUMN[source]) != ""), source) for source, rows in raw.items())
+    identified = {source: rows.where(F.col(ID_COLUMN[source]) != "") for source, rows in raw.items()}
+    return union_all(normalize(rows, source, *carried) for source, rows in identified.items())
 
 
 def normalize(raw: DataFrame, source: str, *carried: str) -> DataFrame:
@@ -60,16 +60,20 @@ def with_dedup_key(records: DataFrame) -> DataFrame:
 
 def preferred_records(records: DataFrame, key: str) -> DataFrame:
     """One whole record per key: the preferred provider's, then the latest, then the lowest id."""
-    recency = [F.desc(name) for name in ("ingested_at", *_PROVENANCE) if name in records.columns]
-    return first_per_group(records, [key], [F.col("source") != PREFERRED_SOURCE, *recency, "source_id"])
+    order = [F.col("source") != PREFERRED_SOURCE, *map(F.desc, _recency(records)), "source_id"]
+    return first_per_group(records, [key], order)
 
 
 def dedup_works(records: DataFrame) -> DataFrame:
     """One record per paper; values are never merged.
 
-    A paper whose DOI changed between harvests can win under each DOI, hence the second step.
+    A paper whose DOI changed between harvests can win under each DOI. Which of those it keeps is
+    settled on ids alone, so texts, bylines and references go through a single shuffle.
     """
-    return preferred_records(preferred_records(with_dedup_key(records), "dedup_key"), "work_id").drop("dedup_key")
+    keyed = with_dedup_key(records)
+    ids = keyed.select("dedup_key", "work_id", "source_id", "source", *_recency(keyed))
+    lasting = preferred_records(preferred_records(ids, "dedup_key"), "work_id").select("dedup_key")
+    return preferred_records(keyed, "dedup_key").join(lasting, "dedup_key", "left_semi").drop("dedup_key")
 
 
 def duplicate_members(records: DataFrame) -> DataFrame:
@@ -112,20 +116,28 @@ def build_venues(survivors: DataFrame) -> DataFrame:
     return names.withColumn("venue_id", name_id("name"))
 
 
-def resolve_citations(survivors: DataFrame) -> DataFrame:
-    """Distinct edges from each work to the surviving works that it lists, by bare or full id.
+def build_reference_lists(survivors: DataFrame) -> DataFrame:
+    """What each work lists, as received. A later harvest may bring the papers that match nothing yet."""
+    return with_values(survivors, "referenced_works").select("work_id", "referenced_works")
+
+
+def resolve_citations(lists: DataFrame, works: DataFrame | None = None) -> DataFrame:
+    """Distinct edges from each work to the ``works`` that it lists by bare or full id; by default, to each other.
 
     Every listed id is rewritten as a ``source_id`` and repeats are dropped inside the row, so a
     single join on one column resolves them all.
     """
     prefix = _ID_PREFIX[PREFERRED_SOURCE]
     as_bare_ids = F.transform("referenced_works", lambda listed: F.concat(F.lit(prefix), listed))
-    as_full_ids = F.filter("referenced_works", lambda listed: listed.contains(":"))
-    listed = survivors.select(
+    as_full_ids = F.col("referenced_works")
+    if works is None:
+        # A normalised record's id always has a prefix, which rules out most references as full ids.
+        works, as_full_ids = lists, F.filter(as_full_ids, lambda listed: listed.contains(":"))
+    listed = lists.select(
         F.col("work_id").alias("citing_work_id"),
         F.explode(F.array_union(as_bare_ids, as_full_ids)).alias("source_id"),
     )
-    known = survivors.select("source_id", F.col("work_id").alias("cited_work_id"))
+    known = works.select("source_id", F.col("work_id").alias("cited_work_id"))
     return listed.join(known, "source_id").select("citing_work_id", "cited_work_id")
 
 
@@ -136,34 +148,12 @@ def curated_tables(survivors: DataFrame) -> dict[str, DataFrame]:
         "work_authors": build_work_authors(survivors),
         "venues": build_venues(survivors),
         "citations": resolve_citations(survivors),
+        "work_references": build_reference_lists(survivors),
     }
 
 
-def merge_outcomes(stored: DataFrame, harvested: DataFrame) -> DataFrame:
-    """Which works remain when harvested ones are upserted and one work per DOI is kept across both.
-
-    Gives each remaining ``work_id`` and its ``change``: kept, updated or inserted. Only ids are shuffled.
-    """
-    old, new = (
-        with_dedup_key(works).select("work_id", "source_id", "source", "dedup_key") for works in (stored, harvested)
-    )
-    known = old.select("work_id", F.lit("updated").alias("change"))
-    contenders = union_all(
-        [
-            old.join(new, "work_id", "left_anti").withColumn("change", F.lit("kept")),
-            new.join(known, "work_id", "left").fillna({"change": "inserted"}),
-        ]
-    )
-    order = [F.col("source") != PREFERRED_SOURCE, F.col("change") == "kept", "source_id", "work_id"]
-    return first_per_group(contenders, ["dedup_key"], order).select("work_id", "change")
-
-
-def merge_works(stored: DataFrame, harvested: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The works that :func:`merge_outcomes` leaves. If few stored ones go, the rest aren't shuffled."""
-    is_stored = F.col("change") == "kept"
-    leaving = stage(stored.select("work_id").join(outcomes.where(is_stored), "work_id", "left_anti"), "leaving")
-    entering = harvested.join(outcomes.where(~is_stored), "work_id", "left_semi")
-    return stored.join(leaving, "work_id", "left_anti").unionByName(entering)
+def _recency(records: DataFrame) -> list[str]:
+    return [name for name in ("ingested_at", *_PROVENANCE) if name in records.columns]
 
 
 def _byline_slots(survivors: DataFrame) -> DataFrame:

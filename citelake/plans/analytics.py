@@ -33,17 +33,20 @@ def run_analytics(spark: SparkSession, config: Config) -> dict[str, int]:
         written = run_topic_stage(read_spread(spark, processed, "works"), folder, config.topics)
         return written | (run_trend_stage(spark, folder, config.trends) if config.trends.enabled else {})
 
-    def graph_and_aggregates() -> dict[str, int]:
-        written, metrics = {}, None
-        if config.graph.enabled:
-            works, citations = (read_table(spark, processed, name) for name in ("works", "citations"))
-            written = run_graph_stage(works, citations, folder, config.graph)
-            metrics = read_table(spark, folder, "metrics")
-        return written | run_aggregate_stage(spark, processed, metrics, folder, config.rankings)
-
     with scratch.scope(spark):
-        text_tables, graph_tables = in_parallel(spark, topics_and_trends, graph_and_aggregates)
-    return text_tables | graph_tables
+        from_texts, from_graph = in_parallel(spark, topics_and_trends, lambda: run_graph_and_aggregates(spark, config))
+    return from_texts | from_graph
+
+
+def run_graph_and_aggregates(spark: SparkSession, config: Config) -> dict[str, int]:
+    """Run the stages that don't need topics."""
+    processed, folder = config.folders.processed, config.folders.analytics
+    written, metrics = {}, None
+    if config.graph.enabled:
+        works, citations = (read_table(spark, processed, name) for name in ("works", "citations"))
+        written = run_graph_stage(works, citations, folder, config.graph)
+        metrics = read_table(spark, folder, "metrics")
+    return written | run_aggregate_stage(spark, processed, metrics, folder, config.rankings)
 
 
 def run_topic_stage(works: DataFrame, folder: str, settings: TopicSettings = TopicSettings()) -> dict[str, int]:

@@ -1,18 +1,24 @@
 """The curation job: from the raw zone to works, authors, bylines, venues and citations."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import scratch
 from citelake.config import Config
-from citelake.operators import curation
+from citelake.functions.dates import utc_text
+from citelake.functions.identifiers import short_hash
+from citelake.operators import curation, merging
 from citelake.operators.relational import union_all
+from citelake.schemas import SOURCES
+from citelake.session import in_parallel
 from citelake.sources import raw_zone
-from citelake.sources.tables import read_table, swap_table, write_tables
+from citelake.sources.tables import read_optional_table, read_table, swap_tables, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +31,17 @@ class CurationReport:
     tables: dict[str, int]
 
 
+@dataclass(frozen=True)
+class MergeReport:
+    """Works per kind of change, rows per written table, and each remaining work's ``change``."""
+
+    changes: dict[str, int]
+    tables: dict[str, int]
+    outcomes: DataFrame
+
+
 def run_curation(spark: SparkSession, config: Config) -> CurationReport:
-    """Overwrite the five curated tables, and a ``quarantine`` table with the lines that were set aside."""
+    """Overwrite the five curated tables, the works' reference lists, and a ``quarantine`` of unusable lines."""
     with scratch.scope(spark):
         records, rejected, counts = _read_zone(spark, config.folders.raw, config.sources)
         survivors = scratch.stage(curation.dedup_works(records), "survivors")
@@ -36,24 +51,39 @@ def run_curation(spark: SparkSession, config: Config) -> CurationReport:
     return report
 
 
-def run_merge(spark: SparkSession, config: Config, harvest_zone: str) -> dict[str, int]:
-    """Merge the raw zone of a new harvest into the stored works. Returns the rows per kind of change."""
-    with scratch.scope(spark):
-        records, _, _ = _read_zone(spark, harvest_zone, config.sources)
-        stored = read_table(spark, config.folders.processed, "works")
-        return dict(merge_harvest(stored, records, config.folders.processed).groupBy("change").count().collect())
+def read_harvest(spark: SparkSession, zone: str, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:
+    """Each source's usable records in a raw zone. Unstamped ones become a batch of their own, ingested now."""
+    stamps = {
+        "_ingested_at": F.coalesce("_ingested_at", utc_text(F.lit(datetime.now(UTC)))),
+        "_batch_id": F.coalesce("_batch_id", short_hash(F.lit(zone))),
+    }
+    return {source: raw_zone.read_raw_zone(spark, zone, source).withColumns(stamps) for source in sources}
 
 
-def merge_harvest(stored: DataFrame, records: DataFrame, processed_folder: str) -> DataFrame:
-    """Publish the stored works merged with normalised ``records``, and return each one's ``change``.
+def run_merge(spark: SparkSession, config: Config, harvest: Mapping[str, DataFrame]) -> MergeReport:
+    """Merge each provider's raw records into the curated tables, without reading the old raw zone.
 
-    The earlier table stays readable until the merged one is complete.
+    The records are added to the raw zone first, so that a later curation keeps them. The tables then
+    change all together or not at all. Merging the same harvest again changes nothing.
     """
-    harvested = scratch.stage(curation.build_works(curation.dedup_works(records)), "harvested")
-    outcomes = scratch.stage(curation.merge_outcomes(stored, harvested), "outcomes")
-    works = swap_table(curation.merge_works(stored, harvested, outcomes), processed_folder, "works")
-    log.info("the merged corpus has %d works", works)
-    return outcomes
+    folder, tables = config.folders.processed, {}
+    stored = {name: read_table(spark, folder, name) for name in ("works", "authors", "work_authors", "citations")}
+    stored["work_references"] = read_optional_table(spark, folder, "work_references")
+    works_before = stored["works"].count()
+
+    def merge() -> DataFrame:
+        landings = (partial(raw_zone.write_raw_zone, rows, config.folders.raw, name) for name, rows in harvest.items())
+        survivors = curation.dedup_works(curation.normalize_records(harvest))
+        harvested, *_ = in_parallel(spark, lambda: scratch.stage(survivors, "harvested"), *landings)
+        outcomes = scratch.stage(merging.merge_outcomes(stored["works"], harvested), "outcomes")
+        tables.update(swap_tables(spark, merging.merge_corpus(stored, harvested, outcomes), folder))
+        return outcomes.select("work_id", "change")
+
+    outcomes = scratch.stage_result(spark, "outcomes", merge)
+    changes = dict.fromkeys(("kept", "updated", "inserted"), 0) | dict(outcomes.groupBy("change").count().collect())
+    changes["displaced"] = works_before - changes["kept"] - changes["updated"]
+    log.info("merged %s into %s", changes, tables)
+    return MergeReport(changes, tables, outcomes)
 
 
 def _read_zone(spark: SparkSession, folder: str, sources: Sequence[str]) -> tuple[DataFrame, DataFrame, dict[str, int]]:

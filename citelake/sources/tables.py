@@ -14,16 +14,18 @@ from citelake.session import in_parallel
 
 _PARTITION_COLUMN = {"works": "year"}
 
+# An unfinished swap keeps its tables in this subfolder. Renaming it is what completes the swap.
+_SWAP = "swap-in-progress"
+_SUPERSEDED = "superseded-"
+
 
 def find_table(spark: SparkSession, root: str, name: str) -> str | None:
     """The table's path, or None if the folder doesn't hold it."""
-    for path in (files.join(root, name), files.join(root, f"{name}.parquet")):
-        if files.exists(spark, path):
-            return path
-    # A swap that stopped between its two renames leaves both versions under their side names.
-    entries = files.list_names(spark, root)
-    earlier = (entry.replace(".incoming-", ".before-") for entry in entries if entry.startswith(f"{name}.incoming-"))
-    return next((files.join(root, entry) for entry in earlier if entry in entries), None)
+    for folder in (files.join(root, _SWAP, "old"), root):
+        for path in (files.join(folder, name), files.join(folder, f"{name}.parquet")):
+            if files.exists(spark, path):
+                return path
+    return None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,6 +37,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a missing table has no rows."""
+    return read_table(spark, root, name) if find_table(spark, root, name) else spark.read.schema(TABLES[name]).parquet()
+
+
 def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to process, such as texts to parse or tokenise."""
     return spread(read_table(spark, root, name))
@@ -65,28 +72,51 @@ def load_tables(spark: SparkSession, *roots: str) -> dict[str, DataFrame]:
 
 def write_table(rows: DataFrame, root: str, name: str) -> int:
     """Overwrite a table as Snappy Parquet and return its number of rows."""
-    return _write(rows, files.join(root, name), name)
+    return write_tables(rows.sparkSession, {name: rows}, root)[name]
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, int]:
     """Overwrite several tables at once and return their numbers of rows."""
-    writes = (partial(write_table, rows, root, name) for name, rows in tables.items())
+    if files.exists(spark, files.join(root, _SWAP)):
+        _restore(spark, root)
+        _close_swap(spark, root)
+    writes = (partial(_write, rows, files.join(root, name), name) for name, rows in tables.items())
     return dict(zip(tables, in_parallel(spark, *writes)))
 
 
-def swap_table(rows: DataFrame, root: str, name: str) -> int:
-    """Replace a table with rows that may be computed from it, and return their number.
+def swap_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, int]:
+    """Replace tables, all or none, with rows that may be computed from them. Returns their numbers of rows.
 
-    The new version is written beside the table and renamed into place only when complete. The
-    earlier version stays behind as ``<name>.before-<id>`` until its owner removes it.
+    Wherever the swap stops, readers find the earlier tables. Once it is complete, those stay behind
+    in a folder ``superseded-<id>`` until their owner removes it.
     """
-    spark, change = rows.sparkSession, uuid.uuid4().hex[:12]
-    table, incoming = files.join(root, name), files.join(root, f"{name}.incoming-{change}")
-    count = _write(rows, incoming, name)
-    if files.exists(spark, table):
-        files.rename(spark, table, files.join(root, f"{name}.before-{change}"))
-    files.rename(spark, incoming, table)
-    return count
+    old, new = files.join(root, _SWAP, "old"), files.join(root, _SWAP, f"new-{uuid.uuid4().hex[:12]}")
+    counts = write_tables(spark, tables, new)
+    _restore(spark, root)
+    files.make_folder(spark, old)
+    for name in tables:
+        if current := find_table(spark, root, name):
+            files.rename(spark, current, files.join(old, current.rpartition("/")[2]))
+        files.rename(spark, files.join(new, name), files.join(root, name))
+    _close_swap(spark, root)
+    return counts
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """What swaps have left behind, for its owner to remove once nobody reads it."""
+    return [files.join(root, name) for name in files.list_names(spark, root) if name.startswith(_SUPERSEDED)]
+
+
+def _restore(spark: SparkSession, root: str) -> None:
+    """Put back the tables that an interrupted swap had already set aside."""
+    for entry in files.list_names(spark, files.join(root, _SWAP, "old")):
+        if files.exists(spark, replacement := files.join(root, entry.removesuffix(".parquet"))):
+            files.rename(spark, replacement, files.join(root, _SWAP, f"abandoned-{uuid.uuid4().hex[:12]}"))
+        files.rename(spark, files.join(root, _SWAP, "old", entry), files.join(root, entry))
+
+
+def _close_swap(spark: SparkSession, root: str) -> None:
+    files.rename(spark, files.join(root, _SWAP), files.join(root, f"{_SUPERSEDED}{uuid.uuid4().hex[:12]}"))
 
 
 def _write(rows: DataFrame, path: str, name: str) -> int:

@@ -1,11 +1,10 @@
 import json
 
 import pyarrow.parquet as pq
-import pytest
 
 from citelake.config import Config, Folders
 from citelake.operators import curation
-from citelake.plans.curation import run_curation, run_merge
+from citelake.plans.curation import read_harvest, run_curation, run_merge
 from citelake.queries import curation_sql
 from citelake.queries.ingestion import land_raw_tables
 from citelake.sources.tables import read_raw_tables, read_table, write_table
@@ -102,16 +101,31 @@ def test_bad_lines_are_quarantined_and_missing_sources_are_no_error(spark, tmp_p
     assert as_mapping(quarantine, "line", "reason") == {'{"pmid": "2': "corrupt", '{"title": "No id"}': "no_id"}
 
 
-@pytest.mark.parametrize("repeats", [1, 2])
-def test_merging_a_harvest_updates_the_stored_works_in_place(spark, tmp_path, repeats):
-    config = Config(Folders.under(str(tmp_path)))
-    old = [{"pmid": "1", "title": "stays"}, {"pmid": "2", "title": "old"}, {"pmid": "3", "doi": "10.1/x"}]
+def test_a_merge_gives_the_tables_of_a_later_curation_however_often_it_runs(spark, tmp_path):
+    def by(*names: str) -> dict:
+        return {"authors": [{"name": name} for name in names]}
+
+    config = Config(Folders.under(str(tmp_path)), sources=("pubmed", "openalex"))
+    old = [{"pmid": "2", "title": "old", **by("Ann", "Bo")}, {"pmid": "3", "doi": "10.1/x", **by("Cy")}]
     write_lines(tmp_path / "raw", "pubmed", *old)
+    write_lines(tmp_path / "raw", "openalex", {"openalex_id": "W1", "referenced_works": ["pmid:3", "W3", "W9"]})
     run_curation(spark, config)
-    write_lines(tmp_path / "new", "pubmed", {"pmid": "2", "title": "new", "pub_date": "2020-01-01"})
-    write_lines(tmp_path / "new", "openalex", {"openalex_id": "W3", "doi": "10.1/X", "title": "displaces"})
-    changes = [run_merge(spark, config, str(tmp_path / "new")) for _ in range(repeats)]
-    assert changes[0] == {"kept": 1, "updated": 1, "inserted": 1}
+    write_lines(tmp_path / "new", "pubmed", {"pmid": "2", "title": "new", "pub_date": "2020-01-01", **by("Bo")})
+    write_lines(tmp_path / "new", "openalex", {"openalex_id": "W3", "doi": "10.1/X", "title": "displaces", **by("Di")})
+
+    def merge():
+        return run_merge(spark, config, read_harvest(spark, str(tmp_path / "new"), config.sources))
+
+    def published() -> dict:
+        return {name: as_tuples(read_table(spark, config.folders.processed, name)) for name in report.tables}
+
+    report = merge()
+    assert report.changes == {"kept": 1, "updated": 1, "inserted": 1, "displaced": 1}
+    assert list(report.tables.values()) == [3, 2, 2, 0, 1, 1]
     works = read_table(spark, config.folders.processed, "works")
-    assert as_mapping(works, "source_id", "title") == {"pmid:1": "stays", "pmid:2": "new", "openalex:W3": "displaces"}
+    assert as_mapping(works, "source_id", "title") == {"openalex:W1": None, "pmid:2": "new", "openalex:W3": "displaces"}
     assert (tmp_path / "processed" / "works" / "year=2020").is_dir()
+    merged = published()
+    for again in (merge, lambda: run_curation(spark, config)):
+        again()
+        assert published() == merged

@@ -83,8 +83,10 @@ def test_records_with_a_placeholder_doi_are_thinned_before_the_shuffle(large):
         "'arxiv' AS source",
         f"{HOT_KEY} AS doi",
         "'' AS ingested_at",
+        "string(-id) AS abstract",
     )
-    assert final_plan(curation.dedup_works(records)).count("row_number(), 1, Partial") == 2
+    plan = final_plan(curation.dedup_works(records))
+    assert plan.count("row_number(), 1, Partial") == plan.count("row_number(), 1, Final") == 3
 
 
 @pytest.mark.parametrize("k, safeguard", [(3, "row_number(), 3, Partial"), (1500, "xxhash64")])
@@ -92,6 +94,7 @@ def test_top_k_is_exact_whether_trimmed_or_salted(large, k, safeguard):
     rows = table(large, "id", "IF(id % 3 = 0, 'hot', 'rest') AS key")
     top = top_k_per_group(rows, ["key"], ["id"], k, own_limit=F.when(F.col("key") == "hot", k).otherwise(1))
     assert safeguard in final_plan(top)
+    assert f"row_number(), {min(k, 1000)}, Partial" in final_plan(top), "the shallow group is not trimmed early"
     assert set(as_tuples(top)) == {(1, "rest", 1), *((3 * place, "hot", place + 1) for place in range(k))}
 
 

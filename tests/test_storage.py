@@ -6,7 +6,7 @@ from citelake.operators import indexing, search
 from citelake.sources import commits
 from citelake.sources.commits import CommitLog
 from citelake.sources.index_store import IndexStore
-from citelake.sources.tables import load_tables, read_table, swap_table, write_table
+from citelake.sources.tables import load_tables, read_table, superseded_folders, swap_tables, write_table, write_tables
 from tests.arrivals import update
 from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame
 
@@ -45,18 +45,26 @@ def test_existing_tables_become_views_and_missing_ones_are_skipped(spark, tmp_pa
 def test_a_failed_swap_leaves_the_earlier_table_readable(spark, tmp_path):
     write_table(frame(spark, "works", [{"work_id": "a", "title": "Before", "year": 2020}]), str(tmp_path), "works")
     with pytest.raises(Exception, match="executor lost"):
-        swap_table(failing(read_table(spark, str(tmp_path), "works")), str(tmp_path), "works")
+        swap_tables(spark, {"works": failing(read_table(spark, str(tmp_path), "works"))}, str(tmp_path))
     assert as_tuples(read_table(spark, str(tmp_path), "works"), "title") == [("Before",)]
 
 
-def test_a_swap_that_stops_between_its_renames_leaves_the_earlier_table_readable(spark, tmp_path, monkeypatch):
-    write_table(frame(spark, "works", [{"work_id": "a", "title": "Before", "year": 2020}]), str(tmp_path), "works")
-    renames = iter([files.rename])
-    monkeypatch.setattr(files, "rename", lambda *arguments: next(renames)(*arguments))
-    with pytest.raises(StopIteration):
-        swap_table(frame(spark, "works", [{"work_id": "a", "title": "After"}]), str(tmp_path), "works")
-    assert not (tmp_path / "works").exists()
-    assert as_tuples(read_table(spark, str(tmp_path), "works"), "title", "year") == [("Before", 2020)]
+@pytest.mark.parametrize("renames_done", range(5))
+def test_wherever_a_swap_stops_all_earlier_tables_stay_readable(spark, tmp_path, monkeypatch, renames_done):
+    def version(name: str) -> dict:
+        return {table: frame(spark, table, [(name,)]) for table in ("works", "metrics")}
+
+    def published() -> list:
+        return [as_tuples(read_table(spark, str(tmp_path), table), "work_id") for table in ("works", "metrics")]
+
+    write_tables(spark, version("before"), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        renames = iter([files.rename] * renames_done)
+        patch.setattr(files, "rename", lambda *arguments: next(renames)(*arguments))
+        swap_tables(spark, version("lost"), str(tmp_path))
+    assert published() == [[("before",)]] * 2
+    swap_tables(spark, version("after"), str(tmp_path))
+    assert published() == [[("after",)]] * 2 and len(superseded_folders(spark, str(tmp_path))) == 1
 
 
 def test_a_snapshot_sees_only_the_commits_that_were_complete(spark, tmp_path):
@@ -80,7 +88,7 @@ def test_a_snapshot_sees_only_the_commits_that_were_complete(spark, tmp_path):
 
 def test_an_updated_index_equals_a_fresh_one_before_and_after_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(commits, "MAX_DELTAS", 2)
-    requests = frame(spark, "search_requests", [(1, "cat"), (2, "runs dog")])
+    requests = frame(spark, "search_requests", [(1, "cat"), (2, "runs dgo gone")])
     first, second = [update(1, "a", "Dogs"), update(2, "c", "Cat runs")], [update(3, "c", "Dog")]
     for live_commits, updates in ((2, first), (1, second)):
         store.upsert(frame(spark, "work_updates", updates))
@@ -89,7 +97,8 @@ def test_an_updated_index_equals_a_fresh_one_before_and_after_compaction(spark,
         assert len(store.log.snapshot().commits) == live_commits and index.stemmed
         assert_same_rows(index.postings, as_dicts(fresh.postings))
         assert_same_rows(index.dictionary(), as_dicts(fresh.dictionary()))
-    assert_same_rows(search.score_hits(index, requests), as_dicts(search.score_hits(fresh, requests)))
+        found, expected = (search.score_hits(each, requests, fuzzy=True) for each in (index, fresh))
+        assert_same_rows(found, as_dicts(expected))
     assert as_tuples(index.documents, "title", "pagerank") == [("Cats", 0.0), ("Dog", 0.0), ("Dogs", 2.5)]
 
 
@@ -112,15 +121,29 @@ def test_replacing_an_index_takes_effect_only_when_complete(spark, store):
     assert not store.open().stemmed
 
 
-def test_a_few_terms_are_looked_up_without_reading_most_postings(spark):
-    title = "array_join(transform(sequence(1000, 1999), number -> 't' || number), ' ') AS title"
-    works = frame(spark, "works", [(str(number),) for number in range(200)]).selectExpr("* EXCEPT (title)", title)
-    postings = indexing.build_postings(works.coalesce(1), stemmed=False).sortWithinPartitions("term")
-    index = indexing.SearchIndex(works, scratch.stage(postings, "postings"), None, None, stemmed=False)
-    found = index.postings_of([f"t{number}" for number in (*range(1000, 1010), *range(1990, 2000))])
-    assert len(as_dicts(found)) == 20 * 200
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 200 * 1000 / 3
+def test_synchronizing_adds_replaces_and_removes_documents_and_renews_all_metrics(spark, store):
+    rows = [{"work_id": "b", "title": "Cats"}, {"work_id": "c", "title": "Horses"}, {"work_id": "a"}]
+    documents = indexing.search_documents(frame(spark, "works", rows), frame(spark, "metrics", [("b", 3.0, "c", 1)]))
+    assert store.synchronize(documents) == 2
+    fresh, typos = indexing.unstored_index(documents, stemmed=True), frame(spark, "search_requests", [(1, "rnu hors")])
+    for prepare in (lambda: None, store.compact):
+        prepare()
+        index = store.open()
+        assert as_mapping(index.documents, "work_id", "pagerank") == {"b": 3.0, "c": 0.0}
+        assert_same_rows(index.postings, as_dicts(fresh.postings))
+        assert_same_rows(index.dictionary(), as_dicts(fresh.dictionary()))
+        assert as_tuples(search.score_hits(index, typos, fuzzy=True), "work_id") == [("c",)]
+
+
+def test_only_the_result_outlives_its_computation(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch.StagedTable(spark.range(3), "step"))
+        return steps[0].read(spark)
+
+    assert scratch.stage_result(spark, "result", compute).count() == 3
+    assert not files.exists(spark, steps[0].path)
 
 
 def test_scratch_space_lies_in_the_configured_folder_and_a_scope_cleans_up_only_its_own(spark):
