@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import files, scratch
-from citelake.operators import curation, quality
+from citelake.operators import curation, merging, people, quality
 from citelake.operators.relational import union_all
 from citelake.plans import curation as jobs
-from citelake.queries.common import read_works, trial_config
+from citelake.queries.common import published_copy, read_works, trial_config
 from citelake.queries.ingestion import land_raw_tables
 from citelake.schemas import PUBLISHED_TABLES
-from citelake.sources.tables import load_tables, read_raw_tables, read_table, write_tables
+from citelake.sources.tables import load_tables, read_raw_tables, read_table, swap_tables, write_tables
 
 
 def curate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +60,35 @@ def resolve_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw tables into the stored works, and show how each remaining work changed."""
-    target = scratch.new_folder(spark, "processed")
-    outcomes = jobs.merge_harvest(read_works(spark, data_dir), normalize_records(spark, data_dir), target)
-    merged = read_works(spark, target).join(outcomes, "work_id")
+    target, stored = scratch.new_folder(spark, "processed"), read_works(spark, data_dir)
+    harvested = scratch.stage(curation.build_works(_survivors(spark, data_dir)), "harvested")
+    outcomes = scratch.stage(merging.merge_outcomes(stored, harvested), "outcomes")
+    swap_tables(spark, {"works": merging.merge_works(stored, harvested, outcomes)}, target)
+    merged = read_works(spark, target).join(outcomes.select("work_id", "change"), "work_id")
     return merged.select("work_id", "source_id", "source", "title", "doi", "change")
 
 
+def merge_harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw tables into a published copy of the corpus, and list its bylines, authors, venues and citations."""
+    config = published_copy(spark, data_dir)
+    jobs.run_merge(spark, config, read_raw_tables(spark, data_dir))
+    renamed = {"venues": {"name": "venue_name"}, "citations": {"citing_work_id": "work_id"}}
+
+    def listing(name: str) -> DataFrame:
+        rows = read_table(spark, config.folders.processed, name).withColumnsRenamed(renamed.get(name, {}))
+        return rows.withColumn("table_name", F.lit(name))
+
+    return union_all(map(listing, ("work_authors", "authors", "venues", "citations"))).select(
+        "table_name", "work_id", "position", "author_id", "name", "affiliation", "venue_name", "venue_id",
+        "cited_work_id",
+    )
+
+
+def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every byline slot of the deduplicated works, by ORCID and affiliation."""
+    return people.resolve_people(people.credited_slots(read_raw_tables(spark, data_dir)))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvest's rates of missing values and duplicates, against their limits."""
     return quality.quality_report(normalize_records(spark, data_dir))
