@@ -9,7 +9,7 @@ from citelake.functions.arrays import collect_in_order, or_empty
 from citelake.functions.dates import within_years
 from citelake.functions.numbers import ratio
 from citelake.operators.graph import CitationGraph
-from citelake.operators.rankings import by_influence
+from citelake.operators.rankings import by_influence, with_metrics
 from citelake.operators.relational import top_k, top_k_per_group, union_all, with_group_size, with_values
 from citelake.scratch import StagedTable, stage
 
@@ -50,7 +50,7 @@ def neighborhoods(reachable: DataFrame, metrics: DataFrame) -> DataFrame:
     ``reached`` counts the works before that cut, and ``truncated`` says whether any were cut.
     """
     largest = reachable.where(F.col("hop") == 0).agg(F.max("max_nodes")).first()[0] or 0
-    scored = reachable.join(metrics.select("work_id", "pagerank", "citation_count"), "work_id")
+    scored = with_metrics(reachable, metrics)
     nearest = top_k_per_group(scored, ["request_id"], ["hop", *by_influence()], largest, F.col("max_nodes"))
     kept = with_group_size(nearest, reachable, ["request_id"], "reached")
     return stage(kept.withColumn("truncated", F.col("reached") > F.col("max_nodes")), "neighborhoods")
@@ -117,19 +117,38 @@ def community_subgraphs(metrics: DataFrame, edges: DataFrame, max_nodes: int = 1
     """Every community's most influential works. ``cites`` lists the kept works of it that each cites."""
     kept = stage(top_k_per_group(metrics, ["community_id"], by_influence(), max_nodes), "members")
     members = kept.select("work_id", "community_id")
-    cites = (
-        edges.join(members.toDF("citing_work_id", "community_id"), "citing_work_id")
-        .join(members.toDF("cited_work_id", "community_id"), ["cited_work_id", "community_id"], "left_semi")
-        .groupBy(F.col("citing_work_id").alias("work_id"))
-        .agg(F.sort_array(F.collect_list("cited_work_id")).alias("cites"))
+    inside = edges.join(members.toDF("citing_work_id", "community_id"), "citing_work_id").join(
+        members.toDF("cited_work_id", "community_id"), ["cited_work_id", "community_id"], "left_semi"
     )
-    community = Window.partitionBy("community_id")
-    return (
-        kept.join(cites, "work_id", "left")
-        .withColumn("cites", or_empty("cites"))
-        .withColumn("total_nodes", F.count("*").over(community).cast("int"))
-        .withColumn("total_edges", F.sum(F.size("cites")).over(community).cast("int"))
+    return _with_edge_lists(kept, inside, "community_id")
+
+
+def neighborhood_views(works: DataFrame, metrics: DataFrame, citations: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's :func:`neighborhoods`, where every work lists what it ``cites`` along the walk."""
+    nodes = neighborhoods(reachable_works(works, citations, requests), metrics)
+    shown = nodes.select("request_id", *metrics.columns, "rank", (F.col("hop") == 0).alias("is_center"), "truncated")
+    return _view("neighborhood", shown, neighborhood_edges(nodes, citations))
+
+
+def community_views(metrics: DataFrame, citations: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``max_nodes`` most influential works of each requested work's community, and all edges among them."""
+    centers = requests.select("request_id", "work_id", "max_nodes").join(metrics, "work_id")
+    centers = centers.select("request_id", F.col("work_id").alias("center_id"), "max_nodes", "community_id")
+    staged = StagedTable(centers, "centers", largest=F.max("max_nodes"))
+    centers = staged.read(metrics.sparkSession)
+    # A community is ranked once, as deep as any request needs, however many requests it has.
+    depths = stage(centers.groupBy("community_id").agg(F.max("max_nodes").alias("depth")), "depths")
+    members = metrics.join(depths, "community_id")
+    leaders = top_k_per_group(members, ["community_id"], by_influence(), staged.totals["largest"] or 0, F.col("depth"))
+    ranked = with_group_size(leaders, members, ["community_id"], "size").join(centers, "community_id")
+    flags = {"is_center": F.col("work_id") == F.col("center_id"), "truncated": F.col("size") > F.col("max_nodes")}
+    kept = ranked.where(F.col("rank") <= F.col("max_nodes")).withColumns(flags)
+    nodes = stage(kept.select("request_id", *metrics.columns, "rank", *flags), "members")
+    ends = nodes.select("request_id", "work_id")
+    edges = citations.join(ends.toDF("request_id", "citing_work_id"), "citing_work_id").join(
+        ends.toDF("request_id", "cited_work_id"), ["request_id", "cited_work_id"], "left_semi"
     )
+    return _view("community", nodes, edges)
 
 
 def with_community_size(communities: DataFrame) -> DataFrame:
@@ -164,6 +183,22 @@ def graph_stats(communities: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _view(name: str, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    return _with_edge_lists(nodes, edges, "request_id").withColumn("view", F.lit(name))
+
+
+def _with_edge_lists(nodes: DataFrame, edges: DataFrame, graph: str) -> DataFrame:
+    """Add what each node ``cites`` within its ``graph``, which must be of bounded size, and that graph's totals."""
+    lists = edges.groupBy(graph, F.col("citing_work_id").alias("work_id"))
+    whole_graph = Window.partitionBy(graph)
+    return (
+        nodes.join(lists.agg(F.sort_array(F.collect_list("cited_work_id")).alias("cites")), [graph, "work_id"], "left")
+        .withColumn("cites", or_empty("cites"))
+        .withColumn("total_nodes", F.count("*").over(whole_graph).cast("int"))
+        .withColumn("total_edges", F.sum(F.size("cites")).over(whole_graph).cast("int"))
+    )
+
+
 def _shortest_paths(origins: DataFrame, graph: CitationGraph) -> DataFrame:
     """Search from both ends of every request until the two frontiers meet.
 
