@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from citelake import files, queries
 from citelake.config import Config, load_config
 from citelake.plans.analytics import assign_updates, run_analytics
-from citelake.plans.curation import run_curation, run_merge
+from citelake.plans.answers import PublishedCorpus
+from citelake.plans.curation import read_harvest, run_curation, run_merge
 from citelake.plans.ingestion import run_ingestion
-from citelake.plans.rebuild import run_rebuild
-from citelake.plans.search import answer_requests, complete_requests, run_indexing, run_upsert
+from citelake.plans.rebuild import rebuild_zones, run_rebuild
+from citelake.plans.refresh import run_refresh
+from citelake.plans.search import answer_requests, complete_requests, list_hits, run_indexing, run_upsert
 from citelake.schemas import SOURCES, TABLES
 from citelake.session import build_session
+from citelake.sources.commits import CommitLog
 from citelake.sources.raw_zone import stored_files, zone_stats
-from citelake.sources.tables import load_tables
+from citelake.sources.tables import load_tables, superseded_folders
 from citelake.streaming.curation import start_dedup
 from citelake.streaming.ingestion import start_ingestion, start_progress
 from citelake.streaming.search import start_index_updates
@@ -72,14 +75,25 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest).add_argument("--source", choices=SOURCES, help="run only this source")
     command("curate", _curate)
     command("merge", _merge).add_argument("harvest", help="raw zone of the new harvest")
+    command("refresh", _refresh).add_argument("harvest", help="raw zone of the new harvest")
     command("analyze", _analyze)
     command("assign", _assign, gives_rows=True).add_argument("updates", help="Parquet table of work updates")
     command("index", _index)
     command("upsert", _upsert).add_argument("updates", help="Parquet table of work updates")
-    command("search", _search, gives_rows=True).add_argument("requests", help="Parquet table of search requests")
-    command("suggest", _suggest, gives_rows=True).add_argument("requests", help="Parquet table of search requests")
+    for name, run in {"search": _search, "hits": _hits, "suggest": _suggest, "rank": _rank}.items():
+        command(name, run, gives_rows=True).add_argument("requests", help="Parquet table of search requests")
+    command("explore", _explore, gives_rows=True).add_argument("requests", help="Parquet table of graph requests")
+    command("work", _work, gives_rows=True).add_argument("work_id")
+    community = command("community", _community, gives_rows=True)
+    community.add_argument("community_id")
+    community.add_argument("--max-nodes", type=int, default=100)
+    topic = command("topics", _topics, gives_rows=True)
+    topic.add_argument("topic_id", type=int, nargs="?", help="show this topic's papers instead of all topics")
+    topic.add_argument("--page", type=int, default=1)
+    topic.add_argument("--page-size", type=int, default=20)
     command("rebuild", _rebuild)
     command("zone", _zone, gives_rows=True)
+    command("unused", _unused)
     command("sql", _sql, gives_rows=True).add_argument("statement")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=("ingest", "progress", "dedup", "index"))
@@ -107,8 +121,16 @@ def _curate(spark: SparkSession, config: Config, options: argparse.Namespace) ->
 
 
 def _merge(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
-    """Merge a new harvest into the stored works."""
-    _report(run_merge(spark, config, options.harvest))
+    """Merge a new harvest into the raw zone and all curated tables."""
+    report = run_merge(spark, config, read_harvest(spark, options.harvest, config.sources))
+    _report({"works": report.changes, "tables": report.tables})
+
+
+def _refresh(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Merge a new harvest, then bring metrics, aggregates and the search index up to date."""
+    report = run_refresh(spark, config, read_harvest(spark, options.harvest, config.sources))
+    tables = report.merge.tables | report.analytics
+    _report({"works": report.merge.changes, "tables": tables, "documents": report.documents})
 
 
 def _analyze(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
@@ -118,7 +140,7 @@ def _analyze(spark: SparkSession, config: Config, options: argparse.Namespace) -
 
 def _assign(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Give new and changed works a topic from the saved model."""
-    updates = spark.read.schema(TABLES["work_updates"]).parquet(options.updates)
+    updates = _read(spark, "work_updates", options.updates)
     _deliver(assign_updates(updates, config.folders.analytics), options)
 
 
@@ -129,20 +151,57 @@ def _index(spark: SparkSession, config: Config, options: argparse.Namespace) ->
 
 def _upsert(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Apply work updates to the search index."""
-    updates = spark.read.schema(TABLES["work_updates"]).parquet(options.updates)
+    updates = _read(spark, "work_updates", options.updates)
     _report({"documents": run_upsert(spark, config, updates)})
 
 
 def _search(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
-    """Answer a table of search requests."""
-    requests = spark.read.schema(TABLES["search_requests"]).parquet(options.requests)
-    _deliver(answer_requests(spark, config, requests), options)
+    """Answer a table of search requests, each with one row of hits and facets."""
+    _deliver(answer_requests(spark, config, _read(spark, "search_requests", options.requests)), options)
+
+
+def _hits(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Answer a table of search requests with a row per hit, showing its texts, authors and metrics."""
+    _deliver(list_hits(spark, config, _read(spark, "search_requests", options.requests)), options)
 
 
 def _suggest(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Suggest titles for a table of half-typed search requests."""
-    requests = spark.read.schema(TABLES["search_requests"]).parquet(options.requests)
-    _deliver(complete_requests(spark, config, requests), options)
+    _deliver(complete_requests(spark, config, _read(spark, "search_requests", options.requests)), options)
+
+
+def _rank(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Rank the published papers of each request's field and period by PageRank or citations."""
+    requests = _read(spark, "search_requests", options.requests)
+    _deliver(PublishedCorpus(spark, config.folders).rank_papers(requests), options)
+
+
+def _explore(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Give each graph request its paper's neighbourhood and community, and list those for unknown works."""
+    corpus, requests = PublishedCorpus(spark, config.folders), _read(spark, "graph_requests", options.requests)
+    _deliver(corpus.explore(requests), options)
+    if not (unknown := corpus.unknown(requests)).isEmpty():
+        print("Requests for unknown works:")
+        unknown.show(truncate=False)
+
+
+def _work(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Show one published work with its metrics and links."""
+    _deliver(PublishedCorpus(spark, config.folders).work(options.work_id), options)
+
+
+def _community(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Show one community's most influential works and the citations among them."""
+    _deliver(PublishedCorpus(spark, config.folders).community(options.community_id, options.max_nodes), options)
+
+
+def _topics(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """List the published topics, or page through the papers of one."""
+    corpus = PublishedCorpus(spark, config.folders)
+    if options.topic_id is None:
+        _deliver(corpus.topic_catalog(), options)
+    else:
+        _deliver(corpus.topic_papers(options.topic_id, options.page, options.page_size), options)
 
 
 def _rebuild(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
@@ -157,6 +216,14 @@ def _zone(spark: SparkSession, config: Config, options: argparse.Namespace) -> N
     _deliver(zone_stats(stored_files(spark, config.folders.raw)), options)
 
 
+def _unused(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """List the folders of superseded versions, which may be removed while no job is running."""
+    logs = [CommitLog(spark, folder) for job, (_, folder) in _stream_jobs(config).items() if job != "ingest"]
+    commits = [folder for log in logs for folder in log.unused_folders()]
+    for folder in (*superseded_folders(spark, config.folders.processed), *commits, *rebuild_zones(spark, config)):
+        print(folder)
+
+
 def _sql(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Run Spark SQL over the published tables."""
     load_tables(spark, config.folders.processed, config.folders.analytics)
@@ -165,12 +232,7 @@ def _sql(spark: SparkSession, config: Config, options: argparse.Namespace) -> No
 
 def _stream(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Process what has arrived in a landing folder since the last run."""
-    start, folder = {
-        "ingest": (start_ingestion, config.folders.raw),
-        "progress": (start_progress, files.join(config.folders.analytics, "ingest_progress")),
-        "dedup": (start_dedup, files.join(config.folders.processed, "current_works")),
-        "index": (start_index_updates, config.index_folder),
-    }[options.job]
+    start, folder = _stream_jobs(config)[options.job]
     sources = {} if options.job == "index" else {"sources": config.sources}
     start(spark, options.landing, folder, options.checkpoint, interval=options.interval, **sources).awaitTermination()
 
@@ -182,6 +244,20 @@ def _query(spark: SparkSession, config: None, options: argparse.Namespace) -> No
     _deliver(available_queries()[options.name](spark, options.data_dir, **parameters), options)
 
 
+def _stream_jobs(config: Config) -> dict[str, tuple[Callable, str]]:
+    """Each stream job's starting function and the folder that it keeps current."""
+    return {
+        "ingest": (start_ingestion, config.folders.raw),
+        "progress": (start_progress, files.join(config.folders.analytics, "ingest_progress")),
+        "dedup": (start_dedup, files.join(config.folders.processed, "current_works")),
+        "index": (start_index_updates, config.index_folder),
+    }
+
+
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(TABLES[table]).parquet(path)
+
+
 def _report(values: dict) -> None:
     print(json.dumps(values, indent=2))
 

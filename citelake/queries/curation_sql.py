@@ -87,19 +87,54 @@ WITH {_RECORDS}, aliases AS (
 SELECT DISTINCT citing_work_id, work_id AS cited_work_id FROM lists JOIN aliases USING (listed)
 """
 
-MERGED_WORKS = f"""
-WITH {_RECORDS}, combined AS (
-    SELECT work_id, source_id, source, title, doi, 'kept' AS change
+_MERGE = f"""
+{_RECORDS}, combined AS (
+    SELECT work_id, source_id, source, title, abstract, primary_field, year, doi, venue_name, 'kept' AS change
     FROM works WHERE work_id NOT IN (SELECT work_id FROM survivors)
     UNION ALL
-    SELECT work_id, source_id, source, title, doi,
+    SELECT work_id, source_id, source, title, abstract, primary_field, year, doi, venue_name,
            CASE WHEN work_id IN (SELECT work_id FROM works) THEN 'updated' ELSE 'inserted' END
     FROM survivors
-)
-SELECT * FROM combined
-QUALIFY row_number() OVER (
-    PARTITION BY coalesce({BARE_DOI}, source_id)
-    ORDER BY source <> 'openalex', change = 'kept', source_id, work_id) = 1
+), merged AS MATERIALIZED (
+    SELECT * FROM combined
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce({BARE_DOI}, source_id)
+        ORDER BY source <> 'openalex', change = 'kept', source_id, work_id) = 1
+)"""
+
+MERGED_WORKS = f"WITH {_MERGE} SELECT work_id, source_id, source, title, doi, change FROM merged"
+
+MERGED_CORPUS = f"""
+{_MERGE}, entering_slots AS (
+    SELECT work_id, position, {_name_id("author.name")} AS author_id, author
+    FROM slots JOIN merged USING (work_id) WHERE change <> 'kept'
+), merged_slots AS (
+    SELECT work_id, position, author_id FROM work_authors JOIN merged USING (work_id) WHERE change = 'kept'
+    UNION ALL SELECT work_id, position, author_id FROM entering_slots
+), merged_authors AS (
+    SELECT * FROM authors WHERE author_id IN (SELECT author_id FROM merged_slots)
+    UNION ALL
+    SELECT author_id, author.name, author.affiliation FROM entering_slots ANTI JOIN authors USING (author_id)
+    WHERE author_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY author_id ORDER BY work_id, position) = 1
+), listed(work_id, reference) AS (
+    SELECT work_id, unnest(referenced_works) FROM work_references JOIN merged USING (work_id) WHERE change = 'kept'
+    UNION ALL
+    SELECT work_id, unnest(referenced_works) FROM survivors JOIN merged USING (work_id) WHERE change <> 'kept'
+), merged_citations AS (
+    SELECT citing_work_id, cited_work_id FROM citations
+    WHERE citing_work_id IN (SELECT work_id FROM merged WHERE change = 'kept')
+      AND cited_work_id IN (SELECT work_id FROM merged)
+    UNION SELECT listed.work_id, merged.work_id FROM listed JOIN merged ON source_id = reference
+    UNION SELECT listed.work_id, merged.work_id FROM listed JOIN merged ON source_id = 'openalex:' || reference
+)"""
+
+MERGED_LINKS = f"""
+WITH {MERGED_CORPUS}
+SELECT 'work_authors' AS table_name, * FROM merged_slots
+UNION ALL BY NAME SELECT 'authors' AS table_name, * FROM merged_authors
+UNION ALL BY NAME SELECT DISTINCT 'venues' AS table_name, venue_name, {_name_id("venue_name")} AS venue_id
+                  FROM merged WHERE venue_name IS NOT NULL
+UNION ALL BY NAME SELECT 'citations' AS table_name, citing_work_id AS work_id, cited_work_id FROM merged_citations
 """
 
 QUALITY_REPORT = f"""

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelake import scratch
 from citelake.operators import exploration, graph
 from citelake.operators.graph import CitationGraph
-from citelake.plans.analytics import run_graph_stage
-from citelake.queries.common import read_graph, read_works
+from citelake.plans.answers import PublishedCorpus
+from citelake.queries.common import read_graph, read_works, with_published_metrics
 from citelake.session import in_parallel
 from citelake.sources.tables import read_table
 
@@ -39,9 +38,13 @@ def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analytics job's graph stage and return the metrics that it wrote."""
-    folder = scratch.new_folder(spark, "analytics")
-    run_graph_stage(read_works(spark, data_dir), read_table(spark, data_dir, "citations"), folder)
-    return read_table(spark, folder, "metrics")
+    return read_table(spark, with_published_metrics(spark, data_dir).folders.analytics, "metrics")
+
+
+def graph_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the metrics once, then give each graph request its neighbourhood and its community from them."""
+    corpus = PublishedCorpus(spark, with_published_metrics(spark, data_dir).folders)
+    return corpus.explore(read_table(spark, data_dir, "graph_requests"))
 
 
 def citation_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,35 @@ FROM kept JOIN works USING (work_id) LEFT JOIN inside USING (work_id)
 WINDOW community AS (PARTITION BY community_id)
 """
 
+GRAPH_VIEWS = f"""
+WITH published AS MATERIALIZED ({GRAPH_METRICS}), around AS ({NEIGHBORHOOD_WORKS}), followed AS ({NEIGHBORHOOD_EDGES}),
+fellows AS MATERIALIZED (
+    SELECT request_id, work_id, (row_number() OVER (PARTITION BY request_id ORDER BY {BY_INFLUENCE}))::INT AS rank,
+           work_id = center_id AS is_center, count(*) OVER (PARTITION BY request_id) > max_nodes AS truncated
+    FROM published JOIN (
+        SELECT request_id, work_id AS center_id, max_nodes, community_id
+        FROM graph_requests JOIN published USING (work_id)
+    ) USING (community_id)
+    QUALIFY rank <= max_nodes
+), shown AS (
+    SELECT 'community' AS view, * FROM fellows
+    UNION ALL SELECT 'neighborhood', request_id, work_id, rank, hop = 0, truncated FROM around
+), drawn(view, request_id, work_id, cited_work_id) AS (
+    SELECT 'neighborhood', request_id, citing_work_id, cited_work_id FROM followed
+    UNION ALL
+    SELECT 'community', a.request_id, citing_work_id, cited_work_id
+    FROM citations JOIN fellows a ON a.work_id = citing_work_id
+    JOIN fellows b ON b.work_id = cited_work_id AND b.request_id = a.request_id
+)
+SELECT request_id, view, work_id, rank, is_center, title, year, primary_field, doi, pagerank, citation_count,
+       community_id, coalesce(cited, []) AS cites, (count(*) OVER own)::INT AS total_nodes,
+       (sum(len(cites)) OVER own)::INT AS total_edges, truncated
+FROM shown JOIN works USING (work_id) JOIN published USING (work_id)
+LEFT JOIN (SELECT view, request_id, work_id, list_sort(list(cited_work_id)) AS cited FROM drawn GROUP BY ALL)
+  USING (view, request_id, work_id)
+WINDOW own AS (PARTITION BY request_id, view)
+"""
+
 COMMUNITY_STATS = f"""
 WITH RECURSIVE {METRICS}
 SELECT community_id, (row_number() OVER (ORDER BY count(*) DESC, community_id))::INT AS rank,

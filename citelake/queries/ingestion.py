@@ -1,7 +1,6 @@
 """Harvested pages and the raw zone."""
 
 from collections.abc import Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -20,18 +19,6 @@ from citelake.sources import openalex, raw_zone
 from citelake.sources.pages import parse_pages
 from citelake.sources.tables import read_raw_tables, read_spread, read_table
 
-EXAMPLE_STUDY = {
-    "arxiv": Criteria(subjects=("qa.AX", "qa.BX", "qa.CX"), date_from=date(2018, 1, 1), date_to=date(2024, 12, 31)),
-    "pubmed": Criteria(phrases=("tifern plahid", "duflot drocleam", "nelisk ceclot")),
-    "openalex": Criteria(
-        subjects=("C9000000000", "C9000000100"),
-        date_from=date(2018, 1, 1),
-        date_to=date(2024, 12, 31),
-        has_doi=True,
-        cited_over=5,
-    ),
-}
-
 
 def ingest_arxiv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the arXiv feed pages in a raw zone and list every record that they hold."""
@@ -68,9 +55,10 @@ def reconstruct_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return openalex.reconstruct_abstracts(indexes, "index").drop("index")
 
 
-def select_corpus(spark: SparkSession, data_dir: str, study: Mapping[str, Criteria] = EXAMPLE_STUDY) -> DataFrame:
-    """The raw records that belong to a study."""
-    return selection.select_corpus(read_raw_tables(spark, data_dir), study)
+def select_corpus(spark: SparkSession, data_dir: str, study: Mapping[str, Mapping] | None = None) -> DataFrame:
+    """The raw records that belong to a study, which gives the criteria for each provider; by default, all."""
+    criteria = {source: Criteria(**own) for source, own in (study or dict.fromkeys(SOURCES, {})).items()}
+    return selection.select_corpus(read_raw_tables(spark, data_dir), criteria)
 
 
 def year_balanced_sample(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:

@@ -1,14 +1,19 @@
 """Jobs that span several stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citelake import scratch
+from citelake.functions.arrays import or_empty
 from citelake.operators import curation, rankings
 from citelake.operators.graph import CitationGraph
 from citelake.plans import analytics
 from citelake.plans.rebuild import run_rebuild
-from citelake.queries.common import trial_config
-from citelake.sources.tables import read_raw_tables, read_table
+from citelake.plans.refresh import run_refresh
+from citelake.plans.search import run_indexing
+from citelake.queries.common import open_index, published_copy, trial_config, with_published_metrics
+from citelake.session import in_parallel
+from citelake.sources.tables import read_raw_tables, read_table, write_table
 
 
 def harvest_top_papers(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
@@ -36,3 +41,32 @@ def run_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingestion, curation, analytics and indexing on the harvested pages, and verify the index by year."""
     return run_rebuild(spark, trial_config(spark, harvest=data_dir)).years
+
+
+def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and index the corpus, refresh it with the raw tables, and describe each document of the index."""
+    config, earlier = in_parallel(
+        spark, lambda: published_copy(spark, data_dir), lambda: with_published_metrics(spark, data_dir)
+    )
+    previous = read_table(spark, earlier.folders.analytics, "metrics")
+    write_table(previous, config.folders.analytics, "metrics")
+    run_indexing(spark, config)
+
+    outcomes = run_refresh(spark, config, read_raw_tables(spark, data_dir)).merge.outcomes
+    index = open_index(spark, config)
+    term_counts = index.postings.groupBy("work_id").agg(F.sum("term_freq").alias("term_count"))
+    before = previous.select("work_id", F.struct("pagerank", "citation_count").alias("before"))
+    documents = index.documents.join(outcomes, "work_id").join(term_counts, "work_id", "left")
+    return documents.join(before, "work_id", "left").select(
+        "work_id",
+        "change",
+        "title",
+        "year",
+        "pagerank",
+        "citation_count",
+        "community_id",
+        F.size(or_empty("authors")).alias("author_count"),
+        F.coalesce("term_count", F.lit(0)).alias("term_count"),
+        F.col("before.pagerank").alias("previous_pagerank"),
+        F.col("before.citation_count").alias("previous_citation_count"),
+    )

@@ -1,35 +1,42 @@
 """Which papers and authors matter most."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake import scratch
 from citelake.operators import rankings, statistics
 from citelake.operators.rankings import LinkHosts
 from citelake.operators.relational import union_all
-from citelake.plans.analytics import run_aggregate_stage, run_graph_stage
-from citelake.queries.common import read_graph, read_works
+from citelake.plans.analytics import run_aggregate_stage
+from citelake.plans.answers import PublishedCorpus
+from citelake.queries.common import read_graph, read_works, with_published_metrics
 from citelake.queries.graph import citation_counts
 from citelake.sources.tables import read_table
 
-EXAMPLE_HOSTS = LinkHosts(arxiv="arxiv.example", pubmed="pubmed.example", doi="doi.example")
-
 
 def top_papers(
     spark: SparkSession,
     data_dir: str,
-    field: str | None = "Tifern plahid",
-    year_from: int | None = 2018,
-    year_to: int | None = 2024,
+    field: str | None = None,
+    year_from: int | None = None,
+    year_to: int | None = None,
     limit: int = 50,
+    sort_by: str = "pagerank",
 ) -> DataFrame:
-    """The most influential papers of a field and period."""
+    """The top papers by ``pagerank`` or ``citations``, optionally of one field and period."""
     works, metrics = read_works(spark, data_dir), _influence(spark, data_dir)
-    return rankings.top_papers(works, metrics, "pagerank", limit, year_from, year_to, field).select(
+    return rankings.top_papers(works, metrics, sort_by, limit, year_from, year_to, field).select(
         "work_id", "rank", "title", "year", "primary_field", "abstract", "source", "doi", "pagerank", "citation_count"
     )
 
 
+def ranking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the metrics once, then rank the papers of each search request's field and period from them."""
+    corpus = PublishedCorpus(spark, with_published_metrics(spark, data_dir).folders)
+    return corpus.rank_papers(read_table(spark, data_dir, "search_requests"))
+
+
 def top_cited_papers(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The most cited papers of the whole corpus."""
     ranked = rankings.top_papers(read_works(spark, data_dir), citation_counts(spark, data_dir), "citations", limit)
@@ -73,10 +80,10 @@ def seed_papers(spark: SparkSession, data_dir: str, size: int = 20, min_citation
     return seeds.select("work_id", "rank", "title", "year", "pagerank", "citation_count")
 
 
-def lookup_works(spark: SparkSession, data_dir: str, hosts: LinkHosts = EXAMPLE_HOSTS) -> DataFrame:
+def lookup_works(spark: SparkSession, data_dir: str, hosts: Mapping[str, str] | None = None) -> DataFrame:
     """The paper of each graph request, with its metrics and its landing and PDF links."""
-    requests = read_table(spark, data_dir, "graph_requests")
-    return rankings.lookup_works(read_works(spark, data_dir), _influence(spark, data_dir), requests, hosts).select(
+    requests, sites = read_table(spark, data_dir, "graph_requests"), LinkHosts(**hosts or {})
+    return rankings.lookup_works(read_works(spark, data_dir), _influence(spark, data_dir), requests, sites).select(
         "request_id", "work_id", "title", "year", "primary_field", "doi", "pagerank", "citation_count",
         "landing_url", "pdf_url",
     )
@@ -105,8 +112,7 @@ def approx_influence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's ranking and statistics tables, and return the written top papers."""
-    folder = scratch.new_folder(spark, "analytics")
-    run_graph_stage(read_works(spark, data_dir), read_table(spark, data_dir, "citations"), folder)
+    folder = with_published_metrics(spark, data_dir).folders.analytics
     run_aggregate_stage(spark, data_dir, read_table(spark, folder, "metrics"), folder)
     return read_table(spark, folder, "top_papers")
 

@@ -13,6 +13,20 @@ WHERE title IS NOT NULL AND year BETWEEN 2018 AND 2024 AND primary_field = 'Tife
 QUALIFY rank <= 50
 """
 
+REQUESTED_RANKINGS = f"""
+WITH RECURSIVE {METRICS}
+SELECT request_id, work_id,
+       (row_number() OVER (
+           PARTITION BY request_id
+           ORDER BY CASE sort_by WHEN 'citations' THEN citation_count ELSE round(pagerank, 6) END DESC, work_id
+       ))::INT AS rank,
+       title, year, primary_field, abstract, works.source, doi, pagerank, citation_count, community_id
+FROM works JOIN metrics USING (work_id), search_requests
+WHERE title IS NOT NULL AND (year_from IS NULL OR year >= year_from) AND (year_to IS NULL OR year <= year_to)
+  AND (coalesce(field, '') = '' OR primary_field = field)
+QUALIFY rank <= 50
+"""
+
 PUBLISHED_TOP_PAPERS = f"""
 WITH RECURSIVE {METRICS}
 SELECT work_id, {_RANK}, title, year, primary_field, pagerank, citation_count, community_id

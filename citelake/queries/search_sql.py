@@ -1,7 +1,8 @@
 """The results of the unstemmed search queries in DuckDB SQL."""
 
 from citelake.functions.wordlists import SEARCH_STOP_WORDS
-from citelake.queries.graph_sql import INFLUENCE, METRICS
+from citelake.queries.curation_sql import MERGED_CORPUS
+from citelake.queries.graph_sql import GRAPH_METRICS, INFLUENCE, METRICS
 
 
 def _placed_terms(key: str, rows: str, title: str, abstract: str, primary_field: str) -> str:
@@ -193,3 +194,17 @@ WHERE (year_from IS NULL OR year >= year_from) AND (year_to IS NULL OR year <= y
   AND (coalesce(r.source, '') = '' OR w.source = r.source)
 QUALIFY {_ON_PAGE}
 """
+
+REFRESHED_DOCUMENTS = f"""
+WITH {MERGED_CORPUS}, previous AS ({GRAPH_METRICS}), renewed AS (
+    WITH works AS (SELECT * FROM merged), citations AS (SELECT * FROM merged_citations)
+    SELECT * FROM ({GRAPH_METRICS})
+), occurring AS ({_placed_terms("work_id", "merged", "title", "abstract", "primary_field")})
+SELECT work_id, change, title, year, renewed.pagerank, renewed.citation_count, renewed.community_id,
+       (SELECT count(*) FROM merged_slots s JOIN merged_authors USING (author_id)
+        WHERE s.work_id = merged.work_id)::INT AS author_count,
+       (SELECT count(*) FROM occurring WHERE occurring.work_id = merged.work_id) AS term_count,
+       previous.pagerank AS previous_pagerank, previous.citation_count AS previous_citation_count
+FROM merged JOIN renewed USING (work_id) LEFT JOIN previous USING (work_id)
+WHERE title IS NOT NULL
+"""
