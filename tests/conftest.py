@@ -29,6 +29,12 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dirty_dir() -> str:
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else pytest.skip("no copy of the tables with nulls and repeats")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
@@ -43,7 +49,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "dirty_dir", "odd_dir", "empty_dir"])
 def corpus(request) -> str:
-    """Each folder of tables in turn: realistic, awkward and empty."""
+    """Each folder of tables in turn: realistic, with nulls and repeats, awkward by design, and empty."""
     return request.getfixturevalue(request.param)

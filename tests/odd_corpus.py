@@ -131,6 +131,7 @@ BODIES = {
 LINES = [
     ('{"pmid": "1", "title": "caf\\u00e9", "authors": [{"name": "A"}, null], "unknown": {"a": [1]}}', "ok"),
     (' {"pmid": "2", "authors": null} ', "ok"),
+    ('{"pmid": "10", "_page_id": "x", "_entry_no": [1]}', "ok"),
     ("", "blank"),
     (" \t", "blank"),
     ('{"pmid": "3", "title": "cut', "corrupt"),
@@ -314,10 +315,14 @@ def write_odd_corpus(folder: Path) -> None:
             (44, "missing", 1, 10, "both", None, None, "missing", 3),
         ],
     }
+    tables["work_references"] = [(work_id, some(lambda: pick([*listed, "bare"]), 6)) for work_id in [*ids, "missing"]]
+    for record in tables["raw_openalex"]:
+        for author in filter(None, record["authors"] or []):
+            author["orcid"] = pick([None, None, "", "o1", " O1", "o2", "o3"])
     for name, rows in tables.items():
         store(folder, name, rows)
 
 
 def write_empty_corpus(folder: Path) -> None:
-    for name in (*INPUT_TABLES, "works", "authors", "work_authors", "citations"):
+    for name in (*INPUT_TABLES, "works", "authors", "work_authors", "citations", "work_references"):
         store(folder, name, [])

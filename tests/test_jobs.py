@@ -1,12 +1,14 @@
 import dataclasses
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 import yaml
 
 from citelake.cli import available_queries, main
 from citelake.config import Config, Folders, GraphSettings, TopicSettings, TrendSettings, load_config
+from citelake.plans import ingestion
 from citelake.plans.analytics import run_analytics
 from citelake.plans.rebuild import run_rebuild
 from citelake.plans.search import run_indexing
@@ -23,7 +25,8 @@ QUICK_GRAPH = GraphSettings(pagerank_iterations=2, community_iterations=1)
 STATISTICS = {"yearly_stats", "field_stats", "overall_stats"}
 
 
-def test_a_rebuild_ignores_but_keeps_what_earlier_runs_landed(spark, odd_dir, tmp_path):
+def test_a_rebuild_ignores_but_keeps_what_earlier_runs_landed(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "parse_pages", parser := Mock(wraps=ingestion.parse_pages))
     stale = tmp_path / "raw" / "pubmed" / "ingest_date=2020-01-01" / "old.ndjson"
     stale.parent.mkdir(parents=True)
     stale.write_text('{"pmid": "77", "title": "Stale", "pub_date": "1901-01-01"}')
@@ -31,7 +34,7 @@ def test_a_rebuild_ignores_but_keeps_what_earlier_runs_landed(spark, odd_dir, tm
     config = Config(Folders.under(str(tmp_path), harvest=odd_dir), topics=QUICK_TOPICS)
     report = run_rebuild(spark, config)
     assert_same_rows(report.years, brute_force.indexed_years(odd_dir, tmp_path / "expected"))
-    assert len(report.topic_labels) == 3
+    assert len(report.topic_labels) == 3 and parser.call_count == len(config.sources)
     assert {"77", "3"} <= {row["pmid"] for row in as_dicts(read_raw_zone(spark, config.folders.raw, "pubmed"))}
     assert len(load_tables(spark, config.folders.processed, config.folders.analytics)) == 15
 
@@ -106,6 +109,7 @@ def test_the_commands_carry_a_harvest_through_to_search(spark, odd_dir, tmp_path
     }
     (tmp_path / "job.yaml").write_text(yaml.safe_dump(settings))
     store(tmp_path, "search_requests", [(1, "dating", None, None, None, None, "year", 1, 10)])
+    store(tmp_path / "typing", "search_requests", [(1, "dated")])
 
     def run(*arguments: str | Path) -> str:
         assert main([*map(str, arguments), "--config", str(tmp_path / "job.yaml")], spark) == 0
@@ -117,13 +121,22 @@ def test_the_commands_carry_a_harvest_through_to_search(spark, odd_dir, tmp_path
     assert json.loads(run("analyze"))["metrics"] == works
     assert 0 < json.loads(run("index"))["documents"] < works
     assert "pmid:4" in run("sql", "SELECT source_id FROM works JOIN top_papers USING (work_id)")
-    assert "Dated" in run("suggest", tmp_path / "search_requests.parquet")
+    assert "Dated" in run("suggest", tmp_path / "typing" / "search_requests.parquet")
     run("search", tmp_path / "search_requests.parquet", "--output", tmp_path / "answers.parquet")
     assert [answer["total"] for answer in stored_rows(tmp_path, "answers")] == [1]
 
+    (tmp_path / "new" / "pubmed").mkdir(parents=True)
+    (tmp_path / "new" / "pubmed" / "a.ndjson").write_text('{"pmid": "99", "title": "Fresh dates"}')
+    assert json.loads(run("refresh", tmp_path / "new"))["works"]["inserted"] == 1
+    assert "Fresh dates" in run("hits", tmp_path / "search_requests.parquet")
+    assert Path(run("unused").strip(), "old", "works").is_dir()
+
 
 def test_queries_can_be_listed_and_run_with_parameters(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert {line.split()[0] for line in capsys.readouterr().out.splitlines()} == available_queries().keys()
     assert main(["query", "top_fields", odd_dir, "limit=1", "--output", str(tmp_path / "top.parquet")], spark) == 0
     assert [row["field"] for row in stored_rows(tmp_path, "top")] == ["Tifern plahid"]
+    study = "study={arxiv: {subjects: [qa.AX], date_from: 2018-01-01}}"
+    assert main(["query", "select_corpus", odd_dir, study, "--output", str(tmp_path / "study.parquet")], spark) == 0
+    assert {row["source"] for row in stored_rows(tmp_path, "study")} == {"arxiv"}

@@ -7,11 +7,22 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from citelake.queries import graph, ingestion, jobs, rankings, search, statistics, streaming
+from citelake.queries import (
+    curation,
+    curation_sql,
+    graph,
+    ingestion,
+    jobs,
+    rankings,
+    search,
+    search_sql,
+    statistics,
+    streaming,
+)
 from citelake.schemas import ID_COLUMN, SOURCES
 from citelake.sources.tables import read_table
 from tests import brute_force
-from tests.support import QueryResults, as_mapping, as_tuples, assert_same_rows, stored_rows
+from tests.support import QueryResults, as_mapping, as_tuples, assert_same_rows, run_sql, stored_rows
 
 QUERIES = (
     jobs.full_rebuild,
@@ -32,6 +43,8 @@ QUERIES = (
     search.build_search_index,
     search.search_stemmed,
     search.search_responses,
+    search.search_hits,
+    curation.disambiguate_authors,
 )
 QUOTAS = {(2015, 2017): 30, (2018, 2020): 40, (2021, 2022): 50, (2023, 2024): 80}
 
@@ -289,5 +302,47 @@ def test_full_responses_match_exhaustive_scoring(results, corpus, exhaustive):
     assert_same_rows(results.rows(search.search_responses), expected)
 
 
+def test_listed_hits_are_those_of_the_responses_with_their_documents(results, corpus):
+    documents = {row["work_id"]: row for row in run_sql(search_sql.SEARCH_DOCUMENTS, corpus)}
+    requests = {row["request_id"]: row for row in stored_rows(corpus, "search_requests")}
+    shown = "work_id title abstract year source primary_field doi venue_name pagerank citation_count".split()
+    expected = []
+    for response in results.rows(search.search_responses):
+        request = requests[response["request_id"]]
+        first_rank = (request["page"] - 1) * request["page_size"] + 1
+        for rank, (work_id, score) in enumerate(zip(response["work_ids"], response["scores"]), first_rank):
+            document = documents[work_id]
+            hit = {"request_id": request["request_id"], "rank": rank, "score": score, "total": response["total"]}
+            authors = document["authors"] and document["authors"][:5]
+            expected.append({**hit, **{name: document[name] for name in shown}, "authors": authors})
+    assert_same_rows(results.rows(search.search_hits), expected)
+
+
+def test_people_are_the_groups_of_slots_that_shared_evidence_connects(results, corpus):
+    prefixes = {"arxiv": "arxiv", "pubmed": "pmid", "openalex": "openalex"}
+    bylines = {
+        (f"{prefixes[source]}:{row[ID_COLUMN[source]]}", row["_ingested_at"]): row["authors"] or []
+        for source in SOURCES
+        for row in stored_rows(corpus, f"raw_{source}")
+    }
+    groups, orcids, holders = {}, {}, {}
+    for work in run_sql(curation_sql.SURVIVING_RECORDS, corpus):
+        for position, author in enumerate(bylines[work["source_id"], work["ingested_at"]]):
+            slot, author = (work["work_id"], position), author or {}
+            values = [*map(author.get, ("orcid", "name", "affiliation")), *(author.get("affiliations") or [])]
+            orcids[slot], name, *places = ((value or "").strip(" ").lower() for value in values)
+            groups[slot] = {slot}
+            for evidence in filter(all, [(orcids[slot],), *((name, place) for place in places)]):
+                joined = groups[slot] | groups[holders.setdefault(evidence, slot)]
+                groups.update(dict.fromkeys(joined, joined))
+    expected = run_sql(curation_sql.WORK_AUTHORS, corpus)
+    for row in expected:
+        group = groups[row["work_id"], row["position"]]
+        row["person_id"] = "{}:{}".format(*min(group))
+        row["paper_count"] = len({work_id for work_id, _ in group})
+        row["orcid_count"] = len({orcids[slot] for slot in group} - {""})
+    assert_same_rows(results.rows(curation.disambiguate_authors), expected)
+
+
 def test_a_full_rebuild_matches_doing_every_stage_by_hand(results, corpus, tmp_path):
     assert_same_rows(results.rows(jobs.full_rebuild), brute_force.indexed_years(corpus, tmp_path))

@@ -5,6 +5,7 @@ import pytest
 from citelake.queries import (
     curation,
     curation_sql,
+    examples,
     graph,
     graph_sql,
     ingestion,
@@ -25,8 +26,9 @@ from citelake.queries import (
 from tests.support import QueryResults, assert_same_rows, run_sql
 
 SQL = {
+    jobs.refresh_corpus: search_sql.REFRESHED_DOCUMENTS,
     ingestion.reconstruct_abstracts: ingestion_sql.RECONSTRUCT_ABSTRACTS,
-    ingestion.select_corpus: ingestion_sql.SELECT_CORPUS,
+    examples.example_study: ingestion_sql.SELECT_CORPUS,
     ingestion.write_raw_zone: ingestion_sql.RAW_ZONE_BATCHES,
     ingestion.raw_zone_stats: ingestion_sql.RAW_ZONE_STATS,
     ingestion.ingest_summary: ingestion_sql.INGEST_SUMMARY,
@@ -52,14 +54,14 @@ SQL = {
     graph.community_subgraph: graph_sql.COMMUNITY_SUBGRAPHS,
     graph.community_stats: graph_sql.COMMUNITY_STATS,
     graph.graph_stats: graph_sql.GRAPH_STATS,
-    rankings.top_papers: rankings_sql.TOP_PAPERS,
+    examples.example_top_papers: rankings_sql.TOP_PAPERS,
     rankings.top_cited_papers: rankings_sql.TOP_CITED_PAPERS,
     rankings.top_authors: rankings_sql.TOP_AUTHORS,
     rankings.influence_comparison: rankings_sql.INFLUENCE_COMPARISON,
     rankings.rank_citation_correlation: rankings_sql.RANK_CITATION_CORRELATION,
     rankings.hidden_gems: rankings_sql.HIDDEN_GEMS,
     rankings.seed_papers: rankings_sql.SEED_PAPERS,
-    rankings.lookup_works: rankings_sql.LINKED_WORKS,
+    examples.example_lookups: rankings_sql.LINKED_WORKS,
     rankings.impact_tiers: rankings_sql.IMPACT_TIERS,
     rankings.citation_histogram: rankings_sql.CITATION_HISTOGRAM,
     rankings.cited_papers_by_source: rankings_sql.CITED_PAPERS_BY_SOURCE,
@@ -97,6 +99,9 @@ SQL = {
     search.suggest_titles: search_sql.TITLE_SUGGESTIONS,
     search.substring_search: search_sql.SUBSTRING_HITS,
     streaming.stream_index_updates: search_sql.UPDATED_DOCUMENTS,
+    curation.merge_harvest_links: curation_sql.MERGED_LINKS,
+    rankings.ranking_responses: rankings_sql.REQUESTED_RANKINGS,
+    graph.graph_responses: graph_sql.GRAPH_VIEWS,
 }
 
 
