@@ -13,6 +13,7 @@ from citelake.schemas import PUBLISHED_TABLES, SOURCES, TABLES
 from citelake.session import in_parallel
 
 _PARTITION_COLUMN = {"works": "year"}
+_SMALL_SHARE_BYTES = 32 << 20
 
 # An unfinished swap keeps its tables in this subfolder. Renaming it is what completes the swap.
 _SWAP = "swap-in-progress"
@@ -44,13 +45,13 @@ def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to process, such as texts to parse or tokenise."""
-    return spread(read_table(spark, root, name))
+    return spread(read_table(spark, root, name), find_table(spark, root, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan of a few small files over all cores. One that fills them anyway isn't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
+def spread(scan: DataFrame, path: str) -> DataFrame:
+    """Share out the scan of a few small files over all cores. One that fills them anyway isn't shuffled."""
+    spark, cores = scan.sparkSession, scan.sparkSession.sparkContext.defaultParallelism
+    if files.size(spark, path) <= cores * _SMALL_SHARE_BYTES and len(scan.inputFiles()) < cores:
         return scan.repartition(cores, scan.columns[0])
     return scan
 
