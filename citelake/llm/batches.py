@@ -5,12 +5,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from citelake.session import ship_by_value
 
 ship_by_value(__name__)
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LONG_WORD_BYTES = 64
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -44,16 +46,18 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word. All words take in their next eight bytes together."""
+    """A 64-bit hash of each word. All words take in their next eight bytes together, but for the very long."""
     data, offsets = raw_bytes(words)
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
     unfinished, at, left = np.arange(len(words)), offsets[:-1], np.diff(offsets)
     hashes = left.astype(np.uint64) * _ODD_MULTIPLIER
-    while len(unfinished):
+    for _ in range(_LONG_WORD_BYTES // 8):
         surplus_bits = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
         hashes[unfinished] = _scramble(hashes[unfinished] ^ (eight_bytes_at[at] << surplus_bits))
         longer = np.flatnonzero(left > 8)
         unfinished, at, left = unfinished[longer], at[longer] + 8, left[longer] - 8
+    for word in unfinished:
+        hashes[word] = xxhash.xxh64_intdigest(data[offsets[word] : offsets[word + 1]])
     return hashes
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citelake.functions.arrays import collect_in_order
 from citelake.llm.batches import cut_bytes, ranges, slices
-from citelake.llm.rows import text_bytes
+from citelake.llm.rows import text_bytes, text_or_empty
 from citelake.llm.tokenization import ID_BYTES, share_encoder
 from citelake.session import ship_by_value
 
@@ -44,7 +44,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     groups = max(1, math.ceil(text_bytes(docs) / group_bytes))
 
     def pack_group(pieces: pa.Table) -> pa.Table:

@@ -16,7 +16,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = find_table(spark, data_dir, name)
     if path is None:
         raise FileNotFoundError(f"no table {name} in {data_dir}")
-    return spread(spark.read.parquet(path))
+    return spread(spark.read.parquet(path), path)
 
 
 def one_per_id(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
@@ -26,6 +26,7 @@ def one_per_id(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     shuffled to find out whether there are any such rows.
     """
     rows = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias(key), *columns)
+    rows = rows.withColumns({name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "void"})
     if rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").isEmpty():
         return rows
     return rows.groupBy(key).agg(F.max(F.struct(*rows.columns[1:])).alias("_row")).select(key, "_row.*")
