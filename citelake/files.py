@@ -10,10 +10,10 @@ def join(root: str, *names: str) -> str:
     return "/".join([str(root).rstrip("/"), *names])
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system's scheme."""
+def resolved(spark: SparkSession, path: str) -> str:
+    """The absolute form of an existing path, on the file system that a mount table may have put behind it."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.resolvePath(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
