@@ -5,7 +5,8 @@ as an archived archive. So tasks only report candidates: offsets where a record
 the offset of its successor. The true records are those on the chain from offset 0. Pointer jumping
 follows that chain, within byte ranges and then across them, in a logarithmic number of steps.
 
-Tasks open archives through Arrow, so these must lie on a shared mount, HDFS, S3, GCS or Azure.
+Tasks open archives through Arrow, so these must lie on a shared disk, HDFS, S3, GCS or Azure, if need be
+behind a Hadoop mount table.
 """
 
 import io
@@ -75,7 +76,7 @@ def write_archives(
     if files.list_names(pages.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(pages.sparkSession, folder)
-    folder = files.qualified(pages.sparkSession, folder)
+    folder = files.resolved(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +106,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20, s
     If a file is cut off or corrupt, ``strict`` raises :class:`DamagedArchive`; otherwise that file
     gives the records before the damage. No payload is shuffled, and ``range_bytes`` only shapes the tasks.
     """
-    listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}").load(path, "binaryFile")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    listing = reader.load(files.resolved(spark, path), "binaryFile")
     sizes = listing.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("size")).where("size > 0")
     part_count = F.ceil(F.col("size") / range_bytes)
     archives = scratch.StagedTable(sizes, "archive-sizes", parts=total(part_count), most_parts=F.max(part_count))

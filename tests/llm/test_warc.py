@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from citelake.llm import warc
+from citelake.session import tuned_session
 from tests.llm.texts import awkward, odd_texts
 from tests.support import as_dicts, as_mapping, as_tuples, frame
 
@@ -83,6 +84,12 @@ def test_written_files_are_standard_gzip_and_never_overwritten(spark, tmp_path):
         warc.write_archives(pages, str(tmp_path))
 
 
+def test_archives_may_lie_behind_a_mount_table(spark, tmp_path):
+    mounted = tuned_session(spark, {"fs.viewfs.mounttable.lake.link./crawl": tmp_path.as_uri()})
+    warc.write_archives(frame(mounted, PAGES, [(1, None, "hi")]), "viewfs://lake/crawl/new")
+    assert as_tuples(warc.read_archives(mounted, "viewfs://lake/crawl/new"), "payload") == [(b"hi",)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.write_archives(frame(spark, PAGES, []), str(tmp_path)).isEmpty()
     assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))).isEmpty()
