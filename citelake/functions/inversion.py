@@ -65,6 +65,11 @@ class Inverted:
             "field_length": pa.array(self.text_lengths[rows], pa.int32()),
         }
 
+    def with_totals(self, postings: dict[str, pa.Array]) -> dict[str, pa.Array]:
+        """Append a row without a term that counts the texts with any term, and all their terms."""
+        totals = {"term_freq": np.count_nonzero(self.text_lengths), "field_length": self.text_lengths.sum()}
+        return {name: pa.concat_arrays([own, pa.array([totals.get(name)], own.type)]) for name, own in postings.items()}
+
     def counts(self) -> dict[str, pa.Array]:
         """Texts and occurrences per term, and under a null term those of all terms together."""
         texts, occurrences = np.bincount(self.term_ids), np.bincount(self.term_ids, self.positions.value_lengths())

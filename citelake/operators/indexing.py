@@ -123,20 +123,23 @@ def build_postings(
     texts: Mapping[str, str] = SEARCH_FIELDS,
     key: str = "work_id",
     only: DataFrame | None = None,
+    with_totals: bool = False,
 ) -> DataFrame:
     """One row per field, term and ``key``. A row's texts are inverted where it lies, without a shuffle.
 
     ``texts`` names the column to read for each field. Queries pass through here too, so they can't
     be analysed differently from the documents. With ``only``, a column of lookup keys, nearly all
-    other postings are dropped inside the task.
+    other postings are dropped inside the task. See :meth:`Inverted.with_totals` for ``with_totals``.
     """
     slots = None if only is None else occupied_slots(only)
 
     def columns(field: str, found: Inverted, batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        if slots is None:
-            return found.postings(batch[key])
-        own_slots = slots_of_texts(f"{field}:{term}" for term in found.terms.to_numpy(zero_copy_only=False))
-        return found.postings(batch[key], np.isin(own_slots, slots))
+        wanted = None
+        if slots is not None:
+            terms = found.terms.to_numpy(zero_copy_only=False)
+            wanted = np.isin(slots_of_texts(f"{field}:{term}" for term in terms), slots)
+        postings = found.postings(batch[key], wanted)
+        return found.with_totals(postings) if with_totals else postings
 
     key_type = rows.schema[key].dataType.simpleString()
     schema = f"field string, term string, key {key_type}, term_freq int, positions array<int>, field_length int"
@@ -147,7 +150,8 @@ def build_postings(
 def unstored_index(documents: DataFrame, stemmed: bool, texts: Mapping[str, str] = SEARCH_FIELDS) -> SearchIndex:
     """An index of some fields for one batch of requests, which isn't worth writing postings for.
 
-    The texts are read once now for the statistics, and once by each search for the terms it needs.
+    Typos and prefixes must be resolved against the whole dictionary first. So the texts are read once
+    now for that, and once more by each search for the terms it needs.
     """
     schema = "field string, term string, doc_freq bigint, occurrences bigint"
     inputs = documents.select(*dict.fromkeys(texts.values()))
@@ -166,6 +170,17 @@ def unstored_index(documents: DataFrame, stemmed: bool, texts: Mapping[str, str]
     return SearchIndex(read, stemmed)
 
 
+def partial_index(documents: DataFrame, stemmed: bool, wanted: DataFrame) -> SearchIndex:
+    """An index of just each wanted ``field`` and ``term``, from one reading of the texts. It serves exact searches."""
+    found = build_postings(documents, stemmed, only=wanted.selectExpr(LOOKUP_KEYS["postings"]), with_totals=True)
+    found = stage(found.drop("positions"), "postings")
+    postings = found.where(F.col("term").isNotNull())
+    totals = found.where(F.col("term").isNull()).select("field", "term_freq", "field_length")
+    fields = sum_by(totals.toDF("field", "field_docs", "field_terms"), "field").where("field_docs > 0")
+    tables = {"documents": documents, "postings": postings, "terms": term_statistics(postings), "fields": fields}
+    return SearchIndex(lambda table, keys: tables[table], stemmed)
+
+
 def spelling_keys(terms: DataFrame) -> DataFrame:
     """The keys under which a mistyped word finds each searchable term."""
     return keyed_terms(_searchable(terms)).select("key", "term")

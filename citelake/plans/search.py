@@ -32,10 +32,10 @@ def run_indexing(spark: SparkSession, config: Config) -> int:
 def run_index_refresh(spark: SparkSession, config: Config) -> int:
     """Bring the index into line with the published tables, analysing only the texts that changed.
 
-    Returns the number of documents stored. Without an index yet, this builds one.
+    Returns the number of documents stored. Without an index that is stemmed as configured, this builds one.
     """
     store = IndexStore(spark, config.index_folder)
-    if not store.exists():
+    if not store.exists() or store.open().stemmed != config.index.stemmed:
         return run_indexing(spark, config)
     documents, expected = _published_documents(spark, config)
     log.info("%d texts were new, changed or gone", store.synchronize(documents, expected))

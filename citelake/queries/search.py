@@ -115,8 +115,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, data_dir: str, stemmed: bool = False, fuzzy: bool = False) -> DataFrame:
-    index = indexing.unstored_index(_texts(spark, data_dir), stemmed)
-    return search.score_hits(index, _requests(spark, data_dir), fuzzy)
+    texts, requests = _texts(spark, data_dir), _requests(spark, data_dir)
+    if fuzzy:
+        return search.score_hits(indexing.unstored_index(texts, stemmed), requests, fuzzy)
+    typed = search.request_terms(requests, stemmed).withColumnRenamed("query_term", "term")
+    return search.score_hits(indexing.partial_index(texts, stemmed, typed), requests)
 
 
 def _build_index(spark: SparkSession, data_dir: str) -> Config:
