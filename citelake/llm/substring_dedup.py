@@ -35,7 +35,7 @@ from citelake.llm.batches import (
     slices,
     split_words,
 )
-from citelake.llm.rows import WORD, one_per_id, text_bytes, words
+from citelake.llm.rows import WORD, growing, one_per_id, text_bytes, words
 from citelake.operators.relational import with_computed
 from citelake.session import ship_by_value
 
@@ -63,7 +63,7 @@ def remove_duplicate_spans(
     docs = one_per_id(docs, "doc_id", "text", *keep)
     spans = _duplicate_spans(docs.select("doc_id", "text"), min_words, block_words)
     per_document = spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    marked = docs.join(scratch.stage(per_document, "duplicate-spans"), "doc_id", "left")
+    marked = docs.join(growing(scratch.stage(per_document, "duplicate-spans")), "doc_id", "left")
     return marked.mapInArrow(_cut_spans, StructType([*docs.schema]).add("n_words", "long").add("n_removed", "long"))
 
 
@@ -140,7 +140,9 @@ def _duplicate_spans(docs: DataFrame, min_words: int, block_words: int) -> DataF
         pairs = scratch.stage(_block_pairs(docs, min_words, block_words), "block-pairs")
         blocks = scratch.stage(_paired_blocks(docs, pairs, min_words, block_words), "blocks")
     references = blocks.toDF("reference_id", "reference_block", "reference")
-    work = pairs.join(blocks, ["doc_id", "block"]).join(references, ["reference_id", "reference_block"])
+    # A merge join brings a reference's pairs together, so that it is indexed once.
+    targets = blocks.join(growing(pairs), ["doc_id", "block"])
+    work = targets.join(references.hint("merge"), ["reference_id", "reference_block"])
     return work.mapInArrow(parse, "doc_id long, start long, end long, reference_id long")
 
 
@@ -195,7 +197,7 @@ def _pair_with_first_holders(shard: pa.Table) -> pa.Table:
 def _paired_blocks(docs: DataFrame, pairs: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """The ``text`` of each block that a pair names. It runs on to the end of the block's last window."""
     named = pairs.select("doc_id", "block").union(pairs.select("reference_id", "reference_block"))
-    wanted = docs.join(named.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")), "doc_id")
+    wanted = docs.join(growing(named.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))), "doc_id")
 
     def cut(block: Column) -> Column:
         text = F.concat_ws(" ", F.slice("words", block * block_words + 1, block_words + min_words - 1))
