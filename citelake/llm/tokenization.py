@@ -1,6 +1,8 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -23,15 +25,19 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _MAX_VOCABULARY_BYTES = 64 << 20
 _REMEMBERED_CHUNKS = 1_000_000
 _LONGEST_REMEMBERED_CHUNK = 32
-_CHUNKS_AT_ONCE = 4096
+# A word of Latin letters, after a line break that is a piece of its own.
+_PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)")
+# A byte-level vocabulary spells the bytes that Latin-1 doesn't show with the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 class Encoder:
     """Turns texts into little-endian unsigned 32-bit ids, without adding special tokens.
 
-    A byte-level vocabulary never joins a word with the space after it. Texts are cut at such places,
-    and each distinct chunk is encoded once and remembered, which gives the same ids several times as
-    fast. Any other vocabulary gets the texts uncut.
+    A byte-level vocabulary never joins a word with the space or punctuation after it. Texts are cut at
+    such places, and each distinct chunk is encoded once and remembered, which gives the same ids several
+    times as fast. Any other vocabulary gets the texts uncut.
     """
 
     def __init__(self, definition: str, remembered: dict[bytes, bytes]):
@@ -40,33 +46,34 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(self._tokenizer)
-        self._remembered = remembered
+        self._is_byte_level = _is_plain_byte_level(self._tokenizer)
+        self._merge, self._remembered = self._tokenizer.model.tokenize, remembered
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. A null text has none."""
         data, text_bounds = raw_bytes(texts.fill_null(""))
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
-        if self._splits_at_spaces:
-            is_bound[_spaces_after_words(data)] = True
+        if self._is_byte_level:
+            is_bound[_word_ends(data)] = True
         bounds = np.flatnonzero(is_bound)
         chunks = cut_bytes(data, bounds).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = [self._remembered.get(chunk) or self._encode_chunk(chunk) for chunk in distinct]
         ids, id_bounds = raw_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
         return ids.view("<u4"), np.diff(id_bounds[np.searchsorted(bounds, text_bounds)]) // ID_BYTES
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        remembered = self._remembered
-        encoded = list(map(remembered.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), _CHUNKS_AT_ONCE):
-            places = new[start : start + _CHUNKS_AT_ONCE]
-            texts = [chunks[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(remembered) < _REMEMBERED_CHUNKS and len(chunks[place]) <= _LONGEST_REMEMBERED_CHUNK:
-                    remembered[chunks[place]] = encoded[place]
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        text = chunk.decode(errors="replace")
+        if self._is_byte_level and (word := _PLAIN_WORD.fullmatch(text)):
+            # Nothing is left to split, so the pieces may go straight to the merges.
+            pieces = [codecs.charmap_decode(piece.encode(), None, _BYTE_SYMBOLS)[0] for piece in word.groups() if piece]
+            ids = [token.id for piece in pieces for token in self._merge(piece)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        encoded = array("I", ids).tobytes()
+        if len(self._remembered) < _REMEMBERED_CHUNKS and len(chunk) <= _LONGEST_REMEMBERED_CHUNK:
+            self._remembered[chunk] = encoded
         return encoded
 
 
@@ -96,19 +103,23 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return docs.mapInArrow(count, StructType([*docs.drop("text").schema]).add("n_tokens", "long"))
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by the usual byte-level pattern alone, and no added token can cross a word's end."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in tokenizer.get_added_tokens_decoder().values())
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) and not token.rstrip for token in added)
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces in UTF-8 that follow printable ASCII, or a character from U+00C0 to U+07FF."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last = data[spaces - 1]
-    return spaces[(ord("!") <= last) & (last <= ord("~")) | (data[spaces - 2] >= 0xC3)]
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where, in UTF-8, a space or line break follows a visible character, or a stop or comma an ASCII letter."""
+    places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
+    places = places[places >= 2]
+    last, lowered = data[places - 1], data[places - 1] | 0x20
+    # No character from U+00C0 to U+07FF is white space.
+    is_visible = (ord("!") <= last) & (last <= ord("~")) | (data[places - 2] >= 0xC3)
+    return places[np.where(data[places] <= ord(" "), is_visible, (ord("a") <= lowered) & (lowered <= ord("z")))]
