@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from citelake import scratch
-from tests.llm.test_packing import token_ids, unpacked
+from tests.llm.brute_force import token_ids, unpacked
 from tests.llm.texts import awkward, documents, odd_texts, prose, split
 from tests.support import as_dicts, as_mapping, frame
 

@@ -4,27 +4,13 @@ import numpy as np
 import pytest
 
 from citelake.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from tests.llm.brute_force import nearest_by_hand
 from tests.llm.texts import awkward
 from tests.support import as_mapping, as_tuples, frame
 
 ROWS, QUERIES = "vec_id long, code binary", "query_id long, code binary"
 
 
-def nearest_by_hand(rows: dict, queries: dict, k: int) -> list[tuple]:
-    def ranked(query: bytes) -> list[tuple[int, int]]:
-        number = int.from_bytes(query, "little")
-        known = ((i, int.from_bytes(code, "little")) for i, code in rows.items() if code is not None)
-        return sorted(((number ^ code).bit_count(), vec_id) for vec_id, code in known)[:k]
-
-    found = [
-        (query_id, vec_id, distance, rank)
-        for query_id, query in queries.items()
-        if query is not None
-        for rank, (distance, vec_id) in enumerate(ranked(query), start=1)
-    ]
-    return sorted(found, key=repr)
-
-
 @pytest.mark.parametrize("width", [1, 8, 20])
 def test_shards_and_blocks_match_brute_force_with_ties_and_a_hot_code(spark, width):
     draw = random.Random(width)

@@ -6,10 +6,14 @@ import numpy as np
 import pytest
 
 from citelake.llm import queries, queries_sql
-from tests.llm.test_hamming_search import nearest_by_hand
-from tests.llm.test_packing import sequence_lengths, token_ids
-from tests.llm.test_simhash import components_by_hand, fingerprint_by_hand
-from tests.llm.test_warc import pages_by_hand
+from tests.llm.brute_force import (
+    components_by_hand,
+    fingerprint_by_hand,
+    nearest_by_hand,
+    pages_by_hand,
+    sequence_lengths,
+    token_ids,
+)
 from tests.support import QueryResults, as_mapping, as_tuples, assert_same_rows, run_sql, stored_rows
 
 SQL = {

@@ -4,8 +4,7 @@ import pytest
 
 from citelake import scratch
 from citelake.llm import language_model, simhash, substring_dedup, warc
-from tests.llm.test_warc import PAGES
-from tests.llm.texts import documents, prose
+from tests.llm.texts import PAGES, documents, prose
 from tests.support import as_dicts, as_tuples, assert_same_rows, frame
 from tests.test_recovery import lose_executor, lose_executor_after
 

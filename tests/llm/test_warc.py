@@ -1,33 +1,20 @@
-import base64
 import gzip
-import hashlib
 from datetime import UTC, datetime
 
 import pytest
 
 from citelake.llm import warc
 from citelake.session import tuned_session
-from tests.llm.texts import awkward, odd_texts
+from tests.llm.brute_force import pages_by_hand
+from tests.llm.texts import PAGES, awkward, odd_texts
 from tests.support import as_dicts, as_mapping, as_tuples, frame
 
-PAGES = "page_id long, url string, html string"
-
 
 def record(name: str, block: bytes) -> bytes:
     header = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <{name}>\r\ncontent-length: {len(block)}\r\n\r\n"
     return header.encode() + block + b"\r\n\r\n"
 
 
-def pages_by_hand(htmls: dict, min_bytes: int = 0, label: str = "") -> list[tuple]:
-    firsts, rows = {}, []
-    for page_id in sorted(htmls):
-        payload = (htmls[page_id] or "").encode()
-        first = firsts.setdefault(payload, page_id) if len(payload) >= min_bytes else page_id
-        kind = ("response", None) if first == page_id else ("revisit", first)
-        rows.append((page_id, len(payload), label + base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
-    return sorted(rows, key=repr)
-
-
 @pytest.mark.parametrize("compress, min_bytes", [(True, 0), (False, 5)])
 def test_odd_pages_survive_a_round_trip(spark, tmp_path, compress, min_bytes):
     # The forged records and the URL that tries to inject a field are made up for this test.
