@@ -6,12 +6,15 @@ rows that share one as one document. Null texts count as empty, other nulls pass
 documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import scratch
 from citelake.llm import mixing, packing, quality_rules, simhash, substring_dedup
 from citelake.llm.rows import growing, one_per_id, read_input
+from citelake.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(growing(kept.select("doc_id")), "doc_id", "left_semi")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new Parquet folder for the padded sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session("corpus pipeline"), options.data_dir)).write.parquet(options.output)
