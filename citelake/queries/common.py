@@ -1,5 +1,8 @@
 """Inputs that many queries share."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citelake import scratch
@@ -7,24 +10,33 @@ from citelake.config import Config, Folders
 from citelake.operators.graph import CitationGraph
 from citelake.operators.indexing import SearchIndex, search_documents
 from citelake.plans.analytics import run_graph_stage
+from citelake.session import in_parallel
 from citelake.sources.index_store import IndexStore
 from citelake.sources.tables import read_table, write_tables
 
+_CORPUS_TABLES = ("works", "authors", "work_authors", "citations", "work_references")
+
 
 def trial_config(spark: SparkSession, **inputs: str) -> Config:
     """Default settings, reading the named folders and writing every other stage to new scratch space."""
     return Config(Folders.under(scratch.new_folder(spark, "job"), **inputs))
 
 
-def published_copy(spark: SparkSession, data_dir: str) -> Config:
-    """A trial configuration whose curated tables start as those of the folder, for jobs that change them."""
-    config, names = trial_config(spark), ("works", "authors", "work_authors", "citations", "work_references")
-    write_tables(spark, {name: read_table(spark, data_dir, name) for name in names}, config.folders.processed)
+def published_copy(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = _CORPUS_TABLES, with_metrics: bool = False
+) -> Config:
+    """A trial configuration under which the folder's tables, and optionally their metrics, have been published."""
+    config = trial_config(spark)
+    copies = {name: read_table(spark, data_dir, name) for name in tables}
+    steps = [partial(write_tables, spark, copies, config.folders.processed)]
+    if with_metrics:
+        steps.append(partial(run_graph_stage, copies["works"], copies["citations"], config.folders.analytics))
+    in_parallel(spark, *steps)
     return config
 
 
 def with_published_metrics(spark: SparkSession, data_dir: str) -> Config:
-    """A trial configuration on the folder's tables, after the graph stage has published their metrics."""
+    """A trial configuration that reads the folder's tables in place, after their metrics have been published."""
     config = trial_config(spark, processed=data_dir)
     run_graph_stage(read_works(spark, data_dir), read_table(spark, data_dir, "citations"), config.folders.analytics)
     return config

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citelake.operators import exploration, graph
 from citelake.operators.graph import CitationGraph
 from citelake.plans.answers import PublishedCorpus
-from citelake.queries.common import read_graph, read_works, with_published_metrics
+from citelake.queries.common import published_copy, read_graph, read_works, with_published_metrics
 from citelake.session import in_parallel
 from citelake.sources.tables import read_table
 
@@ -42,8 +42,8 @@ def graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the metrics once, then give each graph request its neighbourhood and its community from them."""
-    corpus = PublishedCorpus(spark, with_published_metrics(spark, data_dir).folders)
+    """Publish tables and metrics once, then give each graph request its neighbourhood and its community from them."""
+    corpus = PublishedCorpus(spark, published_copy(spark, data_dir, ("works", "citations"), with_metrics=True).folders)
     return corpus.explore(read_table(spark, data_dir, "graph_requests"))
 
 

@@ -11,9 +11,8 @@ from citelake.plans import analytics
 from citelake.plans.rebuild import run_rebuild
 from citelake.plans.refresh import run_refresh
 from citelake.plans.search import run_indexing
-from citelake.queries.common import open_index, published_copy, trial_config, with_published_metrics
-from citelake.session import in_parallel
-from citelake.sources.tables import read_raw_tables, read_table, write_table
+from citelake.queries.common import open_index, published_copy, trial_config
+from citelake.sources.tables import read_raw_tables, read_table
 
 
 def harvest_top_papers(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
@@ -45,11 +44,8 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and index the corpus, refresh it with the raw tables, and describe each document of the index."""
-    config, earlier = in_parallel(
-        spark, lambda: published_copy(spark, data_dir), lambda: with_published_metrics(spark, data_dir)
-    )
-    previous = read_table(spark, earlier.folders.analytics, "metrics")
-    write_table(previous, config.folders.analytics, "metrics")
+    config = published_copy(spark, data_dir, with_metrics=True)
+    previous = scratch.stage(read_table(spark, config.folders.analytics, "metrics"), "previous-metrics")
     run_indexing(spark, config)
 
     outcomes = run_refresh(spark, config, read_raw_tables(spark, data_dir)).merge.outcomes

@@ -10,7 +10,7 @@ from citelake.operators.rankings import LinkHosts
 from citelake.operators.relational import union_all
 from citelake.plans.analytics import run_aggregate_stage
 from citelake.plans.answers import PublishedCorpus
-from citelake.queries.common import read_graph, read_works, with_published_metrics
+from citelake.queries.common import published_copy, read_graph, read_works, with_published_metrics
 from citelake.queries.graph import citation_counts
 from citelake.sources.tables import read_table
 
@@ -32,8 +32,8 @@ def top_papers(
 
 
 def ranking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the metrics once, then rank the papers of each search request's field and period from them."""
-    corpus = PublishedCorpus(spark, with_published_metrics(spark, data_dir).folders)
+    """Publish tables and metrics once, then rank the papers of each search request's field and period from them."""
+    corpus = PublishedCorpus(spark, published_copy(spark, data_dir, ("works", "citations"), with_metrics=True).folders)
     return corpus.rank_papers(read_table(spark, data_dir, "search_requests"))
 
 
