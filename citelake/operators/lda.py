@@ -102,14 +102,19 @@ def _mixtures(likelihoods: np.ndarray, amounts: np.ndarray, tolerance: float) ->
     Every document stops on its own, so the result doesn't depend on which others share its block.
     """
     documents, _, num_topics = likelihoods.shape
-    shares = np.full((documents, num_topics), 1 / num_topics, likelihoods.dtype)
-    moving = np.ones((documents, 1), bool)
-    while moving.any():
+    mixtures = np.full((documents, num_topics), 1 / num_topics, likelihoods.dtype)
+    rows, shares, moving = np.arange(documents), mixtures.copy(), np.ones(documents, bool)
+    while len(rows):
         support = (_surprise(likelihoods, amounts, shares)[:, None, :] @ likelihoods)[:, 0]
         weights = shares * support + _DOCUMENT_SMOOTHING / num_topics
-        step = (weights / weights.sum(axis=1, keepdims=True) - shares) * moving
-        shares, moving = shares + step, (np.abs(step) > max(tolerance, _LEAST_TOLERANCE)).any(axis=1, keepdims=True)
-    return shares
+        step = (weights / weights.sum(axis=1, keepdims=True) - shares) * moving[:, None]
+        shares, moving = shares + step, (np.abs(step) > max(tolerance, _LEAST_TOLERANCE)).any(axis=1)
+        # Setting the settled documents aside takes a copy, which pays once they are the majority.
+        if 2 * np.count_nonzero(moving) < len(rows):
+            mixtures[rows] = shares
+            state = (rows, shares, likelihoods, amounts, moving)
+            rows, shares, likelihoods, amounts, moving = (values[moving] for values in state)
+    return mixtures
 
 
 def _surprise(likelihoods: np.ndarray, amounts: np.ndarray, shares: np.ndarray) -> np.ndarray:
