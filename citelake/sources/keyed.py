@@ -17,7 +17,7 @@ from citelake.operators.relational import union_all
 
 _FOLDER_PREFIX = "slots="
 _ROWS_PER_PAGE = 2000
-_SMALLEST_SKIP_BYTES = 8 << 10
+_SMALLEST_SKIP_BYTES = 32 << 10
 _SPANS_PER_SCAN = 64
 _MAX_SPANS = 16 * _SPANS_PER_SCAN
 
