@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from citelake import scratch
 from citelake.llm.rows import one_per_id
+from citelake.llm.skew import salted_join
 from citelake.llm.tokenization import count_tokens
 
 _BISECTIONS = 50
@@ -59,7 +60,8 @@ def mix_counted(counts: DataFrame, targets: MixTargets = MixTargets(), seed: int
     sources = _weigh_sources(counts, targets)
     # With the square root of its documents as the number of blocks, neither window below holds a whole source.
     block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.sqrt("documents")))
-    members = scratch.stage(counts.join(sources, "origin").select(*counts.columns, block.alias("block")), "members")
+    members = salted_join(counts, sources, "origin").select(*counts.columns, block.alias("block"))
+    members = scratch.stage(members, "members")
     blocks = members.groupBy("origin", "block").agg(F.sum("n_tokens").alias("block_tokens")).join(sources, "origin")
 
     def tokens_before(size: str, item: str, *group: str) -> Column:

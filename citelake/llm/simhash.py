@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from citelake import scratch
 from citelake.llm.batches import ranges, run_starts, slices
 from citelake.llm.rows import one_per_id, text_or_empty
+from citelake.llm.skew import salted_join
 from citelake.operators.components import STAR_SCHEMA, connected_components, stars_of
 from citelake.session import ship_by_value
 
@@ -76,6 +77,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, tile_rows: int
             for left, right in close_pairs(values.view(np.uint64), tiles, max_distance):
                 yield stars_of(ids[left], ids[right])
 
+    prints = prints.select("doc_id", "fingerprint")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     table = scratch.StagedTable(distinct, "distinct-fingerprints", size=F.count("*"))
     distinct = table.read(prints.sparkSession)
@@ -83,7 +85,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, tile_rows: int
     links = members.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, STAR_SCHEMA)
     classes = distinct.join(connected_components(links), "node", "left")
     component = F.coalesce("root", "node").alias("component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", component)
+    return salted_join(prints, classes, "fingerprint").select("doc_id", "fingerprint", component)
 
 
 def bucket_masks(max_distance: int, buckets: float) -> list[int]:

@@ -36,6 +36,7 @@ from citelake.llm.batches import (
     split_words,
 )
 from citelake.llm.rows import WORD, growing, one_per_id, text_bytes, words
+from citelake.llm.skew import SALT, salted
 from citelake.operators.relational import with_computed
 from citelake.session import ship_by_value
 
@@ -127,11 +128,12 @@ def _duplicate_spans(docs: DataFrame, min_words: int, block_words: int) -> DataF
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed = lru_cache(maxsize=8)(Reference)
+        parsed = lru_cache(maxsize=64)(lambda reference, text: indexed(reference).spans(text, min_words))
         for batch in slices(batches):
             found = []
             for pair in batch.to_pylist():
                 before = pair["block"] * block_words
-                for start, end in indexed(pair["reference"]).spans(pair["text"], min_words):
+                for start, end in parsed(pair["reference"], pair["text"]):
                     found.append((pair["doc_id"], before + start, before + end, pair["reference_id"]))
             columns = np.array(found, np.int64).reshape(-1, 4).T
             yield pa.record_batch(list(columns), ["doc_id", "start", "end", "reference_id"])
@@ -139,10 +141,11 @@ def _duplicate_spans(docs: DataFrame, min_words: int, block_words: int) -> DataF
     with scratch.releasing_shuffles(docs.sparkSession):
         pairs = scratch.stage(_block_pairs(docs, min_words, block_words), "block-pairs")
         blocks = scratch.stage(_paired_blocks(docs, pairs, min_words, block_words), "blocks")
-    references = blocks.toDF("reference_id", "reference_block", "reference")
-    # A merge join brings a reference's pairs together, so that it is indexed once.
+    reference = ["reference_id", "reference_block"]
+    pairs, references = salted(pairs, blocks.toDF(*reference, "reference"), reference)
+    # A merge join brings a reference's pairs together, so that it is indexed once and its copies are parsed once.
     targets = blocks.join(growing(pairs), ["doc_id", "block"])
-    work = targets.join(references.hint("merge"), ["reference_id", "reference_block"])
+    work = targets.join(references.hint("merge"), [*reference, SALT])
     return work.mapInArrow(parse, "doc_id long, start long, end long, reference_id long")
 
 

@@ -28,6 +28,7 @@ from citelake import files, scratch
 from citelake.functions.numbers import total
 from citelake.llm.batches import run_starts, slices
 from citelake.llm.rows import one_per_id, text_or_empty
+from citelake.llm.skew import salted_join
 from citelake.llm.warc_format import (
     GZIP_MAGIC,
     PLAIN_MAGIC,
@@ -135,7 +136,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     complete = summary.where(~is_revisit).drop("refers_to")
     originals = complete.select("record_id", "page_id", "payload").toDF("refers_to", "original", "payload")
-    revisits = summary.where(is_revisit).drop("payload").join(originals, "refers_to", "left")
+    revisits = salted_join(summary.where(is_revisit).drop("payload"), originals, "refers_to", "left")
     resolved = union_all([complete, revisits])
     return resolved.select("page_id", "payload.*", "record_type", F.col("original").alias("refers_to"))
 
@@ -145,7 +146,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     large = pages.where(F.length("text") >= min_bytes)
     digests = scratch.stage(large.select("page_id", "url", F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    copies = digests.join(scratch.stage(groups.where("n > 1"), "repeated-payloads"), "digest")
+    copies = salted_join(digests, scratch.stage(groups.where("n > 1"), "repeated-payloads"), "digest")
     return copies.where("page_id > original.page_id").select("page_id", "original")
 
 
