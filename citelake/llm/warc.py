@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from citelake import files, scratch
 from citelake.functions.numbers import total
-from citelake.llm.batches import run_starts, slices
+from citelake.llm.batches import slices
 from citelake.llm.rows import one_per_id, text_or_empty
 from citelake.llm.skew import salted_join
 from citelake.llm.warc_format import (
@@ -56,6 +56,8 @@ _CANDIDATES = (
     "path string, part long, compressed boolean, offsets array<long>, successors array<long>, exits array<long>"
 )
 _BUFFER_BYTES = 1 << 20
+_PORTION_BYTES = 4 << 20
+_USUAL_HEADER_BYTES = 1 << 10
 
 
 class DamagedArchive(ValueError):
@@ -224,17 +226,30 @@ def _read_reached(parts: DataFrame) -> DataFrame:
                 reached[jump[reached]] = True
             places = np.column_stack([offsets, successors - offsets])[reached]
             with _open(part["path"]) as stream:
-                for portion in np.split(places, run_starts(places[:, 0] // _BUFFER_BYTES)[1:]):
-                    rows = [
-                        {"path": part["path"], "offset": offset, "length": length, **_describe(*record)}
-                        for offset, length in portion.tolist()
-                        for record in decode_records(stream, offset, part["compressed"])
-                    ]
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+                records = (
+                    {"path": part["path"], "offset": offset, "length": length, **_describe(*record)}
+                    for offset, length in places.tolist()
+                    for record in decode_records(stream, offset, part["compressed"])
+                )
+                for portion in _portions(records):
+                    yield pa.RecordBatch.from_pylist(portion, schema)
 
     return parts.mapInArrow(read, RECORDS)
 
 
+def _portions(records: Iterator[dict]) -> Iterator[list[dict]]:
+    """Lists of records that are bounded by their decoded size, however well the archive was compressed."""
+    portion, size = [], 0
+    for record in records:
+        portion.append(record)
+        size += len(record["payload"]) + _USUAL_HEADER_BYTES
+        if size >= _PORTION_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def _doubling_jumps(offsets: np.ndarray, successors: np.ndarray) -> Iterator[np.ndarray]:
     """Each candidate's 1st, 2nd, 4th, ... successor, until all have come to the last one of their chain."""
     jump = np.searchsorted(offsets, successors).clip(max=len(offsets) - 1)

@@ -27,6 +27,22 @@ class NotARecord(ValueError):
     """The bytes at some offset are not a whole record."""
 
 
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._unread = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._unread or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(piece))
+        buffer[:size], self._unread = piece[:size], piece[size:]
+        return size
+
+
 def payload_digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -41,14 +57,16 @@ def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
 
 
 def decode_records(stream: BinaryIO, offset: int, compressed: bool) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, with lower-case names, and the block of the record at an offset, or of all in its gzip member."""
+    """The fields, with lower-case names, and the block of the record at an offset, or of all in its gzip member.
+
+    A member may be a whole archive, so it is inflated only as far as its records are asked for.
+    """
     stream.seek(offset)
     if not compressed:
         yield _read_record(stream)
         return
-    content = b"".join(_inflate_member(stream))
-    member = io.BytesIO(content)
-    while member.tell() < len(content):
+    member = io.BufferedReader(_Concatenation(_inflate_member(stream)))
+    while member.peek(1):
         yield _read_record(member)
 
 

@@ -1,9 +1,12 @@
 import gzip
+import io
+import random
 from datetime import UTC, datetime
 
 import pytest
 
 from citelake.llm import warc
+from citelake.llm.warc_format import decode_records
 from citelake.session import tuned_session
 from tests.llm.brute_force import pages_by_hand
 from tests.llm.texts import PAGES, awkward, odd_texts
@@ -60,6 +63,16 @@ def test_a_cut_off_file_is_reported_or_read_up_to_the_damage(spark, tmp_path, na
     assert as_mapping(warc.read_archives(spark, str(tmp_path), strict=False), "offset", "payload") == {0: b"kept"}
 
 
+def test_an_archive_of_one_gzip_member_is_inflated_record_by_record(spark, tmp_path):
+    blocks = [random.Random(number).randbytes(100_000) for number in range(100)]
+    archive = gzip.compress(b"".join(record("r", block) for block in blocks), compresslevel=1)
+    stream = io.BytesIO(archive)
+    assert next(decode_records(stream, 0, compressed=True))[1] == blocks[0]
+    assert stream.tell() < len(archive) / 50
+    (tmp_path / "solid.warc.gz").write_bytes(archive)
+    assert [row["payload"] for row in as_dicts(warc.read_archives(spark, str(tmp_path)))] == blocks
+
+
 def test_written_files_are_standard_gzip_and_never_overwritten(spark, tmp_path):
     pages = frame(spark, PAGES, [(1, "http://example.com/", "<p>hi</p>")])
     warc.write_archives(pages, str(tmp_path))
