@@ -9,7 +9,7 @@ from citelake.llm import simhash, substring_dedup, warc
 from citelake.llm.skew import SALT, salted, salted_join
 from citelake.session import tuned_session
 from tests.llm.texts import prose
-from tests.support import as_dicts, as_tuples
+from tests.support import as_dicts, as_tuples, executed_plan
 
 ROWS, TASKS = 24_000, 16
 
@@ -54,8 +54,10 @@ def test_a_passage_that_every_batch_has_is_parsed_in_many_tasks(unaided, monkeyp
     monkeypatch.setattr("citelake.llm.skew._MIN_SHARE_ROWS", 10)
     ids = tuned_session(unaided, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}).range(800).toDF("doc_id")
     docs = ids.withColumn("text", F.concat_ws(" ", "doc_id", F.lit(prose(1, 50))))
-    spans = balanced(substring_dedup.duplicate_spans(docs))
-    assert sorted(as_tuples(spans)) == [(doc_id, 1, 51, 0) for doc_id in range(1, 800)]
+    spans = substring_dedup.duplicate_spans(docs)
+    assert sorted(as_tuples(balanced(spans))) == [(doc_id, 1, 51, 0) for doc_id in range(1, 800)]
+    plan = executed_plan(spans)
+    assert plan.count("BroadcastHashJoin") == plan.count("BroadcastHashJoin [_key#") == 2
 
 
 def test_revisits_of_one_response_are_resolved_in_many_tasks(unaided):
