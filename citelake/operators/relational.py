@@ -68,6 +68,22 @@ def top_k_per_group(
     return union_all([trim(rows.where(limit <= threshold), threshold, *keys), trim(thinned, _LARGEST_RANK, *keys)])
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Every row with its ``rank`` in its group, from 1, and the ``group_size``. No task gets a whole group.
+
+    The rows are sorted in ranges, and a row's rank is its place in its range plus the sizes of the
+    group's earlier ranges. ``order`` must leave no ties. ``rows`` are read twice, so they should be stored.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = stage(rows.orderBy(*keys, *order).withColumns(places), "sorted").withColumn("_group", F.struct(*keys))
+    runs = placed.groupBy("_group", "_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    group = Window.partitionBy("_group")
+    shift = F.sum("_rows").over(group.orderBy("_range")) - F.col("_last")
+    shifts = runs.select("_group", "_range", shift.alias("_shift"), F.sum("_rows").over(group).alias("group_size"))
+    ranked = placed.join(stage(shifts, "ranges"), ["_group", "_range"])
+    return ranked.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("rank"), "group_size")
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One whole row per group. Each task shuffles at most one row of a group."""
     return top_k_per_group(rows, keys, order, 1).drop("rank")

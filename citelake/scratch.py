@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +21,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _run_folders: dict[str, str] = {}
+_earlier_cleanups: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,15 +59,18 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free each query's shuffle files as soon as it ends, instead of at some later garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Free each query's shuffle files as soon as it ends, instead of at some later garbage collection.
+
+    Blocks may nest or overlap in several threads. The session gets its own setting back when the last one ends.
+    """
+    with _lock:
+        _earlier_cleanups.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_cleanups[spark].pop())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
