@@ -17,17 +17,21 @@ SALT = "_salt"
 _MIN_SHARE_ROWS = 1000
 
 
-def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], counted_in: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with the further key ``SALT``, under which no key has over a task's share of ``rows``.
 
     The rows of a hot key are dealt into parts by a hash of all their columns, and what ``table`` has for
     that key is repeated for each part. ``rows`` should be stored, as their keys are read beforehand.
+    If the table has one row per key and already knows that key's rows, ``counted_in`` names the column.
     """
     keys, tasks = list(keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(_MIN_SHARE_ROWS, math.ceil(rows.count() / tasks))
     # As a struct, a null key is counted and split like any other.
     key = F.struct(*keys)
-    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / share).cast("int").alias("_parts"))
+    counts = (table.select(key, counted_in) if counted_in else rows.groupBy(key).count()).toDF("_key", "_rows")
+    sizes = counts.select("_key", F.ceil(F.col("_rows") / share).cast("int").alias("_parts"))
     # Fewer than ``tasks`` keys can have more than one share, whatever the size of the corpus.
     hot = F.broadcast(scratch.stage(sizes.where("_parts > 1"), "hot-keys"))
     parts = F.coalesce("_parts", F.lit(1))
