@@ -4,7 +4,8 @@ import base64
 import hashlib
 import os
 from collections import defaultdict
-from functools import cache
+from collections.abc import Collection, Iterable
+from functools import cache, reduce
 from itertools import combinations
 from pathlib import Path
 
@@ -40,13 +41,67 @@ def fingerprint_by_hand(text: str | None) -> int:
 
 def components_by_hand(prints: dict[int, int], radius: int = 4) -> dict[int, int]:
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
-    roots = {doc_id: doc_id for doc_id in prints}
+    return roots_by_hand(prints, links)
+
+
+def roots_by_hand(ids: Iterable[int], links: Collection[tuple[int, int]]) -> dict[int, int]:
+    roots = {doc_id: doc_id for doc_id in ids}
     while any(roots[a] != roots[b] for a, b in links):
         for a, b in links:
             roots[a] = roots[b] = min(roots[a], roots[b])
     return roots
 
 
+def shingles_by_hand(text: str | None, size: int) -> set[tuple]:
+    words = split(ascii_lower(text))
+    return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, min(len(words), 1)))}
+
+
+def jaccard_links_by_hand(sets: dict[int, set], percent: int) -> dict[tuple[int, int], tuple[int, int]]:
+    """The sizes of intersection and union of every linked pair of ids."""
+    common = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
+    sizes = {(a, b): (both, len(sets[a]) + len(sets[b]) - both) for (a, b), both in common.items() if both}
+    return {pair: (both, either) for pair, (both, either) in sizes.items() if 100 * both >= percent * either}
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_by_hand(row: dict) -> str:
+    values = [row[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def manifest_by_hand(rows: list[dict], arity: int = 2) -> list[dict]:
+    """Each row's leaf, subroot, root and proof, from whole trees in memory."""
+
+    def tree(nodes: list[str]) -> tuple[str, list[list[dict]]]:
+        places, proofs = list(range(len(nodes))), [[] for _ in nodes]
+        while len(nodes) > 1:
+            runs = [nodes[first : first + arity] for first in range(0, len(nodes), arity)]
+            for proof, place in zip(proofs, places):
+                run, slot = runs[place // arity], place % arity
+                proof.append({"before": "".join(run[:slot]), "after": "".join(run[slot + 1 :])})
+            nodes, places = [sha256(*run) for run in runs], [place // arity for place in places]
+        return nodes[0], proofs
+
+    leaves = defaultdict(dict)
+    for row in sorted(rows, key=lambda row: (row["lang"] is not None, (row["lang"] or "").encode(), row["doc_id"])):
+        leaves[row["lang"]][row["doc_id"]] = leaf_by_hand(row)
+    subtrees = [tree(list(own.values())) for own in leaves.values()]
+    root, upper_proofs = tree([subroot for subroot, _ in subtrees])
+    return [
+        {"doc_id": doc_id, "leaf": leaf, "subroot": subroot, "root": root, "proof": proof + above}
+        for own, (subroot, proofs), above in zip(leaves.values(), subtrees, upper_proofs)
+        for (doc_id, leaf), proof in zip(own.items(), proofs)
+    ]
+
+
+def fold_by_hand(leaf: str, proof: list[dict]) -> str:
+    return reduce(lambda node, step: sha256(step["before"], node, step["after"]), proof, leaf)
+
+
 def pages_by_hand(htmls: dict, min_bytes: int = 0, label: str = "") -> list[tuple]:
     firsts, rows = {}, []
     for page_id in sorted(htmls):
