@@ -15,7 +15,9 @@ from citelake.llm import (
     substring_dedup,
     warc,
 )
+from citelake.llm.jaccard_join import JaccardJoin
 from citelake.llm.rows import read_input, words
+from citelake.llm.whitening import Whitening, grid_points
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +75,24 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages of 50 words, and a digest of what it keeps."""
     cut = substring_dedup.remove_duplicate_spans(read_input(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", words()), 256).alias("kept_sha256"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links between texts that share nine tenths of their three-word shingles."""
+    return JaccardJoin(read_input(spark, data_dir, "documents"), shingle_words=3, threshold=0.9).components()
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Every usable embedding's whitened coordinate on each leading component, with the figures of the fit."""
+    points = grid_points(read_input(spark, data_dir, "embeddings"))
+    model = Whitening.fit(points, components)
+    whitened = model.transform(points).withColumn("deviation", model.deviation())
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
