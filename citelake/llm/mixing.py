@@ -20,6 +20,8 @@ from citelake.llm.tokenization import count_tokens
 
 _BISECTIONS = 50
 _ROUNDING = 1e-12
+# The smallest sources may run out if they weigh no more than this together, or one stray document would shrink the mix.
+_NEGLIGIBLE_WEIGHT = 0.01
 
 
 @dataclass(frozen=True)
@@ -28,15 +30,17 @@ class MixTargets:
 
     ``entropy`` is that of the weights, as a share of the entropy of equal weights. No source is read
     more than ``max_epochs`` times, even if the entropy then falls short. ``budget`` is the size of the
-    mix, as a multiple of the corpus's tokens.
+    mix, as a multiple of the corpus's tokens. Without one, the mix is the largest that meets both targets,
+    so a corpus that is even enough already loses nothing.
     """
 
     entropy: float = 0.999
     max_epochs: float = 4.0
-    budget: float = 1.0
+    budget: float | None = 1.0
 
     def __post_init__(self):
-        if not (0 <= self.entropy <= 1 and 0 < self.budget <= self.max_epochs):
+        budget = self.max_epochs if self.budget is None else self.budget
+        if not (0 <= self.entropy <= 1 and 0 < budget <= self.max_epochs):
             raise ValueError("entropy must be from 0 to 1, and the budget positive and at most max_epochs")
 
 
@@ -47,8 +51,9 @@ def mix_sources(
 
     Positions lie between 0 and 1; in their order, every stretch of the mix has the sources at their
     ``weight``. A source gets its ``quota`` of tokens to within half a document. Documents without a
-    source form a source of their own, and a null or empty text is one token. Rows that share an id
-    are one document, rows without one are left out, and other columns are ignored.
+    source form a source of their own, a null or empty text is one token, and a very long one counts and is
+    drawn whole. Rows that share an id are one document, rows without one are left out, and other columns
+    are ignored.
     """
     return mix_counted(count_tokens(one_per_id(docs, "doc_id", "text", "source"), vocabulary), targets, seed)
 
@@ -85,7 +90,7 @@ def find_exponent(sizes: np.ndarray, sources: np.ndarray, targets: MixTargets) -
 
     ``sources[i]`` sources have ``sizes[i]`` tokens each. Entropy and epochs both fall as the exponent rises.
     """
-    budget = targets.budget * (sources @ sizes)
+    budget = (targets.budget or 0) * (sources @ sizes)
 
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sources @ sizes**exponent)
@@ -100,6 +105,15 @@ def find_exponent(sizes: np.ndarray, sources: np.ndarray, targets: MixTargets) -
     return max(_furthest(is_even_enough, 0.0, 1.0), _furthest(repeats_seldom_enough, 1.0, 0.0))
 
 
+def find_budget(sizes: np.ndarray, sources: np.ndarray, exponent: float, targets: MixTargets) -> float:
+    """The tokens to draw: as the targets say, or else as many as the sources can supply. ``sizes`` ascend."""
+    if targets.budget is not None:
+        return float(targets.budget * (sources @ sizes))
+    weights = sizes**exponent / (sources @ sizes**exponent)
+    scarcest = np.searchsorted(np.cumsum(sources * weights), _NEGLIGIBLE_WEIGHT)
+    return float(targets.max_epochs * sizes[scarcest] / weights[scarcest])
+
+
 def _furthest(holds: Callable[[float], bool], good: float, limit: float) -> float:
     """The value nearest to ``limit`` at which a condition holds that holds at ``good``."""
     if holds(limit):
@@ -118,6 +132,6 @@ def _weigh_sources(counts: DataFrame, targets: MixTargets) -> DataFrame:
     sizes, sources = (column.to_numpy().astype(float) for column in histogram.columns)
     exponent = find_exponent(sizes, sources, targets) if len(sizes) else 1.0
     weight = F.pow("tokens", F.lit(exponent)) / float(sources @ sizes**exponent)
-    wanted = F.round(weight * targets.budget * float(sources @ sizes))
+    wanted = F.round(weight * (find_budget(sizes, sources, exponent, targets) if len(sizes) else 0.0))
     quota = F.least(wanted, F.col("tokens") * targets.max_epochs).cast("long")
     return totals.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})

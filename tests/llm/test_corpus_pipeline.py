@@ -31,8 +31,9 @@ def test_each_stage_catches_what_was_planted_for_it_and_leaves_the_rest_alone(sp
     assert distinct == clean | quoting
     assert cut == clean | {220: prose(220, 300) + " "}
     assert as_mapping(outputs[2], "doc_id", "n_chars")[220] == len(cut[220])
+    # Two sources reach 95% of the greatest entropy at 37 parts to 63.
     sources = Counter(row["source"] for row in outputs[3])
-    assert mixed.items() <= cut.items() and sources["books"] == 51 and 105 <= sources["web"] <= 115
+    assert mixed.items() <= cut.items() and sources["books"] == 51 and 85 <= sources["web"] <= 89
     packed = {row["doc_id"]: unpacked(row["ids"]) for row in outputs[4]}
     assert packed == {doc_id: [*token_ids(text), 1] for doc_id, text in mixed.items()}
 
@@ -41,14 +42,19 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     texts, folder = odd_texts(), store_labels(spark, tmp_path, [])
     docs = awkward(documents(spark, texts))
     filtered, distinct, cut, mixed, packed = (as_dicts(run(spark, docs, folder)) for _, run in corpus_pipeline.STAGES)
-    for output in (filtered, distinct, mixed):
-        assert tuple(output[0]) == corpus_pipeline.COLUMNS
-        assert as_mapping(output, "doc_id", "text").items() < texts.items()
+    assert all(tuple(output[0]) == corpus_pipeline.COLUMNS for output in (filtered, distinct, cut, mixed))
+    assert all(as_mapping(output, "doc_id", "text").items() < texts.items() for output in (filtered, distinct))
+    assert as_mapping(mixed, "doc_id", "text") == texts
     assert all(len(split(row["text"])) >= 50 for row in filtered)
     assert texts.keys() - as_mapping(cut, "doc_id", "text").keys() == {11, 12, 2**63 - 1}
     assert Counter(row["doc_id"] for row in packed if row["start"] == 0) == dict.fromkeys(texts, 2)
 
 
+def test_sources_that_are_about_even_pass_the_mix_whole(spark):
+    docs = documents(spark, [(i, prose(i, 20 + i % 30), "en", f"source {i % 7}") for i in range(300)])
+    assert corpus_pipeline.mix_sources(spark, docs, "").count() == 300
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, {}).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, store_labels(spark, tmp_path, [])).isEmpty()
