@@ -2,8 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds ``documents`` and ``labels``. All but
 the last return the columns of ``documents``, and no others. They leave out rows without an id and treat
-rows that share one as one document. Null texts count as empty, other nulls pass through, and no
-documents give no rows.
+rows that share one as one document. Null texts count as empty, other nulls pass through, texts of any length
+are processed whole, ties go to the smaller id, and no documents give no rows.
 """
 
 import argparse
@@ -18,8 +18,9 @@ from citelake.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Repeating documents would undo the deduplication, so the mix evens out sources by thinning the large ones.
-MIX = mixing.MixTargets(max_epochs=1.0, budget=0.8)
+# Repeating documents would undo the deduplication, so the mix evens out sources by thinning the large ones,
+# and only as far as the entropy demands. Sources that are about even already pass whole.
+MIX = mixing.MixTargets(entropy=0.95, max_epochs=1.0, budget=None)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +64,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet table that the one before has written."""
-    docs = read_input(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each reads the Parquet table that the one before has written.
+
+    That table is removed once it has been used, so the corpus is never stored more than twice.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_input(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return scratch.stage_result(spark, name, lambda: stage(spark, after(earlier), sf_dir))
+
     with scratch.releasing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = scratch.stage(stage(spark, docs, sf_dir), name)
-    return docs
+        return after(STAGES)
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
