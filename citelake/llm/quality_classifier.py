@@ -5,6 +5,7 @@ each labels the unlabelled documents that it is surest of, and the other learns
 calibrated on held-out labels (Platt, 1999), and their evidence is added up to score all documents.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -89,19 +90,24 @@ def classify(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels are ignored, and a
     document labelled both ways counts as good. With too few labels of either class to calibrate, all
-    documents score the smoothed share of good labels, which is 0.5 without any. A score equal to the
-    threshold is kept, but never a null, empty or blank text. A null category is a category of its own.
+    documents score the smoothed share of good labels, which is 0.5 without any; ``fitted`` is then false, a
+    warning is logged, and no document is rejected for its score. A score equal to the threshold is kept,
+    but never a null, empty or blank text. A null category is a category of its own.
     Rows that share an id give one result, rows without one give none, and other columns are ignored.
     """
     described = describe(docs, categories, title, settings.word_buckets, settings.category_buckets)
     described = scratch.stage(described, "quality-views")
     model = co_train(described, labels, settings)
+    is_fitted = all(view.weights is not None for view in model.views.values())
+    if not is_fitted:
+        logging.getLogger(__name__).warning("too few good or bad labels: no quality model was fitted")
     # Both views' log-odds include the prior, which must count only once.
     quality = _probability(F.col("content") + F.col("metadata") - model.prior)
     return model.log_odds(described).select(
         "doc_id",
         quality.alias("quality_score"),
-        (F.col("has_words") & (quality >= threshold)).alias("kept"),
+        (F.col("has_words") & (quality >= (threshold if is_fitted else 0))).alias("kept"),
+        F.lit(is_fitted).alias("fitted"),
         *(_probability(F.col(view)).alias(f"{view}_score") for view in VIEWS),
     )
 

@@ -1,13 +1,15 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from citelake.llm.quality_classifier import CoTraining, classify, fit_logistic
+from citelake.llm.quality_views import VIEWS, describe
 from citelake.llm.rows import read_input
 from tests.llm.texts import awkward, documents, odd_texts, prose, split
-from tests.support import as_dicts, as_mapping, frame, stored_rows
+from tests.support import as_dicts, as_mapping, as_tuples, frame, stored_rows
 
 LABELS = "doc_id long, quality int"
 
@@ -55,10 +57,43 @@ def test_odd_rows_are_all_scored_and_blank_ones_never_kept(spark):
     assert scores[10] == pytest.approx(scores[11]) and kept[101] and not kept[100]
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
-def test_too_few_labels_give_every_document_the_prior(spark, labels, score):
-    scored = classify(documents(spark, {1: "a", 2: "b"}), frame(spark, LABELS, labels))
+def test_scores_equal_co_training_in_one_process(spark):
+    draw, settings = random.Random(0), CoTraining(exchanges=2, exchange_size=10, confidence=0.7, word_buckets=8)
+    is_good = np.arange(200) % 2 == 1
+
+    def text(doc_id: int) -> str:
+        words, shouting = split(prose(doc_id, draw.randint(20, 60))), draw.uniform(0, 0.5) + 0.4 * ~is_good[doc_id]
+        return " ".join(word.upper() if draw.random() < shouting else word for word in words)
+
+    docs = documents(spark, {doc_id: text(doc_id) for doc_id in range(200)})
+    labels = frame(spark, LABELS, [(i, i % 2) for i in range(80)])
+    rows = as_dicts(describe(docs, (), None, 8, settings.category_buckets).orderBy("doc_id"))
+    views = [np.array([row[view] for row in rows], np.float32) for view in VIEWS]
+    by_lot = [row["doc_id"] for row in as_dicts(labels.orderBy(F.xxhash64(F.lit(0), "doc_id")))]
+    held_out = [i for wanted in (True, False) for i in [i for i in by_lot if is_good[i] == wanted][3::4]]
+
+    def log_odds(features: np.ndarray, lessons: list[tuple]) -> np.ndarray:
+        taught, answers = map(list, zip(*lessons))
+        raw = fit_logistic(features[taught], np.array(answers, float), settings.penalty)(features)[:, None]
+        return fit_logistic(raw[held_out], np.where(is_good[held_out], 11 / 12, 1 / 12), 1e-3)(raw)
+
+    lessons, unused = [[(i, is_good[i]) for i in range(80) if i not in held_out] for _ in VIEWS], set(range(80, 200))
+    for _ in range(settings.exchanges):
+        odds, margin = list(map(log_odds, views, lessons)), np.log(0.7 / 0.3)
+        for teacher, sign in product((0, 1), (1, -1)):
+            sure = [i for i in unused if sign * odds[teacher][i] >= margin and sign * odds[1 - teacher][i] > -margin]
+            lessons[1 - teacher] += [(i, sign > 0) for i in sorted(sure, key=lambda i: -sign * odds[teacher][i])[:5]]
+        unused -= {i for own in lessons for i, _ in own}
+    expected = 1 / (1 + np.exp(-sum(map(log_odds, views, lessons))))
+    scores = as_mapping(classify(docs, labels, categories=(), settings=settings), "doc_id", "quality_score")
+    assert len(unused) <= 100 and scores == pytest.approx(dict(enumerate(expected)), abs=1e-5)
+
+
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 0)], 0.25)])
+def test_too_few_labels_give_every_document_the_prior_and_reject_none(spark, caplog, labels, score):
+    scored = as_dicts(classify(documents(spark, {1: "a", 2: "b"}), frame(spark, LABELS, labels)))
     assert as_mapping(scored, "doc_id", "quality_score") == pytest.approx({1: score, 2: score})
+    assert as_tuples(scored, "kept", "fitted") == [(True, False)] * 2 and "no quality model" in caplog.text
 
 
 def test_no_documents_give_no_scores(spark):
