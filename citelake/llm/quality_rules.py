@@ -60,8 +60,9 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", policy: Ris
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels are ignored, and a
     document labelled both ways counts as good. A null or empty text has no words and fails the base
     rules. A value equal to its cutoff passes. Where the labels are too few to certify any cutoff,
-    ``leniency`` is null and only the base rules apply. Rows that share an id give one result, rows
-    without one give none, and other columns are ignored.
+    ``leniency`` is null and only the base rules apply. ``pooled`` marks a stratum that has the guarantee
+    only together with the other small ones. Rows that share an id give one result, rows without one give
+    none, and other columns are ignored.
     """
     policy = policy or RiskPolicy()
     measured = scratch.stage(signals(docs, stratum), "quality-signals")
@@ -130,7 +131,7 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, policy: RiskPolicy) -
     broken = [F.when(F.col(name) / usual > F.col("leniency"), name) for name, usual in policy.usual_cutoffs.items()]
     return (
         measured.join(own, "stratum", "left")
-        .select(*measured.columns, leniency.alias("leniency"))
+        .select(*measured.columns, leniency.alias("leniency"), F.col("own").isNull().alias("pooled"))
         .withColumn("broken_rules", F.array_compact(F.array(*broken)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
     )
