@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citelake.functions.arrays import collect_in_order
 from citelake.llm.batches import cut_bytes, ranges, slices
-from citelake.llm.rows import text_bytes, text_or_empty
+from citelake.llm.rows import in_groups, text_bytes, text_or_empty
 from citelake.llm.tokenization import ID_BYTES, share_encoder
 from citelake.session import ship_by_value
 
@@ -55,7 +55,7 @@ def pack_documents(
 
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "copy"), F.lit(groups))
     dealt = _cut_pieces(docs, vocabulary, capacity, end_id).withColumn("group", group).drop("copy")
-    return dealt.groupBy("group").applyInArrow(pack_group, f"{_PIECES}, sequence_id long, offset long")
+    return in_groups(dealt, "group", groups).applyInArrow(pack_group, f"{_PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

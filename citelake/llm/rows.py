@@ -1,6 +1,8 @@
 """Documents as rows, and their words as columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.numbers import total
@@ -10,6 +12,8 @@ from citelake.sources.tables import find_table, spread
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
+_GROUPS_PER_TASK = 8
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the folder, shared out over all cores."""
@@ -40,6 +44,12 @@ def growing(side: DataFrame) -> DataFrame:
     return side.hint("shuffle_hash")
 
 
+def in_groups(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group by a key with so many values of a fixed size. The tasks grow in number with them, not in size."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(min(groups, tasks), math.ceil(groups / _GROUPS_PER_TASK)), key).groupBy(key)
+
+
 def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 

@@ -35,7 +35,7 @@ from citelake.llm.batches import (
     slices,
     split_words,
 )
-from citelake.llm.rows import WORD, growing, one_per_id, text_bytes, words
+from citelake.llm.rows import WORD, growing, in_groups, one_per_id, text_bytes, words
 from citelake.llm.skew import SALT, salted
 from citelake.operators.relational import with_computed
 from citelake.session import ship_by_value
@@ -58,14 +58,17 @@ def remove_duplicate_spans(
 
     A removed word takes the white space after it along, and the rest of the text stays as it was, so
     a null text stays null, with no words. Of equal documents, the one with the smallest id stays whole.
-    Rows that share an id give one result, and rows without one give none. The columns in ``keep`` are
-    passed through, and all others are ignored.
+    A text of any length is judged whole. Rows that share an id give one result, and rows without one give
+    none. The columns in ``keep`` are passed through, unless the result has its own of that name, and all
+    others are ignored.
     """
-    docs = one_per_id(docs, "doc_id", "text", *keep)
+    keep = [name for name in dict.fromkeys(keep) if name.lower() not in ("doc_id", "text", "n_words", "n_removed")]
+    docs = one_per_id(docs, "doc_id", "text", *(F.col(name).alias(f"kept_{place}") for place, name in enumerate(keep)))
     spans = _duplicate_spans(docs.select("doc_id", "text"), min_words, block_words)
     per_document = spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
     marked = docs.join(growing(scratch.stage(per_document, "duplicate-spans")), "doc_id", "left")
-    return marked.mapInArrow(_cut_spans, StructType([*docs.schema]).add("n_words", "long").add("n_removed", "long"))
+    cut = marked.mapInArrow(_cut_spans, StructType([*docs.schema]).add("n_words", "long").add("n_removed", "long"))
+    return cut.toDF("doc_id", "text", *keep, "n_words", "n_removed")
 
 
 def duplicate_spans(docs: DataFrame, min_words: int = 50, block_words: int = 512) -> DataFrame:
@@ -170,7 +173,7 @@ def _block_pairs(docs: DataFrame, min_words: int, block_words: int) -> DataFrame
             yield pa.record_batch(rows_by_shard(shard, keys=keys[sent].view("i8"), ids=ids[sent], blocks=blocks[sent]))
 
     windows = docs.mapInArrow(index, "shard int, keys array<long>, ids array<long>, blocks array<int>")
-    return windows.groupBy("shard").applyInArrow(_pair_with_first_holders, _PAIRS).distinct()
+    return in_groups(windows, "shard", shards).applyInArrow(_pair_with_first_holders, _PAIRS).distinct()
 
 
 def _window_holders(batch: pa.RecordBatch, min_words: int, block_words: int) -> list[np.ndarray]:

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citelake.llm.substring_dedup import Reference, duplicate_spans, remove_duplicate_spans
-from tests.llm.texts import awkward, documents, odd_texts, prose, split
+from tests.llm.texts import awkward, documents, odd_texts, prose, split, with_clashes
 from tests.support import as_dicts, as_mapping, as_tuples
 
 FEW_WORDS = st.lists(st.sampled_from(["a", "b", "ab"]), max_size=40)
@@ -61,5 +61,12 @@ def test_the_rest_of_a_text_keeps_its_layout_and_spans_name_their_source(spark):
     assert as_tuples(duplicate_spans(docs.where("doc_id < 3"), 3)) == [(2, 1, 4, 1)]
 
 
+def test_kept_columns_may_have_any_name_and_the_results_own_win(spark):
+    docs = with_clashes(documents(spark, {1: "a b c", 2: "a b c d"}))
+    cut = remove_duplicate_spans(docs, 3, keep=("spans", "n_words", "text", "start", "spans"))
+    assert cut.columns == ["doc_id", "text", "spans", "start", "n_words", "n_removed"]
+    assert as_tuples(cut) == [(1, "a b c", "clash", "clash", 3, 0), (2, "d", "clash", "clash", 4, 3)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_duplicate_spans(documents(spark, {})).isEmpty()
