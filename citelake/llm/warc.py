@@ -12,7 +12,6 @@ behind a Hadoop mount table.
 import io
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -32,13 +31,13 @@ from citelake.llm.skew import salted_join
 from citelake.llm.warc_format import (
     GZIP_MAGIC,
     PLAIN_MAGIC,
-    NotARecord,
     decode_records,
     encode_record,
     locate,
+    member_links,
     payload_digest,
+    record_links,
     split_http,
-    successor,
 )
 from citelake.operators.relational import union_all
 from citelake.session import ship_by_value, task_count
@@ -72,7 +71,7 @@ def write_archives(
     The payload is ``html`` in UTF-8, empty for null. Among equal payloads of at least ``min_revisit_bytes``,
     that of the smallest ``page_id`` is a response, and the others are revisits without a payload. The field
     ``Page-ID`` keeps the id, and a null ``url`` becomes ``about:blank``. Rows that share an id give one
-    record, rows without one give none, and other columns are ignored.
+    record, rows without one give none, and other columns are ignored. Pages and URLs of any length are stored whole.
 
     A task names its file only once it is complete, and a repeated task replaces that same file.
     """
@@ -180,15 +179,15 @@ def _find_candidates(parts: DataFrame, range_bytes: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):
-            start, links = part["part"] * range_bytes, []
+            start = part["part"] * range_bytes
             with _open(part["path"]) as stream:
                 compressed = bool(GZIP_MAGIC.match(stream.read(3)))
                 stream.seek(start)
                 # A few more bytes complete a magic number that starts at the very end of the part.
                 magics = (GZIP_MAGIC if compressed else PLAIN_MAGIC).finditer(stream.read(range_bytes + 16))
-                for offset in [start + magic.start() for magic in magics if magic.start() < range_bytes]:
-                    with suppress(NotARecord):
-                        links.append((offset, successor(stream, offset, part["size"], compressed)))
+                spans = {start + magic.start(): start + magic.end() for magic in magics if magic.start() < range_bytes}
+                found = member_links(stream, spans) if compressed else record_links(stream, spans.items(), part["size"])
+                links = sorted(found)
             if links:
                 offsets, successors = np.array(links, np.int64).T.copy()
                 *_, last_in_part = _doubling_jumps(offsets, successors)

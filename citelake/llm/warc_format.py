@@ -5,7 +5,9 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
@@ -20,6 +22,7 @@ GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([!-9;-~]+):(.*)\r\n")
+_LENGTH = re.compile("[0-9]{1,18}")
 _INFLATED_AT_ONCE = 4096
 
 
@@ -70,18 +73,33 @@ def decode_records(stream: BinaryIO, offset: int, compressed: bool) -> Iterator[
         yield _read_record(member)
 
 
-def successor(stream: BinaryIO, offset: int, size: int, compressed: bool) -> int:
-    """Where the next record starts if one starts at ``offset``. The block is never held in memory."""
-    stream.seek(offset)
-    if compressed:
-        for place, piece in enumerate(filter(None, _inflate_member(stream))):
-            if place == 0 and not PLAIN_MAGIC.match(piece):
-                raise NotARecord("a gzip member of something else")
-        return stream.tell()
-    block_end = int(_read_fields(stream)["content-length"]) + stream.tell()
-    stream.seek(min(block_end, size))
-    _read_record_end(stream)
-    return stream.tell()
+def member_links(stream: BinaryIO, offsets: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Each of the offsets at which a gzip member of records starts, with that member's end."""
+    for offset in offsets:
+        stream.seek(offset)
+        with suppress(NotARecord):
+            for place, piece in enumerate(filter(None, _inflate_member(stream))):
+                if place == 0 and not PLAIN_MAGIC.match(piece):
+                    raise NotARecord("a gzip member of something else")
+            yield offset, stream.tell()
+
+
+def record_links(stream: BinaryIO, version_lines: Iterable[tuple[int, int]], size: int) -> Iterator[tuple[int, int]]:
+    """The start of each of these ascending spans that opens a whole plain record, with that record's end.
+
+    A run of fields is read once, however many version lines lie inside it, and no block is read at all.
+    """
+    starts_by_end, headers, scanned = defaultdict(list), {}, 0
+    for offset, first_field in version_lines:
+        if first_field >= scanned:
+            stream.seek(first_field)
+            headers, scanned = _block_ends(stream), stream.tell()
+        if first_field in headers:
+            starts_by_end[headers[first_field]].append(offset)
+    for block_end, offsets in sorted(starts_by_end.items()):
+        stream.seek(min(block_end, size))
+        if stream.read(len(_BLANK_LINE)) == _BLANK_LINE:
+            yield from ((offset, block_end + len(_BLANK_LINE)) for offset in offsets)
 
 
 def split_http(fields: Mapping[str, str], block: bytes) -> tuple[str | None, bytes]:
@@ -109,20 +127,42 @@ def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     if not PLAIN_MAGIC.fullmatch(stream.readline()):
         raise NotARecord("no version line")
-    fields, name = {}, None
-    while (line := stream.readline().decode(errors="replace")) != "\r\n":
-        if name and line.startswith((" ", "\t")):
-            fields[name] += " " + line.strip()
-        elif field := _FIELD.fullmatch(line):
-            name, value = field[1].lower(), field[2].strip(" \t")
-            fields[name] = f"{fields[name]}, {value}" if name in fields else value
-        else:
-            raise NotARecord("a malformed field")
-    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+    values = defaultdict(list)
+    for _, name, value in _fields(stream):
+        values[name].append(value)
+    fields = {name: ", ".join(repeats) for name, repeats in values.items()}
+    if not _LENGTH.fullmatch(fields.get("content-length", "")):
         raise NotARecord("no length")
     return fields
 
 
+def _block_ends(stream: BinaryIO) -> dict[int, int]:
+    """For each field of a run from which on there is exactly one length, where the block after the run ends."""
+    starts, since_length, length = [], [], ""
+    try:
+        for start, name, value in _fields(stream, stream.tell()):
+            since_length.append(start)
+            if name == "content-length":
+                starts, since_length, length = since_length, [], value
+    except NotARecord:
+        return {}
+    return dict.fromkeys(starts, stream.tell() + int(length)) if _LENGTH.fullmatch(length) else {}
+
+
+def _fields(stream: BinaryIO, start: int = 0) -> Iterator[tuple[int, str, str]]:
+    """Each field up to the next blank line: its offset if the first is at ``start``, lower-case name and value."""
+    line = stream.readline()
+    while line != b"\r\n":
+        if not (field := _FIELD.fullmatch(line.decode(errors="replace"))):
+            raise NotARecord("a malformed field")
+        parts, size = [field[2].strip(" \t")], len(line)
+        while (line := stream.readline()).startswith((b" ", b"\t")):
+            parts.append(line.decode(errors="replace").strip())
+            size += len(line)
+        yield start, field[1].lower(), " ".join(parts)
+        start += size
+
+
 def _read_record_end(stream: BinaryIO) -> None:
     if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
         raise NotARecord("no blank line after the block")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from citelake.llm import warc
-from citelake.llm.warc_format import decode_records
+from citelake.llm.warc_format import PLAIN_MAGIC, decode_records, record_links
 from citelake.session import tuned_session
 from tests.llm.brute_force import pages_by_hand
 from tests.llm.texts import PAGES, awkward, odd_texts
@@ -53,6 +53,26 @@ def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path, ran
     )
 
 
+def test_megabytes_of_false_magic_are_read_once(spark, tmp_path):
+    # Made-up traps: version lines that pass for fields, without a length, with one, and with one each.
+    line, length = b"a: WARC/1.0\r\n", b"Content-Length: 0\r\n"
+    blocks = [line * 80_000, line * 80_000 + length + b"\r\n", (line + length) * 30_000 + b"\r\n", b"last"]
+    archive = b"".join(record(str(number), block) for number, block in enumerate(blocks))
+
+    class Counting(io.BytesIO):
+        lines = 0
+
+        def readline(self) -> bytes:
+            self.lines += 1
+            return super().readline()
+
+    stream, version_lines = Counting(archive), [magic.span() for magic in PLAIN_MAGIC.finditer(archive)]
+    assert len(list(record_links(stream, version_lines, len(archive)))) == len(blocks) + 80_000 + 1
+    assert stream.lines <= archive.count(b"\n")
+    (tmp_path / "plain.warc").write_bytes(archive)
+    assert sorted(row["payload"] for row in as_dicts(warc.read_archives(spark, str(tmp_path)))) == sorted(blocks)
+
+
 @pytest.mark.parametrize("name, encode", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
 def test_a_cut_off_file_is_reported_or_read_up_to_the_damage(spark, tmp_path, name, encode):
     # Deliberately truncated for this test.
