@@ -4,12 +4,15 @@ A code is cut into ``m`` segments, each with a hash table of its own. Step ``t``
 table ``t % m`` at radius ``t // m``. A code that steps 0 to ``t`` have all missed differs from the query
 in more than ``t`` bits, so the search ends as soon as the k-th verified distance is at most ``t``.
 
-Rows are dealt into shards by id and queries into blocks. Each block searches each shard, and the best
-of all shards are merged.
+Rows are dealt into shards by id. Each shard is indexed once, all queries stream through its index in
+batches, and the best of all shards are merged.
 """
 
 import math
+from collections.abc import Iterator
 from functools import cache
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from citelake.session import ship_by_value, task_count
 ship_by_value(__name__)
 
 _MIN_SHARD_ROWS = 8192
+_NEIGHBOURS = "query_id long, vec_id long, distance long"
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -34,15 +38,13 @@ def sign_code(vector: Column | str) -> Column:
     return F.unhex(F.array_join(F.transform(octets, lambda octet: F.lpad(F.conv(octet, 2, 16), 2, "0")), ""))
 
 
-def nearest_codes(
-    rows: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 1 << 20, block_queries: int = 1 << 14
-) -> DataFrame:
+def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 1 << 20) -> DataFrame:
     """For each query, the ``k`` rows at the least Hamming ``distance``, with their ``rank`` from 1.
 
     ``rows`` has ``vec_id`` and a binary ``code``; ``queries`` has ``query_id`` and ``code``. Ties go to
-    the smaller id, and with fewer than ``k`` rows all are returned. Codes of different lengths are
-    compared as if padded with zeros. A null id or code neither searches nor is found. Rows that share
-    an id count once, and other columns are ignored. The last two arguments only shape the tasks.
+    the smaller id, and with fewer than ``k`` rows all are returned. Codes of any length count whole,
+    and shorter ones are padded with zeros. A null id or code neither searches nor is found. Rows that
+    share an id count once, and other columns are ignored. ``shard_rows`` only shapes the tasks.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -50,29 +52,24 @@ def nearest_codes(
     indexed, asked = _stage_codes(rows, "vec_id"), _stage_codes(queries, "query_id")
     width = max(indexed.totals["width"] or 1, asked.totals["width"] or 1)
     shards = task_count(spark, indexed.totals["size"], _MIN_SHARD_ROWS, shard_rows)
-    blocks = max(1, math.ceil(asked.totals["size"] / block_queries))
-
-    def cells(table: scratch.StagedTable, own: str, parts: int, other: str, copies: int):
-        return (
-            table.read(spark)
-            .select("id", F.rpad("code", width, F.lit(b"\0")).alias("code"))
-            .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-            .repartition(2 * shards * blocks, "shard", "block")
-            .groupBy("shard", "block")
-        )
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(shard) and len(block):
-            index = MultiIndex(shard["id"].to_numpy(), _code_bytes(shard, width), k)
-            for query_id, code in zip(block["id"].to_numpy(), _code_bytes(block, width)):
-                ids, distances = index.nearest(code)
-                found.append([np.full(len(ids), query_id), ids, distances])
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "distance"])
-
-    work = cells(indexed, "shard", shards, "block", blocks).cogroup(cells(asked, "block", blocks, "shard", shards))
-    best = work.applyInArrow(search, "query_id long, vec_id long, distance long")
+
+    def placed(table: scratch.StagedTable, shard: Column) -> DataFrame:
+        code, is_query = F.rpad("code", width, F.lit(b"\0")), F.lit(table is asked)
+        return table.read(spark).select(shard.alias("shard"), is_query.alias("is_query"), "id", code.alias("code"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed_shard = None
+        for (shard, is_query), runs in groupby(_runs(batches), itemgetter(0)):
+            pieces = map(itemgetter(1), runs)
+            if not is_query:
+                members = pa.Table.from_batches(pieces).combine_chunks().to_batches()[0]
+                indexed_shard, index = shard, MultiIndex(members["id"].to_numpy(), _code_bytes(members, width), k)
+            elif shard == indexed_shard:
+                yield from (_answers(index, piece["id"].to_numpy(), _code_bytes(piece, width)) for piece in pieces)
+
+    own, every = F.pmod(F.xxhash64("id"), F.lit(shards)), F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    work = placed(indexed, own).union(placed(asked, every)).repartition(2 * shards, "shard")
+    best = work.sortWithinPartitions("shard", "is_query").mapInArrow(search, _NEIGHBOURS)
     return top_k_per_group(best, ["query_id"], ["distance", "vec_id"], k)
 
 
@@ -128,8 +125,22 @@ def _stage_codes(rows: DataFrame, key: str) -> scratch.StagedTable:
     return scratch.StagedTable(codes, "codes", size=F.count("*"), width=F.max(F.length("code")))
 
 
-def _code_bytes(table: pa.Table, width: int) -> np.ndarray:
-    return raw_bytes(table["code"].combine_chunks())[0].reshape(-1, width)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """The batches, cut wherever ``shard`` or ``is_query`` changes, after the values of those two."""
+    for batch in batches:
+        shards, is_query = (batch[name].to_numpy(zero_copy_only=False) for name in ("shard", "is_query"))
+        for start, end in pairwise([*run_starts(shards, is_query), len(batch)]):
+            yield (shards[start], is_query[start]), batch[start:end]
+
+
+def _answers(index: MultiIndex, query_ids: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    ids, distances = zip(*map(index.nearest, codes))
+    asked = np.repeat(query_ids, list(map(len, ids)))
+    return pa.record_batch({"query_id": asked, "vec_id": np.concatenate(ids), "distance": np.concatenate(distances)})
+
+
+def _code_bytes(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return raw_bytes(batch["code"])[0].reshape(-1, width)
 
 
 def _machine_words(codes: np.ndarray) -> np.ndarray:

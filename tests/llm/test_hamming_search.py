@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from citelake.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from citelake.session import tuned_session
 from tests.llm.brute_force import nearest_by_hand
 from tests.llm.texts import awkward
 from tests.support import as_mapping, as_tuples, frame
@@ -16,8 +17,9 @@ def test_shards_and_blocks_match_brute_force_with_ties_and_a_hot_code(spark, wid
     draw = random.Random(width)
     rows = {i: bytes(width) if i % 3 == 0 else draw.randbytes(width) for i in draw.sample(range(9000), 1500)}
     queries = {i: draw.randbytes(width) for i in range(20)} | {20: bytes(width)}
-    tables = frame(spark, ROWS, rows.items()), frame(spark, QUERIES, queries.items())
-    assert as_tuples(nearest_codes(*tables, 7, shard_rows=400, block_queries=8)) == nearest_by_hand(rows, queries, 7)
+    small_batches = tuned_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
+    tables = frame(small_batches, ROWS, rows.items()), frame(small_batches, QUERIES, queries.items())
+    assert as_tuples(nearest_codes(*tables, 7, shard_rows=400)) == nearest_by_hand(rows, queries, 7)
 
 
 def test_a_search_with_close_neighbours_verifies_few_codes():
