@@ -5,11 +5,15 @@ Each partition is summed into a count table and joined back to its n-grams, and
 summed per document.
 
 N-grams are counted within blocks of documents first, so even the commonest is shuffled only once per
-block, and they travel in rows of lists. They are told apart by 64-bit hashes.
+block, and they travel in rows of lists. Blocks are dealt into lanes, which are summed on their own and
+then with each other, so no group grows with the corpus. N-grams are told apart by 64-bit hashes.
+
+:class:`NgramModel` keeps the counts as a plain table, to score one corpus by another.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -31,12 +35,15 @@ from citelake.llm.batches import (
     split_words,
 )
 from citelake.llm.rows import one_per_id
-from citelake.operators.relational import union_all
+from citelake.llm.skew import salted_join
+from citelake.operators.relational import sum_by, union_all
 from citelake.session import ship_by_value
 
 ship_by_value(__name__)
 
 _NGRAMS_PER_SHARD = 2_000_000
+_BLOCKS_PER_LANE = 16_384
+_TABLES = "shard int, lane int, known array<long>, totals array<long>"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unseen long, log_score double"
 
 
@@ -60,26 +67,70 @@ def backoff_scores(
     if order < 1 or passes < 1 or not 0 < backoff <= 1:
         raise ValueError("order and passes must be positive, and backoff above 0 and at most 1")
     spark = docs.sparkSession
-    table = scratch.StagedTable(_blocks(docs, block_bytes), "text-blocks", words=total("n_words"))
+    table = _stage_blocks(docs, block_bytes)
     blocks, corpus_words = table.read(spark), table.totals["words"]
+    lanes = max(1, math.ceil(table.totals["blocks"] / _BLOCKS_PER_LANE))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = passes * max(tasks, math.ceil(corpus_words * order / passes / _NGRAMS_PER_SHARD))
+    shards = passes * max(tasks, math.ceil(corpus_words * order / lanes / passes / _NGRAMS_PER_SHARD))
 
     joined = []
     with scratch.releasing_shuffles(spark):
         for low, high in pairwise(range(0, shards + 1, shards // passes)):
             ngrams = _explode_ngrams(blocks, order, shards, range(low, high))
-            joined.append(scratch.stage(_join_counts(ngrams, _count_tables(ngrams)), "ngram-counts"))
+            ngrams = ngrams.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+            tables = _count_tables(ngrams) if lanes == 1 else _count_tables_across_lanes(ngrams, shards, lanes)
+            joined.append(scratch.stage(_join_counts(ngrams, tables), "ngram-counts"))
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        elsewhere = entries(counts.sort_by("shard")["elsewhere"])
-        return _score_block(_unpack(block["documents"][0]), elsewhere, corpus_words, order, backoff)
+        documents, elsewhere = _unpack(block["documents"][0]), entries(counts.sort_by("shard")["elsewhere"])
+        keys, ends_by_size, owners = _ngrams(documents, order)
+        in_others = _counts_in_other_documents(keys, owners[np.concatenate(ends_by_size)], elsewhere)
+        other_words = corpus_words - np.bincount(owners)[owners]
+        return _score_block(documents, ends_by_size, owners, in_others, other_words, backoff)
+
+    return _scores_by_block(blocks, union_all(joined), score)
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """The ``counts`` of a corpus of so many ``words``: a table of each hashed ``ngram`` and its ``count``."""
+
+    counts: DataFrame
+    words: int
+    order: int
+
+    @classmethod
+    def fit(cls, docs: DataFrame, order: int = 3, block_bytes: int = 2 << 20) -> "NgramModel":
+        """Count all n-grams of all documents, which are read as by :func:`backoff_scores`."""
+        table = _stage_blocks(docs, block_bytes)
+        in_blocks = _ngram_rows(table.read(docs.sparkSession), order)
+        return cls(scratch.stage(sum_by(in_blocks.drop("block"), "ngram"), "ngrams"), table.totals["words"], order)
 
-    scores = blocks.groupBy("block").cogroup(union_all(joined).groupBy("block")).applyInArrow(score, _SCORES)
+    def score(self, docs: DataFrame, backoff: float = 0.4, block_bytes: int = 2 << 20) -> DataFrame:
+        """The columns of :func:`backoff_scores` for any documents, by this model's counts alone."""
+        words, order, blocks = self.words, self.order, _stage_blocks(docs, block_bytes).read(docs.sparkSession)
+
+        def score(block: pa.Table, known: pa.Table) -> pa.Table:
+            documents = _unpack(block["documents"][0])
+            keys, ends_by_size, owners = _ngrams(documents, order)
+            counts = known["count"].take(pc.index_in(keys.view(np.int64), known["ngram"])).fill_null(0).to_numpy()
+            return _score_block(documents, ends_by_size, owners, counts, np.full(len(owners), words), backoff)
+
+        wanted = scratch.stage(_ngram_rows(blocks, order).drop("count"), "wanted-ngrams")
+        return _scores_by_block(blocks, salted_join(wanted, self.counts, "ngram"), score)
+
+
+def _scores_by_block(blocks: DataFrame, counts: DataFrame, score: Callable) -> DataFrame:
+    scores = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+def _ngram_rows(blocks: DataFrame, order: int) -> DataFrame:
+    lists = _explode_ngrams(blocks, order, 1, range(1))
+    return lists.select("block", F.inline(F.arrays_zip("ngrams", "counts"))).toDF("block", "ngram", "count")
+
+
+def _stage_blocks(docs: DataFrame, block_bytes: int) -> scratch.StagedTable:
     """Whole documents in compressed blocks, each named after its first document."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +142,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
             n_words, documents = len(split_words(batch["text"])[0]), sink.getvalue().to_pybytes()
             yield pa.record_batch({"block": batch["doc_id"][:1], "n_words": [n_words], "documents": [documents]})
 
-    return one_per_id(docs, "doc_id", "text").mapInArrow(pack, "block long, n_words long, documents binary")
+    blocks = one_per_id(docs, "doc_id", "text").mapInArrow(pack, "block long, n_words long, documents binary")
+    return scratch.StagedTable(blocks, "text-blocks", words=total("n_words"), blocks=F.count("*"))
 
 
 def _explode_ngrams(blocks: DataFrame, order: int, shards: int, wanted: range) -> DataFrame:
@@ -116,15 +168,45 @@ def _count_tables(ngrams: DataFrame) -> DataFrame:
     """
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys = entries(shard["ngrams"])
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys[order])
-        totals = np.add.reduceat(entries(shard["counts"])[order], starts, dtype=np.int64)
-        shared = np.diff(starts, append=len(keys)) > 1
-        known = keys[order[starts[shared]]]
-        return pa.table({"shard": shard["shard"][:1], "known": [known], "totals": [totals[shared]]})
+        keys, totals, holders = _summed(shard)
+        place = {"shard": shard["shard"][:1], "lane": shard["lane"][:1]}
+        return pa.table({**place, "known": [keys[holders > 1]], "totals": [totals[holders > 1]]})
+
+    return ngrams.groupBy("shard", "lane").applyInArrow(add_up, _TABLES)
+
+
+def _count_tables_across_lanes(ngrams: DataFrame, shards: int, lanes: int) -> DataFrame:
+    """Per shard and lane, in several rows, the lane's repeated n-grams with their counts in the corpus.
+
+    A lane's sums for a shard are cut into as many parts as there are lanes, so the groups of both steps
+    have the size of a shard, and an n-gram is in one at most once per block of a lane or once per lane.
+    """
 
-    return ngrams.groupBy("shard").applyInArrow(add_up, "shard int, known array<long>, totals array<long>")
+    def add_up_lane(shard: pa.Table) -> pa.Table:
+        keys, totals, _ = _summed(shard)
+        rows = rows_by_shard(shard_of(keys.view(np.uint64), shards * lanes), ngrams=keys, counts=totals)
+        parts = rows.pop("shard")
+        return pa.table({"lane": pa.repeat(shard["lane"][0], len(parts)), "part": parts, **rows})
+
+    def add_up_part(part: pa.Table) -> pa.Table:
+        keys, totals, _ = _summed(part)
+        places = [np.searchsorted(keys, own.values.to_numpy()) for own in part["ngrams"]]
+        repeated = [own[totals[own] > 1] for own in places]
+        lists = {"known": [keys[own] for own in repeated], "totals": [totals[own] for own in repeated]}
+        return pa.table({"shard": part["part"].to_numpy() // lanes, "lane": part["lane"], **lists})
+
+    schema = "lane int, part int, ngrams array<long>, counts array<long>"
+    in_lanes = ngrams.groupBy("shard", "lane").applyInArrow(add_up_lane, schema)
+    return in_lanes.groupBy("part").applyInArrow(add_up_part, _TABLES)
+
+
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some rows in ascending order, their summed counts, and how many rows have each."""
+    keys = entries(rows["ngrams"])
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    totals = np.add.reduceat(entries(rows["counts"])[order], starts, dtype=np.int64)
+    return keys[order[starts]], totals, np.diff(starts, append=len(keys))
 
 
 def _join_counts(ngrams: DataFrame, tables: DataFrame) -> DataFrame:
@@ -132,27 +214,33 @@ def _join_counts(ngrams: DataFrame, tables: DataFrame) -> DataFrame:
 
     def look_up(shard: pa.Table, table: pa.Table) -> pa.Table:
         keys, known = entries(shard["ngrams"]), entries(table["known"])
+        ascending = np.argsort(known, kind="stable")
+        known, totals = known[ascending], entries(table["totals"])[ascending]
         places = np.searchsorted(known, keys)
         found = np.flatnonzero(places < len(known))
         found = found[known[places[found]] == keys[found]]
         elsewhere = np.zeros(len(keys), np.int64)
-        elsewhere[found] = entries(table["totals"])[places[found]] - entries(shard["counts"])[found]
+        elsewhere[found] = totals[places[found]] - entries(shard["counts"])[found]
         offsets = np.append(0, np.cumsum(pc.list_value_length(shard["ngrams"]))).astype(np.int32)
         return shard.select(["block", "shard"]).append_column("elsewhere", pa.ListArray.from_arrays(offsets, elsewhere))
 
-    by_shard = ngrams.groupBy("shard").cogroup(tables.groupBy("shard"))
+    by_shard = ngrams.groupBy("shard", "lane").cogroup(tables.groupBy("shard", "lane"))
     return by_shard.applyInArrow(look_up, "block long, shard int, elsewhere array<long>")
 
 
 def _score_block(
-    block: pa.RecordBatch, elsewhere: np.ndarray, corpus_words: int, order: int, backoff: float
+    block: pa.RecordBatch,
+    ends_by_size: list[np.ndarray],
+    owners: np.ndarray,
+    counts: np.ndarray,
+    model_words: np.ndarray,
+    backoff: float,
 ) -> pa.Table:
-    keys, ends_by_size, owners = _ngrams(block, order)
-    counts = _counts_in_other_documents(keys, owners[np.concatenate(ends_by_size)], elsewhere)
+    """The documents' scores, from the model's count of each of the :func:`_ngrams` and its size for each word."""
     n_words = np.bincount(owners, minlength=len(block))
 
     # Every word starts as unseen. Each n-gram that ends in it then replaces its frequency, or adds a backoff.
-    context = np.maximum(corpus_words - n_words, 1)[owners]
+    context = np.maximum(model_words, 1)
     frequency, backoffs, seen = 1 / context, np.zeros(len(owners)), np.zeros(len(owners), bool)
     for ends in ends_by_size:
         count, counts = np.split(counts, [len(ends)])

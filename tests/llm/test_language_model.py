@@ -2,8 +2,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import GroupedData
 
-from citelake.llm.language_model import backoff_scores
+from citelake.llm import language_model
+from citelake.llm.language_model import NgramModel, backoff_scores
 from tests.llm.texts import ascii_lower, awkward, documents, odd_texts, prose, split
 from tests.support import as_dicts, as_mapping
 
@@ -43,6 +45,30 @@ def test_scores_match_brute_force_whatever_the_layout(spark, order, passes, bloc
     assert as_mapping(found, "doc_id", "log_score") == pytest.approx(scores_by_hand(texts, order))
 
 
+def test_a_word_that_is_in_every_block_crowds_no_group(spark, monkeypatch):
+    group_rows, apply = [], GroupedData.applyInArrow
+
+    def measured(groups: GroupedData, *arguments):
+        group_rows.extend(row["count"] for row in groups.count().collect())
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    monkeypatch.setattr(language_model, "_BLOCKS_PER_LANE", 20)
+    texts = {i: f"the {prose(i, i % 7, vocabulary=30)}" for i in range(400)}
+    found = backoff_scores(documents(spark, texts), passes=1, block_bytes=1)
+    assert as_mapping(found, "doc_id", "log_score") == pytest.approx(scores_by_hand(texts, 3))
+    assert max(group_rows) <= 2 * 20
+
+
+def test_the_count_table_of_one_corpus_scores_another(spark):
+    known = {i: prose(i, 30, vocabulary=8) for i in range(100, 140)}
+    others = {0: None, 1: "", 2: known[100], 3: "unseen words", 4: prose(4, 60, 12), 5: prose(4, 60, 12)}
+    model = NgramModel.fit(awkward(documents(spark, known)))
+    assert model.words == 40 * 30 and sum(row["count"] for row in as_dicts(model.counts)) == 40 * (30 + 29 + 28)
+    expected = {i: scores_by_hand(known | {i: text}, 3)[i] for i, text in others.items()}
+    assert as_mapping(model.score(awkward(documents(spark, others))), "doc_id", "log_score") == pytest.approx(expected)
+
+
 def test_odd_rows_match_brute_force_and_empty_texts_have_no_perplexity(spark):
     texts = odd_texts()
     found = as_dicts(backoff_scores(awkward(documents(spark, texts))))
