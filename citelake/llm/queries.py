@@ -1,5 +1,7 @@
 """Each operator with its production settings, over the whole tables of a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,22 @@ from citelake.llm import (
     quality_rules,
     simhash,
     substring_dedup,
+    url_filter,
     warc,
 )
 from citelake.llm.jaccard_join import JaccardJoin
 from citelake.llm.rows import read_input, words
 from citelake.llm.whitening import Whitening, grid_points
+from citelake.sources.tables import find_table
+
+# Curated verdicts for a host with its subdomains and a path prefix.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +42,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals, and whether it passes the cutoffs certified for its language."""
     judged = quality_rules.judge(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "stratum", "leniency", "broken_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "stratum", "pooled", "leniency", "broken_rules")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +71,17 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str]] = URL_RULES) -> DataFrame:
+    """Allow or block every page, by the longest fitting rule or else by boosted trees on its URL.
+
+    The trees learn from the table ``url_labels`` if the folder has one, and else from the pages' content.
+    """
+    pages = read_input(spark, data_dir, "pages")
+    is_labelled = find_table(spark, data_dir, "url_labels")
+    labelled = read_input(spark, data_dir, "url_labels") if is_labelled else url_filter.labels_from_content(pages)
+    return url_filter.judge_urls(pages, url_filter.rule_table(spark, rules), url_filter.UrlModel.train(labelled, pages))
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix as large as the corpus in which all sources weigh nearly alike, none read over four times."""
     return mixing.mix_sources(read_input(spark, data_dir, "documents"))

@@ -1,5 +1,7 @@
 """DuckDB SQL that states what some of the queries return."""
 
+from citelake.llm.queries import URL_RULES
+
 _WORDS = r"""
 split AS (SELECT doc_id, coalesce(text, '') AS text,
                  regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -72,3 +74,17 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
        sha256(coalesce(rest, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+RULED_URLS = f"""
+WITH rules(verdict, rule) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, arg_max(rule, length(rule)) AS rule, arg_max(verdict, length(rule)) AS verdict
+FROM urls LEFT JOIN rules
+  ON ends_with('.' || host, '.' || split_part(rule, '/', 1)) AND starts_with(path, regexp_extract(rule, '/.*'))
+GROUP BY page_id, host, path
+"""

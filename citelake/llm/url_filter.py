@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from citelake import scratch
 from citelake.functions.numbers import ratio, total
-from citelake.llm.rows import one_per_id, text_or_empty
-from citelake.operators.relational import union_all
+from citelake.llm.rows import one_per_id, text_or_empty, words
+from citelake.operators.relational import union_all, with_computed
 
 # The suffixes that statistics are kept for: the part of the URL, and the pattern of its end.
 SUFFIXES = {
@@ -25,6 +25,8 @@ SUFFIXES = {
 _PRIOR_LABELS = 20
 # A training URL sees only the block rates of the other folds of hosts, or they would give its label away.
 _FOLDS = 4
+# Tags, comments, entities, and the elements that hold no content of the page's own.
+_MARKUP = r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,19 @@ class UrlModel:
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=seed)
         return cls(learner.fit(scratch.stage(training.select("features", "label"), "url-features")), suffixes, rate)
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share in the trees' decisions. One that has nearly all points to flawed labels."""
+        names = [*lexical_features(), *(f"{kind}_{value}" for kind in SUFFIXES for value in ("urls", "block_rate"))]
+        return dict(zip(names, self.trees.featureImportances.toArray().tolist())) if self.trees else {}
+
+    def evaluate(self, held_out: DataFrame, threshold: float = 0.5) -> dict[str, float | None]:
+        """``precision`` and ``recall`` of blocking on rows of ``url`` and ``blocked``; None where undefined."""
+        is_flagged = F.col("block_score") > threshold
+        caught = F.count_if(is_flagged & F.col("blocked"))
+        wholes = {"precision": F.count_if(is_flagged), "recall": F.count_if("blocked")}
+        scored = self.score(with_parts(held_out.select("url", "blocked").dropna(subset="blocked")))
+        return scored.agg(*(F.try_divide(caught, whole).alias(name) for name, whole in wholes.items())).first().asDict()
+
     def score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_score``, from 0 to 1, to rows that have the columns of :func:`with_parts`."""
         if self.trees is None:
@@ -80,7 +95,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule
     decides, then the one with the longer host, then a block. Without a rule, a score above the
     threshold blocks. A null URL, or one without ``://``, has an empty host and path and is left to the
-    model. Rows that share an id give one result, rows without one give none, and other columns are ignored.
+    model. A URL of any length counts whole. Rows that share an id give one result, rows without one give
+    none, and other columns are ignored.
     """
     urls = scratch.stage(with_parts(one_per_id(pages, "page_id", "url")), "urls")
     ruled = model.score(urls).join(_deciding_rules(urls, rules), "page_id", "left")
@@ -88,6 +104,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
     return ruled.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_score")
 
 
+def labels_from_content(
+    pages: DataFrame, min_words: int = 50, max_symbols_per_word: float = 0.1, min_distinct_share: float = 0.2
+) -> DataFrame:
+    """Each fetched ``url`` as ``blocked`` if its ``html`` shows too little text, mostly symbols or few different words.
+
+    This serves where nobody has labelled URLs: the trees then learn which ones aren't worth fetching.
+    A page without html gets a null label.
+    """
+    texts = pages.select("url", F.regexp_replace(F.col("html").cast("string"), _MARKUP, " ").alias("shown"))
+    texts = with_computed(with_computed(texts, "text", F.col("shown")), "words", words())
+    n_words, symbols = F.size("words"), F.regexp_count("text", F.lit("[#*$%|]"))
+    # Vocabulary grows more slowly than a text, so a long page need only be as varied as one of a thousand words.
+    is_repetitive = F.size(F.array_distinct("words")) < min_distinct_share * F.least(n_words, F.lit(1000))
+    is_junk = (n_words < min_words) | (symbols > max_symbols_per_word * n_words) | is_repetitive
+    return texts.select("url", F.when(F.col("text").isNotNull(), is_junk).alias("blocked"))
+
+
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """Pairs such as ``("block", "example.com/en/")`` as a table of ``verdict`` and ``rule``."""
     schema = pa.schema({"verdict": pa.string(), "rule": pa.string()})

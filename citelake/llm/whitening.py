@@ -60,12 +60,12 @@ class Whitening:
         distinct, count = table.read(points.sparkSession), table.totals["count"]
         totals = distinct.select(F.posexplode("point")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28,0)")))
         sums = [int(total) for _, total in sorted(totals.collect())]
-        mean = _mean(sums, count)
+        mean, size = _mean(sums, count), len(sums)
 
-        covariance = _covariance(distinct, count, len(mean), lambda batch: _dense(batch, len(mean)) - mean)
-        variances, axes = leading_eigenpairs(covariance, min(components, len(mean)))
+        covariance = _covariance(distinct, count, size, lambda batch: _dense(batch, size) - mean)
+        variances, axes = leading_eigenpairs(covariance, min(components, size))
         scaled = _scaled(axes, variances)[:, variances > 0]
-        reached = _covariance(distinct, count, scaled.shape[1], lambda batch: (_dense(batch, len(mean)) - mean) @ scaled)
+        reached = _covariance(distinct, count, scaled.shape[1], lambda batch: (_dense(batch, size) - mean) @ scaled)
         error = np.abs(reached - np.eye(len(reached))).max(initial=0)
         return cls(count, sums, axes, variances, float(covariance.trace()), float(error))
 

@@ -28,6 +28,7 @@ OTHERS = (
     queries.simhash_components,
     queries.temperature_mix,
     queries.archived_pages,
+    queries.url_verdicts,
 )
 
 
@@ -93,3 +94,12 @@ def test_the_mix_spends_the_corpus_size_at_the_target_entropy(results, texts):
 def test_archived_pages_match_their_html(results, data_dir):
     htmls = as_mapping(stored_rows(data_dir, "pages"), "page_id", "html")
     assert as_tuples(results.rows(queries.archived_pages)) == pages_by_hand(htmls)
+
+
+def test_rules_match_their_sql_and_the_trees_decide_the_other_urls(results, data_dir):
+    rows, expected = results.rows(queries.url_verdicts), run_sql(queries_sql.RULED_URLS, data_dir)
+    scores = as_mapping(rows, "page_id", "block_score")
+    for row in expected:
+        row["block_score"] = scores[row["page_id"]]
+        row["verdict"] = row["verdict"] or ("block" if row["block_score"] > 0.5 else "allow")
+    assert_same_rows(rows, expected)

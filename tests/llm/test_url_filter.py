@@ -1,9 +1,13 @@
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
+from citelake.llm import queries, url_filter
 from citelake.llm.url_filter import UrlModel, judge_urls, lexical_features, rule_table, with_parts
-from tests.llm.texts import awkward
+from tests.llm.texts import awkward, prose
 from tests.support import as_dicts, as_mapping, as_tuples, frame
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
@@ -68,3 +72,70 @@ def test_lexical_features_worked_out_by_hand(spark):
     expected = {"length": 30, "host_depth": 2, "path_depth": 2, "digit_ratio": 5 / 30, "host_entropy": 2}
     expected |= {"host_hyphens": 2, "parameters": 2, "parameters_with_values": 1}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
+
+
+def features_by_hand(url: str, crawl: list[str], labelled: dict[str, bool]) -> list[float]:
+    def parts(text: str) -> tuple[str, str, str]:
+        address, _, query = text.partition("#")[0].partition("?")
+        host, slash, path = address.partition("://")[2].partition("/")
+        return host.lower(), slash + path, query
+
+    def suffixes(text: str) -> list[str]:
+        host, path, _ = parts(text)
+        labels, name = host.split("."), path.rpartition("/")[2]
+        return [labels[-1], ".".join(labels[-2:]) * (len(labels) > 1), name.rpartition(".")[2] * ("." in name)]
+
+    def pieces(text: str, separator: str) -> list[str]:
+        return list(filter(None, text.split(separator)))
+
+    def entropy(text: str) -> float:
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    host, path, query = parts(url)
+    values = [*map(len, (url, host, path, query, pieces(host, "."), pieces(path, "/")))]
+    values += [sum(map(str.isdigit, text)) / max(len(text), 1) for text in (url, host)]
+    values += [host.count("-"), entropy(url), entropy(host), len(pieces(query, "&"))]
+    values += [sum(bool(re.search("=.", piece)) for piece in pieces(query, "&")), url.count("%")]
+    for kind, own in enumerate(suffixes(url)):
+        labels = [blocked for other, blocked in labelled.items() if suffixes(other)[kind] == own]
+        values.append(max(len(labels), sum(suffixes(other)[kind] == own for other in crawl)))
+        values.append((sum(labels) + 20 * sum(labelled.values()) / len(labelled)) / (len(labels) + 20))
+    return values
+
+
+def test_all_features_equal_plain_string_operations(spark):
+    odd = ["", "no scheme", "http://Solo", "http://a-b.c.test/x.y/z.PDF?a=&b==1&&c#d?e=%20", "ftp://c.test/é%41.pdf"]
+    labelled = dict(map(made_up_url, range(40))) | {odd[3]: True, "http://d.c.test/b.pdf": False}
+    crawl = odd + [made_up_url(number)[0] for number in range(30, 90)]
+    pages = frame(spark, PAGES, enumerate(crawl))
+    model = UrlModel.train(frame(spark, LABELLED, labelled.items()), pages, trees=1)
+    described = url_filter._with_features(with_parts(pages), model.suffixes, model.block_rate, url_filter._FOLDS)
+    for row in described.collect():
+        assert row["features"].toArray() == pytest.approx(features_by_hand(row["url"], crawl, labelled))
+        assert len(row["features"]) == len(model.importances())
+
+
+def test_labels_from_content_teach_the_trees_and_harmless_hyphens_are_not_blamed(spark):
+    # The junk is made up for the test: next to no text, symbols, and one phrase over and over.
+    junk = ["Not found", prose(0, 80).replace(" ", "# "), "buy now " * 90]
+
+    def page(number: int) -> tuple:
+        url, is_junk = made_up_url(number)
+        body = junk[number % 3] if is_junk else prose(number, 80)
+        html = f"<script>{prose(1, 90)}</script><p>{body}</p><!-- {'#' * 50} -->"
+        return number, url.replace("site", "city-library-" * (number % 2) + "site"), html
+
+    pages = frame(spark, f"{PAGES}, html string", [*map(page, range(900)), (900, "http://a/", None)])
+    labels = url_filter.labels_from_content(pages)
+    expected = {page(number)[1]: made_up_url(number)[1] for number in range(900)}
+    assert as_mapping(labels, "url", "blocked") == expected | {"http://a/": None}
+    model = UrlModel.train(url_filter.labels_from_content(pages.where("page_id < 600")), pages, trees=5)
+    assert min(model.evaluate(url_filter.labels_from_content(pages.where("page_id >= 600"))).values()) > 0.95
+    assert model.importances()["host_hyphens"] < 0.01
+
+
+def test_the_query_prefers_a_table_of_labelled_urls(spark, tmp_path):
+    pages = frame(spark, f"{PAGES}, html string", [(1, "http://a.example/", prose(1, 80))])
+    pages.write.parquet(str(tmp_path / "pages"))
+    frame(spark, LABELLED, [("http://b.example/", True)]).write.parquet(str(tmp_path / "url_labels"))
+    assert as_tuples(queries.url_verdicts(spark, str(tmp_path)), "verdict") == [("block",)]
