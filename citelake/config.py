@@ -29,19 +29,34 @@ class Folders:
         return cls(**{**defaults, **elsewhere})
 
 
+@dataclass(frozen=True)
+class LinkSettings:
+    """How alike two works must be to count as one paper when a DOI can't tell."""
+
+    min_title_words: int = 4
+    title_percent: int = 80
+    max_year_gap: int = 1
+
+
 @dataclass(frozen=True)
 class TopicSettings:
-    """In fitting and in assigning, a paper's topics are refined until none moves by over ``mixture_tolerance``."""
+    """In fitting and in assigning, a paper's topics are refined until none moves by over ``mixture_tolerance``.
+
+    With an ``update_decay`` below 1, later documents weigh more when a saved model learns from them. With
+    ``phrase_labels``, a fit names each topic after its most telling phrase instead of its heaviest term.
+    """
 
     enabled: bool = True
     num_topics: int = 20
     iterations: int = 50
     mixture_tolerance: float = 0.005
+    update_decay: float = 0.7
     vocabulary_size: int = 10_000
     min_doc_freq: int = 10
     max_doc_share: float = 0.6
     seed: int = 42
     filler_words: tuple[str, ...] = FILLER_WORDS
+    phrase_labels: bool = False
 
 
 @dataclass(frozen=True)
@@ -55,6 +70,16 @@ class GraphSettings:
     community_iterations: int = 10
 
 
+@dataclass(frozen=True)
+class WalkSettings:
+    """A recommendation's score may miss its exact value by ``relative_error`` of it plus ``absolute_error``."""
+
+    stop_probability: float = 0.15
+    relative_error: float = 0.02
+    absolute_error: float = 0.0001
+    seed: int = 42
+
+
 @dataclass(frozen=True)
 class TrendSettings:
     enabled: bool = True
@@ -73,16 +98,21 @@ class RankingSettings:
 
 @dataclass(frozen=True)
 class IndexSettings:
+    """A refresh leaves the index alone unless it is ``enabled``."""
+
     name: str = "works"
     stemmed: bool = True
+    enabled: bool = True
 
 
 @dataclass(frozen=True)
 class Config:
     folders: Folders
     sources: tuple[str, ...] = SOURCES
+    linking: LinkSettings = LinkSettings()
     topics: TopicSettings = TopicSettings()
     graph: GraphSettings = GraphSettings()
+    walks: WalkSettings = WalkSettings()
     trends: TrendSettings = TrendSettings()
     rankings: RankingSettings = RankingSettings()
     index: IndexSettings = IndexSettings()

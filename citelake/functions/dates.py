@@ -16,6 +16,10 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * _MICROS_PER_DAY)
+
+
 def utc_text(instant: Column | str) -> Column:
     """ISO time in UTC without a zone, and without a fraction that is zero. It sorts as time does."""
     micros = _micros_of_day(instant)

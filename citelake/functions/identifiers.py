@@ -29,6 +29,11 @@ def name_id(name: Column | str) -> Column:
     return short_hash(F.lower(F.trim(name)))
 
 
+def folded(text: Column | str) -> Column:
+    """A name as it is compared, without capitals or outer spaces; null if nothing remains."""
+    return null_if_empty(F.lower(F.trim(text)))
+
+
 def without_host(link: Column | str) -> Column:
     """An identifier without the ``http(s)://host/`` that providers put before it."""
     return F.regexp_replace(link, "^https?://[^/]+/", "")

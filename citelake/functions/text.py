@@ -22,6 +22,20 @@ def topic_tokens(column: str, min_length: int = 3) -> Column:
     return F.expr(f"filter({words}, word -> word NOT IN ({_english_stop_words()}))")
 
 
+def word_pairs(column: str, min_length: int = 3) -> Column:
+    """Every two such runs, stop words included, that only white space or hyphens part, joined by one space."""
+    spaced, word = F.regexp_replace(F.lower(column), r"[\s-]+", " "), f"[a-z0-9_]{{{min_length},}}+"
+    return F.regexp_extract_all(spaced, F.lit(f"(?<![a-z0-9_])(?=({word} {word}))"), 1)
+
+
+def is_stop_word(column: str) -> Column:
+    return F.expr(f"`{column}` IN ({_english_stop_words()})")
+
+
+def capitalised(text: Column | str) -> Column:
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)))
+
+
 @cache
 def _english_stop_words() -> str:
     return sql_strings(StopWordsRemover.loadDefaultStopWords("english"))

@@ -45,6 +45,11 @@ INPUT_TABLES = {
     "graph_requests": """
         request_id bigint, work_id string, hops int, max_nodes int, direction string, year_from int,
         year_to int, target_id string, max_depth int""",
+    "topic_requests": "request_id bigint, topic_id bigint, page int, page_size int",
+    "reading_histories": "request_id bigint, work_id string",
+    # Topic tables as another tool has published them.
+    "stored_topics": "topic_id bigint, top_terms array<struct<term: string, weight: double>>, label string",
+    "stored_work_topics": "work_id string, year int, topic_id bigint, topic_score double",
 }
 
 PUBLISHED_TABLES = {
@@ -54,7 +59,8 @@ PUBLISHED_TABLES = {
     "venues": "name string, venue_id string",
     "citations": "citing_work_id string, cited_work_id string",
     "topics": """
-        topic_id int, label string, terms array<string>, weights array<double>, top_terms array<string>""",
+        topic_id int, label string, terms array<string>, weights array<double>, top_terms array<string>,
+        paper_count bigint""",
     "work_topics": "work_id string, year int, topic_id int, topic_score double, mixture array<double>",
     "metrics": "work_id string, pagerank double, community_id string, citation_count bigint",
     "top_papers": """
@@ -78,5 +84,11 @@ TABLES = {
     **INPUT_TABLES,
     **PUBLISHED_TABLES,
     "work_references": "work_id string, referenced_works array<string>",
+    "work_links": "work_id string, source_id string, kept_work_id string, group_size bigint, doi_count bigint",
+    "citation_forecasts": """
+        work_id string, year int, past_citations bigint, last_year_citations bigint, actual_citations bigint,
+        forecast double""",
+    "vocabulary": "term string, term_index int, doc_freq bigint, occurrences bigint, idf double",
+    "topic_weights": "topic_id int, weights array<double>, tolerance double, documents bigint, last_update_id bigint",
     "quarantine": "source string, file_path string, reason string, line string",
 }

@@ -29,12 +29,12 @@ def find_table(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table with its declared schema and column order."""
+def read_table(spark: SparkSession, root: str, name: str, columns: str | None = None) -> DataFrame:
+    """Read a table with its declared schema and column order, or just some ``columns``, given with their types."""
     path = find_table(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"no table {name} in {root}")
-    schema = StructType.fromDDL(TABLES[name])
+    schema = StructType.fromDDL(columns or TABLES[name])
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
