@@ -1,7 +1,7 @@
 """The ingestion job: from provider pages to the raw zone."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -17,7 +17,7 @@ from citelake.operators.relational import union_all
 from citelake.scratch import StagedTable
 from citelake.session import in_parallel
 from citelake.sources.pages import page_records, parse_pages, stamped_records
-from citelake.sources.raw_zone import write_raw_zone
+from citelake.sources.raw_zone import content_digest, write_raw_zone
 from citelake.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
@@ -112,6 +112,21 @@ def land_pages(pages: DataFrame, raw_folder: str, source: str, also_into: Sequen
     return parsed
 
 
+def add_harvest(
+    spark: SparkSession, harvest: Mapping[str, DataFrame], raw_folder: str, name: str | None = None
+) -> None:
+    """Add each provider's stamped records to a zone that is in use, beside whatever has the same batch ids.
+
+    A batch replaces only its earlier version under the same ``name``. Without a name, a provider's records
+    are named by their content, so delivering them again changes nothing and anything else is added.
+    """
+
+    def land(source: str, records: DataFrame) -> None:
+        write_raw_zone(records, raw_folder, source, harvest=name or records.agg(content_digest(records)).first()[0])
+
+    in_parallel(spark, *(partial(land, source, records) for source, records in harvest.items()))
+
+
 def read_page_log(spark: SparkSession, raw_folder: str, source: str) -> DataFrame:
     """A row for each time that a page was processed, with its record count or its error."""
     return spark.read.schema(_PAGE_LOG).parquet(_page_log_folder(raw_folder, source))

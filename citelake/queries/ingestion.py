@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import scratch
+from citelake.functions.identifiers import null_if_empty
 from citelake.functions.numbers import total
 from citelake.operators import quality, selection
 from citelake.operators.relational import union_all
 from citelake.operators.selection import Criteria
-from citelake.plans.ingestion import IngestionRun, run_ingestion
+from citelake.plans.ingestion import IngestionRun, add_harvest, run_ingestion
 from citelake.queries.common import read_works, trial_config
 from citelake.schemas import ID_COLUMN, SOURCES
 from citelake.session import in_parallel
@@ -80,6 +81,20 @@ def write_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def append_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the pages, deliver the raw tables twice into the same zone, and count both harvests per batch id."""
+    config = trial_config(spark, harvest=data_dir)
+    run_ingestion(spark, config).raise_for_failures()
+    for _ in range(2):
+        add_harvest(spark, read_raw_tables(spark, data_dir), config.folders.raw)
+    # Only a record that was cut from a page knows that page.
+    return zone_batches(spark, config.folders.raw).agg(
+        F.count("_page_id").alias("first_records"),
+        F.count_if(F.isnull("_page_id")).alias("second_records"),
+        F.count_distinct(null_if_empty(F.col("record_id"))).alias("distinct_ids"),
+    )
+
+
 def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line's status, with the main values of those that are usable records."""
     lines = read_table(spark, data_dir, "raw_lines")
@@ -132,13 +147,15 @@ def zone_batches(spark: SparkSession, zone: str) -> GroupedData:
             "source",
             F.substring("record._ingested_at", 1, 10).alias("ingest_date"),
             F.col("record._batch_id").alias("batch_id"),
+            F.col("record")[ID_COLUMN[source]].alias("record_id"),
             F.array_size("record.authors").alias("author_slots"),
             "record.abstract",
             "record._ingested_at",
             "record._page_id",
         )
 
-    return union_all(map(records, SOURCES)).groupBy("source", "ingest_date", "batch_id")
+    parts = in_parallel(spark, *(partial(records, source) for source in SOURCES))
+    return union_all(parts).groupBy("source", "ingest_date", "batch_id")
 
 
 def _ingest(spark: SparkSession, data_dir: str, source: str | None = None) -> IngestionRun:

@@ -1,35 +1,37 @@
-"""The raw zone: harvested records as NDJSON under ``<source>/ingest_date=<date>/bundle=<id>/``.
+"""The raw zone: harvested records as NDJSON under ``<source>/ingest_date=<date>/delivery=<id>/``.
 
-A bundle holds as many batches as make a file of a useful size, so the number of folders follows the
-amount of data, not the number of batches. A small catalog remembers each batch's bundle.
+Each write is a delivery of new files, and no file is ever changed or removed. A delivery counts once
+the list of its batches is committed to a small catalog, and readers keep each batch's latest version.
+So a write that stops at any point has neither hurt another batch nor shown half of its own.
 
 The readers also accept zones with one ``.ndjson`` or ``.ndjson.gz`` file per batch, as single-machine
 harvesters write them.
 """
 
-import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from citelake import files, scratch
 from citelake.functions.dates import utc_text
 from citelake.functions.identifiers import is_missing, null_if_empty
 from citelake.functions.numbers import ratio
+from citelake.functions.text import sql_strings
 from citelake.operators.relational import union_all, with_computed
 from citelake.schemas import ID_COLUMN, PROVENANCE, RAW, SOURCES
+from citelake.session import in_parallel
+from citelake.sources.commits import CommitLog
 from citelake.sources.markup import is_one_json_value, parse_json
 
 REJECTED = ("corrupt", "no_id")
 
 # A gzipped file is read by a single task, so a large batch is written as several.
 _MAX_RECORDS_PER_FILE = 250_000
-_RECORDS_PER_BUNDLE = 100_000
 
 _BATCH = ["ingest_date", "batch"]
-_CATALOG = "ingest_date string, batch string, bundle string"
+_FOLDER = ["ingest_date", "delivery"]
+_CATALOG = "harvest string, ingest_date string, batch string, digest string, delivery string"
 
 # Paths of finished files: a harvester's own, and those together with the parts that Spark writes.
 FINISHED_NDJSON = r"\.ndjson(\.gz)?\z"
@@ -48,28 +50,49 @@ def stamp(
     )
 
 
-def write_raw_zone(records: DataFrame, root: str, source: str, compress: bool = True) -> None:
-    """Commit stamped records. Each batch among them replaces its earlier version; others stay.
+def write_raw_zone(records: DataFrame, root: str, source: str, compress: bool = True, harvest: str = "") -> None:
+    """Commit stamped records. Each batch among them replaces its earlier version in this ``harvest``; others stay.
 
-    New batches go into new bundles, and a known batch is replaced by rewriting only its own bundle.
-    Spark writes to a hidden folder and moves a bundle into place only when the whole job has succeeded.
+    Batch ids start anew each day and in each harvest, so harvests that share a zone need names of their
+    own. A batch that the zone already holds unchanged isn't written again. One writer per source is assumed.
     """
-    spark, folder, catalog = records.sparkSession, files.join(root, source), files.join(root, "catalog", source)
-    placed = _with_batch(_without_non_numbers(records))
-    plan = scratch.StagedTable(_choose_bundles(placed, catalog), "bundles", known=F.count_if("is_known"))
-    bundles = plan.read(spark)
-    # The catalog comes first, so a repeated run sends each batch to the bundle that may already hold it.
-    bundles.where("NOT is_known").drop("is_known").write.parquet(catalog, mode="append")
-    rows = placed.join(bundles.drop("is_known"), _BATCH)
-    if plan.totals["known"]:
-        rows = union_all([rows, *_other_batches(folder, bundles.where("is_known"), records.schema)])
-    (
-        rows.drop("batch")
-        .hint("rebalance", "ingest_date", "bundle")
-        .write.partitionBy("ingest_date", "bundle")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
-        .json(folder, mode="overwrite", compression="gzip" if compress else "none")
-    )
+    spark, catalog = records.sparkSession, _catalog(records.sparkSession, root, source)
+    placed, is_first = _with_batch(_without_non_numbers(records)), catalog.snapshot() is None
+    batches = placed.groupBy(F.lit(harvest).alias("harvest"), *_BATCH).agg(content_digest(records).alias("digest"))
+    if not is_first:
+        changed = batches.join(batch_versions(spark, root, source).where("is_latest"), batches.columns, "left_anti")
+        table = scratch.StagedTable(changed, "batches", rows=F.count("*"))
+        if not table.totals["rows"]:
+            return
+        batches = table.read(spark)
+        placed = placed.join(batches, _BATCH, "left_semi")
+
+    with catalog.commit(is_base=is_first) as commit:
+        delivery = F.lit(commit.folder.rpartition("/")[2])
+        rows = placed.drop("batch").hint("rebalance", "ingest_date").withColumn("delivery", delivery)
+        writer = rows.write.partitionBy(_FOLDER).option("maxRecordsPerFile", _MAX_RECORDS_PER_FILE)
+        in_parallel(
+            spark,
+            lambda: writer.json(files.join(root, source), mode="append", compression="gzip" if compress else "none"),
+            lambda: commit.write("batches", batches.withColumn("delivery", delivery)),
+        )
+    if folded := catalog.snapshot().due_for_folding():
+        with catalog.commit(folding=folded) as commit:
+            commit.write("batches", folded.rows("batches", _CATALOG))
+
+
+def content_digest(records: DataFrame) -> Column:
+    """An aggregate that is the same for the same records in any order. Repeats count."""
+    hashes = F.xxhash64(F.to_json(F.struct(*sorted(records.columns)))).cast("decimal(28,0)")
+    return F.concat_ws("/", F.count("*"), F.sum(hashes))
+
+
+def batch_versions(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Every committed version of the source's batches, with its ``delivery`` and whether it ``is_latest``."""
+    snapshot = _catalog(spark, root, source).snapshot()
+    versions = snapshot.rows("batches", _CATALOG).drop("_commit") if snapshot else spark.read.schema(_CATALOG).parquet()
+    latest = F.max("delivery").over(Window.partitionBy("harvest", *_BATCH))
+    return versions.withColumn("is_latest", F.col("delivery") == latest)
 
 
 def read_raw_zone(spark: SparkSession, root: str, source: str) -> DataFrame:
@@ -78,12 +101,22 @@ def read_raw_zone(spark: SparkSession, root: str, source: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """``file_path`` and ``line`` for the source's finished files; no rows if it was never harvested."""
-    folder = files.join(root, source)
-    if not files.exists(spark, folder):
-        return spark.range(0).select(F.lit("").alias("file_path"), F.lit("").alias("line"))
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=_FINISHED_GLOB)
-    return text.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    """``file_path``, ``line`` and ``delivery`` of the source's current records; no rows if it was never harvested.
+
+    Raises ``FileNotFoundError`` if a folder that holds a current batch has gone.
+    """
+    # The catalog is read before the files are listed, so all files of the deliveries that it names are there.
+    versions, folder = batch_versions(spark, root, source), files.join(root, source)
+    intact, partly_replaced = _live_deliveries(versions, folder)
+    text = spark.read.text(_if_present(spark, folder), recursiveFileLookup=True, pathGlobFilter=_FINISHED_GLOB)
+    lines = _with_folder(text.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")))
+    parts = [lines.where(f"delivery IN ({sql_strings(['', *intact])})")]
+    if partly_replaced:
+        batch = F.coalesce(F.get_json_object("line", "$._batch_id"), F.lit(""))
+        mixed = lines.where(f"delivery IN ({sql_strings(partly_replaced)})").withColumn("batch", batch)
+        replaced = scratch.stage(versions.where("NOT is_latest"), "replaced-batches")
+        parts.append(mixed.join(replaced, [*_FOLDER, "batch"], "left_anti"))
+    return union_all(part.select("file_path", "line", "delivery") for part in parts)
 
 
 def classify_lines(lines: DataFrame, source: str, finished: str = FINISHED_FILE) -> DataFrame:
@@ -119,14 +152,19 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 
 def stored_files(spark: SparkSession, root: str) -> DataFrame:
-    """``source``, ``file_path`` and stored ``bytes`` of every data file. No file is opened."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=_ANY_DATA_GLOB)
-    listings = [spark.range(0).selectExpr("'' AS source", "'' AS file_path", "id AS bytes")]
-    for source in SOURCES:
-        if files.exists(spark, folder := files.join(root, source)):
-            listing = reader.load(folder).select(F.lit(source), "path", "length")
-            listings.append(listing.toDF("source", "file_path", "bytes"))
-    return union_all(listings)
+    """``source``, ``file_path``, stored ``bytes`` and ``modified_at`` of every data file. No file is opened."""
+    return union_all(_listing(spark, files.join(root, name)).withColumn("source", F.lit(name)) for name in SOURCES)
+
+
+def unused_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Each ``folder`` of an unfinished delivery or of replaced batches only, for its owner to remove."""
+
+    def of_source(source: str) -> DataFrame:
+        delivered = _with_folder(_listing(spark, files.join(root, source))).where("delivery <> ''")
+        return delivered.join(batch_versions(spark, root, source).where("is_latest"), _FOLDER, "left_anti")
+
+    folder = F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")
+    return union_all(map(of_source, SOURCES)).select(folder).distinct()
 
 
 def files_of_lines(lines: DataFrame) -> DataFrame:
@@ -141,7 +179,7 @@ def files_of_lines(lines: DataFrame) -> DataFrame:
 
 def zone_stats(zone_files: DataFrame) -> DataFrame:
     """Files, partitions and size per source, from :func:`stored_files` or :func:`files_of_lines`."""
-    partition = F.regexp_replace("file_path", r"(/bundle=[^/]*/part-|/|\A)[^/]*\z", "")
+    partition = F.regexp_replace("file_path", r"(/delivery=[^/]*/part-|/|\A)[^/]*\z", "")
     line_count = [F.sum("line_count").alias("line_count")] if "line_count" in zone_files.columns else []
     totals = zone_files.groupBy("source").agg(
         F.count("*").alias("file_count"),
@@ -167,28 +205,34 @@ def _without_non_numbers(records: DataFrame) -> DataFrame:
     return records.withColumn("concepts", F.transform("concepts", finite)) if "concepts" in records.columns else records
 
 
-def _choose_bundles(placed: DataFrame, catalog: str) -> DataFrame:
-    """Each batch's ``bundle``: the catalog's if it ``is_known``, else one of as many new ones as its day needs."""
-    spark = placed.sparkSession
-    known = spark.read.schema(_CATALOG).parquet(*([catalog] if files.exists(spark, catalog) else []))
-    batches = placed.groupBy(*_BATCH).count().join(known, _BATCH, "left")
-    needed = F.ceil(F.sum("count") / _RECORDS_PER_BUNDLE).alias("needed")
-    days = placed.groupBy(*_BATCH).count().groupBy("ingest_date").agg(needed)
-    fresh = F.concat_ws("-", F.lit(uuid.uuid4().hex[:12]), F.pmod(F.xxhash64("batch"), "needed"))
-    return batches.join(days, "ingest_date").select(
-        *_BATCH, F.coalesce("bundle", fresh).alias("bundle"), F.col("bundle").isNotNull().alias("is_known")
+def _catalog(spark: SparkSession, root: str, source: str) -> CommitLog:
+    return CommitLog(spark, files.join(root, "deliveries", source))
+
+
+def _live_deliveries(versions: DataFrame, folder: str) -> tuple[list[str], list[str]]:
+    """The deliveries whose batches are all current, and those with some. Each stands for one write, of any size."""
+    stored = _with_folder(_listing(versions.sparkSession, folder)).groupBy(_FOLDER).agg(F.count("*").alias("files"))
+    lost_day = F.max(F.when(F.col("is_latest") & F.isnull("files"), F.col("ingest_date")))
+    states = versions.join(stored, _FOLDER, "left").groupBy("delivery").agg(
+        F.bool_or("is_latest").alias("is_live"), F.bool_and("is_latest").alias("is_intact"), lost_day.alias("lost_day")
     )
+    live = states.where("is_live").collect()
+    if lost := [f"ingest_date={row.lost_day}/delivery={row.delivery}" for row in live if row.lost_day]:
+        raise FileNotFoundError(f"committed records are missing from {folder}: {', '.join(lost)}")
+    return [row.delivery for row in live if row.is_intact], [row.delivery for row in live if not row.is_intact]
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=_ANY_DATA_GLOB)
+    found = reader.load(_if_present(spark, folder)).select("path", "length", "modificationTime")
+    return found.toDF("file_path", "bytes", "modified_at")
+
+
+def _if_present(spark: SparkSession, folder: str) -> list[str]:
+    return [folder] if files.exists(spark, folder) else []
 
 
-def _other_batches(folder: str, replaced: DataFrame, schema: StructType) -> list[DataFrame]:
-    """The stored records that share a bundle with the ``replaced`` batches, with all their columns."""
-    spark = replaced.sparkSession
-    bundles = replaced.select(F.format_string("ingest_date=%s/bundle=%s", "ingest_date", "bundle")).distinct().collect()
-    paths = [path for (bundle,) in bundles if files.exists(spark, path := files.join(folder, bundle))]
-    if not paths:
-        return []
-    stored_columns = spark.read.json(paths, recursiveFileLookup=True).schema
-    schema = StructType([*schema, *(column for column in stored_columns if column.name not in schema.names)])
-    bundle = F.regexp_extract("_metadata.file_path", "/bundle=([^/]*)/[^/]*$", 1)
-    stored = _with_batch(spark.read.json(paths, schema, recursiveFileLookup=True).withColumn("bundle", bundle))
-    return [scratch.stage(stored.join(replaced, _BATCH, "left_anti"), "other-batches")]
+def _with_folder(rows: DataFrame) -> DataFrame:
+    """Add the ``ingest_date`` and ``delivery`` of each ``file_path``. Both are empty for a harvester's own files."""
+    pattern = r"/ingest_date=([^/]*)/delivery=([^/]*)/[^/]*\z"
+    return rows.withColumns({name: F.regexp_extract("file_path", pattern, 1 + i) for i, name in enumerate(_FOLDER)})

@@ -1,10 +1,14 @@
 import gzip
+import shutil
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from citelake import files
 from citelake.schemas import ID_COLUMN, SOURCES
-from citelake.sources import raw_zone
+from citelake.sources import commits, raw_zone
+from citelake.sources.commits import Commit
 from citelake.sources.tables import read_table
 from tests.odd_corpus import LINES
 from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame
@@ -14,6 +18,14 @@ def pubmed(pmid: str, batch_id: str, day: int = 5) -> dict:
     return {"pmid": pmid, "_ingested_at": f"2026-01-{day:02d}T10:00:00", "_source": "pubmed", "_batch_id": batch_id}
 
 
+def write(spark, zone, records: list[dict], **options) -> None:
+    raw_zone.write_raw_zone(frame(spark, "raw_pubmed", records), str(zone), "pubmed", **options)
+
+
+def stored_ids(spark, zone) -> list[str]:
+    return sorted(pmid for (pmid,) in as_tuples(raw_zone.read_raw_zone(spark, str(zone), "pubmed"), "pmid"))
+
+
 @pytest.mark.parametrize("source", SOURCES)
 def test_records_read_back_unchanged(spark, odd_dir, tmp_path, source):
     records = read_table(spark, odd_dir, f"raw_{source}")
@@ -69,15 +81,53 @@ def test_small_batches_of_one_day_share_a_file_and_a_partition(spark, tmp_path):
     assert as_tuples(stats, "source", "file_count", "partitions") == [("pubmed", 2, 2)]
 
 
-def test_the_number_of_folders_follows_the_data_and_a_rewrite_touches_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(raw_zone, "_RECORDS_PER_BUNDLE", 1000)
-    tiny_batches = frame(spark, "raw_pubmed", [pubmed(str(number), f"b{number}") for number in range(3000)])
-    raw_zone.write_raw_zone(tiny_batches.selectExpr("*", "7L AS _page_id"), str(tmp_path), "pubmed")
-    before = set(tmp_path.rglob("part-*.json.gz"))
-    raw_zone.write_raw_zone(frame(spark, "raw_pubmed", [pubmed("new", "b0")]), str(tmp_path), "pubmed")
-    assert len(before) == 3 and len(before & set(tmp_path.rglob("part-*.json.gz"))) == 2
-    stored = as_mapping(raw_zone.read_raw_zone(spark, str(tmp_path), "pubmed"), "pmid", "_page_id")
-    assert stored == {"new": None, **{str(number): 7 for number in range(1, 3000)}}
+def test_a_rewrite_adds_only_the_batches_that_changed(spark, tmp_path):
+    records = [pubmed(str(number), f"b{number}") for number in range(3000)]
+    write(spark, tmp_path, records)
+    [first] = tmp_path.rglob("part-*.json.gz")
+    for _ in range(2):
+        write(spark, tmp_path, [*records[:0:-1], pubmed("new", "b0")])
+    [second] = set(tmp_path.rglob("part-*.json.gz")) - {first}
+    assert len(gzip.decompress(second.read_bytes()).splitlines()) == 1
+    assert stored_ids(spark, tmp_path) == sorted(["new", *map(str, range(1, 3000))])
+
+
+@pytest.mark.parametrize("owner, step", [(DataFrameWriter, "json"), (Commit, "write"), (files, "touch")])
+@pytest.mark.parametrize("is_done", [False, True])
+def test_a_rewrite_that_stops_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, owner, step, is_done):
+    write(spark, tmp_path, [pubmed("old", "a"), pubmed("other", "b"), pubmed("unnamed", None)])
+    rewrite, real_step = [pubmed("new", "a"), pubmed("next day", "a", day=6)], getattr(owner, step)
+
+    def stop(*arguments, **options):
+        if is_done:
+            real_step(*arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stop)
+        write(spark, tmp_path, rewrite)
+    before, after = ["old", "other", "unnamed"], ["new", "next day", "other", "unnamed"]
+    assert stored_ids(spark, tmp_path) == (after if (step, is_done) == ("touch", True) else before)
+    write(spark, tmp_path, rewrite)
+    assert stored_ids(spark, tmp_path) == after
+
+
+def test_a_batch_replaces_only_its_own_harvests_version_also_after_the_catalog_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_DELTAS", 2)
+    for pmid, harvest in [("1", ""), ("2", "dump"), ("3", "dump"), ("2", "dump")]:
+        write(spark, tmp_path, [pubmed(pmid, "a")] * 2, harvest=harvest)
+    assert stored_ids(spark, tmp_path) == ["1", "1", "2", "2"]
+
+
+def test_unused_folders_may_go_but_a_missing_current_one_is_an_error(spark, tmp_path):
+    write(spark, tmp_path, [pubmed("old", "a"), pubmed("kept", "a", day=6)])
+    write(spark, tmp_path, [pubmed("new", "a")])
+    [(unused,)] = as_tuples(raw_zone.unused_folders(spark, str(tmp_path)))
+    shutil.rmtree(unused.removeprefix("file:"))
+    assert stored_ids(spark, tmp_path) == ["kept", "new"]
+    shutil.rmtree(tmp_path / "pubmed" / "ingest_date=2026-01-06")
+    with pytest.raises(FileNotFoundError, match="2026-01-06"):
+        stored_ids(spark, tmp_path)
 
 
 def test_text_is_no_score_and_a_score_that_json_lacks_is_stored_as_null(spark, tmp_path):
