@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.arrays import or_empty
-from citelake.functions.identifiers import name_id, null_if_empty
+from citelake.functions.arrays import head, or_empty
+from citelake.functions.identifiers import folded, name_id
 from citelake.operators.components import connected_components
 from citelake.operators.curation import dedup_works, normalize_records
+from citelake.operators.rankings import by_total
+from citelake.operators.relational import top_k, union_all
 from citelake.scratch import stage
 
 
-def credited_slots(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The byline slots of the deduplicated works, each with its ``name``, ``orcid`` and all ``affiliations``."""
+def credited_works(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The deduplicated works with their ``credits``: each slot's ``name``, ``orcid`` and all ``affiliations``."""
 
     def credit(author: Column, source: str) -> Column:
         if source == "openalex":
@@ -25,8 +27,12 @@ def credited_slots(raw: Mapping[str, DataFrame]) -> DataFrame:
     def with_credits(source: str) -> DataFrame:
         return raw[source].withColumn("credits", F.transform("authors", lambda author: credit(author, source)))
 
-    survivors = dedup_works(normalize_records({source: with_credits(source) for source in raw}, "credits"))
-    slots = survivors.select("work_id", F.posexplode("credits").alias("position", "credit"))
+    return dedup_works(normalize_records({source: with_credits(source) for source in raw}, "credits"))
+
+
+def credited_slots(works: DataFrame) -> DataFrame:
+    """One row per byline slot of :func:`credited_works`."""
+    slots = works.select("work_id", F.posexplode("credits").alias("position", "credit"))
     return slots.select("work_id", "position", "credit.*")
 
 
@@ -41,9 +47,9 @@ def resolve_people(slots: DataFrame) -> DataFrame:
         "work_id",
         "position",
         name_id("name").alias("author_id"),
-        _comparable("name").alias("name"),
-        _comparable("orcid").alias("orcid"),
-        F.array_compact(F.transform(or_empty("affiliations"), _comparable)).alias("affiliations"),
+        folded("name").alias("name"),
+        folded("orcid").alias("orcid"),
+        F.array_compact(F.transform(or_empty("affiliations"), folded)).alias("affiliations"),
     )
     # Once written, the numbers stay the same even if a task has to run again.
     numbered = stage(numbered, "slots")
@@ -60,6 +66,28 @@ def resolve_people(slots: DataFrame) -> DataFrame:
     )
 
 
+def top_people(slots: DataFrame, people: DataFrame, metrics: DataFrame, limit: int = 500) -> DataFrame:
+    """The :func:`resolve_people` of the slots, ranked by their works' summed PageRank and again by citations.
+
+    Every slot gets its work's full credit. A person is named and affiliated as in their first slot.
+    """
+    totals = people.join(metrics, "work_id").groupBy("person_id", "paper_count", "orcid_count").agg(
+        F.sum("pagerank").alias("total_pagerank"),
+        F.sum("citation_count").alias("total_citations"),
+        F.count("*").alias("slot_count"),
+    )
+    totals = stage(totals, "totals")
+    ranked = union_all(
+        top_k(totals, [by_total(sort_by), "person_id"], limit).withColumn("sort_by", F.lit(sort_by))
+        for sort_by in ("pagerank", "citations")
+    )
+    named = slots.withColumn("person_id", F.concat_ws(":", "work_id", "position")).join(ranked, "person_id")
+    return named.select(
+        "sort_by", "person_id", "rank", "name", head("affiliations").alias("affiliation"), "total_pagerank",
+        "total_citations", "paper_count", "slot_count", "orcid_count",
+    )
+
+
 def _links(slots: DataFrame) -> DataFrame:
     """Link each slot to the first with the same evidence, which connects them all without listing their pairs."""
     by_orcid = slots.where("orcid IS NOT NULL").select("node", F.array("orcid").alias("evidence"))
@@ -67,7 +95,3 @@ def _links(slots: DataFrame) -> DataFrame:
     claims = by_orcid.union(employed.select("node", F.array("name", "affiliation")))
     firsts = claims.groupBy("evidence").agg(F.min("node").alias("first"), F.count("*").alias("slots"))
     return claims.join(stage(firsts.where("slots > 1"), "evidence"), "evidence").select("node", "first")
-
-
-def _comparable(text: Column | str) -> Column:
-    return null_if_empty(F.lower(F.trim(text)))

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,9 @@ from citelake import scratch
 from citelake.config import Config
 from citelake.functions.dates import utc_text
 from citelake.functions.identifiers import short_hash
-from citelake.operators import curation, merging
+from citelake.operators import curation, linking, merging
 from citelake.operators.relational import union_all
+from citelake.plans.ingestion import add_harvest
 from citelake.schemas import SOURCES
 from citelake.session import in_parallel
 from citelake.sources import raw_zone
@@ -51,30 +51,46 @@ def run_curation(spark: SparkSession, config: Config) -> CurationReport:
     return report
 
 
+def run_linking(spark: SparkSession, config: Config) -> dict[str, int]:
+    """Overwrite ``work_links``: for each work of the raw zone, the work that stands for its paper."""
+    with scratch.scope(spark):
+        records, _, _ = _read_zone(spark, config.folders.raw, config.sources)
+        links = linking.link_works(curation.dedup_works(records), config.linking)
+        return write_tables(spark, {"work_links": links}, config.folders.processed)
+
+
 def read_harvest(spark: SparkSession, zone: str, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:
-    """Each source's usable records in a raw zone. Unstamped ones become a batch of their own, ingested now."""
+    """Each source's usable records in a raw zone.
+
+    Unstamped ones become a batch of their own, dated by the zone's newest file so that every reading agrees.
+    """
+    finished_at = raw_zone.stored_files(spark, zone).agg(utc_text(F.max("modified_at"))).first()[0]
     stamps = {
-        "_ingested_at": F.coalesce("_ingested_at", utc_text(F.lit(datetime.now(UTC)))),
+        "_ingested_at": F.coalesce("_ingested_at", F.lit(finished_at)),
         "_batch_id": F.coalesce("_batch_id", short_hash(F.lit(zone))),
     }
     return {source: raw_zone.read_raw_zone(spark, zone, source).withColumns(stamps) for source in sources}
 
 
-def run_merge(spark: SparkSession, config: Config, harvest: Mapping[str, DataFrame]) -> MergeReport:
+def run_merge(
+    spark: SparkSession, config: Config, harvest: Mapping[str, DataFrame], harvest_name: str | None = None
+) -> MergeReport:
     """Merge each provider's raw records into the curated tables, without reading the old raw zone.
 
-    The records are added to the raw zone first, so that a later curation keeps them. The tables then
-    change all together or not at all. Merging the same harvest again changes nothing.
+    The records are first added to the raw zone by :func:`~citelake.plans.ingestion.add_harvest`, so that a
+    later curation keeps them. The tables then change all together or not at all. Merging the same
+    harvest again changes nothing. Only ``works`` must exist already; any other table that is missing is empty.
     """
     folder, tables = config.folders.processed, {}
-    stored = {name: read_table(spark, folder, name) for name in ("works", "authors", "work_authors", "citations")}
-    stored["work_references"] = read_optional_table(spark, folder, "work_references")
+    links = ("authors", "work_authors", "citations", "work_references")
+    stored = {name: read_optional_table(spark, folder, name) for name in links}
+    stored["works"] = read_table(spark, folder, "works")
     works_before = stored["works"].count()
 
     def merge() -> DataFrame:
-        landings = (partial(raw_zone.write_raw_zone, rows, config.folders.raw, name) for name, rows in harvest.items())
         survivors = curation.dedup_works(curation.normalize_records(harvest))
-        harvested, *_ = in_parallel(spark, lambda: scratch.stage(survivors, "harvested"), *landings)
+        landing = partial(add_harvest, spark, harvest, config.folders.raw, harvest_name)
+        harvested, _ = in_parallel(spark, lambda: scratch.stage(survivors, "harvested"), landing)
         outcomes = scratch.stage(merging.merge_outcomes(stored["works"], harvested), "outcomes")
         tables.update(swap_tables(spark, merging.merge_corpus(stored, harvested, outcomes), folder))
         return outcomes.select("work_id", "change")
@@ -97,6 +113,7 @@ def _read_zone(spark: SparkSession, folder: str, sources: Sequence[str]) -> tupl
         return curation.normalize(records, source, "status", "file_path", "line")
 
     counts = {source: F.count_if(is_ok & (F.col("source") == source)) for source in sources}
-    staged = scratch.StagedTable(union_all(map(normalized, sources)), "records", **counts)
+    parts = in_parallel(spark, *(partial(normalized, source) for source in sources))
+    staged = scratch.StagedTable(union_all(parts), "records", **counts)
     lines = staged.read(spark)
     return lines.where(is_ok).drop("status", "file_path", "line"), raw_zone.rejected_lines(lines), staged.totals

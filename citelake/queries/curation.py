@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import files, scratch
-from citelake.operators import curation, merging, people, quality
+from citelake.operators import curation, linking, merging, people, quality
 from citelake.operators.relational import union_all
 from citelake.plans import curation as jobs
 from citelake.queries.common import published_copy, read_works, trial_config
@@ -37,6 +37,11 @@ def duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.duplicate_members(normalize_records(spark, data_dir))
 
 
+def link_works_without_doi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each deduplicated work, the work to keep of all versions that title, authors and year tie to it."""
+    return linking.link_works(_survivors(spark, data_dir))
+
+
 def build_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors of the deduplicated works."""
     return curation.build_authors(_survivors(spark, data_dir))
@@ -86,7 +91,7 @@ def merge_harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind every byline slot of the deduplicated works, by ORCID and affiliation."""
-    return people.resolve_people(people.credited_slots(read_raw_tables(spark, data_dir)))
+    return people.resolve_people(people.credited_slots(people.credited_works(read_raw_tables(spark, data_dir))))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

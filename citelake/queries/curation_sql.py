@@ -63,6 +63,27 @@ SELECT work_id, source_id, source, title, abstract, fields, primary_field, pub_d
 FROM survivors
 """
 
+LINKED_WORKS = f"""
+WITH RECURSIVE {_RECORDS}, described AS MATERIALIZED (
+    SELECT work_id, source_id, source, ingested_at, year, {BARE_DOI} AS bare_doi,
+           list_distinct([lower(word) FOR word IN regexp_extract_all(title, '[\\pL\\p{{Nd}}]+')]) AS words,
+           [lower(trim(slot.name, ' ')) FOR slot IN authors IF trim(slot.name, ' ') <> ''] AS names
+    FROM survivors
+), links AS MATERIALIZED (
+    SELECT a.work_id AS member, b.work_id AS neighbour FROM described AS a, described AS b
+    WHERE (a.bare_doi IS NULL OR b.bare_doi IS NULL) AND abs(a.year - b.year) <= 1 AND list_has_any(a.names, b.names)
+      AND len(a.words) >= 4 AND len(b.words) >= 4
+      AND 5 * len(list_intersect(a.words, b.words)) >= 4 * len(list_distinct(a.words || b.words))
+), reached(work_id, member) AS (
+    SELECT work_id, work_id FROM described UNION SELECT work_id, neighbour FROM reached JOIN links USING (member)
+), papers AS (
+    SELECT reached.work_id, first(member ORDER BY {_PREFERENCE}) AS kept_work_id, count(*) AS group_size,
+           count(DISTINCT bare_doi) AS doi_count
+    FROM reached JOIN described ON described.work_id = member GROUP BY reached.work_id
+)
+SELECT work_id, source_id, kept_work_id, group_size, doi_count FROM described JOIN papers USING (work_id)
+"""
+
 AUTHORS = f"""
 WITH {_RECORDS}
 SELECT {_name_id("author.name")} AS author_id, author.name AS name, author.affiliation AS affiliation

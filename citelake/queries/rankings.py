@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.operators import rankings, statistics
+from citelake import scratch
+from citelake.operators import curation, people, rankings, statistics
+from citelake.operators.graph import CitationGraph
 from citelake.operators.rankings import LinkHosts
 from citelake.operators.relational import union_all
 from citelake.plans.analytics import run_aggregate_stage
 from citelake.plans.answers import PublishedCorpus
 from citelake.queries.common import published_copy, read_graph, read_works, with_published_metrics
 from citelake.queries.graph import citation_counts
-from citelake.sources.tables import read_table
+from citelake.session import in_parallel
+from citelake.sources.tables import read_raw_tables, read_table
 
 
 def top_papers(
@@ -53,6 +56,19 @@ def top_authors(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFra
     )
 
 
+def top_people(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+    """A harvest's people, told apart by ORCID and affiliation, ranked by summed PageRank and by summed citations."""
+    credited = people.credited_works(read_raw_tables(spark, data_dir))
+    works = scratch.stage(credited.select("work_id", "source_id", "referenced_works", "credits"), "works")
+    slots = people.credited_slots(works)
+    resolved, metrics = in_parallel(
+        spark,
+        lambda: people.resolve_people(slots),
+        lambda: CitationGraph(works, curation.resolve_citations(works)).influence(),
+    )
+    return people.top_people(slots, resolved, metrics, limit)
+
+
 def influence_comparison(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """PageRank beside citation counts for the most influential cited papers."""
     return rankings.influence_comparison(read_works(spark, data_dir), _influence(spark, data_dir), limit).select(

@@ -1,12 +1,15 @@
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from citelake.config import Config, Folders
 from citelake.operators import curation
 from citelake.plans.curation import read_harvest, run_curation, run_merge
+from citelake.plans.ingestion import run_ingestion
 from citelake.queries import curation_sql
 from citelake.queries.ingestion import land_raw_tables
+from citelake.sources import raw_zone
 from citelake.sources.tables import read_raw_tables, read_table, write_table
 from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame, run_sql
 
@@ -129,3 +132,19 @@ def test_a_merge_gives_the_tables_of_a_later_curation_however_often_it_runs(spar
     for again in (merge, lambda: run_curation(spark, config)):
         again()
         assert published() == merged
+
+
+def test_a_merge_keeps_every_earlier_raw_record_although_batch_ids_collide(spark, data_dir, tmp_path):
+    config, harvest = Config(Folders.under(str(tmp_path), harvest=data_dir)), read_raw_tables(spark, data_dir)
+
+    def raw_lines() -> Counter:
+        zone = (raw_zone.read_lines(spark, config.folders.raw, source) for source in config.sources)
+        return Counter(line for lines in zone for line in as_tuples(lines, "line"))
+
+    run_ingestion(spark, config)
+    write_table(frame(spark, "works", []), config.folders.processed, "works")
+    earlier = raw_lines()
+    for _ in range(2):
+        run_merge(spark, config, harvest)
+    later = raw_lines()
+    assert earlier <= later and later.total() == earlier.total() + sum(rows.count() for rows in harvest.values())
