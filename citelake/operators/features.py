@@ -16,10 +16,14 @@ from citelake.scratch import StagedTable
 MAX_IGNORED_ABSTRACT_LENGTH = 100
 
 
+def with_long_abstracts(works: DataFrame) -> DataFrame:
+    """The works that count as documents."""
+    return works.where(F.length("abstract") > MAX_IGNORED_ABSTRACT_LENGTH)
+
+
 def tokenize_abstracts(works: DataFrame) -> DataFrame:
     """The works with a long enough abstract, which is replaced by its ``tokens`` in text order."""
-    documents = works.where(F.length("abstract") > MAX_IGNORED_ABSTRACT_LENGTH)
-    return documents.withColumn("tokens", topic_tokens("abstract")).drop("abstract")
+    return with_long_abstracts(works).withColumn("tokens", topic_tokens("abstract")).drop("abstract")
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
@@ -68,16 +72,18 @@ def tfidf_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return known.select("work_id", "term", "term_count", (F.col("term_count") * F.col("idf")).alias("weight"))
 
 
-def tfidf_vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def tfidf_vectors(documents: DataFrame, vocabulary: DataFrame, precise: bool = False) -> DataFrame:
     """The same weights with one row per document: ``term_indexes`` and ``weights`` replace its ``tokens``.
 
     ``known_tokens`` counts its tokens in the vocabulary; a topic based on few deserves little trust.
     Tokens are looked up inside the task, as grouping :func:`tfidf_weights` would shuffle the corpus.
+    Weights are in single precision unless they must be ``precise``.
     """
+    sql_type, dtype = ("double", np.float64) if precise else ("float", np.float32)
     terms = vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index")
     shared = documents.sparkSession.sparkContext.broadcast((terms["term"].combine_chunks(), terms["idf"].to_numpy()))
 
-    @F.arrow_udf("known_tokens int, term_indexes array<int>, weights array<float>")
+    @F.arrow_udf(f"known_tokens int, term_indexes array<int>, weights array<{sql_type}>")
     def vector(tokens: pa.Array) -> pa.Array:
         known_terms, idf = shared.value
         indexes = pc.index_in(tokens.flatten(), known_terms)
@@ -88,7 +94,7 @@ def tfidf_vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
         fields = {
             "known_tokens": np.bincount(rows, minlength=len(tokens)).astype(np.int32),
             "term_indexes": pa.ListArray.from_arrays(offsets, cell_terms.astype(np.int32)),
-            "weights": pa.ListArray.from_arrays(offsets, (counts * idf[cell_terms]).astype(np.float32)),
+            "weights": pa.ListArray.from_arrays(offsets, (counts * idf[cell_terms]).astype(dtype)),
         }
         return pa.record_batch(fields).to_struct_array()
 

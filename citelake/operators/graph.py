@@ -63,7 +63,8 @@ class CitationGraph:
     """The corpus's edges and degrees, computed once and shared by the algorithms.
 
     ``edges`` has ``citing_work_id`` and ``cited_work_id``. ``vertices`` has every ``work_id`` with
-    its ``citation_count`` and ``out_degree``.
+    its ``citation_count`` and ``out_degree``. ``pack`` gives a column of ids the form to iterate on,
+    which sorts alike, and ``unpack`` undoes that.
     """
 
     def __init__(self, works: DataFrame, citations: DataFrame, partitioning: Partitioning = Partitioning()):
@@ -85,7 +86,7 @@ class CitationGraph:
         self.edge_count: int = self._vertices.totals["edges"] or 0
         # Iterating on numbers is up to twice as fast as on text. Ids that aren't all hashes stay text.
         as_numbers = self._vertices.totals["all_hashes"]
-        self._pack, self._unpack = (hash_to_number, number_to_hash) if as_numbers else (F.col, F.col)
+        self.pack, self.unpack = (hash_to_number, number_to_hash) if as_numbers else (F.col, F.col)
 
     def metrics(self, settings: GraphSettings = GraphSettings()) -> DataFrame:
         """``pagerank``, ``community_id`` and ``citation_count`` of every work."""
@@ -121,7 +122,7 @@ class CitationGraph:
             else:
                 inflows = self._converge(inflows, step, value, reset, tolerance)
             values = links.vertices.join(inflows, "work_id", "left").select(
-                self._unpack("work_id").alias("work_id"), value.alias("value"), "citation_count"
+                self.unpack("work_id").alias("work_id"), value.alias("value"), "citation_count"
             )
             ranks = StagedTable(values, "ranks", mean=F.avg("value"))
         pagerank = F.col("value") / (ranks.totals["mean"] or 1.0) if self.edge_count else F.lit(1.0)
@@ -151,7 +152,7 @@ class CitationGraph:
             members = links.vertices.join(labels, "work_id", "left").select(
                 "work_id", F.coalesce("label", "work_id").alias("community_id")
             )
-            result = StagedTable(members.withColumns({name: self._unpack(name) for name in members.columns}), "labels")
+            result = StagedTable(members.withColumns({name: self.unpack(name) for name in members.columns}), "labels")
         return result.read(self.spark)
 
     def _converge(self, inflows: DataFrame, step: Step, value: Column, reset: float, tolerance: float) -> DataFrame:
@@ -181,9 +182,9 @@ class CitationGraph:
         sizes, count = self._partitioning, self.edge_count * (2 if undirected else 1)
         tasks = task_count(self.spark, count, sizes.min_edges_per_task, sizes.max_edges_per_task)
         tasks = max(tasks, math.ceil(self.vertex_count / sizes.max_vertices_per_task))
-        session = tuned_session(self.spark, _loop_settings(tasks))
-        edges = self._edges.read(session).select(*map(self._pack, self.edges.columns)).toDF("work_id", "target")
-        vertices = self._vertices.read(session).withColumn("work_id", self._pack("work_id"))
+        session = tuned_session(self.spark, loop_settings(tasks))
+        edges = self._edges.read(session).select(*map(self.pack, self.edges.columns)).toDF("work_id", "target")
+        vertices = self._vertices.read(session).withColumn("work_id", self.pack("work_id"))
 
         # A hub has over a quarter of a task's edges, so there are at most four per task to broadcast.
         slice_size, hubs = max(sizes.min_edges_per_task, math.ceil(count / (4 * tasks))), None
@@ -231,7 +232,7 @@ class _Links:
         return counted.withColumn("slice", slice_no).drop("slices")
 
 
-def _loop_settings(tasks: int) -> dict[str, str]:
+def loop_settings(tasks: int) -> dict[str, str]:
     """Every iteration has the same plan, with known sizes and its skew already handled.
 
     Planning it anew at run time would only cost time and lose the shared partitioning.
