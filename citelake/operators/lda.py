@@ -5,6 +5,9 @@ and shuffles along it in every iteration. Here the documents never move. An iter
 over them against the broadcast topics, whose size is fixed by the vocabulary, and a tree sum of the
 tasks' counts. Nothing is carried over per document, so a lost task is simply run again.
 
+A fitted model can go on learning from new documents by online variational Bayes (Hoffman et al., 2010),
+which takes the same map and sum.
+
 A document is a pair of lists, ``term_indexes`` and ``weights``. The topics are a matrix with a row
 per term, in which every column sums to 1.
 """
@@ -47,15 +50,47 @@ def fit(
     tolerance: float = MIXTURE_TOLERANCE,
 ) -> np.ndarray:
     """Learn the topics from all ``vectors``, which are cached in ``tasks`` partitions meanwhile."""
-    topics = _normalized(np.random.default_rng(seed).exponential(size=(num_terms, num_topics)))
-    placed = vectors.select("term_indexes", "weights").repartition(tasks)
-    blocks = placed.mapInArrow(_pack_blocks, "width bigint, terms binary, amounts binary").persist()
+    return normalized(fit_weights(vectors, tasks, num_terms, num_topics, iterations, seed, tolerance))
+
+
+def fit_weights(
+    vectors: DataFrame, tasks: int, num_terms: int, num_topics: int, iterations: int, seed: int, tolerance: float
+) -> np.ndarray:
+    """As :func:`fit`, but each column sums to the weight in the corpus that its topic accounts for."""
+    weights = np.random.default_rng(seed).exponential(size=(num_terms, num_topics))
+    blocks = _packed(vectors, tasks).persist()
     try:
         for _ in range(iterations):
-            topics = _normalized(_expected_counts(blocks, tasks, topics, tolerance) + _TERM_SMOOTHING)
+            weights = _expected_counts(blocks, tasks, normalized(weights), tolerance) + _TERM_SMOOTHING
     finally:
         blocks.unpersist()
-    return topics
+    return weights
+
+
+def online_step(
+    weights: np.ndarray, batch: DataFrame, tasks: int, corpus_share: float, decay: float, tolerance: float
+) -> np.ndarray:
+    """Move the topics' Dirichlet ``weights`` towards those of a corpus in which all documents are like the batch.
+
+    The batch is ``corpus_share`` of the documents seen so far, itself included, and the step is that share
+    to the power ``decay``. At 1 all documents count alike; towards 0.5 the newer ones count for more.
+    """
+    topics = np.exp(digamma(weights) - digamma(weights.sum(axis=0)))
+    counts = _expected_counts(_packed(batch, tasks), tasks, topics, tolerance, variational=True)
+    step = corpus_share**decay
+    return (1 - step) * weights + step * (counts / corpus_share + _TERM_SMOOTHING)
+
+
+def digamma(values: np.ndarray) -> np.ndarray:
+    """For positive values, to nine digits: six steps of the recurrence, and then the asymptotic series."""
+    shifted = values + 6
+    square = shifted**-2
+    tail = square * (1 / 12 - square * (1 / 120 - square * (1 / 252 - square / 240)))
+    return np.log(shifted) - 0.5 / shifted - tail - sum(1 / (values + step) for step in range(6))
+
+
+def normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=0)
 
 
 def with_mixtures(vectors: DataFrame, topics: np.ndarray, tolerance: float = MIXTURE_TOLERANCE) -> DataFrame:
@@ -73,7 +108,14 @@ def with_mixtures(vectors: DataFrame, topics: np.ndarray, tolerance: float = MIX
     return vectors.withColumn("mixture", mixture("term_indexes", "weights"))
 
 
-def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray, tolerance: float) -> np.ndarray:
+def _packed(vectors: DataFrame, tasks: int) -> DataFrame:
+    placed = vectors.select("term_indexes", "weights").repartition(tasks)
+    return placed.mapInArrow(_pack_blocks, "width bigint, terms binary, amounts binary")
+
+
+def _expected_counts(
+    blocks: DataFrame, tasks: int, topics: np.ndarray, tolerance: float, variational: bool = False
+) -> np.ndarray:
     """How much of each term's weight in the corpus each topic accounts for."""
     shared = blocks.sparkSession.sparkContext.broadcast(np.ascontiguousarray(topics, np.float32))
 
@@ -81,7 +123,7 @@ def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray, toleranc
         counts = np.zeros(shared.value.T.shape)
         for terms, amounts in _unpack_blocks(batches):
             likelihoods = shared.value.take(terms, axis=0)
-            shares = _mixtures(likelihoods, amounts, tolerance)
+            shares = _mixtures(likelihoods, amounts, tolerance, variational)
             surprise = _surprise(likelihoods, amounts, shares).astype(np.float64)
             for topic_counts, topic_shares in zip(counts, shares.T.astype(np.float64)):
                 np.add.at(topic_counts, terms.ravel(), (surprise * topic_shares[:, None]).ravel())
@@ -96,10 +138,11 @@ def _expected_counts(blocks: DataFrame, tasks: int, topics: np.ndarray, toleranc
     return totals.reshape(topics.T.shape).T * topics
 
 
-def _mixtures(likelihoods: np.ndarray, amounts: np.ndarray, tolerance: float) -> np.ndarray:
+def _mixtures(likelihoods: np.ndarray, amounts: np.ndarray, tolerance: float, variational: bool = False) -> np.ndarray:
     """Each document's topic probabilities, given its terms' likelihood under each topic.
 
     Every document stops on its own, so the result doesn't depend on which others share its block.
+    The ``variational`` form uses each topic's geometric mean under the posterior instead of its mean.
     """
     documents, _, num_topics = likelihoods.shape
     mixtures = np.full((documents, num_topics), 1 / num_topics, likelihoods.dtype)
@@ -107,6 +150,7 @@ def _mixtures(likelihoods: np.ndarray, amounts: np.ndarray, tolerance: float) ->
     while len(rows):
         support = (_surprise(likelihoods, amounts, shares)[:, None, :] @ likelihoods)[:, 0]
         weights = shares * support + _DOCUMENT_SMOOTHING / num_topics
+        weights = np.exp(digamma(weights)) if variational else weights
         step = (weights / weights.sum(axis=1, keepdims=True) - shares) * moving[:, None]
         shares, moving = shares + step, (np.abs(step) > max(tolerance, _LEAST_TOLERANCE)).any(axis=1)
         # Setting the settled documents aside takes a copy, which pays once they are the majority.
@@ -122,10 +166,6 @@ def _surprise(likelihoods: np.ndarray, amounts: np.ndarray, shares: np.ndarray)
     return amounts / (likelihoods @ shares[:, :, None])[:, :, 0]
 
 
-def _normalized(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=0)
-
-
 def _blocks(term_indexes: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Non-empty documents of similar length, as row numbers and matrices padded with zero weight."""
     lengths = term_indexes.value_lengths().fill_null(0).to_numpy()

@@ -3,43 +3,51 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake import files
 from citelake.config import TopicSettings
 from citelake.functions.arrays import collect_in_order, head, or_empty
+from citelake.functions.text import capitalised
 from citelake.functions.wordlists import FILLER_WORDS
 from citelake.operators import lda, trends
 from citelake.operators.features import build_vocabulary, tfidf_vectors, tokenize_abstracts
-from citelake.operators.relational import top_k_per_group, with_group_size
+from citelake.operators.relational import top_k_per_group, with_group_size, with_rank
 from citelake.scratch import StagedTable, stage
 from citelake.session import task_count
+from citelake.sources.tables import find_table, read_table, swap_tables
 
 log = logging.getLogger(__name__)
 
 TERMS_PER_TOPIC = 15
+PAGE_SIZE = 20
+MAX_PAGE_SIZE = 100
 
-_VOCABULARY = "term string, term_index int, doc_freq bigint, occurrences bigint, idf double"
-_TOPICS = "topic_id int, probabilities array<double>"
 _MIN_TOKENS_PER_TASK = 100_000
 _MAX_TOKENS_PER_TASK = 20_000_000
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A ``vocabulary`` with its document frequencies, and every term's probability under every topic.
+    """A ``vocabulary`` with its document frequencies, and every term's weight under every topic.
 
-    Both have a size that the settings fix, whatever the size of the corpus.
+    Both have a size that the settings fix, whatever the size of the corpus. The model has learned
+    from so many ``documents``, among them the updates up to ``last_update_id``.
     """
 
     vocabulary: DataFrame
-    probabilities: np.ndarray
+    weights: np.ndarray
+    documents: int
     tolerance: float = lda.MIXTURE_TOLERANCE
+    last_update_id: int | None = None
+
+    @property
+    def probabilities(self) -> np.ndarray:
+        return lda.normalized(self.weights)
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Each tokenised document's ``mixture`` of topics, the most probable one and its ``known_tokens``."""
@@ -51,8 +59,8 @@ class TopicModel:
 
     def topics(self, filler_words: Sequence[str] = FILLER_WORDS) -> DataFrame:
         """One row per topic with its heaviest ``terms``, their ``weights`` and a readable ``label``."""
-        rows = self._topic_rows()
-        weights = rows.select("topic_id", F.posexplode("probabilities").alias("term_index", "weight"))
+        rows = self._topic_rows(self.probabilities)
+        weights = rows.select("topic_id", F.posexplode("weights").alias("term_index", "weight"))
         heaviest = (
             top_k_per_group(weights, ["topic_id"], [F.desc("weight"), "term_index"], TERMS_PER_TOPIC)
             .join(self.vocabulary, "term_index")
@@ -62,23 +70,57 @@ class TopicModel:
         lists = {"terms": or_empty("heaviest.term"), "weights": or_empty("heaviest.weight")}
         return label_topics(rows.join(heaviest, "topic_id", "left").withColumns(lists), filler_words)
 
+    def updated(self, documents: DataFrame, decay: float = 0.7, batch_size: int = 1_000_000) -> "TopicModel":
+        """The model after learning from further tokenised documents, without reading the earlier ones.
+
+        Every document is in exactly one batch, and each batch is one :func:`~citelake.operators.lda.online_step`.
+        Topics keep their ids, and the vocabulary stays as it is.
+        """
+        if not 0.5 < decay <= 1:
+            raise ValueError("decay must be above 0.5 and at most 1")
+        spark, weights, seen = documents.sparkSession, self.weights, self.documents
+        known = tfidf_vectors(documents, self.vocabulary).where("known_tokens > 0")
+        table = StagedTable(known, "vectors", documents=F.count("*"))
+        batch = F.pmod(F.crc32("work_id"), F.lit(max(1, math.ceil(table.totals["documents"] / batch_size))))
+        batched = table.read(spark).withColumn("batch", batch)
+        vectors = stage(batched.hint("rebalance", "batch").sortWithinPartitions("batch"), "batches")
+        for number, size, tokens in sorted(vectors.groupBy("batch").agg(F.count("*"), F.sum("known_tokens")).collect()):
+            seen += size
+            tasks = task_count(spark, tokens, _MIN_TOKENS_PER_TASK, _MAX_TOKENS_PER_TASK)
+            own = vectors.where(F.col("batch") == number)
+            weights = lda.online_step(weights, own, tasks, size / seen, decay, self.tolerance)
+        return replace(self, weights=weights, documents=seen)
+
+    def drift(self, earlier: "TopicModel") -> DataFrame:
+        """Each topic's Hellinger distance from its earlier self, 0 to 1, and the nearest earlier topic."""
+        overlaps = np.sqrt(self.probabilities).T @ np.sqrt(earlier.probabilities)
+        distances = np.linalg.norm(np.sqrt(self.probabilities) - np.sqrt(earlier.probabilities), axis=0) / math.sqrt(2)
+        rows = pa.table({"topic_id": range(len(distances)), "drift": distances, "nearest_topic_id": overlaps.argmax(1)})
+        return self.vocabulary.sparkSession.createDataFrame(rows, "topic_id int, drift double, nearest_topic_id int")
+
     def save(self, folder: str) -> None:
-        """Store the model as two Parquet tables, replacing an earlier one."""
-        self.vocabulary.write.parquet(files.join(folder, "vocabulary"), mode="overwrite")
-        rows = self._topic_rows().withColumn("tolerance", F.lit(float(self.tolerance)))
-        rows.write.parquet(files.join(folder, "topics"), mode="overwrite")
+        """Store the model as two Parquet tables, which replace those of an earlier one together or not at all."""
+        state = {
+            "tolerance": F.lit(float(self.tolerance)),
+            "documents": F.lit(self.documents).cast("bigint"),
+            "last_update_id": F.lit(self.last_update_id).cast("bigint"),
+        }
+        tables = {"vocabulary": self.vocabulary, "topic_weights": self._topic_rows(self.weights).withColumns(state)}
+        swap_tables(self.vocabulary.sparkSession, tables, folder)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return find_table(spark, folder, "topic_weights") is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
-        saved = spark.read.schema(f"{_TOPICS}, tolerance double").parquet(files.join(folder, "topics"))
-        rows = saved.toArrow().sort_by("topic_id")
-        vocabulary = spark.read.schema(_VOCABULARY).parquet(files.join(folder, "vocabulary"))
-        return cls(vocabulary, np.column_stack(rows["probabilities"].to_numpy()), rows["tolerance"][0].as_py())
+        rows = read_table(spark, folder, "topic_weights").toArrow().sort_by("topic_id")
+        state = {name: rows[name][0].as_py() for name in ("tolerance", "documents", "last_update_id")}
+        return cls(read_table(spark, folder, "vocabulary"), np.column_stack(rows["weights"].to_numpy()), **state)
 
-    def _topic_rows(self) -> DataFrame:
-        columns = list(self.probabilities.T)
-        rows = pa.table({"topic_id": range(len(columns)), "probabilities": columns})
-        return self.vocabulary.sparkSession.createDataFrame(rows, _TOPICS)
+    def _topic_rows(self, weights: np.ndarray) -> DataFrame:
+        rows = pa.table({"topic_id": range(weights.shape[1]), "weights": list(weights.T)})
+        return self.vocabulary.sparkSession.createDataFrame(rows, "topic_id int, weights array<double>")
 
 
 @dataclass(frozen=True)
@@ -110,13 +152,13 @@ def fit_topics(works: DataFrame, settings: TopicSettings = TopicSettings()) -> T
     vectors = stage(tfidf_vectors(documents, vocabulary), "vectors")
     if num_terms:
         tasks = task_count(spark, corpus.totals["tokens"], _MIN_TOKENS_PER_TASK, _MAX_TOKENS_PER_TASK)
-        probabilities = lda.fit(
+        weights = lda.fit_weights(
             vectors, tasks, num_terms, num_topics, settings.iterations, settings.seed, settings.mixture_tolerance
         )
     else:
         log.warning("no term is common enough for the vocabulary: no topics are learned")
-        probabilities = np.zeros((0, num_topics))
-    model = TopicModel(vocabulary, probabilities, settings.mixture_tolerance)
+        weights = np.zeros((0, num_topics))
+    model = TopicModel(vocabulary, weights, size, settings.mixture_tolerance)
     return TopicFit(model, documents, model.assign_vectors(vectors))
 
 
@@ -130,8 +172,7 @@ def dominant_topics(mixtures: DataFrame) -> DataFrame:
 def label_topics(topics: DataFrame, filler_words: Sequence[str] = FILLER_WORDS) -> DataFrame:
     """Name each topic after its heaviest term that is neither filler nor very short."""
     telling = F.filter("terms", lambda term: (F.length(term) > 3) & ~term.isin(*filler_words))
-    first = head("top_terms")
-    label = F.concat(F.upper(F.substring(first, 1, 1)), F.substr(first, F.lit(2)))
+    label = capitalised(head("top_terms"))
     return (
         topics.withColumn("top_terms", F.when(F.size(telling) > 0, telling).otherwise(F.slice("terms", 1, 3)))
         .withColumn("label", F.coalesce(label, F.lit("Unknown Topic")))
@@ -142,10 +183,10 @@ def label_topics(topics: DataFrame, filler_words: Sequence[str] = FILLER_WORDS)
 def topic_catalog(topics: DataFrame, work_topics: DataFrame) -> DataFrame:
     """The topics with the number of works that each dominates, possibly 0."""
     counts = work_topics.groupBy("topic_id").agg(F.count("*").alias("paper_count"))
-    return topics.join(counts, "topic_id", "left").fillna({"paper_count": 0})
+    return topics.drop("paper_count").join(counts, "topic_id", "left").fillna({"paper_count": 0})
 
 
-def topic_papers(works: DataFrame, work_topics: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame:
+def topic_papers(works: DataFrame, work_topics: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page of every topic's works, those that fit it best first."""
     scores = work_topics.select("work_id", "topic_id", "topic_score")
     ranked = top_k_per_group(scores, ["topic_id"], [F.desc("topic_score"), "work_id"], page * page_size)
@@ -155,6 +196,35 @@ def topic_papers(works: DataFrame, work_topics: DataFrame, page: int = 1, page_s
     )
 
 
+def topic_pages(topics: DataFrame, work_topics: DataFrame, works: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request with its topic's ``label``, the ``total`` of its works, and a page of them as ``papers``.
+
+    The ``status`` is ``invalid`` for an impossible page or size, ``not_found`` for an unknown topic, and
+    else ``ok``. Each requested topic is ranked once, over many tasks, and a page is a join on its ranks.
+    So the last page of the largest topic costs no more than the first.
+    """
+    is_valid = (F.col("page") >= 1) & F.col("page_size").between(1, MAX_PAGE_SIZE)
+    status = F.when(~is_valid, "invalid").when(F.isnull("topic"), "not_found").otherwise("ok")
+    asked = requests.select("request_id", "topic_id", "page", "page_size").fillna({"page": 1, "page_size": PAGE_SIZE})
+    known = topics.select("topic_id", F.struct("label").alias("topic"))
+    asked, is_ok = asked.join(known, "topic_id", "left").withColumn("status", status), F.col("status") == "ok"
+    last_rank = F.col("page").cast("bigint") * F.col("page_size")
+    ranks = F.explode(F.sequence(last_rank - F.col("page_size") + 1, last_rank)).alias("rank")
+    places = stage(asked.where(is_ok).select("request_id", "topic_id", ranks), "places")
+
+    assigned = work_topics.select("work_id", "topic_id", "topic_score").join(places, "topic_id", "left_semi")
+    members = stage(assigned.join(works, "work_id", "left_semi"), "members")
+    ranked = with_rank(members, ["topic_id"], [F.desc("topic_score"), "work_id"])
+    listed = works.join(stage(ranked.join(places, ["topic_id", "rank"]), "listed"), "work_id")
+    papers = collect_in_order("rank", "work_id", "title", "year", "primary_field", "topic_score").alias("papers")
+    answers = {"label": F.col("topic.label"), "total": F.zeroifnull("count"), "papers": or_empty("papers")}
+    return (
+        asked.join(members.groupBy("topic_id").count(), "topic_id", "left")
+        .join(listed.groupBy("request_id").agg(papers), "request_id", "left")
+        .select("request_id", "topic_id", "status", *(F.when(is_ok, own).alias(name) for name, own in answers.items()))
+    )
+
+
 def topic_details(
     topics: DataFrame,
     work_topics: DataFrame,

@@ -4,24 +4,24 @@ Every stage overwrites its tables in one folder and returns what it wrote, as ro
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import files, scratch
 from citelake.config import Config, GraphSettings, RankingSettings, TopicSettings, TrendSettings
-from citelake.operators import rankings, statistics, trends
-from citelake.operators.features import tokenize_abstracts
+from citelake.operators import phrases, rankings, statistics, trends
+from citelake.operators.features import tokenize_abstracts, with_long_abstracts
+from citelake.operators.forecasting import forecast_citations
 from citelake.operators.graph import CitationGraph
 from citelake.operators.indexing import latest_updates
-from citelake.operators.topics import TopicModel, fit_topics
+from citelake.operators.topics import TopicModel, fit_topics, topic_catalog
 from citelake.session import in_parallel
-from citelake.sources.tables import read_spread, read_table, write_tables
+from citelake.sources.tables import read_spread, read_table, swap_tables, write_tables
 
 log = logging.getLogger(__name__)
 
-_MODEL_FOLDER = "topic_model"
-
 
 def run_analytics(spark: SparkSession, config: Config) -> dict[str, int]:
     """Run the enabled stages. Trends need topics and rankings need the graph; the two run side by side."""
@@ -49,21 +49,81 @@ def run_graph_and_aggregates(spark: SparkSession, config: Config) -> dict[str, i
     return written | run_aggregate_stage(spark, processed, metrics, folder, config.rankings)
 
 
+def model_folder(folder: str) -> str:
+    """Where the topic stage saves its model, within the analytics folder."""
+    return files.join(folder, "topic_model")
+
+
 def run_topic_stage(works: DataFrame, folder: str, settings: TopicSettings = TopicSettings()) -> dict[str, int]:
     """Fit one model, save it, and write ``topics`` and ``work_topics`` from it."""
-    fit = fit_topics(works, settings)
-    tables = {"topics": fit.model.topics(settings.filler_words), "work_topics": fit.work_topics}
-    written, _ = in_parallel(
-        works.sparkSession,
-        lambda: write_tables(works.sparkSession, tables, folder),
-        lambda: fit.model.save(files.join(folder, _MODEL_FOLDER)),
+    spark, fit = works.sparkSession, fit_topics(works, settings)
+    written, described, _ = in_parallel(
+        spark,
+        lambda: write_tables(spark, {"work_topics": fit.work_topics}, folder),
+        lambda: scratch.stage(fit.model.topics(settings.filler_words), "topics"),
+        lambda: fit.model.save(model_folder(folder)),
     )
-    return written
+    work_topics = read_table(spark, folder, "work_topics")
+    if settings.phrase_labels:
+        telling = phrases.topic_phrases(works, work_topics, limit=1, filler_words=settings.filler_words)
+        described = phrases.with_phrase_labels(described, telling)
+    return write_tables(spark, {"topics": topic_catalog(described, work_topics)}, folder) | written
+
+
+def refresh_topics(spark: SparkSession, config: Config, outcomes: DataFrame) -> dict[str, int]:
+    """Bring assignments, paper counts and trends into line with a merge's ``outcomes``, if a model is saved.
+
+    Kept works keep their topic; all other documents get one from the model, which stays as it is. Only
+    their abstracts are tokenised, and the tables change all together or not at all.
+    """
+    folder = config.folders.analytics
+    if not TopicModel.is_saved(spark, model_folder(folder)):
+        return {}
+    works = read_table(spark, config.folders.processed, "works").select("work_id", "year", "abstract")
+    documents = scratch.stage(with_long_abstracts(works).drop("abstract"), "documents")
+    kept = documents.join(outcomes.where(F.col("change") == "kept"), "work_id", "left_semi")
+    lasting = read_table(spark, folder, "work_topics").drop("year").join(kept, "work_id")
+    pending = scratch.stage(documents.join(lasting, "work_id", "left_anti"), "pending")
+    model = TopicModel.load(spark, model_folder(folder))
+    assigned = model.assign(tokenize_abstracts(works.join(pending, "work_id", "left_semi")))
+
+    work_topics = scratch.stage(lasting.union(assigned.select(*lasting.columns)), "work-topics")
+    topics = read_table(spark, folder, "topics")
+    tables = {"topics": topic_catalog(topics, work_topics), "work_topics": work_topics}
+    if config.trends.enabled:
+        tables |= _trend_tables(topics, work_topics, config.trends)
+    return swap_tables(spark, tables, folder)
+
+
+def run_model_update(updates: DataFrame, folder: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
+    """Let the saved model learn from the latest version of each updated work, and renew the terms in ``topics``.
+
+    Ids and labels stay, so assignments and trends remain valid. Returns the topics with their drift and the
+    label that a fit would now suggest. The model remembers the highest ``update_id`` that it has seen and
+    skips those up to it, so running this again changes nothing.
+    """
+    spark = updates.sparkSession
+
+    def update() -> DataFrame:
+        earlier, stored = TopicModel.load(spark, model_folder(folder)), read_table(spark, folder, "topics")
+        seen = earlier.last_update_id
+        unseen = updates if seen is None else updates.where(F.col("update_id") > seen)
+        last_update_id = unseen.agg(F.coalesce(F.max("update_id"), F.lit(seen))).first()[0]
+        documents = tokenize_abstracts(latest_updates(unseen).select("work_id", "abstract"))
+        model = replace(earlier.updated(documents, settings.update_decay), last_update_id=last_update_id)
+        renewed = model.topics(settings.filler_words).withColumnRenamed("label", "suggested_label")
+        described = scratch.stage(stored.select("topic_id", "label", "paper_count").join(renewed, "topic_id"), "topics")
+        model.save(model_folder(folder))
+        swap_tables(spark, {"topics": described}, folder)
+        new_documents = F.lit(model.documents - earlier.documents).cast("bigint")
+        return described.join(model.drift(earlier), "topic_id").withColumn("new_documents", new_documents)
+
+    return scratch.stage_result(spark, "topics", update)
 
 
 def assign_updates(updates: DataFrame, folder: str) -> DataFrame:
     """Topics for the latest version of each updated work, from the saved model, which stays as it is."""
-    model = TopicModel.load(updates.sparkSession, files.join(folder, _MODEL_FOLDER))
+    model = TopicModel.load(updates.sparkSession, model_folder(folder))
     documents = tokenize_abstracts(latest_updates(updates).select("work_id", "update_id", "year", "abstract"))
     assigned = model.assign(documents)
     return assigned.select("work_id", "update_id", "year", "known_tokens", "topic_id", "topic_score", "mixture")
@@ -80,15 +140,19 @@ def run_graph_stage(
 
 def run_trend_stage(spark: SparkSession, folder: str, settings: TrendSettings = TrendSettings()) -> dict[str, int]:
     """Write ``topic_trends`` and ``emerging_topics`` from the topic tables in the folder."""
-    labels = read_table(spark, folder, "topics").select(F.col("topic_id").alias("topic"), "label")
-    shares = trends.topic_trends(trends.by_learned_topic(read_table(spark, folder, "work_topics")))
-    series = scratch.checkpoint(shares.join(labels, "topic"))
-    emerging = trends.emerging_topics(series, "label", settings, limit=labels.count(), rounded=False)
-    tables = {
-        "topic_trends": series.withColumnRenamed("topic", "topic_id"),
-        "emerging_topics": emerging.withColumnRenamed("topic", "topic_id"),
-    }
-    return write_tables(spark, tables, folder)
+    learned = (read_table(spark, folder, name) for name in ("topics", "work_topics"))
+    return write_tables(spark, _trend_tables(*learned, settings), folder)
+
+
+def run_forecast(spark: SparkSession, config: Config, year: int) -> dict[str, float | None]:
+    """Write ``citation_forecasts`` for a year, and return the errors if the corpus already covers it."""
+    works, citations = (read_table(spark, config.folders.processed, name) for name in ("works", "citations"))
+    with scratch.scope(spark):
+        forecast = forecast_citations(works, citations, year)
+        write_tables(spark, {"citation_forecasts": forecast.rows}, config.folders.analytics)
+        errors = forecast.errors()
+    log.info("mean squared log errors of the citation estimates for %d: %s", year, errors)
+    return errors
 
 
 def run_aggregate_stage(
@@ -110,3 +174,13 @@ def run_aggregate_stage(
         tables["top_papers"] = rankings.top_papers(works, metrics, limit=settings.top_papers, titled_only=False)
         tables["top_authors"] = rankings.top_authors(authors, bylines, metrics, limit=settings.top_authors)
     return write_tables(spark, tables, folder)
+
+
+def _trend_tables(topics: DataFrame, work_topics: DataFrame, settings: TrendSettings) -> dict[str, DataFrame]:
+    labels = topics.select(F.col("topic_id").alias("topic"), "label")
+    series = scratch.checkpoint(trends.topic_trends(trends.by_learned_topic(work_topics)).join(labels, "topic"))
+    emerging = trends.emerging_topics(series, "label", settings, limit=labels.count(), rounded=False)
+    return {
+        "topic_trends": series.withColumnRenamed("topic", "topic_id"),
+        "emerging_topics": emerging.withColumnRenamed("topic", "topic_id"),
+    }

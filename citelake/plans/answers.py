@@ -1,13 +1,14 @@
 """Answers from the tables that the curation and analytics jobs have published. No metric or model is computed."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import scratch
-from citelake.config import Folders
-from citelake.operators import exploration, rankings, topics
+from citelake.config import Folders, TopicSettings, WalkSettings
+from citelake.operators import exploration, rankings, recommendation, similarity, topics
 from citelake.operators.rankings import LinkHosts
 from citelake.operators.relational import union_all
 from citelake.session import in_parallel
@@ -75,12 +76,31 @@ class PublishedCorpus:
         )
 
     def topic_catalog(self) -> DataFrame:
-        return topics.topic_catalog(self._learned("topics"), self._learned("work_topics"))
+        return topics.topic_catalog(self._learned("topics"), self._assigned())
+
+    def topic_pages(self, requests: DataFrame) -> DataFrame:
+        """Each topic request's status and page of papers. Any tables with ids, labels and scores will do."""
+        labels = self._learned("topics", "topic_id bigint, label string")
+        scores = self._learned("work_topics", "work_id string, topic_id bigint, topic_score double")
+        answer = partial(topics.topic_pages, labels, scores, self.works, requests)
+        return scratch.stage_result(self.spark, "topic-pages", answer)
 
     def topic_papers(self, topic_id: int, page: int = 1, page_size: int = 20) -> DataFrame:
         """A page of the papers that fit a topic best."""
-        assigned = self._learned("work_topics").where(F.col("topic_id") == topic_id)
-        return topics.topic_papers(self.works, assigned.join(self.works, "work_id", "left_semi"), page, page_size)
+        return topics.topic_papers(self.works, self._assigned().where(F.col("topic_id") == topic_id), page, page_size)
+
+    def recommend(self, histories: DataFrame, limit: int = 20, settings: WalkSettings = WalkSettings()) -> DataFrame:
+        """Papers to read next, for rows of ``request_id`` and a ``work_id`` that has been read."""
+        answer = partial(recommendation.recommend, self.works, self._citations(), histories, limit, settings)
+        return scratch.stage_result(self.spark, "recommendations", answer)
+
+    def similar(self, requests: DataFrame, limit: int = 20, settings: TopicSettings = TopicSettings()) -> DataFrame:
+        """The papers whose abstracts are most like that of each request's ``work_id``."""
+        answer = partial(similarity.similar_papers, self.works, requests, limit, settings)
+        return scratch.stage_result(self.spark, "similar-papers", answer)
+
+    def _assigned(self) -> DataFrame:
+        return self._learned("work_topics").join(self.works, "work_id", "left_semi")
 
     def _members(self) -> DataFrame:
         """Metrics may be older than the works, and name some that a merge has displaced since."""
@@ -89,5 +109,5 @@ class PublishedCorpus:
     def _citations(self) -> DataFrame:
         return read_table(self.spark, self.folders.processed, "citations")
 
-    def _learned(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.folders.analytics, table)
+    def _learned(self, table: str, columns: str | None = None) -> DataFrame:
+        return read_table(self.spark, self.folders.analytics, table, columns)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citelake import scratch
 from citelake.config import Config
-from citelake.plans.analytics import run_graph_and_aggregates
+from citelake.plans.analytics import refresh_topics, run_graph_and_aggregates
 from citelake.plans.curation import MergeReport, run_merge
 from citelake.plans.search import run_index_refresh
+from citelake.session import in_parallel
 
 
 @dataclass(frozen=True)
@@ -18,15 +19,23 @@ class RefreshReport:
 
     merge: MergeReport
     analytics: dict[str, int]
-    documents: int
+    documents: int | None
 
 
-def run_refresh(spark: SparkSession, config: Config, harvest: Mapping[str, DataFrame]) -> RefreshReport:
-    """Merge each provider's raw records, then renew metrics, aggregates and index. The first failure stops it.
+def run_refresh(
+    spark: SparkSession, config: Config, harvest: Mapping[str, DataFrame], harvest_name: str | None = None
+) -> RefreshReport:
+    """Merge each provider's raw records, then renew metrics, aggregates, topic tables and index.
 
-    Running it again finishes an interrupted refresh. The topic model stays as it is.
+    The first failure stops it, and running it again finishes the work. Topics come from the saved model,
+    if there is one; nothing is fitted.
     """
-    merge = run_merge(spark, config, harvest)
+    merge = run_merge(spark, config, harvest, harvest_name)
     with scratch.scope(spark):
-        analytics = run_graph_and_aggregates(spark, config)
-    return RefreshReport(merge, analytics, run_index_refresh(spark, config))
+        from_graph, from_texts = in_parallel(
+            spark,
+            lambda: run_graph_and_aggregates(spark, config),
+            lambda: refresh_topics(spark, config, merge.outcomes),
+        )
+    documents = run_index_refresh(spark, config) if config.index.enabled else None
+    return RefreshReport(merge, from_graph | from_texts, documents)

@@ -1,18 +1,21 @@
 """Jobs that span several stages."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import scratch
+from citelake.config import GraphSettings, IndexSettings
 from citelake.functions.arrays import or_empty
-from citelake.operators import curation, rankings
+from citelake.operators import curation, features, rankings
 from citelake.operators.graph import CitationGraph
 from citelake.plans import analytics
 from citelake.plans.rebuild import run_rebuild
 from citelake.plans.refresh import run_refresh
 from citelake.plans.search import run_indexing
 from citelake.queries.common import open_index, published_copy, trial_config
-from citelake.sources.tables import read_raw_tables, read_table
+from citelake.sources.tables import read_raw_tables, read_spread, read_table
 
 
 def harvest_top_papers(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
@@ -66,3 +69,29 @@ def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("before.pagerank").alias("previous_pagerank"),
         F.col("before.citation_count").alias("previous_citation_count"),
     )
+
+
+def refresh_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the works and their topics, refresh them with the raw tables, and give each document's topic figures."""
+    only_topics = {"graph": GraphSettings(enabled=False), "index": IndexSettings(enabled=False)}
+    config = dataclasses.replace(published_copy(spark, data_dir, ("works",)), **only_topics)
+    folder = config.folders.analytics
+    analytics.run_topic_stage(read_spread(spark, data_dir, "works"), folder)
+    previous = read_table(spark, folder, "work_topics").select("work_id", F.col("topic_id").alias("previous_topic_id"))
+    previous = scratch.stage(previous, "previous-topics")
+
+    outcomes = run_refresh(spark, config, read_raw_tables(spark, data_dir)).merge.outcomes
+    documents = features.tokenize_abstracts(read_table(spark, config.folders.processed, "works"))
+    vectors = features.tfidf_vectors(documents, read_table(spark, analytics.model_folder(folder), "vocabulary"))
+    return (
+        read_table(spark, folder, "work_topics")
+        .join(outcomes, "work_id")
+        .join(vectors.select("work_id", "known_tokens"), "work_id")
+        .join(previous, "work_id", "left")
+        .join(read_table(spark, folder, "topics").withColumnRenamed("paper_count", "topic_size"), "topic_id")
+        .join(read_table(spark, folder, "topic_trends").drop("label"), ["year", "topic_id"], "left")
+        .select(
+            "work_id", "change", "year", "known_tokens", "previous_topic_id", "topic_id", "topic_score", "label",
+            "topic_size", "total_papers", "paper_count", "topic_share",
+        )
+    )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake import scratch
-from citelake.operators import features, topics
+from citelake import files, scratch
+from citelake.operators import features, phrases, topics
 from citelake.plans import analytics
-from citelake.queries.common import read_works
+from citelake.plans.answers import PublishedCorpus
+from citelake.queries.common import read_works, trial_config
 from citelake.sources.tables import read_spread, read_table
 
 
@@ -43,6 +44,19 @@ def topic_papers(spark: SparkSession, data_dir: str, page: int = 1, page_size: i
     return topics.topic_papers(read_works(spark, data_dir), work_topics, page, page_size)
 
 
+def topic_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored topic tables, then answer each topic request from them with a page of papers."""
+    folders = trial_config(spark, processed=data_dir).folders
+    for name in ("topics", "work_topics"):
+        read_table(spark, data_dir, f"stored_{name}").write.parquet(files.join(folders.analytics, name))
+    return PublishedCorpus(spark, folders).topic_pages(read_table(spark, data_dir, "topic_requests"))
+
+
+def topic_phrases(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """For every learned topic, the two-word phrases that tell most about it."""
+    return phrases.topic_phrases(read_spread(spark, data_dir, "works"), topic_model(spark, data_dir), limit)
+
+
 def topic_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every learned topic: its best papers, its top authors, its papers per year and its direction."""
     folder = _learn_topics(spark, data_dir)
@@ -62,6 +76,11 @@ def assign_new_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.assign_updates(read_table(spark, data_dir, "work_updates"), _learn_topics(spark, data_dir))
 
 
+def update_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics after the saved model has learned from the new and changed papers, and how far each has moved."""
+    return analytics.run_model_update(read_table(spark, data_dir, "work_updates"), _learn_topics(spark, data_dir))
+
+
 def learned_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly count and share of each learned topic, as the trend stage writes them."""
     return read_table(spark, _learn_trends(spark, data_dir), "topic_trends")

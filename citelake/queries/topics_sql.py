@@ -1,4 +1,4 @@
-"""The topic model's input in DuckDB SQL. The fitted model itself has no SQL form."""
+"""The topic model's input and the topic pages in DuckDB SQL. The fitted model itself has no SQL form."""
 
 # The common English stop words that can be tokens.
 _STOP_WORDS = """
@@ -37,3 +37,23 @@ SELECT work_id, term, term_count::INT AS term_count,
        term_count * ln(((SELECT count(*) FROM abstracts) + 1) / (doc_freq + 1)) AS weight
 FROM counts JOIN vocabulary USING (term)
 """
+
+TOPIC_PAGES = """
+WITH members AS MATERIALIZED (
+    SELECT topic_id, work_id, title, works.year, primary_field, topic_score,
+           row_number() OVER (PARTITION BY topic_id ORDER BY topic_score DESC NULLS LAST, work_id) AS rank
+    FROM stored_work_topics JOIN works USING (work_id)
+), asked AS (
+    SELECT request_id, topic_id, coalesce(page, 1)::BIGINT AS number, coalesce(page_size, 20) AS size,
+           CASE WHEN number < 1 OR size NOT BETWEEN 1 AND 100 THEN 'invalid'
+                WHEN topic_id NOT IN (SELECT topic_id FROM stored_topics) THEN 'not_found' ELSE 'ok' END AS status
+    FROM topic_requests
+), answers AS (
+    SELECT request_id, label, count(work_id) AS total,
+           coalesce(list(struct_pack(rank, work_id, title, year, primary_field, topic_score) ORDER BY rank)
+                    FILTER (rank > (number - 1) * size AND rank <= number * size), []) AS papers
+    FROM asked JOIN stored_topics USING (topic_id) LEFT JOIN members USING (topic_id)
+    WHERE status = 'ok' GROUP BY request_id, label
+)
+SELECT request_id, topic_id, status, label, total, papers FROM asked LEFT JOIN answers USING (request_id)
+"""

@@ -14,7 +14,7 @@ def corpus(spark, tmp_path, monkeypatch) -> PublishedCorpus:
     store(tmp_path / "processed", "citations", [("a", "b"), ("new", "a"), ("gone", "a")])
     store(tmp_path / "analytics", "metrics", [("a", 2.0, "c1", 1), ("b", 1.0, "c1", 5), ("gone", 9.0, "c1", 9)])
     store(tmp_path / "analytics", "topics", [(0, "Graphs"), (1, "Unused")])
-    store(tmp_path / "analytics", "work_topics", [("a", None, 0, 0.6), ("b", None, 0, 0.9)])
+    store(tmp_path / "analytics", "work_topics", [("a", None, 0, 0.6), ("b", None, 0, 0.9), ("gone", None, 0, 1.0)])
     for owner, costly in ((CitationGraph, "__init__"), (lda, "fit")):
         monkeypatch.setattr(owner, costly, lambda *_: pytest.fail("an answer computed a metric or a model"))
     return PublishedCorpus(spark, Folders.under(str(tmp_path)))
@@ -46,3 +46,12 @@ def test_one_work_community_or_topic_can_be_asked_for_by_id(corpus):
     assert as_tuples(corpus.community("c1", max_nodes=1), "work_id", "total_nodes") == [("a", 1)]
     assert as_tuples(corpus.topic_catalog(), "label", "paper_count") == [("Graphs", 2), ("Unused", 0)]
     assert as_tuples(corpus.topic_papers(0, page=2, page_size=1), "work_id", "rank") == [("a", 2)]
+
+
+def test_topic_pages_come_from_the_published_tables_and_count_like_the_catalog(spark, corpus):
+    requests = [(1, 0), (2, 0, 2, 1), (3, 0, 3, 1), (4, 1), (5, 2**40), (6, 2**40, 0)]
+    pages = corpus.topic_pages(frame(spark, "topic_requests", requests))
+    assert as_tuples(pages, "request_id", "status", "label", "total", "papers.work_id") == [
+        *[(1, "ok", "Graphs", 2, ["b", "a"]), (2, "ok", "Graphs", 2, ["a"]), (3, "ok", "Graphs", 2, [])],
+        *[(4, "ok", "Unused", 0, []), (5, "not_found", None, None, None), (6, "invalid", None, None, None)],
+    ]

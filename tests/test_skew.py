@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelake.operators import curation, exploration, graph, indexing, statistics
-from citelake.operators.relational import top_k_per_group
+from citelake.operators.relational import top_k_per_group, with_rank
 from citelake.session import in_parallel, tuned_session
 from tests.support import as_tuples, executed_plan
 
@@ -98,6 +98,13 @@ def test_top_k_is_exact_whether_trimmed_or_salted(large, k, safeguard):
     assert set(as_tuples(top)) == {(1, "rest", 1), *((3 * place, "hot", place + 1) for place in range(k))}
 
 
+def test_a_whole_group_is_ranked_in_many_tasks(large):
+    ranked = with_rank(table(large, "id", "IF(id % 3 = 0, NULL, id) AS key"), ["key"], [F.desc("id")])
+    rows = as_tuples(ranked, "id", "rank", "group_size")
+    assert set(rows) == {(i, 1, 1) if i % 3 else (i, (ROWS - i) // 3, ROWS // 3) for i in range(ROWS)}
+    assert max(size for _, size in as_tuples(ranked.groupBy(F.spark_partition_id()).count())) < ROWS / 5
+
+
 def test_a_tuned_session_inherits_settings_without_changing_its_parent(spark, large):
     sibling = tuned_session(large, {"spark.sql.shuffle.partitions": "3"})
     assert sibling.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"

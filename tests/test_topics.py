@@ -148,7 +148,8 @@ def test_without_a_vocabulary_every_document_still_gets_a_row(spark, tmp_path, c
     analytics.run_topic_stage(frame(spark, "works", works), str(tmp_path))
     assert "learning 5 topics instead of 20" in caplog.text
     assert as_tuples(read_table(spark, str(tmp_path), "work_topics")) == [("only", 2020, 0, 0.0, [0.0] * 5)]
-    assert as_tuples(read_table(spark, str(tmp_path), "topics")) == [(n, "Unknown Topic", [], [], []) for n in range(5)]
+    described = read_table(spark, str(tmp_path), "topics").drop("paper_count")
+    assert as_tuples(described) == [(n, "Unknown Topic", [], [], []) for n in range(5)]
     updates = frame(spark, "work_updates", [{**works[0], "update_id": 1}])
     assert as_tuples(analytics.assign_updates(updates, str(tmp_path))) == [("only", 1, 2020, 0, 0, 0.0, [0.0] * 5)]
 
