@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import within_years
-from citelake.operators import trends
+from citelake.operators import bursts, trends
 from citelake.queries.common import read_works
 from citelake.sources.tables import read_table
 
@@ -45,6 +45,11 @@ def emerging_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_bursts(spark: SparkSession, data_dir: str, scale: float = 2.0, reluctance: float = 1.0) -> DataFrame:
+    """The stretches of years in which each topic had far more than its usual share of the papers."""
+    return bursts.topic_bursts(_counts(spark, data_dir), scale, reluctance)
+
+
 def explain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each topic is growing, stable or declining."""
     return trends.explain_trend(_counts(spark, data_dir))
