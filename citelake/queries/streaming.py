@@ -10,6 +10,7 @@ from citelake.queries.ingestion import zone_batches
 from citelake.schemas import SOURCES
 from citelake.sources.index_store import IndexStore
 from citelake.sources.tables import read_spread, read_table
+from citelake.streaming.activity import read_activity, start_activity
 from citelake.streaming.curation import read_current_works, start_dedup
 from citelake.streaming.ingestion import read_progress, start_ingestion, start_progress
 from citelake.streaming.landing import backfill
@@ -55,5 +56,13 @@ def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("work_id", state.alias("state"), "update_id", "title", "abstract", "year", "primary_field")
 
 
+def stream_field_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's updates per day, counted under a watermark as they stream in, the late ones included."""
+    landing, folder, checkpoint = _folders(spark)
+    updates = {"work_updates": read_table(spark, data_dir, "work_updates")}
+    backfill(spark, updates, landing, lambda: start_activity(spark, landing, folder, checkpoint))
+    return read_activity(spark, folder)
+
+
 def _folders(spark: SparkSession) -> tuple[str, ...]:
     return tuple(scratch.new_folder(spark, purpose) for purpose in ("landing", "output", "progress"))

@@ -2,6 +2,7 @@ from pathlib import Path
 
 from citelake.operators import indexing
 from citelake.sources.index_store import IndexStore
+from citelake.streaming.activity import read_activity, start_activity
 from citelake.streaming.curation import read_current_works, start_dedup
 from citelake.streaming.ingestion import read_progress, start_ingestion, start_progress
 from citelake.streaming.search import start_index_updates
@@ -18,7 +19,8 @@ class StreamJob:
         for table, rows in arrivals.items():
             frame(self.spark, table, rows).write.parquet(str(self.landing / table), mode="append")
         folders = map(str, (self.landing, self.output, self.checkpoint))
-        self.start(self.spark, *folders, **self.options).awaitTermination()
+        self.query = self.start(self.spark, *folders, **self.options)
+        self.query.awaitTermination()
 
     def repeat_last_batch(self) -> None:
         """Run as after a crash between writing a batch's output and recording that it is done."""
@@ -80,3 +82,23 @@ def test_a_late_older_update_never_overwrites_a_newer_one(spark, tmp_path):
     job.repeat_last_batch()
     assert as_mapping(store.open().documents, "work_id", "title") == {"a": "Newer", "b": "Late but new"}
     assert as_mapping(store.open().terms, "term", "doc_freq") == {"newer": 1, "late": 1, "new": 1}
+
+
+def test_closed_days_leave_the_state_and_still_count_their_late_updates_once(spark, tmp_path):
+    def sent(update_id: int, day: int, field: str | None = "A") -> dict:
+        return update(update_id, "w", None, minute=day * 24 * 60) | {"primary_field": field}
+
+    def counts() -> list[tuple]:
+        return as_tuples(read_activity(spark, str(job.output)), "last_update_id", "primary_field", "updates")
+
+    job = StreamJob(spark, tmp_path, start_activity, patience="2 days")
+    job.run(work_updates=[sent(1, 0), sent(1, 0), sent(2, 0, None), sent(3, 1), sent(4, 9)])
+    assert counts() == [(1, "A", 1), (2, None, 1), (3, "A", 1), (4, "A", 1)]
+    assert [state["numRowsTotal"] for state in job.query.lastProgress["stateOperators"]] == [1, 1]
+
+    job.run(work_updates=[sent(5, 0, None), sent(6, 0, ""), sent(3, 1), sent(4, 9), sent(7, 9), sent(8, 8)])
+    assert sum(state["numRowsDroppedByWatermark"] for state in job.query.recentProgress[0]["stateOperators"]) == 3
+    expected = [(1, "A", 1), (3, "A", 1), (5, None, 2), (6, "", 1), (7, "A", 2), (8, "A", 1)]
+    assert counts() == expected
+    job.repeat_last_batch()
+    assert counts() == expected
