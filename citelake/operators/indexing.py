@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.arrays import collect_in_order
@@ -28,11 +28,14 @@ ALL_FIELDS = SEARCH_FIELDS | SUGGESTION_FIELDS
 _STEMMED_FIELDS = ("title", "abstract")
 _PROSE_FIELDS = (*_STEMMED_FIELDS, "title_words")
 
-# What the rows of each table are looked up by. Words for suggestions are found by their first letter.
+# A half-typed word finds its completions by at most this many of its characters.
+PREFIX_WIDTH = 8
+
+# What the rows of each table are looked up by.
 LOOKUP_KEYS = {
     "documents": "work_id",
     "postings": "field || ':' || term",
-    "terms": f"field || ':' || IF(field IN {tuple(SUGGESTION_FIELDS)}, left(term, 1), term)",
+    "terms": "field || ':' || term",
     "spellings": "key",
 }
 
@@ -129,7 +132,8 @@ def build_postings(
 
     ``texts`` names the column to read for each field. Queries pass through here too, so they can't
     be analysed differently from the documents. With ``only``, a column of lookup keys, nearly all
-    other postings are dropped inside the task. See :meth:`Inverted.with_totals` for ``with_totals``.
+    other postings are dropped inside the task; in a suggestion field, a :func:`prefix_key` keeps all
+    its completions. See :meth:`Inverted.with_totals` for ``with_totals``.
     """
     slots = None if only is None else occupied_slots(only)
 
@@ -138,6 +142,8 @@ def build_postings(
         if slots is not None:
             terms = found.terms.to_numpy(zero_copy_only=False)
             wanted = np.isin(slots_of_texts(f"{field}:{term}" for term in terms), slots)
+            for width in range(1, PREFIX_WIDTH + 1) if field in SUGGESTION_FIELDS else ():
+                wanted |= np.isin(slots_of_texts(f"{field}:{term[:width]}*" for term in terms), slots)
         postings = found.postings(batch[key], wanted)
         return found.with_totals(postings) if with_totals else postings
 
@@ -150,7 +156,7 @@ def build_postings(
 def unstored_index(documents: DataFrame, stemmed: bool, texts: Mapping[str, str] = SEARCH_FIELDS) -> SearchIndex:
     """An index of some fields for one batch of requests, which isn't worth writing postings for.
 
-    Typos and prefixes must be resolved against the whole dictionary first. So the texts are read once
+    Typos must be resolved against the whole dictionary first. So the texts are read once
     now for that, and once more by each search for the terms it needs.
     """
     schema = "field string, term string, doc_freq bigint, occurrences bigint"
@@ -182,8 +188,21 @@ def partial_index(documents: DataFrame, stemmed: bool, wanted: DataFrame) -> Sea
 
 
 def spelling_keys(terms: DataFrame) -> DataFrame:
-    """The keys under which a mistyped word finds each searchable term."""
-    return keyed_terms(_searchable(terms)).select("key", "term")
+    """The keys under which a mistyped word finds each searchable term, and a half-typed word its completions."""
+    completions = with_prefix_keys(terms.where(F.col("field").isin(*SUGGESTION_FIELDS)))
+    return keyed_terms(_searchable(terms)).select("key", "term").union(completions.select("key", "term"))
+
+
+def prefix_key(width: Column | int = PREFIX_WIDTH) -> Column:
+    """A text that stands for all terms of a ``field`` that start like ``term``."""
+    return F.concat("field", F.lit(":"), F.left("term", F.lit(width)), F.lit("*"))
+
+
+def with_prefix_keys(terms: DataFrame, whole: bool = False) -> DataFrame:
+    """Each row once per hashed ``key``: every :func:`prefix_key` of its term, and optionally the ``whole`` term's."""
+    widths = F.explode(F.sequence(F.lit(0 if whole else 1), F.least(F.length("term"), F.lit(PREFIX_WIDTH))))
+    key = F.when(F.col("_width") > 0, prefix_key(F.col("_width"))).otherwise(F.expr(LOOKUP_KEYS["terms"]))
+    return terms.withColumn("_width", widths).withColumn("key", F.xxhash64(key)).drop("_width")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:

@@ -9,12 +9,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelake.functions.arrays import collect_in_order
 from citelake.functions.dates import within_years
 from citelake.functions.identifiers import is_missing
-from citelake.operators.indexing import SearchIndex
-from citelake.operators.relational import first_per_group, top_k_per_group, union_all
+from citelake.operators.indexing import (
+    LOOKUP_KEYS,
+    SUGGESTION_FIELDS,
+    SearchIndex,
+    build_postings,
+    prefix_key,
+    with_prefix_keys,
+)
+from citelake.operators.relational import top_k_per_group, union_all
 from citelake.operators.search import request_terms
-from citelake.scratch import StagedTable, stage
+from citelake.scratch import stage
 
 # The fields that suggestions come from, and how a match in each ranks.
 SUGGESTION_WEIGHTS = {"title_words": 2, "subject_words": 1}
@@ -24,38 +32,26 @@ _SUGGESTION_HITS = 10
 _SUGGESTION_LENGTH = 100
 
 
-def phrase_prefix_hits(index: SearchIndex, requests: DataFrame) -> DataFrame:
-    """Documents with a field that holds the typed terms at the same distances, the last as a prefix.
-
-    Each typed term votes for the place where the phrase would have to start. A place with the votes
-    of all terms is a match, which takes one join however long the phrase.
-    """
-    meant = stage(_meant_terms(index, requests), "meant")
-    weight = F.coalesce(*(F.when(F.col("field") == field, value) for field, value in SUGGESTION_WEIGHTS.items()))
-    return (
-        index.look_up("postings", meant)
-        .join(meant, ["field", "term"])
-        .withColumn("found_at", F.explode("positions"))
-        .groupBy("request_id", "work_id", "field", "phrase_terms", F.col("found_at") - F.col("position"))
-        .count()
-        .where(F.col("count") == F.col("phrase_terms"))
-        .groupBy("request_id", "work_id")
-        .agg(F.max(weight).alias("weight"))
-    )
-
-
 def suggest_titles(index: SearchIndex, requests: DataFrame, limit: int = 5) -> DataFrame:
     """Distinct titles for half-typed queries, from the first ten documents that match as a phrase.
 
-    The index must have the suggestion fields, which are never stemmed.
+    The index must have the suggestion fields, which are never stemmed. Only the completions of the typed
+    prefixes are read from it, and all of them count.
     """
-    order = [F.desc("weight"), "work_id"]
-    hits = stage(top_k_per_group(phrase_prefix_hits(index, requests), ["request_id"], order, _SUGGESTION_HITS), "hits")
-    titles = index.look_up("documents", hits).where("title <> ''").select("work_id", "title").join(hits, "work_id")
-    distinct = first_per_group(titles, ["request_id", "title"], order)
-    return top_k_per_group(distinct, ["request_id"], order, limit).select(
-        "request_id", "rank", "work_id", F.substring("title", 1, _SUGGESTION_LENGTH).alias("suggestion")
-    )
+    typed = _typed_words(requests)
+    unfinished = typed.where("is_last")
+    completions = index.look_up("spellings", unfinished).distinct().join(unfinished.drop("term"), "key")
+    meant = stage(union_all([typed.where("NOT is_last"), completions.where(F.startswith("term", "typed"))]), "meant")
+    hits = _first_phrase_hits(index.look_up("postings", meant).join(meant, ["field", "term"]))
+    return _distinct_titles(index.look_up("documents", hits), hits, limit)
+
+
+def suggest_without_index(documents: DataFrame, requests: DataFrame, limit: int = 5) -> DataFrame:
+    """The same suggestions from one reading of the titles and subjects, which keeps only the words that fit."""
+    typed = _typed_words(requests)
+    postings = build_postings(documents, False, SUGGESTION_FIELDS, only=typed.select("lookup_key"))
+    fitting = with_prefix_keys(postings, whole=True).join(typed.drop("term"), ["field", "key"])
+    return _distinct_titles(documents, _first_phrase_hits(fitting.where(F.startswith("term", "typed"))), limit)
 
 
 def substring_hits(works: DataFrame, requests: DataFrame, bytes_per_scan: int = 1 << 22) -> DataFrame:
@@ -85,28 +81,45 @@ def substring_hits(works: DataFrame, requests: DataFrame, bytes_per_scan: int =
     return union_all(map(scan, range(scans))).withColumn("score", F.lit(1.0))
 
 
-def _meant_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
-    """Each typed word as a ``term`` at its ``position``. The last stands for all its completions in the dictionary."""
+def _typed_words(requests: DataFrame) -> DataFrame:
+    """Each ``typed`` word at its ``position``, with the key of that term or, for the last, of its completions."""
     phrase = Window.partitionBy("request_id", "field")
     long_enough = requests.where(F.length("q") >= _MIN_TYPED_CHARACTERS)
     words = (
-        request_terms(long_enough, index.stemmed, SUGGESTION_WEIGHTS)
+        request_terms(long_enough, False, SUGGESTION_WEIGHTS)
         .select("request_id", "field", F.col("query_term").alias("term"), F.explode("typed_at").alias("position"))
         .withColumn("phrase_terms", F.count("*").over(phrase))
         .withColumn("is_last", F.col("position") == F.max("position").over(phrase))
+        .withColumn("lookup_key", F.when(F.col("is_last"), prefix_key()).otherwise(F.expr(LOOKUP_KEYS["postings"])))
     )
-    staged = StagedTable(words, "typed", longest=F.max(F.length("term")))
-    typed = staged.read(requests.sparkSession)
-    unfinished = typed.where("is_last")
-    sizes = F.sequence(F.lit(1), F.least(F.length("term"), F.lit(staged.totals["longest"] or 1)))
-    completions = (
-        index.look_up("terms", unfinished)
-        .where(F.col("field").isin(*SUGGESTION_WEIGHTS))
-        .withColumn("size", F.explode(sizes))
-        .select("field", "term", F.left("term", "size").alias("prefix"))
-        .join(unfinished.withColumnRenamed("term", "prefix"), ["field", "prefix"])
+    return stage(words.withColumns({"typed": F.col("term"), "key": F.xxhash64("lookup_key")}), "typed")
+
+
+def _first_phrase_hits(matches: DataFrame) -> DataFrame:
+    """The first documents with a field that holds all typed words at the same distances, from their postings.
+
+    Each typed word votes for the place where the phrase would have to start. A place with the votes
+    of all words is a match, which takes one join however long the phrase.
+    """
+    weight = F.coalesce(*(F.when(F.col("field") == field, value) for field, value in SUGGESTION_WEIGHTS.items()))
+    hits = (
+        matches.withColumn("found_at", F.explode("positions"))
+        .groupBy("request_id", "work_id", "field", "phrase_terms", F.col("found_at") - F.col("position"))
+        .count()
+        .where(F.col("count") == F.col("phrase_terms"))
+        .groupBy("request_id", "work_id")
+        .agg(F.max(weight).alias("weight"))
     )
-    return union_all([typed.where("NOT is_last"), completions.drop("prefix")])
+    return stage(top_k_per_group(hits, ["request_id"], [F.desc("weight"), "work_id"], _SUGGESTION_HITS), "hits")
+
+
+def _distinct_titles(documents: DataFrame, hits: DataFrame, limit: int) -> DataFrame:
+    titled = documents.where("title <> ''").select("work_id", "title").join(hits, "work_id")
+    listed = titled.groupBy("request_id").agg(collect_in_order("rank", "work_id", "title").alias("hits"))
+    firsts = F.filter("hits", lambda hit, place: F.array_position("hits.title", hit["title"]) == place + 1)
+    shown = listed.select("request_id", F.posexplode(F.slice(firsts, 1, limit)).alias("place", "hit"))
+    suggestion = F.substring("hit.title", 1, _SUGGESTION_LENGTH).alias("suggestion")
+    return shown.select("request_id", (F.col("place") + 1).alias("rank"), "hit.work_id", suggestion)
 
 
 def _finder(sought: list[str]) -> Callable[[Column, Column], Column]:

@@ -87,8 +87,7 @@ def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that complete each search request's half-typed text."""
-    index = indexing.unstored_index(indexing.titled(read_works(spark, data_dir)), False, indexing.SUGGESTION_FIELDS)
-    return matching.suggest_titles(index, _requests(spark, data_dir))
+    return matching.suggest_without_index(indexing.titled(read_works(spark, data_dir)), _requests(spark, data_dir))
 
 
 def substring_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citelake import scratch
 from citelake.operators import indexing
 from citelake.operators.indexing import ALL_FIELDS, ENRICHMENT_COLUMNS, FIELD_BOOSTS, LOOKUP_KEYS, SearchIndex
+from citelake.operators.rankings import with_metrics
 from citelake.operators.relational import sum_by, union_all
 from citelake.session import in_parallel, task_count
 from citelake.sources.commits import Commit, CommitLog, Snapshot
@@ -22,11 +24,13 @@ _SCHEMAS = {
     "spellings": "key bigint, term string",
     "fields": "field string, field_docs bigint, field_terms bigint",
     "changed": "work_id string",
+    "metrics": "work_id string, pagerank double, citation_count bigint, community_id string",
 }
+_METRICS = ("pagerank", "citation_count", "community_id")
 
-# A commit's flags: a base's terms are stems, or a delta holds every document and not just the changed ones.
+# A commit's flags: a base's terms are stems, or a delta holds newer metrics for every document.
 _STEMMED = "stemmed"
-_ALL_DOCUMENTS = "all-documents"
+_NEW_METRICS = "new-metrics"
 
 _MIN_DOCUMENTS_PER_FOLDER = 1000
 _MAX_DOCUMENTS_PER_FOLDER = 100_000
@@ -88,20 +92,23 @@ class IndexStore:
         return size
 
     def synchronize(self, documents: DataFrame, size: int | None = None) -> int:
-        """End up as :meth:`replace` would, but analyse only the texts that are new, changed or gone.
+        """End up as :meth:`replace` would, but write and analyse only the documents that are new, changed or gone.
 
-        Returns the number of those.
+        Returns the number of those. Metrics move for nearly all documents, so they go into a narrow table.
         """
-        index = self.open()
+        current = self._snapshot().current("documents", _SCHEMAS["documents"], "work_id", "changed")
         with scratch.scope(self.spark), self.log.commit() as commit:
-            stored = _Writer(commit, documents.count() if size is None else size).table("documents", documents)
-            commit.mark(_ALL_DOCUMENTS)
-            differing = scratch.StagedTable(_differing_texts(index.documents, stored), "changes", rows=F.count("*"))
-            ids = differing.read(self.spark)
-            before, after = (rows.join(ids, "work_id", "left_semi") for rows in (index.documents, stored))
-            _Writer(commit, differing.totals["rows"]).changes(before, after, index.stemmed)
+            summaries = scratch.stage(documents.select("work_id", _digest(documents), *_METRICS), "summaries")
+            _Writer(commit, summaries.count() if size is None else size).table("metrics", summaries.drop("digest"))
+            commit.mark(_NEW_METRICS)
+            stored = current.select("work_id", _digest(current).alias("stored"))
+            differing = stored.join(summaries, "work_id", "full").where("NOT stored <=> digest").select("work_id")
+            changes = scratch.StagedTable(differing, "changes", rows=F.count("*"))
+            ids, writer = changes.read(self.spark), _Writer(commit, changes.totals["rows"])
+            before, after = (rows.join(ids, "work_id", "left_semi") for rows in (current, documents))
+            writer.changes(scratch.stage(before, "replaced"), writer.table("documents", after), self.open().stemmed)
         self._fold(self._snapshot().due_for_folding())
-        return differing.totals["rows"]
+        return changes.totals["rows"]
 
     def compact(self) -> None:
         """Fold all updates into a new base, without analysing any text again."""
@@ -112,12 +119,14 @@ class IndexStore:
             return
         with self.log.commit(folding=folded) as commit:
             writer = _Writer(commit, _read(folded, "documents").count())
-            tables = ["documents", "postings", "fields", *([] if commit.is_base else ["changed"])]
+            flag = _STEMMED if commit.is_base else _NEW_METRICS
+            is_flagged = any(earlier.is_marked(flag) for earlier in folded.commits)
+            of_deltas = [] if commit.is_base else ["changed", "metrics"] if is_flagged else ["changed"]
+            tables = ["documents", "postings", "fields", *of_deltas]
             writes = (partial(writer.table, table, _read(folded, table)) for table in tables)
             in_parallel(self.spark, *writes, lambda: writer.terms(_read(folded, "terms")))
-            for flag in (_STEMMED, _ALL_DOCUMENTS):
-                if any(earlier.is_marked(flag) for earlier in folded.commits):
-                    commit.mark(flag)
+            if is_flagged:
+                commit.mark(flag)
 
     def _snapshot(self) -> Snapshot:
         snapshot = self.log.snapshot()
@@ -166,11 +175,13 @@ class _Writer:
 
 def _read(snapshot: Snapshot, table: str, wanted: DataFrame | None = None) -> DataFrame:
     """A table with the net effect of the snapshot's commits."""
-    if table == "documents":
-        complete = [place for place, commit in enumerate(snapshot.commits) if commit.is_marked(_ALL_DOCUMENTS)]
-        snapshot = Snapshot(snapshot.commits[max(complete, default=0) :])
+    if table == "metrics":
+        return Snapshot(_metric_commits(snapshot)[-1:]).rows(table, _SCHEMAS[table], wanted).drop("_commit")
     if table in ("documents", "postings"):
-        return snapshot.current(table, _SCHEMAS[table], "work_id", "changed", wanted)
+        rows = snapshot.current(table, _SCHEMAS[table], "work_id", "changed", wanted)
+        if table == "documents" and _metric_commits(snapshot):
+            return with_metrics(rows.drop(*_METRICS), _read(snapshot, "metrics", wanted)).select(*rows.columns)
+        return rows
     rows = snapshot.rows(table, _SCHEMAS[table], wanted).drop("_commit")
     if table in ("terms", "fields") and len(snapshot.commits) > 1:
         *keys, documents, occurrences = rows.columns
@@ -178,6 +189,10 @@ def _read(snapshot: Snapshot, table: str, wanted: DataFrame | None = None) -> Da
     return rows
 
 
+def _metric_commits(snapshot: Snapshot) -> tuple[Commit, ...]:
+    return tuple(commit for commit in snapshot.commits if not commit.is_base and commit.is_marked(_NEW_METRICS))
+
+
 def _newer_versions(updates: DataFrame, documents: DataFrame) -> DataFrame:
     """The updates that supersede their stored document, which they carry along as ``before``."""
     before = F.struct(*FIELD_BOOSTS, *ENRICHMENT_COLUMNS, "sent_at", "update_id").alias("before")
@@ -186,8 +201,7 @@ def _newer_versions(updates: DataFrame, documents: DataFrame) -> DataFrame:
     return updates.join(stored, "work_id", "left").where(F.col("before.update_id").isNull() | is_newer)
 
 
-def _differing_texts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The works that only one side has, or whose searchable texts differ. Only digests are shuffled."""
-    digest = F.sha2(F.to_json(F.struct(*FIELD_BOOSTS)), 256)
-    old, new = old.select("work_id", digest.alias("old")), new.select("work_id", digest.alias("new"))
-    return old.join(new, "work_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("work_id")
+def _digest(documents: DataFrame) -> Column:
+    """Stands for all of a document but its metrics, so that no text is shuffled to find what changed."""
+    names = [name for name in StructType.fromDDL(_SCHEMAS["documents"]).names if name in documents.columns]
+    return F.sha2(F.to_json(F.struct(*(name for name in names if name not in _METRICS))), 256).alias("digest")

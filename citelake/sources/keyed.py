@@ -19,7 +19,7 @@ _FOLDER_PREFIX = "slots="
 _ROWS_PER_PAGE = 2000
 _SMALLEST_SKIP_BYTES = 32 << 10
 _SPANS_PER_SCAN = 64
-_MAX_SPANS = 16 * _SPANS_PER_SCAN
+_MAX_SPANS = 256 * _SPANS_PER_SCAN
 
 
 def write(rows: DataFrame, path: str, key: Column, folders: int) -> None:

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citelake.operators import curation, indexing, matching, search
 from citelake.sources import commits, keyed
@@ -57,6 +58,18 @@ def test_hundreds_of_keys_still_skip_most_pages(spark, tmp_path):
     assert rows_scanned(found) < 3_000_000 / 4
 
 
+def test_ten_thousand_keys_still_skip_most_pages(spark, tmp_path, monkeypatch):
+    # Small pages stand in for a table with a hundred times the rows.
+    monkeypatch.setattr(keyed, "_ROWS_PER_PAGE", 20)
+    monkeypatch.setattr(keyed, "_SMALLEST_SKIP_BYTES", 320)
+    rows = spark.range(1_000_000).selectExpr("id AS key", "xxhash64(id) AS payload")
+    keyed.write(rows, str(tmp_path / "table"), rows["key"], folders=64)
+    keys = spark.range(10_000).toDF("key")
+    found = keyed.look_up([str(tmp_path / "table")], "key long", keys)
+    assert found.join(keys, "key").count() == 10_000
+    assert rows_scanned(found) < 1_000_000 / 4
+
+
 def test_one_term_opens_one_of_many_files(spark, store):
     index, wanted = store.open(), frame(spark, "field string, term string", [("title", "b21")])
     assert len(index.look_up("postings", wanted).inputFiles()) == 1 < 4 <= len(index.postings.inputFiles())
@@ -71,6 +84,12 @@ def test_fuzzy_searches_and_suggestions_look_everything_up(spark, store, lookups
     assert lookups["postings"] < store.open().postings.count() / 5 and lookups["documents"] < WORKS / 10
 
 
+def test_a_prefix_reads_only_its_own_completions(spark, store):
+    typed = frame(spark, "field string, term string", [("title_words", "b432")])
+    keys = typed.select(F.xxhash64(indexing.prefix_key()).alias("key"))
+    assert as_tuples(store.open().look_up("spellings", keys), "term") == [("b4321",)]
+
+
 def test_small_updates_read_little_and_never_rewrite_the_base(spark, store, lookups, monkeypatch):
     monkeypatch.setattr(commits, "MAX_DELTAS", 2)
     base = store.log.snapshot().commits[0]

@@ -34,8 +34,19 @@ def test_a_typed_word_stands_for_its_fifty_closest_terms(spark):
 def test_stop_words_leave_gaps_that_a_phrase_must_match(spark):
     documents = titles(spark, "Theory of the graphs", "Theory graphs", "Theory in a graph", "Theories of the graph")
     typed = requests(spark, "THEORY of the gra", "theory gra", "t")
-    hits = matching.phrase_prefix_hits(index_of(documents), typed)
-    assert as_tuples(hits, "request_id", "work_id") == [(0, "000"), (0, "002"), (1, "001")]
+    for hits in (matching.suggest_titles(index_of(documents), typed), matching.suggest_without_index(documents, typed)):
+        assert as_tuples(hits, "request_id", "work_id") == [(0, "000"), (0, "002"), (1, "001")]
+
+
+def test_every_completion_of_a_prefix_counts_and_no_other_word_is_kept(spark):
+    many = (f"micro{number}" for number in range(500))
+    documents = titles(spark, *many, "deep micro499", "microscopy", "microscale", "macro mic")
+    typed = requests(spark, "deep micr", "microscopy", "microscopx")
+    for hits in (matching.suggest_titles(index_of(documents), typed), matching.suggest_without_index(documents, typed)):
+        assert as_tuples(hits, "request_id", "suggestion") == [(0, "deep micro499"), (1, "microscopy")]
+    wanted = frame(spark, "field string, term string", [("title_words", "micros")]).select(indexing.prefix_key())
+    kept = indexing.build_postings(documents, False, indexing.SUGGESTION_FIELDS, only=wanted)
+    assert as_tuples(kept, "term") == [("microscale",), ("microscopy",)]
 
 
 def test_suggestions_come_from_the_first_ten_hits_without_repeats(spark):

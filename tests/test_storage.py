@@ -1,3 +1,5 @@
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +137,29 @@ def test_synchronizing_adds_replaces_and_removes_documents_and_renews_all_metric
         assert as_tuples(search.score_hits(index, typos, fuzzy=True), "work_id") == [("c",)]
 
 
+def test_new_metrics_rewrite_no_text_and_outlast_updates_and_folding(spark, store, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_DELTAS", 2)
+    monkeypatch.setattr(commits, "_FOLD_SHARE", 100)
+    works = store.open().documents.select(*indexing.CONTENT_COLUMNS)
+    assert store.synchronize(indexing.search_documents(works, frame(spark, "metrics", [("b", 4.0, "c", 1)]))) == 0
+    written = commits.Snapshot(store.log.snapshot().commits[1:])
+    assert all(written.rows(table, "work_id string").isEmpty() for table in ("documents", "postings"))
+    store.upsert(frame(spark, "work_updates", [update(1, "new", "Dogs")]))
+    assert len(store.log.snapshot().commits) == 2 and store.open().stemmed
+    assert as_mapping(store.open().documents, "work_id", "pagerank") == {"a": 0.0, "b": 4.0, "new": 0.0}
+
+
+def test_overlapping_blocks_release_shuffles_until_the_last_one_ends(spark):
+    session = spark.newSession()
+    session.conf.set(scratch._SHUFFLE_CLEANUP, "false")
+    with ExitStack() as first:
+        first.enter_context(scratch.releasing_shuffles(session))
+        with scratch.releasing_shuffles(session):
+            first.close()
+            assert session.conf.get(scratch._SHUFFLE_CLEANUP) == "true"
+    assert session.conf.get(scratch._SHUFFLE_CLEANUP) == "false"
+
+
 def test_only_the_result_outlives_its_computation(spark):
     steps = []
 
