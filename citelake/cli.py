@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citelake import files, queries
 from citelake.config import Config, load_config
-from citelake.plans.analytics import assign_updates, run_analytics
+from citelake.plans.analytics import assign_updates, model_folder, run_analytics, run_forecast, run_model_update
 from citelake.plans.answers import PublishedCorpus
-from citelake.plans.curation import read_harvest, run_curation, run_merge
-from citelake.plans.ingestion import run_ingestion
+from citelake.plans.curation import read_harvest, run_curation, run_linking, run_merge
+from citelake.plans.ingestion import add_harvest, run_ingestion
 from citelake.plans.rebuild import rebuild_zones, run_rebuild
 from citelake.plans.refresh import run_refresh
 from citelake.plans.search import answer_requests, complete_requests, list_hits, run_indexing, run_upsert
 from citelake.schemas import SOURCES, TABLES
 from citelake.session import build_session
 from citelake.sources.commits import CommitLog
-from citelake.sources.raw_zone import stored_files, zone_stats
+from citelake.sources.raw_zone import stored_files, unused_folders, zone_stats
 from citelake.sources.tables import load_tables, superseded_folders
+from citelake.streaming.activity import start_activity
 from citelake.streaming.curation import start_dedup
 from citelake.streaming.ingestion import start_ingestion, start_progress
 from citelake.streaming.search import start_index_updates
@@ -74,15 +75,25 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest).add_argument("--source", choices=SOURCES, help="run only this source")
     command("curate", _curate)
-    command("merge", _merge).add_argument("harvest", help="raw zone of the new harvest")
-    command("refresh", _refresh).add_argument("harvest", help="raw zone of the new harvest")
+    command("link", _link)
+    for name, run in {"append": _append, "merge": _merge, "refresh": _refresh}.items():
+        harvesting = command(name, run)
+        harvesting.add_argument("harvest", help="raw zone of the new harvest")
+        harvesting.add_argument("--name", help="lets a later delivery under this name replace the harvest's batches")
     command("analyze", _analyze)
     command("assign", _assign, gives_rows=True).add_argument("updates", help="Parquet table of work updates")
+    command("learn", _learn, gives_rows=True).add_argument("updates", help="Parquet table of work updates")
+    command("forecast", _forecast).add_argument("year", type=int)
     command("index", _index)
     command("upsert", _upsert).add_argument("updates", help="Parquet table of work updates")
     for name, run in {"search": _search, "hits": _hits, "suggest": _suggest, "rank": _rank}.items():
         command(name, run, gives_rows=True).add_argument("requests", help="Parquet table of search requests")
     command("explore", _explore, gives_rows=True).add_argument("requests", help="Parquet table of graph requests")
+    for name, run in {"similar": _similar, "recommend": _recommend}.items():
+        suggesting = command(name, run, gives_rows=True)
+        suggesting.add_argument("requests", help="Parquet table of request_id and work_id")
+        suggesting.add_argument("--limit", type=int, default=20)
+    command("browse", _browse, gives_rows=True).add_argument("requests", help="Parquet table of topic requests")
     command("work", _work, gives_rows=True).add_argument("work_id")
     community = command("community", _community, gives_rows=True)
     community.add_argument("community_id")
@@ -96,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     command("unused", _unused)
     command("sql", _sql, gives_rows=True).add_argument("statement")
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=("ingest", "progress", "dedup", "index"))
+    stream.add_argument("job", choices=("ingest", "progress", "dedup", "index", "activity"))
     stream.add_argument("--landing", required=True, help="folder in whose subfolders the input tables arrive")
     stream.add_argument("--checkpoint", required=True, help="durable folder for this job's progress")
     stream.add_argument("--interval", help='keep running, e.g. every "5 minutes"; by default stop when caught up')
@@ -120,15 +131,25 @@ def _curate(spark: SparkSession, config: Config, options: argparse.Namespace) ->
     _report(dataclasses.asdict(run_curation(spark, config)))
 
 
+def _link(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Find the works that are one paper although no DOI says so, and write work_links."""
+    _report(run_linking(spark, config))
+
+
+def _append(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Add a new harvest to the raw zone, for the next curation."""
+    add_harvest(spark, read_harvest(spark, options.harvest, config.sources), config.folders.raw, options.name)
+
+
 def _merge(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Merge a new harvest into the raw zone and all curated tables."""
-    report = run_merge(spark, config, read_harvest(spark, options.harvest, config.sources))
+    report = run_merge(spark, config, read_harvest(spark, options.harvest, config.sources), options.name)
     _report({"works": report.changes, "tables": report.tables})
 
 
 def _refresh(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
-    """Merge a new harvest, then bring metrics, aggregates and the search index up to date."""
-    report = run_refresh(spark, config, read_harvest(spark, options.harvest, config.sources))
+    """Merge a new harvest, then bring metrics, aggregates, topics and the search index up to date."""
+    report = run_refresh(spark, config, read_harvest(spark, options.harvest, config.sources), options.name)
     tables = report.merge.tables | report.analytics
     _report({"works": report.merge.changes, "tables": tables, "documents": report.documents})
 
@@ -144,6 +165,17 @@ def _assign(spark: SparkSession, config: Config, options: argparse.Namespace) ->
     _deliver(assign_updates(updates, config.folders.analytics), options)
 
 
+def _learn(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Let the saved topic model learn from new and changed works."""
+    updates = _read(spark, "work_updates", options.updates)
+    _deliver(run_model_update(updates, config.folders.analytics, config.topics), options)
+
+
+def _forecast(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Forecast every earlier paper's citations in a year, and report the errors if that year is known."""
+    _report(run_forecast(spark, config, options.year))
+
+
 def _index(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Build the search index, replacing an earlier one."""
     _report({"documents": run_indexing(spark, config)})
@@ -185,6 +217,24 @@ def _explore(spark: SparkSession, config: Config, options: argparse.Namespace) -
         unknown.show(truncate=False)
 
 
+def _similar(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Find the papers whose abstracts are most like each requested one's."""
+    requests = _read(spark, "graph_requests", options.requests)
+    _deliver(PublishedCorpus(spark, config.folders).similar(requests, options.limit, config.topics), options)
+
+
+def _recommend(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Suggest papers for reading histories, which have a row for each work read."""
+    histories = _read(spark, "reading_histories", options.requests)
+    _deliver(PublishedCorpus(spark, config.folders).recommend(histories, options.limit, config.walks), options)
+
+
+def _browse(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
+    """Answer a table of topic requests, each with a page of the topic's papers."""
+    requests = _read(spark, "topic_requests", options.requests)
+    _deliver(PublishedCorpus(spark, config.folders).topic_pages(requests), options)
+
+
 def _work(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Show one published work with its metrics and links."""
     _deliver(PublishedCorpus(spark, config.folders).work(options.work_id), options)
@@ -220,7 +270,11 @@ def _unused(spark: SparkSession, config: Config, options: argparse.Namespace) ->
     """List the folders of superseded versions, which may be removed while no job is running."""
     logs = [CommitLog(spark, folder) for job, (_, folder) in _stream_jobs(config).items() if job != "ingest"]
     commits = [folder for log in logs for folder in log.unused_folders()]
-    for folder in (*superseded_folders(spark, config.folders.processed), *commits, *rebuild_zones(spark, config)):
+    swapped = (config.folders.processed, config.folders.analytics, model_folder(config.folders.analytics))
+    superseded = [folder for root in swapped for folder in superseded_folders(spark, root)]
+    for folder in (*superseded, *commits, *rebuild_zones(spark, config)):
+        print(folder)
+    for (folder,) in unused_folders(spark, config.folders.raw).toLocalIterator():
         print(folder)
 
 
@@ -233,7 +287,7 @@ def _sql(spark: SparkSession, config: Config, options: argparse.Namespace) -> No
 def _stream(spark: SparkSession, config: Config, options: argparse.Namespace) -> None:
     """Process what has arrived in a landing folder since the last run."""
     start, folder = _stream_jobs(config)[options.job]
-    sources = {} if options.job == "index" else {"sources": config.sources}
+    sources = {} if options.job in ("index", "activity") else {"sources": config.sources}
     start(spark, options.landing, folder, options.checkpoint, interval=options.interval, **sources).awaitTermination()
 
 
@@ -251,6 +305,7 @@ def _stream_jobs(config: Config) -> dict[str, tuple[Callable, str]]:
         "progress": (start_progress, files.join(config.folders.analytics, "ingest_progress")),
         "dedup": (start_dedup, files.join(config.folders.processed, "current_works")),
         "index": (start_index_updates, config.index_folder),
+        "activity": (start_activity, files.join(config.folders.analytics, "field_activity")),
     }
 
 

@@ -319,6 +319,15 @@ def write_odd_corpus(folder: Path) -> None:
     for record in tables["raw_openalex"]:
         for author in filter(None, record["authors"] or []):
             author["orcid"] = pick([None, None, "", "o1", " O1", "o2", "o3"])
+    tables["stored_topics"] = [(0, None, "Graphs"), (1, [], None), (2**40, None, "Far"), (3, None, "Unused")]
+    scores = [None, float("nan"), float("inf"), 0.5, 0.5, 0.0, -0.0, -1.0]
+    tables["stored_work_topics"] = [
+        (work_id, 1900, skewed([0, 1, 2**40, 9, None]), pick(scores)) for work_id in [*ids[:200], "missing"]
+    ]
+    tables["topic_requests"] = [
+        (number, skewed([0, 1, 2**40, 3, 9]), pick([None, 1, 2, 5, 0, 2**31 - 1]), pick([None, 1, 7, 100, 0, 101]))
+        for number in range(80)
+    ]
     for name, rows in tables.items():
         store(folder, name, rows)
 

@@ -110,5 +110,5 @@ def _close(found, wanted) -> bool:
     if isinstance(found, list) and isinstance(wanted, list):
         return len(found) == len(wanted) and all(map(_close, found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=2e-9)
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=2e-9) or math.isnan(found) and math.isnan(wanted)
     return type(found) is type(wanted) and found == wanted

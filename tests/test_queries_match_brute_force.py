@@ -10,6 +10,8 @@ import pytest
 from citelake.queries import (
     curation,
     curation_sql,
+    discovery,
+    discovery_sql,
     graph,
     ingestion,
     jobs,
@@ -45,6 +47,10 @@ QUERIES = (
     search.search_responses,
     search.search_hits,
     curation.disambiguate_authors,
+    rankings.top_people,
+    ingestion.append_harvest,
+    discovery.recommend_papers,
+    discovery.forecast_citations,
 )
 QUOTAS = {(2015, 2017): 30, (2018, 2020): 40, (2021, 2022): 50, (2023, 2024): 80}
 
@@ -318,23 +324,29 @@ def test_listed_hits_are_those_of_the_responses_with_their_documents(results, co
     assert_same_rows(results.rows(search.search_hits), expected)
 
 
-def test_people_are_the_groups_of_slots_that_shared_evidence_connects(results, corpus):
+def surviving_slots(corpus: str) -> dict[tuple[str, int], dict]:
     prefixes = {"arxiv": "arxiv", "pubmed": "pmid", "openalex": "openalex"}
     bylines = {
         (f"{prefixes[source]}:{row[ID_COLUMN[source]]}", row["_ingested_at"]): row["authors"] or []
         for source in SOURCES
         for row in stored_rows(corpus, f"raw_{source}")
     }
+    return {
+        (work["work_id"], position): author or {}
+        for work in run_sql(curation_sql.SURVIVING_RECORDS, corpus)
+        for position, author in enumerate(bylines[work["source_id"], work["ingested_at"]])
+    }
+
+
+def test_people_are_the_groups_of_slots_that_shared_evidence_connects(results, corpus):
     groups, orcids, holders = {}, {}, {}
-    for work in run_sql(curation_sql.SURVIVING_RECORDS, corpus):
-        for position, author in enumerate(bylines[work["source_id"], work["ingested_at"]]):
-            slot, author = (work["work_id"], position), author or {}
-            values = [*map(author.get, ("orcid", "name", "affiliation")), *(author.get("affiliations") or [])]
-            orcids[slot], name, *places = ((value or "").strip(" ").lower() for value in values)
-            groups[slot] = {slot}
-            for evidence in filter(all, [(orcids[slot],), *((name, place) for place in places)]):
-                joined = groups[slot] | groups[holders.setdefault(evidence, slot)]
-                groups.update(dict.fromkeys(joined, joined))
+    for slot, author in surviving_slots(corpus).items():
+        values = [*map(author.get, ("orcid", "name", "affiliation")), *(author.get("affiliations") or [])]
+        orcids[slot], name, *places = ((value or "").strip(" ").lower() for value in values)
+        groups[slot] = {slot}
+        for evidence in filter(all, [(orcids[slot],), *((name, place) for place in places)]):
+            joined = groups[slot] | groups[holders.setdefault(evidence, slot)]
+            groups.update(dict.fromkeys(joined, joined))
     expected = run_sql(curation_sql.WORK_AUTHORS, corpus)
     for row in expected:
         group = groups[row["work_id"], row["position"]]
@@ -344,5 +356,62 @@ def test_people_are_the_groups_of_slots_that_shared_evidence_connects(results, c
     assert_same_rows(results.rows(curation.disambiguate_authors), expected)
 
 
+def test_people_are_ranked_by_the_sums_over_their_slots(results, corpus):
+    curated = (run_sql(sql, corpus) for sql in (curation_sql.CURATED_WORKS, curation_sql.RESOLVED_CITATIONS))
+    ids, edges = brute_force.corpus_edges(*curated)
+    ranks, cited, slots = brute_force.pagerank(ids, edges), Counter(end for _, end in edges), surviving_slots(corpus)
+    people = {}
+    for slot in sorted(results.rows(curation.disambiguate_authors), key=lambda row: (row["work_id"], row["position"])):
+        author = slots[slot["work_id"], slot["position"]]
+        first = {name: slot[name] for name in ("person_id", "paper_count", "orcid_count")}
+        places = author.get("affiliations") or [author.get("affiliation")]
+        first |= {"name": author.get("name"), "affiliation": places[0]}
+        person = people.setdefault(slot["person_id"], defaultdict(int, first))
+        person["total_pagerank"] += ranks[slot["work_id"]]
+        person["total_citations"] += cited[slot["work_id"]]
+        person["slot_count"] += 1
+    expected = []
+    for sort_by in ("pagerank", "citations"):
+        ordered = sorted(people.values(), key=lambda one: (-round(one[f"total_{sort_by}"], 6), one["person_id"]))
+        expected += [{**person, "sort_by": sort_by, "rank": rank} for rank, person in enumerate(ordered[:500], 1)]
+    assert_same_rows(results.rows(rankings.top_people), expected)
+
+
+def test_a_zone_with_two_harvests_holds_each_of_them_once(results, corpus):
+    batches = defaultdict(lambda: ([], []))
+    for (source, day, batch_id), page in brute_force.landed_pages(stored_rows(corpus, "harvest_pages")).items():
+        batches[source, str(day), batch_id][0].extend(brute_force.page_records(page))
+    for source in SOURCES:
+        for row in stored_rows(corpus, f"raw_{source}"):
+            batches[source, row["_ingested_at"][:10], row["_batch_id"]][1].append(row)
+    expected = [
+        (*key, len(first), len(second), len({row[ID_COLUMN[key[0]]] for row in first + second} - {None, ""}))
+        for key, (first, second) in batches.items()
+    ]
+    assert as_tuples(results.rows(ingestion.append_harvest)) == sorted(expected, key=repr)
+
+
+def test_recommendations_are_within_their_error_and_omit_no_better_paper(results, corpus):
+    histories = {row["request_id"]: {row["work_id"], row["target_id"]} for row in stored_rows(corpus, "graph_requests")}
+    titled = {work["work_id"] for work in stored_rows(corpus, "works") if work["title"] is not None}
+    exact = brute_force.personalised_pagerank(*stored_graph(corpus), histories)
+    rows = sorted(results.rows(discovery.recommend_papers), key=lambda row: (-row["score"], row["work_id"]))
+    assert {row["request_id"] for row in rows} <= exact.keys()
+    for request, values in exact.items():
+        own, candidates = [row for row in rows if row["request_id"] == request], titled - histories[request]
+        scores = as_mapping(own, "work_id", "score")
+        assert [row["rank"] for row in own] == list(range(1, 21))[: len(own)] and scores.keys() <= candidates
+        for work, score in scores.items():
+            assert min(score, values[work]) > 0 and abs(score - values[work]) <= 0.02 * values[work] + 1e-4
+        last_score = own[-1]["score"] if len(own) == 20 else 0
+        assert all(0.98 * values[work] - 1e-4 <= last_score for work in candidates - scores.keys())
+
+
+def test_every_earlier_work_has_its_counts_and_a_usable_forecast(results, corpus):
+    rows = results.rows(discovery.forecast_citations)
+    assert all(0 <= row.pop("forecast") < float("inf") for row in rows)
+    assert_same_rows(rows, run_sql(discovery_sql.CITATIONS_AROUND_2025, corpus))
+
+
 def test_a_full_rebuild_matches_doing_every_stage_by_hand(results, corpus, tmp_path):
     assert_same_rows(results.rows(jobs.full_rebuild), brute_force.indexed_years(corpus, tmp_path))

@@ -5,6 +5,8 @@ import pytest
 from citelake.queries import (
     curation,
     curation_sql,
+    discovery,
+    discovery_sql,
     examples,
     graph,
     graph_sql,
@@ -18,6 +20,7 @@ from citelake.queries import (
     statistics,
     statistics_sql,
     streaming,
+    streaming_sql,
     topics,
     topics_sql,
     trends,
@@ -102,12 +105,17 @@ SQL = {
     curation.merge_harvest_links: curation_sql.MERGED_LINKS,
     rankings.ranking_responses: rankings_sql.REQUESTED_RANKINGS,
     graph.graph_responses: graph_sql.GRAPH_VIEWS,
+    curation.link_works_without_doi: curation_sql.LINKED_WORKS,
+    discovery.similar_papers: discovery_sql.SIMILAR_PAPERS,
+    topics.topic_responses: topics_sql.TOPIC_PAGES,
+    streaming.stream_field_activity: streaming_sql.FIELD_ACTIVITY,
 }
 
 
 @pytest.fixture(scope="module")
-def results(spark, corpus):
-    with QueryResults(spark, corpus, SQL) as running:
+def results(request, spark, corpus):
+    selected = (item.callspec.params["query"] for item in request.session.items if item.module is request.module)
+    with QueryResults(spark, corpus, dict.fromkeys(selected)) as running:
         yield running
 
 
