@@ -31,11 +31,15 @@ class Folders:
 
 @dataclass(frozen=True)
 class LinkSettings:
-    """How alike two works must be to count as one paper when a DOI can't tell."""
+    """How alike two works must be to count as one paper when a DOI can't tell.
+
+    With ``in_curation``, the curated tables hold only the kept work of each paper.
+    """
 
     min_title_words: int = 4
     title_percent: int = 80
     max_year_gap: int = 1
+    in_curation: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,13 +65,17 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """With a ``pagerank_tolerance``, PageRank runs to that relative error instead of a fixed count."""
+    """With a ``pagerank_tolerance``, PageRank runs to that relative error instead of a fixed count.
+
+    With a ``community_resolution``, usually 1, communities come from modularity instead of label propagation.
+    """
 
     enabled: bool = True
     pagerank_iterations: int = 20
     pagerank_tolerance: float | None = None
     reset_probability: float = 0.15
     community_iterations: int = 10
+    community_resolution: float | None = None
 
 
 @dataclass(frozen=True)

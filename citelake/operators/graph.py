@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from citelake.config import GraphSettings
 from citelake.functions.identifiers import hash_to_number, is_short_hash, number_to_hash
+from citelake.operators.modularity import find_communities
 from citelake.scratch import StagedTable, checkpoint
 from citelake.session import REUSE_COMPILED_CODE, in_parallel, task_count, tuned_session
 
@@ -90,12 +91,18 @@ class CitationGraph:
 
     def metrics(self, settings: GraphSettings = GraphSettings()) -> DataFrame:
         """``pagerank``, ``community_id`` and ``citation_count`` of every work."""
+
+        def grouped() -> DataFrame:
+            if settings.community_resolution is None:
+                return self.communities(settings.community_iterations)
+            return self.modular_communities(settings.community_resolution)
+
         influence, communities = in_parallel(
             self.spark,
             lambda: self.influence(
                 settings.pagerank_iterations, settings.reset_probability, settings.pagerank_tolerance
             ),
-            lambda: self.communities(settings.community_iterations),
+            grouped,
         )
         return influence.join(communities, "work_id").select("work_id", "pagerank", "community_id", "citation_count")
 
@@ -155,6 +162,17 @@ class CitationGraph:
             result = StagedTable(members.withColumns({name: self.unpack(name) for name in members.columns}), "labels")
         return result.read(self.spark)
 
+    def modular_communities(self, resolution: float = 1.0) -> DataFrame:
+        """The ``community_id`` of every work under a grouping of high ``modularity``, which each row also has.
+
+        A community is named after its smallest work id, and a work without links is its own.
+        """
+        members, modularity = find_communities(self.edges.select(*map(self.pack, self.edges.columns)), resolution)
+        named = members.select(self.unpack("node").alias("work_id"), self.unpack("community").alias("community_id"))
+        grouped = self.vertices.select("work_id").join(named, "work_id", "left")
+        community_id = F.coalesce("community_id", "work_id")
+        return grouped.withColumns({"community_id": community_id, "modularity": F.lit(modularity)})
+
     def _converge(self, inflows: DataFrame, step: Step, value: Column, reset: float, tolerance: float) -> DataFrame:
         """Iterate until the last changes are too small to hide an error of ``tolerance``.
 

@@ -36,6 +36,11 @@ def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.with_community_size(read_graph(spark, data_dir).communities())
 
 
+def modularity_communities(spark: SparkSession, data_dir: str, resolution: float = 1.0) -> DataFrame:
+    """Each work's community by modularity, which no much-cited work can swamp, with that community's size."""
+    return exploration.with_community_size(read_graph(spark, data_dir).modular_communities(resolution))
+
+
 def graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analytics job's graph stage and return the metrics that it wrote."""
     return read_table(spark, with_published_metrics(spark, data_dir).folders.analytics, "metrics")
