@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citelake.config import LinkSettings
 from citelake.functions.identifiers import bare_doi, folded
 from citelake.operators.components import connected_components
-from citelake.operators.curation import preferred_records
+from citelake.operators.curation import curated_tables, preferred_records, resolve_citations
 from citelake.scratch import stage
 from citelake.session import in_parallel
 
@@ -48,6 +48,28 @@ def link_works(works: DataFrame, settings: LinkSettings = LinkSettings()) -> Dat
     return members.join(papers, "root").select("work_id", "source_id", "kept_work_id", "group_size", "doi_count")
 
 
+def paper_citations(works: DataFrame, links: DataFrame) -> DataFrame:
+    """The citations between kept works. A paper cites whatever any of its versions does, and is cited through any.
+
+    One version citing another is no self-citation, and is dropped.
+    """
+    edges = resolve_citations(works).withColumn("cites_itself", F.col("citing_work_id") == F.col("cited_work_id"))
+    moved = stage(links.where("work_id != kept_work_id").select("work_id", "kept_work_id"), "moved")
+    for end in ("citing_work_id", "cited_work_id"):
+        redirected = edges.join(moved.withColumnRenamed("work_id", end), end, "left")
+        edges = redirected.withColumn(end, F.coalesce("kept_work_id", end)).drop("kept_work_id")
+    between_papers = edges.where("cites_itself OR citing_work_id != cited_work_id")
+    return between_papers.select("citing_work_id", "cited_work_id").distinct()
+
+
+def linked_tables(works: DataFrame, settings: LinkSettings = LinkSettings()) -> dict[str, DataFrame]:
+    """The curated tables of stored, deduplicated records with one work per paper, and the ``work_links`` used."""
+    links = stage(link_works(works, settings), "work-links")
+    dropped = stage(links.where("work_id != kept_work_id").select("work_id"), "dropped")
+    tables = curated_tables(works.join(dropped, "work_id", "left_anti"))
+    return tables | {"citations": paper_citations(works, links), "work_links": links}
+
+
 def title_words(title: Column | str) -> Column:
     """A title's distinct runs of letters and digits, lower-cased and sorted."""
     words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{Nd}]+"), 0)

@@ -45,7 +45,9 @@ def run_curation(spark: SparkSession, config: Config) -> CurationReport:
     with scratch.scope(spark):
         records, rejected, counts = _read_zone(spark, config.folders.raw, config.sources)
         survivors = scratch.stage(curation.dedup_works(records), "survivors")
-        tables = {**curation.curated_tables(survivors), "quarantine": rejected}
+        is_linked = config.linking.in_curation
+        tables = linking.linked_tables(survivors, config.linking) if is_linked else curation.curated_tables(survivors)
+        tables["quarantine"] = rejected
         report = CurationReport(counts, write_tables(spark, tables, config.folders.processed))
     log.info("curated %s into %s", report.records, report.tables)
     return report

@@ -63,6 +63,12 @@ def resolve_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.resolve_citations(scratch.stage(lists, "survivors"))
 
 
+def linked_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The citations between papers, so that those of a preprint and of its published version count together."""
+    works = scratch.stage(_survivors(spark, data_dir).drop("abstract"), "survivors")
+    return linking.paper_citations(works, linking.link_works(works))
+
+
 def merge_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw tables into the stored works, and show how each remaining work changed."""
     target, stored = scratch.new_folder(spark, "processed"), read_works(spark, data_dir)

@@ -108,6 +108,14 @@ WITH {_RECORDS}, aliases AS (
 SELECT DISTINCT citing_work_id, work_id AS cited_work_id FROM lists JOIN aliases USING (listed)
 """
 
+LINKED_CITATIONS = f"""
+WITH papers AS MATERIALIZED ({LINKED_WORKS}), edges AS ({RESOLVED_CITATIONS})
+SELECT DISTINCT citing.kept_work_id AS citing_work_id, cited.kept_work_id AS cited_work_id
+FROM edges JOIN papers AS citing ON citing.work_id = edges.citing_work_id
+JOIN papers AS cited ON cited.work_id = edges.cited_work_id
+WHERE citing.kept_work_id <> cited.kept_work_id OR citing.work_id = cited.work_id
+"""
+
 _MERGE = f"""
 {_RECORDS}, combined AS (
     SELECT work_id, source_id, source, title, abstract, primary_field, year, doi, venue_name, 'kept' AS change

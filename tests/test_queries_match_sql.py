@@ -106,6 +106,7 @@ SQL = {
     rankings.ranking_responses: rankings_sql.REQUESTED_RANKINGS,
     graph.graph_responses: graph_sql.GRAPH_VIEWS,
     curation.link_works_without_doi: curation_sql.LINKED_WORKS,
+    curation.linked_citations: curation_sql.LINKED_CITATIONS,
     discovery.similar_papers: discovery_sql.SIMILAR_PAPERS,
     topics.topic_responses: topics_sql.TOPIC_PAGES,
     streaming.stream_field_activity: streaming_sql.FIELD_ACTIVITY,
