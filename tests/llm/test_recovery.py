@@ -4,11 +4,28 @@ import pytest
 
 from citelake import scratch
 from citelake.llm import language_model, simhash, substring_dedup, warc
+from citelake.llm.jaccard_join import JaccardJoin
+from citelake.llm.manifest import Layout, Manifest
 from tests.llm.texts import PAGES, documents, prose
 from tests.support import as_dicts, as_tuples, assert_same_rows, frame
 from tests.test_recovery import lose_executor, lose_executor_after
 
-OPERATORS = (language_model.backoff_scores, simhash.near_duplicates, substring_dedup.remove_duplicate_spans)
+
+def jaccard_components(docs):
+    return JaccardJoin(docs).components()
+
+
+def manifest_proofs(docs):
+    return Manifest.build(docs, Layout(block_nodes=4)).proofs()
+
+
+OPERATORS = (
+    language_model.backoff_scores,
+    simhash.near_duplicates,
+    substring_dedup.remove_duplicate_spans,
+    jaccard_components,
+    manifest_proofs,
+)
 
 
 @pytest.mark.parametrize("operator", OPERATORS, ids=lambda operator: operator.__name__)

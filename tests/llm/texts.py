@@ -16,7 +16,7 @@ PAGES = "page_id long, url string, html string"
 CLASHING_NAMES = (
     "words spans block shard group copy start length offset ids code fingerprint component_id node root kept stratum "
     "n_words n_tokens count origin epoch position weight content metadata page host path rule verdict features "
-    "label original digest rank distance _row _rows"
+    "label original digest rank distance _row _rows id tree index size leaf proof bucket cohort n_shingles point"
 ).split()
 
 
