@@ -75,7 +75,8 @@ def personalised_pagerank(
         for first in range(0, steps, _STEPS_PER_TABLE):
             own_steps = range(first, min(first + _STEPS_PER_TABLE, steps))
             advanced = _advance(state.read(session), adjacency, own_steps, quantum * _UNITS, settings)
-            state = scratch.StagedTable(advanced, "walks", largest=F.max("residual"))
+            with scratch.releasing_shuffles(session):
+                state = scratch.StagedTable(advanced, "walks", largest=F.max("residual"))
             if not state.totals["largest"]:
                 break
     finally:
@@ -129,7 +130,8 @@ def _advance(state: DataFrame, adjacency: DataFrame, steps: range, quantum: floa
 def _push(moving: DataFrame, adjacency: DataFrame, step: int, quantum: float, settings: WalkSettings) -> DataFrame:
     """One step of all walks. With a draw for every target, each is drawn once and the push is exact."""
     outflow, size, draws = F.col("outflow"), F.size("targets"), F.col("draws")
-    lot = F.xxhash64(F.lit(settings.seed), F.lit(step), *_SLICE)
+    # A number would be compiled into the generated code. As a text, the step lets all steps share that code.
+    lot = F.xxhash64(F.lit(f"{settings.seed}/{step}"), *_SLICE)
     survives = F.pmod("lot", F.lit(_UNITS)) / _UNITS * quantum < outflow
     wanted_draws = F.when(outflow >= quantum, F.ceil(outflow / quantum)).when(survives, 1).otherwise(0)
     copies = moving.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))

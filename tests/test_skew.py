@@ -99,7 +99,8 @@ def test_top_k_is_exact_whether_trimmed_or_salted(large, k, safeguard):
 
 
 def test_a_whole_group_is_ranked_in_many_tasks(large):
-    ranked = with_rank(table(large, "id", "IF(id % 3 = 0, NULL, id) AS key"), ["key"], [F.desc("id")])
+    unmerged = tuned_session(large, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ranked = with_rank(table(unmerged, "id", "IF(id % 3 = 0, NULL, id) AS key"), ["key"], [F.desc("id")])
     rows = as_tuples(ranked, "id", "rank", "group_size")
     assert set(rows) == {(i, 1, 1) if i % 3 else (i, (ROWS - i) // 3, ROWS // 3) for i in range(ROWS)}
     assert max(size for _, size in as_tuples(ranked.groupBy(F.spark_partition_id()).count())) < ROWS / 5
