@@ -13,13 +13,17 @@ from citelake.config import LinkSettings
 from citelake.functions.identifiers import bare_doi, folded
 from citelake.operators.components import connected_components
 from citelake.operators.curation import curated_tables, preferred_records, resolve_citations
+from citelake.operators.relational import union_all
 from citelake.scratch import stage
 from citelake.session import in_parallel
 
 # Any fixed order of words keeps the join exact. Knowing this many common ones is enough to make it selective.
 _COMMON_WORDS = 100_000
+# With more probes than this, a bucket is first compared with one of them.
+_CROWDED_BUCKET = 32
 
 _CLASS = ["title_key", "name", "year"]
+_BUCKET = ["name", "bucket_year", "word"]
 
 
 def link_works(works: DataFrame, settings: LinkSettings = LinkSettings()) -> DataFrame:
@@ -114,29 +118,51 @@ def _with_prefixes(titles: DataFrame, settings: LinkSettings) -> DataFrame:
 
 
 def _matching_classes(classes: DataFrame, titles: DataFrame, settings: LinkSettings) -> DataFrame:
-    """The ``name`` and first nodes of each class that lacks a DOI and every other class that it links with."""
+    """The ``name`` and first nodes of a class that lacks a DOI and another that it links with.
 
-    def is_enough(shared: Column) -> Column:
-        return 100 * shared >= settings.title_percent * (F.col("size") + F.col("other_size") - shared)
-
-    def as_other(rows: DataFrame, *names: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
-
-    entries = classes.join(titles, "title_key").select(
-        *_CLASS, "first", "lacks_doi", "size", F.posexplode("prefix").alias("place", "word")
-    )
+    A class is entered in a bucket for each word of its prefix. If it lacks a DOI, it also probes those
+    buckets in the years around its own. Pairs that are connected through a bucket's leader are left out.
+    """
+    entries = classes.join(titles, "title_key").withColumn("bucket_year", F.col("year"))
+    entries = entries.select(*_CLASS, "bucket_year", "first", "lacks_doi", "size", F.posexplode("prefix"))
+    entries = entries.withColumnsRenamed({"pos": "place", "col": "word"})
     years = F.sequence(F.col("year") - settings.max_year_gap, F.col("year") + settings.max_year_gap)
-    probes = entries.where("lacks_doi").withColumn("year", F.explode(years))
-    others = as_other(entries, "title_key", "first", "lacks_doi", "size", "place")
+    probes = entries.where("lacks_doi").withColumn("bucket_year", F.explode(years))
+    led = stage(_follow_leaders(probes, entries.where("NOT lacks_doi"), titles, settings), "led")
+    followers = led.select(*_BUCKET, F.col("other_first").alias("first"), F.lit(True).alias("follows"))
+    probes, entries = (rows.join(followers, [*_BUCKET, "first"], "left").fillna(False) for rows in (probes, entries))
+
+    sought = F.explode(F.when(F.col("follows"), F.lit([False])).otherwise(F.lit([False, True])))
+    others = _as_other(entries, "title_key", "year", "first", "lacks_doi", "size", "place", "follows")
+    pairs = probes.withColumn("other_follows", sought).join(others, [*_BUCKET, "other_follows"])
     # Two titles can share no more than the words from their first common one on, which covers the length filter.
     most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    candidates = (
-        probes.join(others, ["name", "year", "word"])
-        .where(((F.col("first") < F.col("other_first")) | ~F.col("other_lacks_doi")) & is_enough(most_shared))
-        .select("name", "first", "other_first", "title_key", "other_title_key")
-        .distinct()
-    )
+    candidates = pairs.where("first < other_first OR NOT other_lacks_doi").where(_is_enough(most_shared, settings))
+    candidates = candidates.select("name", "first", "other_first", "title_key", "other_title_key").distinct()
+    matches = _similar(candidates, titles, settings), led.where("first != other_first")
+    return union_all(rows.select("name", "first", "other_first") for rows in matches)
+
+
+def _follow_leaders(probes: DataFrame, with_dois: DataFrame, titles: DataFrame, settings: LinkSettings) -> DataFrame:
+    """The classes that link with the first probe of a crowded bucket, as all parts of a long series would."""
+    first_probe = F.min(F.struct(F.abs(F.col("year") - F.col("bucket_year")), "first", "title_key", "year"))
+    buckets = probes.groupBy(*_BUCKET).agg(first_probe.alias("leader"), F.count("*").alias("probes"))
+    crowded = buckets.where(F.col("probes") > _CROWDED_BUCKET)
+    leaders = stage(crowded.select(*_BUCKET, "leader.first", "leader.title_key", "leader.year"), "leaders")
+    members = _as_other(probes.union(with_dois).select(*leaders.columns), "first", "title_key", "year")
+    pairs = members.join(leaders, _BUCKET).where(F.abs(F.col("year") - F.col("other_year")) <= settings.max_year_gap)
+    return _similar(pairs, titles, settings).select(*_BUCKET, "first", "other_first")
+
+
+def _similar(pairs: DataFrame, titles: DataFrame, settings: LinkSettings) -> DataFrame:
     words = titles.select("title_key", "words", "size")
-    compared = candidates.join(words, "title_key").join(as_other(words, *words.columns), "other_title_key")
-    similar = compared.where(is_enough(F.size(F.array_intersect("words", "other_words"))))
-    return similar.select("name", "first", "other_first")
+    compared = pairs.join(words, "title_key").join(_as_other(words, *words.columns), "other_title_key")
+    return compared.where(_is_enough(F.size(F.array_intersect("words", "other_words")), settings))
+
+
+def _is_enough(shared: Column, settings: LinkSettings) -> Column:
+    return 100 * shared >= settings.title_percent * (F.col("size") + F.col("other_size") - shared)
+
+
+def _as_other(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
