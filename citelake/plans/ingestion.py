@@ -14,7 +14,7 @@ from citelake.config import Config
 from citelake.functions.numbers import total
 from citelake.operators.quality import with_total_row
 from citelake.operators.relational import union_all
-from citelake.scratch import StagedTable
+from citelake.scratch import StagedTable, stage
 from citelake.session import in_parallel
 from citelake.sources.pages import page_records, parse_pages, stamped_records
 from citelake.sources.raw_zone import content_digest, write_raw_zone
@@ -102,14 +102,15 @@ def land_pages(pages: DataFrame, raw_folder: str, source: str, also_into: Sequen
     """
     spark = pages.sparkSession
     totals = {"pages": F.count("*"), "failed": F.count("error"), "first_day": F.min("ingest_date")}
-    staged = StagedTable(parse_pages(pages, source), f"{source}-pages", **totals)
+    numbered = parse_pages(pages, source).withColumn("row_no", F.monotonically_increasing_id())
+    staged = StagedTable(numbered, f"{source}-pages", **totals)
     parsed = staged.read(spark)
     if staged.totals["failed"]:
         log.warning("%d %s pages failed; see the page log", staged.totals["failed"], source)
     if staged.totals["pages"]:
         for zone in (raw_folder, *also_into):
             _land_latest_pages(parsed, zone, source, staged.totals["first_day"])
-    return parsed
+    return parsed.drop("row_no")
 
 
 def add_harvest(
@@ -133,7 +134,8 @@ def read_page_log(spark: SparkSession, raw_folder: str, source: str) -> DataFram
 
 
 def _land_latest_pages(parsed: DataFrame, raw_folder: str, source: str, first_day: date) -> None:
-    _log_entries(parsed).write.parquet(_page_log_folder(raw_folder, source), mode="append")
+    """Superseded and repeated pages are found by their ids, so if they are few, no record is shuffled for that."""
+    _log_entries(parsed.drop("row_no")).write.parquet(_page_log_folder(raw_folder, source), mode="append")
     latest_pages = (
         read_page_log(parsed.sparkSession, raw_folder, source)
         .where((F.col("ingest_date") >= first_day) & (F.col("record_count") > 0))
@@ -141,8 +143,10 @@ def _land_latest_pages(parsed: DataFrame, raw_folder: str, source: str, first_da
         .agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
         .select("batch_id", "latest.*")
     )
-    winners = parsed.join(latest_pages, latest_pages.columns).dropDuplicates(latest_pages.columns)
-    write_raw_zone(stamped_records(winners), raw_folder, source)
+    first_copies = parsed.groupBy(latest_pages.columns).agg(F.min("row_no").alias("row_no"))
+    winners = first_copies.join(latest_pages, latest_pages.columns)
+    losers = stage(parsed.select("row_no").join(winners, "row_no", "left_anti"), "superseded-pages")
+    write_raw_zone(stamped_records(parsed.join(losers, "row_no", "left_anti")), raw_folder, source)
 
 
 def _page_log_folder(raw_folder: str, source: str) -> str:
