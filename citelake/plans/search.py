@@ -25,7 +25,8 @@ def run_indexing(spark: SparkSession, config: Config) -> int:
         log.warning("no titled works in %s: the index is left as it is", config.folders.processed)
         return 0
     store = IndexStore(spark, config.index_folder)
-    store.replace(documents, config.index.stemmed, expected)
+    texts = indexing.titled(read_spread(spark, config.folders.processed, "works"))
+    store.replace(documents, config.index.stemmed, expected, texts)
     return _stored_documents(store, expected)
 
 

@@ -54,15 +54,22 @@ class IndexStore:
         snapshot = self._snapshot()
         return SearchIndex(partial(_read, snapshot), snapshot.commits[0].is_marked(_STEMMED))
 
-    def replace(self, documents: DataFrame, stemmed: bool, size: int | None = None) -> None:
+    def replace(
+        self, documents: DataFrame, stemmed: bool, size: int | None = None, texts: DataFrame | None = None
+    ) -> None:
         """Build a new index of :func:`~citelake.operators.indexing.search_documents`.
 
         Searches see the earlier index, if there is one, until this one is complete. A caller who
         knows roughly how many documents there are can save counting them by passing that ``size``.
+        Given the same works' ``texts`` without enrichment, postings needn't wait for the documents' joins.
         """
         with self.log.commit(is_base=True) as commit:
             writer = _Writer(commit, documents.count() if size is None else size)
-            writer.postings(indexing.build_postings(writer.table("documents", documents), stemmed, ALL_FIELDS))
+            if texts is None:
+                writer.postings(indexing.build_postings(writer.table("documents", documents), stemmed, ALL_FIELDS))
+            else:
+                postings = indexing.build_postings(texts, stemmed, ALL_FIELDS)
+                in_parallel(self.spark, lambda: writer.table("documents", documents), lambda: writer.postings(postings))
             if stemmed:
                 commit.mark(_STEMMED)
 
