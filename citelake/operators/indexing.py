@@ -14,7 +14,8 @@ from citelake.functions.slots import occupied_slots, slots_of_texts
 from citelake.functions.spelling import keyed_terms
 from citelake.functions.wordlists import SEARCH_STOP_WORDS
 from citelake.operators.relational import first_per_group, sum_by, top_k_per_group
-from citelake.scratch import stage
+from citelake.scratch import StagedTable, stage
+from citelake.sources.tables import spread
 
 # The searchable fields and how much a match in each is worth.
 FIELD_BOOSTS = {"title": 3.0, "primary_field": 2.0, "abstract": 1.0}
@@ -54,7 +55,8 @@ class SearchIndex:
     ``postings``: field, term, work_id, term_freq, positions, field_length.
     ``terms``: field, term, doc_freq, occurrences.
     ``fields``: field, field_docs (documents with any term there), field_terms (all those terms).
-    ``spellings``: key, term; possibly repeated, and possibly of terms that no document has any more.
+    ``spellings``: key, term; possibly repeated, and possibly of terms that no document has any more. An index
+    that never changes may add the terms' statistics.
 
     ``read(table, keys)`` gives a table; with keys it may leave out the rows of other keys.
     """
@@ -162,7 +164,8 @@ def unstored_index(documents: DataFrame, stemmed: bool, texts: Mapping[str, str]
     schema = "field string, term string, doc_freq bigint, occurrences bigint"
     inputs = documents.select(*dict.fromkeys(texts.values()))
     partial = _map_inverted(inputs, stemmed, texts, lambda field, found, batch: found.counts(), schema)
-    counts = stage(sum_by(partial.where(F.col("doc_freq") > 0), "field", "term"), "dictionary")
+    dictionary = StagedTable(sum_by(partial.where(F.col("doc_freq") > 0), "field", "term"), "dictionary")
+    counts = dictionary.read(documents.sparkSession)
     terms = counts.where(F.col("term").isNotNull())
     fields = counts.where(F.col("term").isNull()).drop("term").toDF("field", "field_docs", "field_terms")
 
@@ -170,7 +173,7 @@ def unstored_index(documents: DataFrame, stemmed: bool, texts: Mapping[str, str]
         if table == "postings":
             return build_postings(documents, stemmed, texts, only=keys)
         if table == "spellings":
-            return spelling_keys(terms)
+            return spelling_keys(spread(terms.select("term", "field", "doc_freq"), dictionary.path))
         return {"documents": documents, "terms": terms, "fields": fields}[table]
 
     return SearchIndex(read, stemmed)
@@ -190,7 +193,7 @@ def partial_index(documents: DataFrame, stemmed: bool, wanted: DataFrame) -> Sea
 def spelling_keys(terms: DataFrame) -> DataFrame:
     """The keys under which a mistyped word finds each searchable term, and a half-typed word its completions."""
     completions = with_prefix_keys(terms.where(F.col("field").isin(*SUGGESTION_FIELDS)))
-    return keyed_terms(_searchable(terms)).select("key", "term").union(completions.select("key", "term"))
+    return keyed_terms(_searchable(terms)).unionByName(completions).drop("field")
 
 
 def prefix_key(width: Column | int = PREFIX_WIDTH) -> Column:

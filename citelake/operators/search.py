@@ -45,8 +45,10 @@ def similar_terms(typed: DataFrame, index: SearchIndex) -> DataFrame:
     probes = stage(keyed_typos(typed), "probes")
     candidates = index.look_up("spellings", probes).join(probes, "key").drop("key").distinct()
     measured = with_computed(candidates, "distance", edit_distance("query_term", "term"))
-    spellings = stage(measured.where(F.col("distance") <= allowed_edits("query_term")), "spellings")
-    close = index.look_up("terms", spellings).join(spellings, ["field", "term"])
+    close = measured.where(F.col("distance") <= allowed_edits("query_term"))
+    if "doc_freq" not in close.columns:
+        spellings = stage(close, "spellings")
+        close = index.look_up("terms", spellings).join(spellings, ["field", "term"])
     closeness = 1 - F.col("distance") / F.greatest(F.length("term"), F.length("query_term"))
     nearest = top_k_per_group(close, ["field", "query_term"], ["distance", "term"], MAX_EXPANSIONS)
     return nearest.withColumn("closeness", closeness).drop("rank")
@@ -59,7 +61,13 @@ def score_hits(
 
     A field scores the sum of each typed term's best BM25 match; a document scores its best boosted field.
     """
-    typed = stage(request_terms(requests, index.stemmed, boosts), "typed")
+    return score_terms(index, stage(request_terms(requests, index.stemmed, boosts), "typed"), fuzzy, boosts)
+
+
+def score_terms(
+    index: SearchIndex, typed: DataFrame, fuzzy: bool = False, boosts: Mapping[str, float] = FIELD_BOOSTS
+) -> DataFrame:
+    """As :func:`score_hits`, for :func:`request_terms` that have been staged already."""
     if fuzzy:
         similar = similar_terms(typed.select("field", "query_term").distinct(), index)
         matches = typed.join(similar, ["field", "query_term"])

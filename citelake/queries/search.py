@@ -1,11 +1,14 @@
 """The search index and searches over it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citelake.config import Config
 from citelake.operators import indexing, matching, search
 from citelake.plans import search as jobs
 from citelake.queries.common import open_index, read_graph, read_works, trial_config, with_published_metrics
+from citelake.scratch import stage
 from citelake.session import in_parallel
 from citelake.sources.index_store import IndexStore
 from citelake.sources.tables import read_spread, read_table
@@ -114,11 +117,14 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, data_dir: str, stemmed: bool = False, fuzzy: bool = False) -> DataFrame:
-    texts, requests = _texts(spark, data_dir), _requests(spark, data_dir)
+    texts = _texts(spark, data_dir)
+    stage_typed = partial(stage, search.request_terms(_requests(spark, data_dir), stemmed), "typed")
     if fuzzy:
-        return search.score_hits(indexing.unstored_index(texts, stemmed), requests, fuzzy)
-    typed = search.request_terms(requests, stemmed).withColumnRenamed("query_term", "term")
-    return search.score_hits(indexing.partial_index(texts, stemmed, typed), requests)
+        index, typed = in_parallel(spark, lambda: indexing.unstored_index(texts, stemmed), stage_typed)
+    else:
+        typed = stage_typed()
+        index = indexing.partial_index(texts, stemmed, typed.withColumnRenamed("query_term", "term"))
+    return search.score_terms(index, typed, fuzzy)
 
 
 def _build_index(spark: SparkSession, data_dir: str) -> Config:

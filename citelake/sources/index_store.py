@@ -177,7 +177,8 @@ class _Writer:
 
     def terms(self, terms: DataFrame) -> None:
         """Any term that is new to the index has gained documents, so only those that gain need spelling keys."""
-        self.table("spellings", indexing.spelling_keys(self.table("terms", terms).where("doc_freq > 0")))
+        gaining = self.table("terms", terms).where("doc_freq > 0").select("field", "term")
+        self.table("spellings", indexing.spelling_keys(gaining))
 
 
 def _read(snapshot: Snapshot, table: str, wanted: DataFrame | None = None) -> DataFrame:
