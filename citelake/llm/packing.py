@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.arrays import collect_in_order
-from citelake.llm.batches import cut_bytes, ranges, slices
+from citelake.llm.batches import cut_bytes, ranges
 from citelake.llm.rows import in_groups, text_bytes, text_or_empty
 from citelake.llm.tokenization import ID_BYTES, share_encoder
 from citelake.session import ship_by_value
@@ -98,14 +98,13 @@ def _cut_pieces(docs: DataFrame, vocabulary: str | None, capacity: int, end_id:
     make_encoder = share_encoder(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = make_encoder(), Counter()
+        seen = Counter()
 
         def next_copy(doc_id: int) -> int:
             seen[doc_id] += 1
             return seen[doc_id]
 
-        for batch in slices(batches):
-            ids, lengths = encoder.encode(batch["text"])
+        for batch, ids, lengths in make_encoder().encode_batches(batches):
             ids, doc_tokens = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             piece_counts = -(-doc_tokens // capacity)
             doc = np.repeat(np.arange(len(batch)), piece_counts)

@@ -23,7 +23,8 @@ ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _MAX_VOCABULARY_BYTES = 64 << 20
-_REMEMBERED_CHUNKS = 1_000_000
+# About 50 MB. Every worker keeps its own, also while it is idle, and further chunks are too rare to save time.
+_REMEMBERED_CHUNKS = 340_000
 _LONGEST_REMEMBERED_CHUNK = 32
 # A word of Latin letters, after a line break that is a piece of its own.
 _PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)")
@@ -63,6 +64,12 @@ class Encoder:
         ids, id_bounds = raw_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
         return ids.view("<u4"), np.diff(id_bounds[np.searchsorted(bounds, text_bounds)]) // ID_BYTES
 
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each bounded slice of the batches, followed by what :meth:`encode` gives for its ``text``."""
+        for batch in slices(batches):
+            yield batch, *self.encode(batch["text"])
+        pa.default_memory_pool().release_unused()
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
         if self._is_byte_level and (word := _PLAIN_WORD.fullmatch(text)):
@@ -95,9 +102,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     make_encoder, docs = share_encoder(docs.sparkSession, vocabulary), docs.drop("n_tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = make_encoder()
-        for batch in slices(batches):
-            _, lengths = encoder.encode(batch["text"])
+        for batch, _, lengths in make_encoder().encode_batches(batches):
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(lengths + 1))
 
     return docs.mapInArrow(count, StructType([*docs.drop("text").schema]).add("n_tokens", "long"))
