@@ -85,16 +85,24 @@ class Encoder:
 
 
 def share_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
-    """A way for tasks to make an :class:`Encoder`. The vocabulary is broadcast, so executors don't need its file.
+    """A way for tasks to get an :class:`Encoder`. The vocabulary is broadcast, so executors don't need its file.
 
     The file defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.stat().st_size > _MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
-    # A worker keeps a broadcast value from task to task, and with it the chunks that it has encoded.
-    shared = spark.sparkContext.broadcast((path.read_text(encoding="utf-8"), {}))
-    return lambda: Encoder(*shared.value)
+    # A worker keeps a broadcast value from task to task, and with it its one encoder. Building a tokenizer
+    # for each task is slow, and leaves some megabytes behind every time.
+    shared = spark.sparkContext.broadcast((path.read_text(encoding="utf-8"), []))
+
+    def own_encoder() -> Encoder:
+        definition, built = shared.value
+        if not built:
+            built.append(Encoder(definition, {}))
+        return built[0]
+
+    return own_encoder
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
