@@ -140,3 +140,29 @@ def test_queries_can_be_listed_and_run_with_parameters(spark, odd_dir, tmp_path,
     study = "study={arxiv: {subjects: [qa.AX], date_from: 2018-01-01}}"
     assert main(["query", "select_corpus", odd_dir, study, "--output", str(tmp_path / "study.parquet")], spark) == 0
     assert {row["source"] for row in stored_rows(tmp_path, "study")} == {"arxiv"}
+
+
+def test_the_commands_suggest_forecast_and_learn_from_published_tables(spark, odd_dir, tmp_path, capsys):
+    settings = {
+        "folders": {"root": str(tmp_path), "processed": odd_dir},
+        "topics": {"num_topics": 3, "iterations": 2},
+        "graph": {"enabled": False},
+        "walks": {"absolute_error": 0.8},
+    }
+    (tmp_path / "job.yaml").write_text(yaml.safe_dump(settings))
+
+    def run(*arguments: str | Path) -> str:
+        assert main([*map(str, arguments), "--config", str(tmp_path / "job.yaml")], spark) == 0
+        return capsys.readouterr().out
+
+    run("analyze")
+    inputs = {"similar": "graph_requests", "recommend": "graph_requests", "browse": "topic_requests"}
+    for command, table in (inputs | {"learn": "work_updates"}).items():
+        run(command, Path(odd_dir, f"{table}.parquet"), "--output", tmp_path / f"{command}.parquet")
+        assert stored_rows(tmp_path, command)
+    assert json.loads(run("forecast", "2030")) == dict.fromkeys(("forecast", "last_year", "best_constant"))
+
+    (tmp_path / "new" / "pubmed").mkdir(parents=True)
+    (tmp_path / "new" / "pubmed" / "a.ndjson").write_text('{"pmid": "99"}')
+    run("append", tmp_path / "new", "--name", "spring")
+    assert read_raw_zone(spark, str(tmp_path / "raw"), "pubmed").count() == 1
