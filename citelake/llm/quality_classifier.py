@@ -3,28 +3,34 @@
 One logistic regression reads a document's words and another its page's metadata. In every exchange,
 each labels the unlabelled documents that it is surest of, and the other learns from them. Both are
 calibrated on held-out labels (Platt, 1999), and their evidence is added up to score all documents.
+
+Features are sparse, so a document costs as much as its distinct words, however many buckets they hash into.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake import scratch
-from citelake.llm.quality_views import VIEWS, as_matrix, describe
-from citelake.operators.relational import union_all
+from citelake.llm.quality_views import MEASUREMENTS, VIEWS, describe
+from citelake.llm.sparse import SparseMatrix
+from citelake.operators.relational import Order, union_all
 from citelake.session import ship_by_value
 
 ship_by_value(__name__)
 
 _NEWTON_STEPS = 50
-_NEWTON_TOLERANCE = 1e-6
+_NEWTON_TOLERANCE = 1e-9
+# A Newton step is good enough once it leaves this share of the gradient unexplained.
+_STEP_TOLERANCE = 0.03
+_PRODUCTS_PER_STEP = 200
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,8 @@ class CoTraining:
     Fitting sees at most ``max_labelled`` labelled documents, chosen by hash; every ``calibration_step``-th
     of each class is held out. In each of the ``exchanges`` a view passes on at most ``exchange_size``
     documents in the classes' proportions, each with a probability of at least ``confidence``. They
-    are searched for among all unlabelled documents.
+    are searched for among all unlabelled documents. Very long texts can make either sample smaller: the
+    labelled one holds at most ``max_features`` features, and so do all exchanges together.
     """
 
     max_labelled: int = 20_000
@@ -43,9 +50,13 @@ class CoTraining:
     exchange_size: int = 500
     confidence: float = 0.9
     penalty: float = 0.1
-    word_buckets: int = 256
-    category_buckets: int = 64
+    word_buckets: int = 1 << 18
+    category_buckets: int = 1 << 14
     seed: int = 0
+    max_features: int = 6_000_000
+
+    def width(self, view: str) -> int:
+        return MEASUREMENTS + (self.word_buckets if view == "content" else self.category_buckets)
 
 
 @dataclass(frozen=True)
@@ -55,8 +66,10 @@ class Linear:
     bias: float
     weights: np.ndarray | None = None
 
-    def __call__(self, features: np.ndarray) -> np.ndarray:
-        return np.full(len(features), self.bias) if self.weights is None else features @ self.weights + self.bias
+    def __call__(self, rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        if self.weights is None:
+            return np.full(len(rows), self.bias)
+        return SparseMatrix(rows, len(self.weights)) @ self.weights + self.bias
 
 
 @dataclass(frozen=True)
@@ -72,10 +85,11 @@ class QualityModel:
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                odds = {view: self.views[view](as_matrix(batch[view])) for view in VIEWS}
-                yield pa.record_batch({"doc_id": batch["doc_id"], "has_words": batch["has_words"], **odds})
+                odds = {view: self.views[view](batch[view]) for view in VIEWS}
+                yield pa.record_batch({name: batch[name] for name in ("doc_id", "has_words", "n_features")} | odds)
 
-        return described.mapInArrow(apply, "doc_id long, has_words boolean, content double, metadata double")
+        schema = "doc_id long, has_words boolean, n_features int, content double, metadata double"
+        return described.mapInArrow(apply, schema)
 
 
 def classify(
@@ -115,9 +129,9 @@ def classify(
 def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Learn from the rows of :func:`citelake.llm.quality_views.describe`, which are read once per exchange."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality") > 0).alias("is_good")).dropna()
-    verdicts = scratch.stage(verdicts.join(described, "doc_id", "left_semi"), "verdicts")
-    lot = F.xxhash64(F.lit(settings.seed), "doc_id")
-    sample = verdicts.withColumn("lot", lot).orderBy("lot").limit(settings.max_labelled)
+    verdicts = scratch.stage(verdicts.join(described.select("doc_id", "n_features"), "doc_id"), "verdicts")
+    drawn = verdicts.withColumn("lot", F.xxhash64(F.lit(settings.seed), "doc_id"))
+    sample = _first(drawn, ["lot"], settings.max_labelled, settings.max_features).select("doc_id", "is_good", "lot")
     labelled = described.join(F.broadcast(sample), "doc_id").toArrow().sort_by("lot").drop_columns("lot")
 
     is_good = labelled["is_good"].to_numpy()
@@ -129,7 +143,7 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     seeds, holdout = labelled.filter(~is_held_out), labelled.filter(is_held_out)
 
     def fit(lessons: dict[str, pa.Table]) -> QualityModel:
-        views = {view: _calibrated(view, lessons[view], holdout, settings.penalty) for view in VIEWS}
+        views = {view: _calibrated(view, lessons[view], holdout, settings) for view in VIEWS}
         return QualityModel(views, prior, {view: len(lessons[view]) - len(seeds) for view in VIEWS})
 
     lessons, used = dict.fromkeys(VIEWS, seeds), verdicts.select("doc_id")
@@ -147,49 +161,85 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     return model
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> Linear:
-    """Logistic regression with an L2 penalty on the weights, by Newton's method with step halving."""
-    design = np.column_stack([features, np.ones(len(features))])
+def fit_logistic(features: np.ndarray | SparseMatrix, targets: np.ndarray, penalty: float) -> Linear:
+    """Logistic regression with an L2 penalty on the weights, by truncated Newton steps with halving.
+
+    The Hessian is only ever multiplied with vectors (Lin et al., 2008), so no table of feature pairs is needed.
+    """
     ridge = np.append(np.full(features.shape[1], penalty), 1e-9)
 
+    def odds_of(weights: np.ndarray) -> np.ndarray:
+        return features @ weights[:-1] + weights[-1]
+
+    def per_weight(per_row: np.ndarray) -> np.ndarray:
+        return np.append(per_row @ features, per_row.sum())
+
     def loss(weights: np.ndarray) -> float:
-        odds = design @ weights
-        return np.logaddexp(0, odds).sum() - targets @ odds + ridge @ weights**2 / 2
+        odds = odds_of(weights)
+        return (np.logaddexp(0, odds) - targets * odds).sum() + _dot(ridge, weights**2) / 2
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
-        predicted = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (predicted - targets) + ridge * weights
-        scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
-        if gradient @ step < _NEWTON_TOLERANCE:
+        predicted = (1 + np.tanh(odds_of(weights) / 2)) / 2
+        gradient, curvature = per_weight(predicted - targets) + ridge * weights, predicted * (1 - predicted)
+        step = _conjugate_gradients(lambda vector: per_weight(curvature * odds_of(vector)) + ridge * vector, gradient)
+        if _dot(gradient, step) < _NEWTON_TOLERANCE:
+            weights -= step
             break
-        while loss(weights - step) > loss(weights):
+        before = loss(weights)
+        while loss(weights - step) > before:
             step /= 2
         weights -= step
     return Linear(weights[-1], weights[:-1])
 
 
-def _calibrated(view: str, lessons: pa.Table, holdout: pa.Table, penalty: float) -> Linear:
+def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """A vector that a positive definite matrix turns into nearly the ``wanted`` one."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted
+    left = at_first = _dot(wanted, wanted)
+    for _ in range(_PRODUCTS_PER_STEP):
+        if left <= _STEP_TOLERANCE**2 * at_first:
+            break
+        product = multiply(direction)
+        length = left / _dot(direction, product)
+        solution, residual = solution + length * direction, residual - length * product
+        before, left = left, _dot(residual, residual)
+        direction = residual + left / before * direction
+    return solution
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@``, this wakes no BLAS threads, which would spin between the products."""
+    return np.einsum("i,i", left, right)
+
+
+def _calibrated(view: str, lessons: pa.Table, holdout: pa.Table, settings: CoTraining) -> Linear:
     """Fit a view, then rescale its log-odds on true labels. Softened targets keep a perfect split finite."""
-    raw = fit_logistic(as_matrix(lessons[view]), lessons["is_good"].to_numpy().astype(float), penalty)
+    features = SparseMatrix(lessons[view], settings.width(view))
+    raw = fit_logistic(features, lessons["is_good"].to_numpy().astype(float), settings.penalty)
     is_good = holdout["is_good"].to_numpy()
     targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
-    scale = fit_logistic(raw(as_matrix(holdout[view]))[:, None], targets, penalty=1e-3)
+    scale = fit_logistic(raw(holdout[view])[:, None], targets, penalty=1e-3)
     return Linear(scale.weights[0] * raw.bias + scale.bias, scale.weights[0] * raw.weights)
 
 
 def _surest(odds: DataFrame, good_share: float, settings: CoTraining) -> DataFrame:
     """Each view's surest documents of each class, unless the other view is as sure of the opposite."""
     margin = math.log(settings.confidence / (1 - settings.confidence))
-    picks = []
+    picks, features = [], settings.max_features // (2 * len(VIEWS) * settings.exchanges)
     for teacher, student in (VIEWS, VIEWS[::-1]):
         for is_good, sign, share in ((True, 1, good_share), (False, -1, 1 - good_share)):
             sure = odds.where((sign * F.col(teacher) >= margin) & (sign * F.col(student) > -margin))
-            best = sure.orderBy(-sign * F.col(teacher), "doc_id").limit(math.ceil(share * settings.exchange_size))
+            best = _first(sure, [-sign * F.col(teacher), "doc_id"], math.ceil(share * settings.exchange_size), features)
             picks.append(best.select("doc_id", F.lit(is_good).alias("is_good"), F.lit(teacher).alias("teacher")))
     return union_all(picks)
 
 
+def _first(rows: DataFrame, order: Order, count: int, features: int) -> DataFrame:
+    """At most ``count`` rows from the start of an order, which hold at most so many features together."""
+    so_far = F.sum("n_features").over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).withColumn("so_far", so_far).where(F.col("so_far") <= features)
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from citelake.functions.numbers import ratio
 from citelake.llm.batches import entries, hash_words, slices, split_words
 from citelake.llm.rows import SPACE, one_per_id, text_or_empty
+from citelake.llm.sparse import SPARSE_ROW, sparse_rows
 from citelake.session import ship_by_value
 
 ship_by_value(__name__)
 
 VIEWS = ("content", "metadata")
+# Each view starts with so many measurements that every document has. Its hashed features follow.
+MEASUREMENTS = 9
 
 
 def describe(
     docs: DataFrame, categories: Sequence[str], title: Column | None, word_buckets: int, category_buckets: int
 ) -> DataFrame:
-    """Each document's two feature vectors, and whether it has any words.
+    """Each document's two sparse vectors, the ``n_features`` that they hold, and whether it has any words.
 
     ``content`` has the hashed frequencies, the shapes and the variety of all its words. ``metadata`` has
     the hashed ``categories``, the page's size and layout, and the shape of its title, which defaults to
@@ -31,28 +34,18 @@ def describe(
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             content, n_words = _content(batch["text"], word_buckets)
-            flags = np.zeros((len(batch), category_buckets))
-            np.put_along_axis(flags, as_matrix(batch["categories"]), 1, axis=1)
-            views = map(_as_lists, (content, np.hstack([as_matrix(batch["page"]), flags])))
+            owners, flagged = np.repeat(np.arange(len(batch)), len(categories)), entries(batch["categories"])
+            page = entries(batch["page"]).reshape(len(batch), MEASUREMENTS)
+            views = content, sparse_rows(page, owners, flagged, np.ones(len(flagged)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "has_words": n_words > 0, **dict(zip(VIEWS, views))})
 
     text = text_or_empty()
     title = F.substring_index(text, "\n", 1) if title is None else text_or_empty(title)
     buckets = F.array(*(F.pmod(F.xxhash64(F.lit(name), name), F.lit(category_buckets)) for name in categories))
     inputs = text.alias("text"), _page(text, title).alias("page"), buckets.cast("array<long>").alias("categories")
-    schema = "doc_id long, has_words boolean, content array<float>, metadata array<float>"
-    return one_per_id(docs, "doc_id", *inputs).mapInArrow(vectorise, schema)
-
-
-def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more lists of equal length, as the rows of a matrix."""
-    values = entries(lists)
-    return values.reshape(len(lists), len(values) // len(lists))
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+    schema = f"doc_id long, has_words boolean, content {SPARSE_ROW}, metadata {SPARSE_ROW}"
+    described = one_per_id(docs, "doc_id", *inputs).mapInArrow(vectorise, schema)
+    return described.withColumn("n_features", F.size("content.columns") + F.size("metadata.columns"))
 
 
 def _page(text: Column, title: Column) -> Column:
@@ -63,7 +56,7 @@ def _page(text: Column, title: Column) -> Column:
     return F.array(*sizes, *(F.sqrt(ratio(F.regexp_count(title, F.lit(kind)), F.length(title))) for kind in kinds))
 
 
-def _content(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _content(texts: pa.Array, buckets: int) -> tuple[pa.Array, np.ndarray]:
     """Shares of each text's words, under a square root to even out their variance, and the number of words."""
     all_words, owners = split_words(texts)
     hashes, n_words = hash_words(pc.ascii_lower(all_words)), np.bincount(owners, minlength=len(texts))
@@ -73,6 +66,8 @@ def _content(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     tests = (pc.utf8_is_upper, pc.utf8_is_title, pc.utf8_is_decimal, lambda words: pc.invert(pc.utf8_is_alnum(words)))
     shapes = [test(bare).to_numpy(zero_copy_only=False) for test in tests]
     shapes += [is_repeat, lengths == 1, lengths <= 3, lengths > 15, pc.utf8_length(bare).to_numpy() < lengths]
-    frequencies = np.bincount(owners * buckets + (hashes % buckets).astype(np.int64), minlength=len(texts) * buckets)
-    counts = [np.bincount(owners, shape, len(texts)) for shape in shapes] + [frequencies.reshape(-1, buckets)]
-    return np.sqrt(np.column_stack(counts) / np.maximum(n_words, 1)[:, None]), n_words
+    totals = np.maximum(n_words, 1)
+    shares = np.column_stack([np.bincount(owners, shape, len(texts)) / totals for shape in shapes])
+    cells, counts = np.unique(owners * buckets + (hashes % buckets).astype(np.int64), return_counts=True)
+    rows, columns = np.divmod(cells, buckets)
+    return sparse_rows(np.sqrt(shares), rows, columns, np.sqrt(counts / totals[rows])), n_words

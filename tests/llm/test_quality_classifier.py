@@ -5,15 +5,57 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citelake.llm.quality_classifier import CoTraining, classify, fit_logistic
+from citelake.llm.quality_classifier import CoTraining, classify, co_train, fit_logistic
 from citelake.llm.quality_views import VIEWS, describe
 from citelake.llm.rows import read_input
+from citelake.llm.sparse import SparseMatrix, sparse_rows
 from tests.llm.texts import awkward, documents, odd_texts, prose, split
 from tests.support import as_dicts, as_mapping, as_tuples, frame, stored_rows
 
 LABELS = "doc_id long, quality int"
 
 
+def dense_fit(features: np.ndarray, targets: np.ndarray, penalty: float):
+    """Log-odds as a function of features, by plain Newton steps with the whole Hessian."""
+    design, ridge = np.c_[features, np.ones(len(features))], np.diag([penalty] * features.shape[1] + [0])
+    weights = np.zeros(len(ridge))
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        hessian = design.T * chances * (1 - chances) @ design + ridge
+        weights -= np.linalg.solve(hessian, design.T @ (chances - targets) + ridge @ weights)
+    return lambda rows: rows @ weights[:-1] + weights[-1]
+
+
+def test_sparse_products_equal_dense_ones():
+    draw = np.random.default_rng(0)
+    dense, rest = draw.normal(size=(40, 2)), draw.normal(size=(40, 30)) * (draw.random((40, 30)) < 0.04)
+    matrix = SparseMatrix(sparse_rows(dense, *rest.nonzero(), rest[rest != 0])[5:], width=32)
+    whole, weights, factors = np.hstack([dense, rest])[5:], draw.normal(size=32), draw.normal(size=35)
+    assert matrix @ weights == pytest.approx(whole @ weights, abs=1e-5)
+    assert factors @ matrix == pytest.approx(factors @ whole, abs=1e-5)
+
+
+def test_words_alone_tell_the_classes_apart_in_a_large_vocabulary(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12_000)]
+    docs = documents(spark, {i: " ".join(draw.sample(words[i % 2 :: 2], 20)) for i in range(2500)})
+    labels = frame(spark, LABELS, [(i, i % 2) for i in range(2000)])
+
+    def accuracy(settings: CoTraining) -> float:
+        kept = as_mapping(classify(docs, labels, settings=settings), "doc_id", "kept")
+        return np.mean([kept[i] == i % 2 for i in range(2000, 2500)])
+
+    assert accuracy(CoTraining(exchanges=0)) > 0.98 > 0.8 > accuracy(CoTraining(exchanges=0, word_buckets=256))
+
+
+def test_the_samples_hold_a_bounded_number_of_features(spark):
+    docs = documents(spark, {i: prose(i, 50) if i % 2 else prose(i, 50).upper() for i in range(600)})
+    labels, settings = frame(spark, LABELS, [(i, i % 2) for i in range(300)]), CoTraining(max_features=8000)
+    described = describe(docs, (), None, settings.word_buckets, settings.category_buckets)
+    fewest = described.agg(F.min("n_features")).first()[0]
+    assert 0 < sum(co_train(described, labels, settings).taught.values()) <= settings.max_features / fewest < 300
+
+
 def test_logistic_regression_recovers_known_weights():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(20_000, 2))
@@ -68,14 +110,14 @@ def test_scores_equal_co_training_in_one_process(spark):
     docs = documents(spark, {doc_id: text(doc_id) for doc_id in range(200)})
     labels = frame(spark, LABELS, [(i, i % 2) for i in range(80)])
     rows = as_dicts(describe(docs, (), None, 8, settings.category_buckets).orderBy("doc_id"))
-    views = [np.array([row[view] for row in rows], np.float32) for view in VIEWS]
+    views = [np.array([np.bincount(*row[view].values(), settings.width("content")) for row in rows]) for view in VIEWS]
     by_lot = [row["doc_id"] for row in as_dicts(labels.orderBy(F.xxhash64(F.lit(0), "doc_id")))]
     held_out = [i for wanted in (True, False) for i in [i for i in by_lot if is_good[i] == wanted][3::4]]
 
     def log_odds(features: np.ndarray, lessons: list[tuple]) -> np.ndarray:
         taught, answers = map(list, zip(*lessons))
-        raw = fit_logistic(features[taught], np.array(answers, float), settings.penalty)(features)[:, None]
-        return fit_logistic(raw[held_out], np.where(is_good[held_out], 11 / 12, 1 / 12), 1e-3)(raw)
+        raw = dense_fit(features[taught], np.array(answers, float), settings.penalty)(features)[:, None]
+        return dense_fit(raw[held_out], np.where(is_good[held_out], 11 / 12, 1 / 12), 1e-3)(raw)
 
     lessons, unused = [[(i, is_good[i]) for i in range(80) if i not in held_out] for _ in VIEWS], set(range(80, 200))
     for _ in range(settings.exchanges):
