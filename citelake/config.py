@@ -80,12 +80,16 @@ class GraphSettings:
 
 @dataclass(frozen=True)
 class WalkSettings:
-    """A recommendation's score may miss its exact value by ``relative_error`` of it plus ``absolute_error``."""
+    """A recommendation's score may miss its exact value by ``relative_error`` of it plus ``absolute_error``.
+
+    On a large graph walks are sampled, which keeps that error with high probability. With ``certain``, they never are.
+    """
 
     stop_probability: float = 0.15
     relative_error: float = 0.02
     absolute_error: float = 0.0001
     seed: int = 42
+    certain: bool = False
 
 
 @dataclass(frozen=True)

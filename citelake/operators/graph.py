@@ -85,6 +85,7 @@ class CitationGraph:
         self.vertices = self._vertices.read(self.spark)
         self.vertex_count: int = self._vertices.totals["vertices"]
         self.edge_count: int = self._vertices.totals["edges"] or 0
+        self.max_degree: int = self._vertices.totals["max_degree"] or 0
         # Iterating on numbers is up to twice as fast as on text. Ids that aren't all hashes stay text.
         as_numbers = self._vertices.totals["all_hashes"]
         self.pack, self.unpack = (hash_to_number, number_to_hash) if as_numbers else (F.col, F.col)

@@ -1,9 +1,14 @@
 """Suggesting papers from reading histories, by personalised PageRank.
 
 A walk starts at a work of the history and follows citations in either direction until it stops; a
-paper's score is the probability of stopping there. The probability of the walks still under way, the
-*residual*, is pushed to the neighbours step by step, for all requests at once and only from where it is.
+paper's score is the probability of stopping there. Two methods find it for all requests at once, and
+the one that moves fewer rows is taken.
 
+*Solving* treats the walks' visits as a linear system. Its eigenvalues are real, so Chebyshev iteration
+(Golub and Varga, 1961) needs far fewer steps than a walk is long, and its error has a certain bound. One
+row carries the values of many requests, but every step soon crosses the whole graph.
+
+*Sampling* pushes the probability of the walks still under way, the *residual*, only from where it is.
 One much-cited work would smear every residual over the whole graph. So no push is much smaller than a
 *quantum*: a work with too little for all its neighbours gives to a stratified sample of them, and less
 than a quantum survives as a whole one, by lot (compare Wang et al., 2017). That is unbiased, gives a score
@@ -12,14 +17,16 @@ Lots are hashes and probabilities are whole numbers of units, so results are exa
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake import scratch
 from citelake.config import WalkSettings
 from citelake.operators.graph import CitationGraph, loop_settings
-from citelake.operators.relational import sum_by, top_k_per_group, union_all, with_group_size, with_values
+from citelake.operators.relational import sum_by, top_k_per_group, union_all, with_group_size, with_rank, with_values
 from citelake.session import task_count, tuned_session
 
 _UNITS = 2**50
@@ -29,6 +36,10 @@ _STEPS_PER_TABLE = 6
 _MIN_PUSHES_PER_TASK = 100_000
 _MAX_PUSHES_PER_TASK = 16_000_000
 
+# In solving, a row has a column for each request of a block, and costs about as much as so many pushes.
+_LANES = [f"lane_{number}" for number in range(16)]
+_PUSHES_PER_WIDE_ROW = 2
+
 _PLACE = ["request_id", "work_id", "slices"]
 _SLICE = ["work_id", "slice"]
 
@@ -54,40 +65,45 @@ def personalised_pagerank(
     """The positive ``score`` of each ``request_id`` and ``work_id``, within the errors that the settings allow.
 
     ``histories`` has any number of works per request; repeats and unknown works are ignored. A walk stays
-    at a work without neighbours. Half of the absolute error is spent on stopping early, and the rest on
-    sampling. ``slice_size`` is about the most neighbours of one work that a task handles.
+    at a work without neighbours. ``slice_size`` is about the most neighbours of one work that a task handles.
     """
-    stop, margin = settings.stop_probability, settings.absolute_error / 2
-    if not (0 < stop < 1 and 0 < margin < 0.5 and settings.relative_error > 0):
+    stop = settings.stop_probability
+    if not (0 < stop < 1 and 0 < settings.absolute_error < 1 and settings.relative_error > 0):
         raise ValueError("stop_probability and absolute_error must lie between 0 and 1, and relative_error above 0")
-    steps = math.ceil(math.log(margin) / math.log1p(-stop))
-    # An error of relative * s + margin is never less than 2 * sqrt(relative * s * margin).
-    quantum = 4 * settings.relative_error * margin / _DEVIATIONS**2
-
     adjacency, hubs = neighbour_slices(graph, slice_size)
     stored = scratch.StagedTable(adjacency, "adjacency")
-    state = scratch.StagedTable(_starts(graph, histories, hubs), "walks", requests=F.sum(F.col("residual") / _UNITS))
-    pushes = (state.totals["requests"] or 0) * min(2 * graph.edge_count, 1 / quantum)
-    tasks = task_count(graph.spark, int(pushes) + 2 * graph.edge_count, _MIN_PUSHES_PER_TASK, _MAX_PUSHES_PER_TASK)
-    session = tuned_session(graph.spark, loop_settings(tasks))
-    adjacency = stored.read(session).repartition(*_SLICE).sortWithinPartitions(*_SLICE).persist()
-    try:
-        for first in range(0, steps, _STEPS_PER_TABLE):
-            own_steps = range(first, min(first + _STEPS_PER_TABLE, steps))
-            advanced = _advance(state.read(session), adjacency, own_steps, quantum * _UNITS, settings)
-            with scratch.releasing_shuffles(session):
-                state = scratch.StagedTable(advanced, "walks", largest=F.max("residual"))
-            if not state.totals["largest"]:
-                break
-    finally:
-        adjacency.unpersist()
+    starts = scratch.StagedTable(_starts(graph, histories, hubs), "walks", requests=F.sum(F.col("residual") / _UNITS))
+
+    requests, links = round(starts.totals["requests"] or 0), 2 * graph.edge_count
+    steps, quantum = _sampling_plan(settings)
+    sampled = [requests * min(links, (1 - stop) ** step / quantum) for step in range(steps)]
+    solved = math.ceil(requests / len(_LANES)) * links * _PUSHES_PER_WIDE_ROW
+    is_solved = settings.certain or solved * len(step_sizes(settings, graph.max_degree)) <= sum(sampled)
+    with _partitioned(graph, stored, links + int(solved if is_solved else sampled[0])) as adjacency:
+        visits = (_solve if is_solved else _sample)(graph, starts, adjacency, settings)
 
     linked = stored.read(graph.spark).select("work_id", F.lit(stop).alias("stopping")).distinct()
     score = F.coalesce("stopping", F.lit(1.0)) * F.col("visits") / _UNITS
-    visited = state.read(graph.spark).join(linked, "work_id", "left")
+    visited = visits.where("visits > 0").join(linked, "work_id", "left")
     return visited.select("request_id", graph.unpack("work_id").alias("work_id"), score.alias("score"))
 
 
+def step_sizes(settings: WalkSettings, max_degree: int) -> list[float]:
+    """The steps after which no solved score is off by more than the absolute error.
+
+    They are the inverse roots of the Chebyshev polynomial ``T`` over the eigenvalues' range, and leave
+    an error of at most ``sqrt(degree) / T(1 / damping)``. Taking each root as far as possible from the
+    earlier ones keeps rounding errors from growing (Reichel, 1991).
+    """
+    damping = 1 - settings.stop_probability
+    count = math.ceil(math.acosh(math.sqrt(max(max_degree, 1)) / settings.absolute_error) / math.acosh(1 / damping))
+    waiting, roots = [1 + damping * math.cos(math.pi * (number + 0.5) / count) for number in range(count)], []
+    while waiting:
+        roots.append(max(waiting, key=lambda root: sum(math.log(abs(root - earlier)) for earlier in roots)))
+        waiting.remove(roots[-1])
+    return [1 / root for root in roots]
+
+
 def neighbour_slices(graph: CitationGraph, slice_size: int) -> tuple[DataFrame, DataFrame]:
     """Each work's distinct neighbours in rows of bounded lists, and the hubs that need several ``slices``.
 
@@ -118,6 +134,89 @@ def _starts(graph: CitationGraph, histories: DataFrame, hubs: DataFrame) -> Data
     return placed.select(*_PLACE, units.alias("residual"), units.alias("visits"))
 
 
+@contextmanager
+def _partitioned(graph: CitationGraph, stored: scratch.StagedTable, pushes: int) -> Iterator[DataFrame]:
+    """The neighbour slices, cached in a session whose tasks suit steps of so many pushes."""
+    tasks = task_count(graph.spark, pushes, _MIN_PUSHES_PER_TASK, _MAX_PUSHES_PER_TASK)
+    session = tuned_session(graph.spark, loop_settings(tasks))
+    adjacency = stored.read(session).repartition(*_SLICE).sortWithinPartitions(*_SLICE).persist()
+    try:
+        with scratch.releasing_shuffles(session):
+            yield adjacency
+    finally:
+        adjacency.unpersist()
+
+
+def _solve(
+    graph: CitationGraph, starts: scratch.StagedTable, adjacency: DataFrame, settings: WalkSettings
+) -> DataFrame:
+    """Each request's ``visits`` to every work within reach, which solve ``visits = starts + damping * inflow``."""
+    places, session = starts.read(graph.spark), adjacency.sparkSession
+    ranked = with_rank(places.select("request_id", F.lit(0).alias("all")).distinct(), ["all"], ["request_id"])
+    width = len(_LANES)
+    lanes = ranked.selectExpr("request_id", f"(rank - 1) DIV {width} AS block", f"int((rank - 1) % {width}) AS lane")
+    columns = (F.expr(f"sum(if(lane = {number}, visits, 0D)) AS {name}") for number, name in enumerate(_LANES))
+    blocks = places.join(lanes, "request_id").groupBy("block", "work_id", "slices").agg(*columns)
+    table = scratch.StagedTable(blocks, "visits")
+
+    sources, sizes = table.read(session), step_sizes(settings, graph.max_degree)
+    visits = sources.withColumns({name: sizes[0] * F.col(name) for name in _LANES})
+    for first in range(1, max(len(sizes), 2), _STEPS_PER_TABLE):
+        for size in sizes[first : first + _STEPS_PER_TABLE]:
+            visits = _relax(visits, sources, adjacency, size, 1 - settings.stop_probability)
+        table = scratch.StagedTable(visits, "visits")
+        visits = table.read(session)
+    unfolded = table.read(graph.spark).select("block", "work_id", F.posexplode(F.array(_LANES)).alias("lane", "visits"))
+    return unfolded.join(lanes, ["block", "lane"])
+
+
+def _relax(visits: DataFrame, sources: DataFrame, adjacency: DataFrame, size: float, damping: float) -> DataFrame:
+    """``(1 - size) * visits + size * (sources + damping * inflow)``. A work sends itself what it keeps."""
+
+    def either(condition: Column, if_true: float, if_false: float) -> Column:
+        # Unlike numbers, an array isn't compiled into the generated code, so all steps share that code.
+        return F.lit([if_false, if_true])[condition.cast("int")]
+
+    receivers = F.expr("""
+        inline(arrays_zip(array_append(ifnull(targets, array()), work_id),
+                          array_append(ifnull(target_slices, array()), slices))) AS (receiver, receiver_slices)""")
+    sliced = _copies(visits).join(adjacency, _SLICE, "left").withColumn("share", F.col("share") / F.size("targets"))
+    is_kept = F.col("receiver") == F.col("work_id")
+    weight = either(is_kept, 1 - size, size * damping) * F.when(is_kept, 1 / F.col("slices")).otherwise(F.col("share"))
+    sent = sliced.select(*visits.columns, "share", receivers).select(
+        "block", "receiver", "receiver_slices", *_LANES, weight.alias("weight")
+    )
+    arrivals = sources.withColumn("weight", either(F.col("slices") > 0, size, 0.0)).union(sent)
+    sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in _LANES)
+    return arrivals.groupBy("block", "work_id", "slices").agg(*sums)
+
+
+def _copies(places: DataFrame) -> DataFrame:
+    return places.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+
+
+def _sampling_plan(settings: WalkSettings) -> tuple[int, float]:
+    """The steps and the quantum. Half of the absolute error is spent on stopping early, and the rest on sampling."""
+    margin = settings.absolute_error / 2
+    # An error of relative * s + margin is never less than 2 * sqrt(relative * s * margin).
+    quantum = 4 * settings.relative_error * margin / _DEVIATIONS**2
+    return math.ceil(math.log(margin) / math.log1p(-settings.stop_probability)), quantum
+
+
+def _sample(
+    graph: CitationGraph, state: scratch.StagedTable, adjacency: DataFrame, settings: WalkSettings
+) -> DataFrame:
+    """Each request's ``visits`` to the works that its sampled walks reach."""
+    steps, quantum = _sampling_plan(settings)
+    for first in range(0, steps, _STEPS_PER_TABLE):
+        own_steps = range(first, min(first + _STEPS_PER_TABLE, steps))
+        advanced = _advance(state.read(adjacency.sparkSession), adjacency, own_steps, quantum * _UNITS, settings)
+        state = scratch.StagedTable(advanced, "walks", largest=F.max("residual"))
+        if not state.totals["largest"]:
+            break
+    return state.read(graph.spark)
+
+
 def _advance(state: DataFrame, adjacency: DataFrame, steps: range, quantum: float, settings: WalkSettings) -> DataFrame:
     """The state after some steps. ``visits`` adds up every ``residual`` that a place has had."""
     moving, visits = state.where("residual > 0"), [state.drop("residual")]
@@ -134,9 +233,8 @@ def _push(moving: DataFrame, adjacency: DataFrame, step: int, quantum: float, se
     lot = F.xxhash64(F.lit(f"{settings.seed}/{step}"), *_SLICE)
     survives = F.pmod("lot", F.lit(_UNITS)) / _UNITS * quantum < outflow
     wanted_draws = F.when(outflow >= quantum, F.ceil(outflow / quantum)).when(survives, 1).otherwise(0)
-    copies = moving.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     drawn = (
-        adjacency.join(copies.withColumn("lot", lot), _SLICE)
+        adjacency.join(_copies(moving).withColumn("lot", lot), _SLICE)
         .withColumn("outflow", (1 - settings.stop_probability) * F.col("share") * F.col("residual"))
         .withColumn("draws", F.least(wanted_draws, size).cast("int"))
         .select("*", F.posexplode(F.array_repeat("lot", "draws")).alias("draw", "seed"))

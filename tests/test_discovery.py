@@ -44,6 +44,29 @@ def test_sampled_walks_stay_sparse_and_within_their_error_when_executors_are_los
         assert all(abs(scores[request].get(work, 0) - value) <= 0.1 * value + 0.05 for work, value in values.items())
 
 
+@pytest.mark.parametrize("error", [0.9, 1e-6])
+def test_solved_scores_are_within_the_absolute_error_when_executors_are_lost(spark, monkeypatch, error):
+    losses = lose_executor_after(spark, monkeypatch, recommendation, "_relax")
+    graph, ids, edges = hub_graph(spark, 600)
+    histories = {-1: ["1", "1", "unknown"], -2: ids[3:300:3], -3: ["lone", "left"], -4: [None]}
+    histories |= {number: [ids[number]] for number in range(20)}
+    table = frame(spark, "reading_histories", [(request, work) for request, read in histories.items() for work in read])
+    settings = WalkSettings(absolute_error=error, certain=True)
+    rows = as_tuples(recommendation.personalised_pagerank(graph, table, settings, slice_size=3))
+    scores = {(request, work): score for request, work, score in rows}
+
+    exact = brute_force.personalised_pagerank(ids, edges, histories)
+    assert len(scores) == len(rows) and all(exact[request][work] > 1e-15 for request, work in scores) and losses
+    assert max(abs(scores.get((key, work), 0) - exact[key][work]) for key in exact for work in ids) <= error
+
+
+@pytest.mark.parametrize("stop", [0.9, 0.15, 0.005])
+def test_the_steps_shrink_every_eigenvalues_error_without_letting_it_grow_on_the_way(stop):
+    sizes = recommendation.step_sizes(WalkSettings(stop, absolute_error=1e-4), max_degree=10**8)
+    left = np.abs(np.cumprod(1 - np.outer(sizes, np.linspace(stop, 2 - stop, 5000)), axis=0))
+    assert left[-1].max() <= 1e-8 and left.max() < 10 / stop
+
+
 def test_a_hubs_neighbours_are_dealt_into_bounded_slices(spark):
     graph, _, edges = hub_graph(spark, 3000)
     slices, hubs = recommendation.neighbour_slices(graph, slice_size=100)
