@@ -53,25 +53,40 @@ def link_works(works: DataFrame, settings: LinkSettings = LinkSettings()) -> Dat
 
 
 def paper_citations(works: DataFrame, links: DataFrame) -> DataFrame:
-    """The citations between kept works. A paper cites whatever any of its versions does, and is cited through any.
+    """The citations between kept works. A paper cites whatever any of its versions does, and is cited through any."""
+    return redirect_citations(resolve_citations(works), moved_works(links))
+
+
+def redirect_citations(citations: DataFrame, moved: DataFrame) -> DataFrame:
+    """Distinct citations in which each moved ``work_id`` has given way to its ``kept_work_id``.
 
     One version citing another is no self-citation, and is dropped.
     """
-    edges = resolve_citations(works).withColumn("cites_itself", F.col("citing_work_id") == F.col("cited_work_id"))
-    moved = stage(links.where("work_id != kept_work_id").select("work_id", "kept_work_id"), "moved")
+    edges = citations.withColumn("cites_itself", F.col("citing_work_id") == F.col("cited_work_id"))
     for end in ("citing_work_id", "cited_work_id"):
-        redirected = edges.join(moved.withColumnRenamed("work_id", end), end, "left")
+        redirected = edges.join(moved.select(F.col("work_id").alias(end), "kept_work_id"), end, "left")
         edges = redirected.withColumn(end, F.coalesce("kept_work_id", end)).drop("kept_work_id")
     between_papers = edges.where("cites_itself OR citing_work_id != cited_work_id")
     return between_papers.select("citing_work_id", "cited_work_id").distinct()
 
 
 def linked_tables(works: DataFrame, settings: LinkSettings = LinkSettings()) -> dict[str, DataFrame]:
-    """The curated tables of stored, deduplicated records with one work per paper, and the ``work_links`` used."""
+    """The curated tables of stored, deduplicated records with one work per paper, and the ``work_links`` used.
+
+    The other records are set aside whole as ``work_versions``, since a later merge may need them.
+    """
     links = stage(link_works(works, settings), "work-links")
-    dropped = stage(links.where("work_id != kept_work_id").select("work_id"), "dropped")
-    tables = curated_tables(works.join(dropped, "work_id", "left_anti"))
-    return tables | {"citations": paper_citations(works, links), "work_links": links}
+    moved = moved_works(links)
+    return curated_tables(works.join(moved, "work_id", "left_anti")) | {
+        "citations": redirect_citations(resolve_citations(works), moved),
+        "work_links": links,
+        "work_versions": works.join(moved, "work_id"),
+    }
+
+
+def moved_works(links: DataFrame) -> DataFrame:
+    """Each ``work_id`` that gives way to another, with that ``kept_work_id``."""
+    return stage(links.where("work_id != kept_work_id").select("work_id", "kept_work_id"), "moved")
 
 
 def title_words(title: Column | str) -> Column:

@@ -13,6 +13,7 @@ from citelake.config import Config
 from citelake.functions.dates import utc_text
 from citelake.functions.identifiers import short_hash
 from citelake.operators import curation, linking, merging
+from citelake.operators.linked_merging import merge_linked
 from citelake.operators.relational import union_all
 from citelake.plans.ingestion import add_harvest
 from citelake.schemas import SOURCES
@@ -82,9 +83,10 @@ def run_merge(
     The records are first added to the raw zone by :func:`~citelake.plans.ingestion.add_harvest`, so that a
     later curation keeps them. The tables then change all together or not at all. Merging the same
     harvest again changes nothing. Only ``works`` must exist already; any other table that is missing is empty.
+    With ``linking.in_curation``, one work per paper remains, as after a curation.
     """
     folder, tables = config.folders.processed, {}
-    links = ("authors", "work_authors", "citations", "work_references")
+    links = ("authors", "work_authors", "citations", "work_references", "work_versions")
     stored = {name: read_optional_table(spark, folder, name) for name in links}
     stored["works"] = read_table(spark, folder, "works")
     works_before = stored["works"].count()
@@ -93,8 +95,12 @@ def run_merge(
         survivors = curation.dedup_works(curation.normalize_records(harvest))
         landing = partial(add_harvest, spark, harvest, config.folders.raw, harvest_name)
         harvested, _ = in_parallel(spark, lambda: scratch.stage(survivors, "harvested"), landing)
-        outcomes = scratch.stage(merging.merge_outcomes(stored["works"], harvested), "outcomes")
-        tables.update(swap_tables(spark, merging.merge_corpus(stored, harvested, outcomes), folder))
+        if config.linking.in_curation:
+            merged, outcomes = merge_linked(stored, harvested, config.linking)
+        else:
+            outcomes = scratch.stage(merging.merge_outcomes(stored["works"], harvested), "outcomes")
+            merged = merging.merge_corpus(stored, harvested, outcomes)
+        tables.update(swap_tables(spark, merged, folder))
         return outcomes.select("work_id", "change")
 
     outcomes = scratch.stage_result(spark, "outcomes", merge)

@@ -1,9 +1,12 @@
 """From raw records to the curated tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake import files, scratch
+from citelake.config import LinkSettings
 from citelake.operators import curation, linking, merging, people, quality
 from citelake.operators.relational import union_all
 from citelake.plans import curation as jobs
@@ -95,6 +98,19 @@ def merge_harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_linked_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw tables into a published copy of the corpus so that one work per paper remains.
+
+    Each remaining work has its ``change``, its paper's number of ``versions`` and their joint ``citation_count``.
+    """
+    config = replace(published_copy(spark, data_dir), linking=LinkSettings(in_curation=True))
+    outcomes = jobs.run_merge(spark, config, read_raw_tables(spark, data_dir)).outcomes
+    links, citations = (read_table(spark, config.folders.processed, name) for name in ("work_links", "citations"))
+    counts = citations.groupBy(F.col("cited_work_id").alias("work_id")).agg(F.count("*").alias("citation_count"))
+    papers = outcomes.join(links, "work_id").join(counts, "work_id", "left").fillna({"citation_count": 0})
+    return papers.select("work_id", "source_id", "change", F.col("group_size").alias("versions"), "citation_count")
+
+
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind every byline slot of the deduplicated works, by ORCID and affiliation."""
     return people.resolve_people(people.credited_slots(people.credited_works(read_raw_tables(spark, data_dir))))

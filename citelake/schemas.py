@@ -85,6 +85,10 @@ TABLES = {
     **PUBLISHED_TABLES,
     "work_references": "work_id string, referenced_works array<string>",
     "work_links": "work_id string, source_id string, kept_work_id string, group_size bigint, doi_count bigint",
+    "work_versions": f"""
+        work_id string, kept_work_id string, source_id string, source string, title string, abstract string,
+        authors {_BYLINE}, fields array<string>, primary_field string, pub_date date, year int, doi string,
+        venue_name string, referenced_works array<string>, ingested_at string""",
     "citation_forecasts": """
         work_id string, year int, past_citations bigint, last_year_citations bigint, actual_citations bigint,
         forecast double""",
