@@ -44,6 +44,15 @@ def test_sampled_walks_stay_sparse_and_within_their_error_when_executors_are_los
         assert all(abs(scores[request].get(work, 0) - value) <= 0.1 * value + 0.05 for work, value in values.items())
 
 
+def test_sampled_walks_keep_the_default_error(spark, monkeypatch):
+    monkeypatch.setattr(recommendation, "_solve", recommendation._sample)
+    graph, ids, edges = hub_graph(spark, 600)
+    table = frame(spark, "reading_histories", [(1, "3"), (1, "left")])
+    scores = as_mapping(recommendation.personalised_pagerank(graph, table), "work_id", "score")
+    exact = brute_force.personalised_pagerank(ids, edges, {1: ["3", "left"]})[1]
+    assert all(abs(scores.get(work, 0) - value) <= 0.02 * value + 1e-4 for work, value in exact.items())
+
+
 @pytest.mark.parametrize("error", [0.9, 1e-6])
 def test_solved_scores_are_within_the_absolute_error_when_executors_are_lost(spark, monkeypatch, error):
     losses = lose_executor_after(spark, monkeypatch, recommendation, "_relax")

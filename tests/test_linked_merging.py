@@ -1,10 +1,18 @@
 """Merges that keep one work per paper."""
 
+import re
+from collections import Counter, defaultdict
+from itertools import combinations
+
 from citelake.config import Config, Folders, LinkSettings
+from citelake.functions.identifiers import bare_doi
 from citelake.plans.curation import read_harvest, run_curation, run_merge
+from citelake.queries.common import published_copy
 from citelake.queries.curation import merge_linked_harvest
-from citelake.sources.tables import read_table
-from tests.support import as_mapping, as_tuples, store
+from citelake.session import in_parallel
+from citelake.sources.tables import read_raw_tables, read_table
+from tests import brute_force
+from tests.support import as_dicts, as_mapping, as_tuples, store
 from tests.test_curation import write_lines
 
 
@@ -57,3 +65,36 @@ def test_an_unlinked_corpus_is_linked_and_keeps_the_citations_that_have_no_list(
         store(tmp_path, name, [])
     found = as_tuples(merge_linked_harvest(spark, str(tmp_path)), "work_id", "change", "versions", "citation_count")
     assert found == [("a", "kept", 2, 2), ("c", "kept", 1, 0), ("d", "kept", 1, 1), ("e", "kept", 1, 0)]
+
+
+def test_papers_equal_those_from_all_pairs_of_a_plainly_merged_corpus(spark, corpus):
+    config = published_copy(spark, corpus)
+    found, _ = in_parallel(
+        spark,
+        lambda: as_dicts(merge_linked_harvest(spark, corpus)),
+        lambda: run_merge(spark, config, read_raw_tables(spark, corpus)),
+    )
+    works, authors, bylines, citations = (
+        read_table(spark, config.folders.processed, name) for name in ("works", "authors", "work_authors", "citations")
+    )
+    facts = {
+        work: (set(re.findall(r"[^\W_]+", (title or "").lower())), year, doi)
+        for work, title, year, doi in as_tuples(works.select("work_id", "title", "year", bare_doi("doi")))
+    }
+    by_name = defaultdict(set)
+    for work, name in as_tuples(bylines.join(authors, "author_id"), "work_id", "name"):
+        if (name or "").strip(" ") and len(facts[work][0]) >= 4 and facts[work][1] is not None:
+            by_name[name.strip(" ").lower()].add(work)
+
+    def are_linked(pair: tuple[str, str]) -> bool:
+        (words, year, doi), (other_words, other_year, other_doi) = map(facts.get, pair)
+        is_alike = 5 * len(words & other_words) >= 4 * len(words | other_words)
+        return is_alike and abs(year - other_year) <= 1 and not (doi and other_doi)
+
+    links = [pair for own in by_name.values() for pair in combinations(own, 2) if are_linked(pair)]
+    adjacent = brute_force.neighbours(links)
+    papers = {work: min(brute_force.distances(work, adjacent)) for work in facts}
+    edges = {(papers[a], papers[b]) for a, b in as_tuples(citations) if a == b or papers[a] != papers[b]}
+    cited = Counter(end for _, end in edges)
+    expected = sorted((first, size, cited[first]) for first, size in Counter(papers.values()).items())
+    assert sorted((papers[row["work_id"]], row["versions"], row["citation_count"]) for row in found) == expected
