@@ -210,12 +210,15 @@ def neighbours(edges: list[tuple[str, str]]) -> dict[str, list[str]]:
 
 
 def personalised_pagerank(ids: list[str], edges: list[tuple[str, str]], histories: dict) -> dict[int, dict[str, float]]:
-    """Where each history's walk stops, by solving the dense linear system."""
+    """Where each history's walk stops, summed over all lengths below 512 with dense matrices."""
     moves, place = np.zeros((len(ids), len(ids))), {work: number for number, work in enumerate(ids)}
     for citing, cited in edges:
         moves[place[citing], place[cited]] = moves[place[cited], place[citing]] = citing != cited
     moves += np.diag(moves.sum(axis=1) == 0)
-    stops = 0.15 * np.linalg.inv(np.eye(len(ids)) - 0.85 * moves / moves.sum(axis=1, keepdims=True))
+    # np.linalg.inv can hang on a matrix of this size beside a running Spark session.
+    stops, onward = 0.15 * np.eye(len(ids)), 0.85 * moves / moves.sum(axis=1, keepdims=True)
+    for _ in range(9):
+        stops, onward = stops + stops @ onward, onward @ onward
     known = {request: [place[work] for work in set(read) & place.keys()] for request, read in histories.items()}
     return {request: dict(zip(ids, stops[starts].mean(axis=0))) for request, starts in known.items() if starts}
 
