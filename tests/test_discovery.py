@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,28 @@ def test_sampled_walks_keep_the_default_error(spark, monkeypatch):
     assert all(abs(scores.get(work, 0) - value) <= 0.02 * value + 1e-4 for work, value in exact.items())
 
 
+def test_walking_back_restores_what_hubs_miss_of_the_parked_residuals(spark, monkeypatch):
+    monkeypatch.setattr(recommendation, "_solve", partial(recommendation._meet, least_push=1e-4))
+    graph, ids, edges = hub_graph(spark, 1500)
+    histories = {1: ["0"], 2: ["3", "3", "unknown"], 3: ids[3:300:3], 4: ["lone", "6"], 5: [None]}
+    table = frame(spark, "reading_histories", [(request, work) for request, read in histories.items() for work in read])
+    settings = WalkSettings(absolute_error=2e-3)
+    rows = as_tuples(recommendation.personalised_pagerank(graph, table, settings, slice_size=100))
+    scores = {(request, work): score for request, work, score in rows}
+
+    assert len(scores) == len(rows) and scores[4, "lone"] == 0.5
+    for request, values in brute_force.personalised_pagerank(ids, edges, histories).items():
+        assert all(abs(scores.get((request, work), 0) - value) <= 0.02 * value + 2e-3 for work, value in values.items())
+
+
+def test_a_step_on_a_large_graph_does_not_cross_it_for_every_request(spark):
+    vertices = spark.range(1_000_000).selectExpr("if(id = 0, 1000000L, 4L) AS citation_count", "5L AS out_degree")
+    graph = SimpleNamespace(vertices=vertices, edge_count=5_000_000, max_degree=1_000_005)
+    method, _ = recommendation._cheapest_method(graph, 50, WalkSettings())
+    assert method.func is recommendation._meet and 1 / method.keywords["least_push"] < 2 * graph.edge_count
+    assert recommendation._cheapest_method(graph, 50, WalkSettings(certain=True))[0] is recommendation._solve
+
+
 @pytest.mark.parametrize("error", [0.9, 1e-6])
 def test_solved_scores_are_within_the_absolute_error_when_executors_are_lost(spark, monkeypatch, error):
     losses = lose_executor_after(spark, monkeypatch, recommendation, "_relax")
