@@ -85,3 +85,11 @@ def test_without_an_index_requests_are_answered_by_substring(spark, odd_dir, tmp
     for answer in answers:
         assert answer["work_ids"] == [hit["work_id"] for hit in hits if hit["request_id"] == answer["request_id"]]
         assert answer["year_facet"] == answer["source_facet"] == answer["field_facet"] == []
+
+
+def test_postings_travel_as_one_list_per_term_and_unfold_unchanged(spark):
+    documents = titles(spark, *(f"Graphs of graph {number % 3}" for number in range(300)), "", "the").coalesce(1)
+    lists = indexing.posting_lists(documents, stemmed=True)
+    postings = as_dicts(indexing.build_postings(documents, True, indexing.ALL_FIELDS))
+    assert_same_rows(lists.selectExpr("field", "term", "inline(members)"), postings)
+    assert lists.count() == len({(row["field"], row["term"]) for row in postings})
