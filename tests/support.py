@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 from pathlib import Path
 
 import duckdb
@@ -43,6 +43,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    folders = [Path(name) for name in spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """Rows under a table's name or a DDL schema. Columns that a row leaves out are null."""
     struct = StructType.fromDDL(TABLES.get(schema, schema))
