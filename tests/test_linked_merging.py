@@ -12,8 +12,9 @@ from citelake.queries.curation import merge_linked_harvest
 from citelake.session import in_parallel
 from citelake.sources.tables import read_raw_tables, read_table
 from tests import brute_force
-from tests.support import as_dicts, as_mapping, as_tuples, store
+from tests.support import as_dicts, as_mapping, as_tuples, shuffled_bytes, store
 from tests.test_curation import write_lines
+from tests.test_movement import ABSTRACT_BYTES, WORKS, published_noise
 
 
 def paper(name: str, title: str, year: int, *cites: str, day: int = 5) -> dict:
@@ -67,6 +68,15 @@ def test_an_unlinked_corpus_is_linked_and_keeps_the_citations_that_have_no_list(
     assert found == [("a", "kept", 2, 2), ("c", "kept", 1, 0), ("d", "kept", 1, 1), ("e", "kept", 1, 0)]
 
 
+def test_linking_a_small_harvest_shuffles_neither_stored_abstracts_nor_unrelated_titles(spark, tmp_path):
+    config = published_noise(spark, tmp_path, sources=("openalex",), linking=LinkSettings(in_curation=True))
+    write_lines(tmp_path / "new", "openalex", *(paper(name, "Graphs of many kinds", 2020) for name in "ab"))
+    harvest = read_harvest(spark, str(tmp_path / "new"), config.sources)
+    assert shuffled_bytes(spark, lambda: run_merge(spark, config, harvest)) < 0.7 * WORKS * ABSTRACT_BYTES
+    links = read_table(spark, config.folders.processed, "work_links")
+    assert as_mapping(links.groupBy("group_size").count(), "group_size", "count") == {1: WORKS, 2: 2}
+
+
 def test_papers_equal_those_from_all_pairs_of_a_plainly_merged_corpus(spark, corpus):
     config = published_copy(spark, corpus)
     found, _ = in_parallel(
