@@ -130,17 +130,13 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     """Learn from the rows of :func:`citelake.llm.quality_views.describe`, which are read once per exchange."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality") > 0).alias("is_good")).dropna()
     verdicts = scratch.stage(verdicts.join(described.select("doc_id", "n_features"), "doc_id"), "verdicts")
-    drawn = verdicts.withColumn("lot", F.xxhash64(F.lit(settings.seed), "doc_id"))
-    sample = _first(drawn, ["lot"], settings.max_labelled, settings.max_features).select("doc_id", "is_good", "lot")
-    labelled = described.join(F.broadcast(sample), "doc_id").toArrow().sort_by("lot").drop_columns("lot")
+    seeds, holdout = _labelled_sample(described, verdicts, settings)
 
-    is_good = labelled["is_good"].to_numpy()
+    is_good = np.concatenate([part["is_good"].to_numpy() for part in (seeds, holdout)])
     good, bad = int(is_good.sum()), int((~is_good).sum())
     prior = math.log((good + 1) / (bad + 1))
     if min(good, bad) < settings.calibration_step:
         return QualityModel(dict.fromkeys(VIEWS, Linear(prior)), prior, dict.fromkeys(VIEWS, 0))
-    is_held_out = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % settings.calibration_step == 0
-    seeds, holdout = labelled.filter(~is_held_out), labelled.filter(is_held_out)
 
     def fit(lessons: dict[str, pa.Table]) -> QualityModel:
         views = {view: _calibrated(view, lessons[view], holdout, settings) for view in VIEWS}
@@ -213,6 +209,23 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return np.einsum("i,i", left, right)
 
 
+def _labelled_sample(described: DataFrame, verdicts: DataFrame, settings: CoTraining) -> tuple[pa.Table, pa.Table]:
+    """The documents to fit on and those held out, each in the order of their lots.
+
+    Spark splits and sorts them, so both are slices of the one copy that is fetched.
+    """
+    drawn = verdicts.withColumn("lot", F.xxhash64(F.lit(settings.seed), "doc_id"))
+    place = F.row_number().over(Window.partitionBy("is_good").orderBy("lot"))
+    sample = _first(drawn, ["lot"], settings.max_labelled, settings.max_features).select(
+        "doc_id", "is_good", "lot", (place % settings.calibration_step == 0).alias("is_held_out")
+    )
+    staged = scratch.stage(described.join(F.broadcast(sample), "doc_id"), "labelled")
+    labelled = staged.orderBy("is_held_out", "lot").toArrow()
+    seed_count = len(labelled) - int(labelled["is_held_out"].to_numpy().sum())
+    labelled = labelled.drop_columns(["is_held_out", "lot"])
+    return labelled.slice(0, seed_count), labelled.slice(seed_count)
+
+
 def _calibrated(view: str, lessons: pa.Table, holdout: pa.Table, settings: CoTraining) -> Linear:
     """Fit a view, then rescale its log-odds on true labels. Softened targets keep a perfect split finite."""
     features = SparseMatrix(lessons[view], settings.width(view))

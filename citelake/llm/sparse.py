@@ -1,16 +1,20 @@
 """Sparse feature vectors: an Arrow column to store them in, and the two products that a linear model needs."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from citelake.llm.batches import entries
+from citelake.llm.batches import entries, run_starts
 from citelake.session import ship_by_value
 
 ship_by_value(__name__)
 
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 
+_BLOCK_ENTRIES = 1 << 16
+
 
 def sparse_rows(dense: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.Array:
     """Each row of ``dense``, followed by its sparse entries. Their ``rows`` ascend, and ``columns`` count on from 0."""
@@ -25,24 +29,43 @@ def sparse_rows(dense: np.ndarray, rows: np.ndarray, columns: np.ndarray, values
 
 
 class SparseMatrix:
-    """A column of :func:`sparse_rows` that can stand on either side of ``@`` with a vector."""
+    """A column of :func:`sparse_rows` that can stand on either side of ``@`` with a vector.
+
+    The entries stay in Arrow's buffers and are multiplied a block of rows at a time, so they are never copied whole.
+    """
 
     # Makes NumPy leave ``vector @ matrix`` to this class.
     __array_ufunc__ = None
 
     def __init__(self, rows: pa.Array | pa.ChunkedArray, width: int):
-        columns, values = rows.flatten()
-        self.shape = len(rows), width
-        self._columns, self._values = entries(columns).astype(np.intp), entries(values)
-        self._lengths = pc.list_value_length(columns).to_numpy()
-        self._starts = np.cumsum(self._lengths) - self._lengths
+        self.shape, self._blocks, first = (len(rows), width), [], 0
+        for block in _row_blocks(rows):
+            columns, values = block.flatten()
+            span, lengths = slice(first, first + len(block)), pc.list_value_length(columns).to_numpy()
+            self._blocks.append((span, entries(columns), entries(values), np.cumsum(lengths) - lengths, lengths))
+            first = span.stop
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        terms = weights.take(self._columns)
-        terms *= self._values
-        return np.add.reduceat(terms, self._starts)
+        sums = np.empty(self.shape[0])
+        for span, columns, values, starts, _ in self._blocks:
+            terms = weights.take(columns)
+            terms *= values
+            sums[span] = np.add.reduceat(terms, starts)
+        return sums
 
     def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
-        terms = np.repeat(factors, self._lengths)
-        terms *= self._values
-        return np.bincount(self._columns, terms, self.shape[1])
+        sums = np.zeros(self.shape[1])
+        for span, columns, values, _, lengths in self._blocks:
+            terms = np.repeat(factors[span], lengths)
+            terms *= values
+            np.add.at(sums, columns, terms)
+        return sums
+
+
+def _row_blocks(rows: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+    """Consecutive slices, each with at most ``_BLOCK_ENTRIES`` entries besides those of its last row."""
+    for chunk in filter(len, rows.chunks if isinstance(rows, pa.ChunkedArray) else [rows]):
+        lengths = pc.list_value_length(chunk.field("columns")).to_numpy()
+        starts = run_starts((np.cumsum(lengths) - lengths) // _BLOCK_ENTRIES)
+        for start, length in zip(starts, np.diff(starts, append=len(chunk))):
+            yield chunk.slice(start, length)

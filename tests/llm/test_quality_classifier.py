@@ -1,10 +1,13 @@
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from citelake.llm import quality_classifier
 from citelake.llm.quality_classifier import CoTraining, classify, co_train, fit_logistic
 from citelake.llm.quality_views import VIEWS, describe
 from citelake.llm.rows import read_input
@@ -35,6 +38,48 @@ def test_sparse_products_equal_dense_ones():
     assert factors @ matrix == pytest.approx(factors @ whole, abs=1e-5)
 
 
+def test_sparse_products_cross_blocks_and_chunks_without_copying_the_entries():
+    draw = np.random.default_rng(0)
+    dense, rest = draw.normal(size=(2000, 2)), draw.normal(size=(2000, 1000)) * (draw.random((2000, 1000)) < 0.5)
+    rows = sparse_rows(dense, *rest.nonzero(), rest[rest != 0])
+    whole = np.hstack([dense, rest]).astype(np.float32)
+    weights, factors = draw.normal(size=1002), draw.normal(size=2000)
+    tracemalloc.start()
+    try:
+        matrix = SparseMatrix(pa.chunked_array([rows[:1], rows[1:1], rows[1:1500], rows[1500:]]), width=1002)
+        per_row, per_column = matrix @ weights, factors @ matrix
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert per_row == pytest.approx(np.einsum("ij,j", whole, weights))
+    assert per_column == pytest.approx(np.einsum("i,ij", factors, whole))
+    assert peak < rows.nbytes / 3
+
+
+def test_fitting_holds_the_labelled_sample_only_once(spark, monkeypatch):
+    def text(doc_id: int) -> str:
+        return " ".join(f"{'ab'[doc_id % 2]}{word}" for word in random.Random(doc_id).sample(range(5000), 2000))
+
+    settings, peaks = CoTraining(exchanges=0, word_buckets=1 << 13), []
+    docs = documents(spark, {i: text(i) for i in range(800)})
+    labels = frame(spark, LABELS, [(i, i % 2) for i in range(800)])
+    described = describe(docs, (), None, settings.word_buckets, settings.category_buckets)
+    sample_bytes, arrow_bytes = 8 * described.agg(F.sum("n_features")).first()[0], pa.total_allocated_bytes()
+
+    def measured_fit(*arguments, **options):
+        model = fit_logistic(*arguments, **options)
+        peaks.append(tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - arrow_bytes)
+        return model
+
+    monkeypatch.setattr(quality_classifier, "fit_logistic", measured_fit)
+    tracemalloc.start()
+    try:
+        co_train(described, labels, settings)
+    finally:
+        tracemalloc.stop()
+    assert max(peaks) < 2 * sample_bytes
+
+
 def test_words_alone_tell_the_classes_apart_in_a_large_vocabulary(spark):
     draw = random.Random(0)
     words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12_000)]
