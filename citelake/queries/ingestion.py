@@ -45,7 +45,7 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvested pages that must be fetched again, and what is wrong with each."""
     pages = read_spread(spark, data_dir, "harvest_pages")
-    outcomes = union_all(parse_pages(pages, source).drop("records") for source in SOURCES)
+    outcomes = union_all(parse_pages(pages, source, ids_only=True).drop("records") for source in SOURCES)
     return outcomes.where(F.col("error").isNotNull()).select("page_id", "source", "batch_id", "ingest_date", "error")
 
 

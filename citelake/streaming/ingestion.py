@@ -35,7 +35,7 @@ def start_ingestion(
 
 def daily_progress(pages: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Pages, failed pages, records and the last batch with records, per source and day of fetching."""
-    outcomes = union_all(parse_pages(pages, source).drop("records") for source in sources)
+    outcomes = union_all(parse_pages(pages, source, ids_only=True).drop("records") for source in sources)
     landed_page = F.when(F.col("record_count") > 0, F.struct("fetched_at", "page_id", "batch_id"))
     return outcomes.groupBy("source", F.col("ingest_date").alias("day")).agg(
         F.count("*").alias("pages"),

@@ -3,10 +3,12 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from citelake.config import Config, Folders
 from citelake.plans.ingestion import ingest_pages, read_page_log, run_ingestion
 from citelake.schemas import SOURCES
+from citelake.sources import openalex
 from citelake.sources.pages import page_records, parse_pages
 from tests import odd_corpus
 from tests.arrivals import landed_ids, page
@@ -41,6 +43,29 @@ def test_a_bad_value_costs_one_field_not_the_page(spark):
     assert found == [(1, "W1", "Kept", None), (2, "W2", None, None)]
 
 
+def test_a_sound_result_page_is_parsed_only_once(spark, monkeypatch):
+    monkeypatch.setattr(openalex, "is_one_json_value", lambda text: F.raise_error("parsed again").cast("boolean"))
+    body = json.dumps({"results": [None, {"id": "W1", "abstract_inverted_index": {"b": [1], "a": [0, 2]}}]})
+    parsed = parse_pages(frame(spark, "harvest_pages", [(1, "openalex", "b", odd_corpus.START, body)]), "openalex")
+    assert as_tuples(parsed, "error", "record_count") == [(None, 1)]
+    assert as_tuples(page_records(parsed), "entry_no", "openalex_id", "abstract") == [(1, "W1", "a b a")]
+
+
+@pytest.mark.parametrize("ids_only", [False, True])
+def test_nothing_but_padding_may_follow_a_page(spark, ids_only):
+    results, feed = '{"results": [{"id": "W1"}, {}]}', "<feed><entry><id>abs/1</id></entry><entry/></feed>"
+    # The endings are made up for the test, and most of them corrupt the page on purpose.
+    cases = {
+        "openalex": (results, ["", " \n"], ["x", "]}", ",null", f",{results}", results, '],"more":[1']),
+        "arxiv": (feed, ["", " " * 500, f"<!--{'é' * 500}-->"], ["x", feed, " " * 500 + "x", "<!--"]),
+    }
+    for source, (body, padding, junk) in cases.items():
+        pages = [(i, source, "b", odd_corpus.START, body + ending) for i, ending in enumerate(padding + junk)]
+        parsed = as_dicts(parse_pages(frame(spark, "harvest_pages", pages), source, ids_only).orderBy("page_id"))
+        outcomes = [(row["error"], row["record_count"]) for row in parsed]
+        assert outcomes == [(None, 1)] * len(padding) + [("malformed", 0)] * len(junk)
+
+
 def test_zone_holds_stamped_gzipped_lines_by_source_date_and_batch(spark, tmp_path):
     land(spark, tmp_path, page(7, ["W1"], hour=23), page(8, [], batch_id="empty"))
     (path,) = (tmp_path / "openalex").glob("*/*/part-*")

@@ -8,7 +8,15 @@ from citelake.operators import indexing, search
 from citelake.sources import commits
 from citelake.sources.commits import CommitLog
 from citelake.sources.index_store import IndexStore
-from citelake.sources.tables import load_tables, read_table, superseded_folders, swap_tables, write_table, write_tables
+from citelake.sources.tables import (
+    load_tables,
+    read_spread,
+    read_table,
+    superseded_folders,
+    swap_tables,
+    write_table,
+    write_tables,
+)
 from tests.arrivals import update
 from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame
 
@@ -35,6 +43,21 @@ def test_a_year_filter_reads_only_that_year_and_the_needed_columns(spark, odd_di
     assert scan.apply("ReadSchema") == "struct<title:string>"
 
 
+def test_a_common_year_is_shared_out_among_the_tasks_that_read_its_texts(spark, tmp_path):
+    share, cores = 6000, spark.sparkContext.defaultParallelism
+    columns = {
+        "work_id": F.expr("string(id)"),
+        "year": F.expr(f"int(if(id % 2 = 0, 2025, 2024 - id DIV 2 % {4 * cores}))"),
+        "abstract": F.expr("concat_ws(' ', transform(sequence(1, 3), i -> sha2(concat(i, id), 512)))"),
+    }
+    texts = spark.range(share * cores).withColumns(columns).drop("id")
+    write_table(texts.unionByName(frame(spark, "works", []), allowMissingColumns=True), str(tmp_path), "works")
+    works = read_spread(spark, str(tmp_path), "works")
+    sizes = [size for _, size in as_tuples(works.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == share * cores and max(sizes) < 1.5 * share
+    assert "Exchange" not in works._jdf.queryExecution().executedPlan().toString()
+
+
 def test_existing_tables_become_views_and_missing_ones_are_skipped(spark, tmp_path):
     write_table(frame(spark, "works", [{"work_id": "undated"}]), str(tmp_path / "first"), "works")
     write_table(frame(spark, "metrics", [("undated", 1.0)]), str(tmp_path / "second"), "metrics")
