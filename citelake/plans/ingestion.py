@@ -17,7 +17,7 @@ from citelake.operators.relational import union_all
 from citelake.scratch import StagedTable, stage
 from citelake.session import in_parallel
 from citelake.sources.pages import page_records, parse_pages, stamped_records
-from citelake.sources.raw_zone import content_digest, write_raw_zone
+from citelake.sources.raw_zone import write_raw_zone
 from citelake.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ def add_harvest(
     """
 
     def land(source: str, records: DataFrame) -> None:
-        write_raw_zone(records, raw_folder, source, harvest=name or records.agg(content_digest(records)).first()[0])
+        write_raw_zone(records, raw_folder, source, harvest=name or None)
 
     in_parallel(spark, *(partial(land, source, records) for source, records in harvest.items()))
 

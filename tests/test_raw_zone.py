@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from citelake import files
+from citelake.plans.ingestion import add_harvest
 from citelake.schemas import ID_COLUMN, SOURCES
 from citelake.sources import commits, raw_zone
 from citelake.sources.commits import Commit
 from citelake.sources.tables import read_table
 from tests.odd_corpus import LINES
-from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame
+from tests.support import as_dicts, as_mapping, as_tuples, assert_same_rows, frame, metered
 
 
 def pubmed(pmid: str, batch_id: str, day: int = 5) -> dict:
@@ -138,3 +139,41 @@ def test_text_is_no_score_and_a_score_that_json_lacks_is_stored_as_null(spark, t
     raw_zone.write_raw_zone(frame(spark, "raw_openalex", [record]), str(tmp_path), "openalex")
     stored = raw_zone.read_raw_zone(spark, str(tmp_path), "openalex")
     assert as_tuples(stored, "concepts.score") == [([None, 0.5, None],)]
+
+
+def test_a_harvest_is_read_once_to_be_compared_and_once_more_if_it_is_written(spark, tmp_path):
+    for ids, readings in [("12", 2), ("34", 2), ("43", 1)]:
+        records, reads = metered(frame(spark, "raw_pubmed", [pubmed(pmid, "a") for pmid in ids]))
+        add_harvest(spark, {"pubmed": records}, str(tmp_path))
+        assert reads.value == readings * len(ids)
+    assert stored_ids(spark, tmp_path) == ["1", "2", "3", "4"]
+
+
+def test_the_catalog_names_a_harvest_as_given_and_its_batches_as_stored(spark, tmp_path):
+    def digest(rows: list[dict]) -> str:
+        records = frame(spark, "raw_openalex", rows)
+        hashes = as_tuples(records.selectExpr(f"xxhash64(to_json(struct({', '.join(sorted(records.columns))})))"))
+        return f"{len(hashes)}/{sum(value for (value,) in hashes)}"
+
+    def scored(*scores: float | None) -> list[dict]:
+        stamps = {"_ingested_at": "2026-01-05T10:00:00", "_batch_id": "a"}
+        return [{"openalex_id": "W1", "concepts": [None, {"score": score}], **stamps} for score in scores]
+
+    unstamped = [{}, {}, {"concepts": []}, {"_ingested_at": "yesterday", "_batch_id": ""}]
+    given = [*scored(float("nan"), float("-inf"), None, 0.5, 0.5), *unstamped]
+    for rows in ([], given, [], given[::-1]):
+        add_harvest(spark, {"openalex": frame(spark, "raw_openalex", rows)}, str(tmp_path))
+    versions = raw_zone.batch_versions(spark, str(tmp_path), "openalex")
+    assert as_tuples(versions, "harvest", "ingest_date", "batch", "digest") == [
+        (digest(given), "2026-01-05", "a", digest(scored(None, None, None, 0.5, 0.5))),
+        (digest(given), "unknown", "", digest(unstamped)),
+    ]
+    assert raw_zone.read_lines(spark, str(tmp_path), "openalex").count() == len(given)
+
+
+@pytest.mark.parametrize("tasks, file_count", [(2, 2), (6, 1)])
+def test_a_large_delivery_is_gathered_only_if_its_files_were_small(spark, tmp_path, monkeypatch, tasks, file_count):
+    monkeypatch.setattr(raw_zone, "_SMALL_DELIVERY", 100)
+    records = frame(spark, "raw_pubmed", [pubmed(str(number), f"b{number % 50}") for number in range(3000)])
+    raw_zone.write_raw_zone(records.repartition(tasks, "pmid"), str(tmp_path), "pubmed")
+    assert len(list(tmp_path.rglob("part-*.json.gz"))) == file_count
