@@ -1,7 +1,13 @@
 """A merge settles once which works remain, whatever the stored tables hold."""
 
+import pytest
+
+from citelake import scratch
+from citelake.config import Config, Folders
 from citelake.operators import curation, merging
-from tests.support import as_tuples, frame, metered
+from citelake.plans.curation import run_merge
+from citelake.sources.tables import read_table
+from tests.support import as_tuples, frame, metered, store
 
 OUTCOMES = "work_id string, source_id string, change string"
 
@@ -56,3 +62,32 @@ def test_all_tables_share_one_search_for_the_works_that_go(spark):
     assert as_tuples(merged["citations"]) == []
     # For the stored tables, for the harvest, and to see what form the source ids have.
     assert readings <= 3
+
+
+@pytest.mark.parametrize("source_id", ["pubmed:b", "b"])
+def test_a_merge_stages_its_outcomes_once_and_searches_them_for_nothing(spark, tmp_path, monkeypatch, source_id):
+    config, staged, stage = Config(Folders.under(str(tmp_path), processed=str(tmp_path))), [], scratch.stage
+
+    def noting(rows, purpose, **options):
+        staged.append(purpose)
+        return stage(rows, purpose, **options)
+
+    monkeypatch.setattr(scratch, "stage", noting)
+    monkeypatch.setattr(type(spark.range(0)), "isEmpty", lambda rows: pytest.fail("searched the outcomes"))
+    works = [work("a"), work("a"), work("b") | {"source_id": source_id}, work("c") | {"source_id": None}]
+    store(tmp_path, "works", works)
+    store(tmp_path, "work_references", [("a", [source_id, source_id, None, ""]), (None, [source_id])])
+
+    report = run_merge(spark, config, {"pubmed": frame(spark, "raw_pubmed", [{"pmid": "new"}, {"pmid": None}])})
+    assert staged.count("outcomes") == 1
+    assert report.changes == {"kept": 3, "updated": 0, "inserted": 1, "displaced": 1}
+    assert report.outcomes.columns == ["work_id", "change"]
+    assert as_tuples(report.outcomes, "change") == [("inserted",), ("kept",), ("kept",), ("kept",)]
+    assert as_tuples(read_table(spark, config.folders.processed, "citations")) == [("a", "b")]
+
+
+def test_merging_nothing_into_an_empty_corpus_counts_nothing(spark, tmp_path):
+    store(tmp_path, "works", [])
+    config = Config(Folders.under(str(tmp_path), processed=str(tmp_path)))
+    report = run_merge(spark, config, {"pubmed": frame(spark, "raw_pubmed", [])})
+    assert report.changes == {"kept": 0, "updated": 0, "inserted": 0, "displaced": 0}
